@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendsight.functions.scoring import STANDING_MODELS
 from lendsight.learning.defaults import train_default_model, with_default_probability
 from lendsight.learning.linear import LinearFit
+from lendsight.operators.changes import forgetting_after
 from lendsight.operators.scoring import score_loans
 from lendsight.plans.customer_load import load_to_json, load_to_table, report_table
 from lendsight.plans.customer_refresh import CustomerTable
@@ -133,7 +134,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.loans:
             raise SystemExit(f"{args.job} needs --loans, the book that it starts from")
         job.open(read_path(spark, args.loans, "loans"))
-    job.start(stream_folder(spark, args.input, rows), args.every).awaitTermination()
+    stream = stream_folder(spark, args.input, rows)
+    if args.forget_after and rows == "loan_changes":
+        stream = forgetting_after(stream, args.forget_after)
+    job.start(stream, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -207,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--loans", help="opening book for category-report and band-alerts")
     stream.add_argument("--every", help="interval such as '1 minute' (default: stop when caught up)")
+    stream.add_argument("--forget-after", help="how long to keep message ids (default: for ever)")
 
     query = command("query", _query, data="folder that holds loans.parquet and the other tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

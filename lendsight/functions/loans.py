@@ -4,17 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendsight.functions.numbers import is_finite
+from lendsight.functions.reuse import built_once
 
 # Why a loan cannot be scored, in the order in which the rules are tried.
 LOAN_DEFECTS = ("bad_amount", "non_positive_amount", "bad_rate", "bad_term", "zero_term")
 
 
+@built_once
 def is_valid_loan() -> Column:
     """True for a finite positive amount, a finite rate and a nonzero term; else false or null."""
     amount, rate, term = F.col("loan_amount"), F.col("interest_rate"), F.col("loan_term")
     return (amount > 0) & is_finite(amount) & is_finite(rate) & (term != 0)
 
 
+@built_once
 def loan_defect() -> Column:
     """The first of ``LOAN_DEFECTS`` that applies; null for a valid loan."""
     amount, rate, term = F.col("loan_amount"), F.col("interest_rate"), F.col("loan_term")

@@ -103,4 +103,10 @@ def mean_score(weighted_score: Column, weight: Column) -> Column:
 
     In doubles a lone loan scoring 750 can average 749.99…, which would cost its holder a band.
     """
-    return F.when(weight > 0, whole_quotient(weighted_score, weight)).otherwise(0)
+    # Decimal division is slow, and only the very largest customers need it.
+    in_64_bits = whole_quotient(weighted_score.try_cast("bigint"), weight.try_cast("bigint"))
+    return (
+        F.when(weight == 0, 0)
+        .when(weighted_score < 2**62, in_64_bits)
+        .otherwise(whole_quotient(weighted_score, weight))
+    )

@@ -16,6 +16,9 @@ from lendsight.session import pinned, scratch_folder
 # Just enough ridge penalty to keep coefficients finite when a small book separates perfectly.
 _PENALTY = 1e-4
 
+# The rate factor has no lower limit of its own, but a fit needs its square to be finite.
+_LOWEST_FACTOR = -1e100
+
 
 def fit_score_weights(labelled: DataFrame, model: ScoreModel = TIERED) -> DataFrame:
     """Odds ratios from an unpenalised logistic regression of default on the score's ingredients."""
@@ -23,7 +26,9 @@ def fit_score_weights(labelled: DataFrame, model: ScoreModel = TIERED) -> DataFr
     features = {
         "mid_tier": (rate > model.low_rate_limit) & (rate <= model.mid_rate_limit),
         "high_tier": rate > model.mid_rate_limit,
-        **{name: factors[name] for name in ("term_factor", "amount_factor", "rate_factor")},
+        "term_factor": factors["term_factor"],
+        "amount_factor": factors["amount_factor"],
+        "rate_factor": F.greatest(factors["rate_factor"], F.lit(_LOWEST_FACTOR)),
     }
     examples = labelled.select(F.col("defaulted").alias("label"), *named(features))
     fit = LinearFit.train(examples, "binomial")
@@ -75,7 +80,9 @@ def _risk_features() -> dict[str, Column]:
 
 def train_default_model(labelled: DataFrame) -> LinearFit:
     """A logistic model of default on rate, amount and term."""
-    cells = labelled.groupBy(F.col("defaulted").alias("label"), *named(_risk_features())).count()
+    cells = labelled.groupBy(named(_risk_features())).agg(
+        F.avg("defaulted").alias("label"), F.count("*").alias("count")
+    )
     return LinearFit.train(cells, "binomial", _PENALTY)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.session import pinned
+from lendsight.sources.files import replacing
 from lendsight.sources.tables import local_table
 
 INTERCEPT = "intercept"
@@ -29,7 +30,7 @@ class LinearFit:
 
     @classmethod
     def train(cls, examples: DataFrame, family: str, penalty: float = 0.0) -> Self:
-        """Fit ``label`` to all other columns; an optional ``count`` says how often a row occurs.
+        """Fit ``label`` to all other columns; a row can stand for the mean of ``count`` rows.
 
         Reweighted least squares needs a handful of passes where gradient methods need dozens.
         """
@@ -43,9 +44,8 @@ class LinearFit:
             return cls(dict.fromkeys([INTERCEPT, *features], 0.0), 0)
 
         vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-        model = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty).fit(
-            vectors
-        )
+        regression = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty)
+        model = regression.fit(vectors)
         slopes = dict(zip(features, model.coefficients.toArray().tolist()))
         return cls({INTERCEPT: model.intercept, **slopes}, observations)
 
@@ -56,7 +56,7 @@ class LinearFit:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace a folder by the fit, as a table with one row per feature."""
-        self.as_table(spark).coalesce(1).write.parquet(folder, mode="overwrite")
+        replacing(self.as_table(spark), folder).parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

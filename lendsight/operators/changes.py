@@ -11,6 +11,8 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 LOAN_STATES = f"{LOANS}, changed_at timestamp, change_id bigint, is_cancelled boolean"
 
+_ARRIVAL = "_arrived_at"
+
 
 def has_loan_id() -> Column:
     """Whether a change says which loan it is about."""
@@ -22,8 +24,19 @@ def is_cancellation() -> Column:
     return F.col("change_type") == "cancel"
 
 
+def forgetting_after(stream: DataFrame, period: str) -> DataFrame:
+    """Let jobs on this stream forget a message's id a period such as ``"7 days"`` after it arrived.
+
+    That bounds their record of ids, and is safe if the feed never redelivers later than that. The
+    clock is the time of arrival, so a message is never dropped for being late.
+    """
+    return stream.withColumn(_ARRIVAL, F.current_timestamp()).withWatermark(_ARRIVAL, period)
+
+
 def each_message_once(changes: DataFrame) -> DataFrame:
     """Drop redelivered messages. On a stream the ids seen are kept in the state store."""
+    if _ARRIVAL in changes.columns:
+        return changes.dropDuplicatesWithinWatermark(["change_id"]).drop(_ARRIVAL)
     return changes.dropDuplicates(["change_id"])
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendsight.functions.csv_text import plain_double, plain_long, split_fields
 from lendsight.functions.loans import LOAN_DEFECTS, loan_defect
+from lendsight.functions.reuse import built_once
 from lendsight.schemas import LOAN_COLUMNS
 from lendsight.sources.catalog import replace_table, scratch_database
 from lendsight.sources.tables import read_table
@@ -34,6 +35,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The verdict is ``header``, ``accepted`` or the first of ``REJECT_REASONS`` that applies.
     """
+    split, bound, judged = _parsing_steps()
+    return lines.withColumn("fields", split).withColumns(bound).select(*lines.columns, judged)
+
+
+@built_once
+def _parsing_steps() -> tuple[Column, dict[str, Column], Column]:
     fields = F.col("fields")
     loan = {name: F.get(fields, position) for position, name in enumerate(LOAN_COLUMNS)}
     loan |= {name: read(loan[name]) for name, read in _NUMBER_READERS.items()}
@@ -44,12 +51,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     # Filters stop at a generator. Pushed any further, they would split the line again for
     # every field that they mention.
-    parsed_once = F.inline(F.array(F.struct(*LOAN_COLUMNS, verdict.alias("verdict"))))
-    return (
-        lines.withColumn("fields", split_fields(F.col("raw_line")))
-        .withColumns(loan)
-        .select(*lines.columns, parsed_once)
-    )
+    judged = F.inline(F.array(F.struct(*LOAN_COLUMNS, verdict.alias("verdict"))))
+    return split_fields(F.col("raw_line")), loan, judged
 
 
 def accepted_loans(checked: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ slices of consecutive rows. Windows run per slice, and what a slice inherits fro
 before it comes from a summary with one row per slice and group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendsight.operators.skew import hot_key_test, lookup
-from lendsight.session import pinned
+from lendsight.session import pinned, shuffle_tasks
 
-_SLICE = "_slice"
+# The slice of a row, null in a group that is kept whole, and the task that is to process the row.
+_SLICE, _TASK = "_slice", "_task"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class OrderedRows:
     group: Sequence[str]
     order: Sequence[str]
     is_split: bool
+    is_in_tasks: bool = False
 
     @classmethod
     def overall(cls, rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> Self:
@@ -39,28 +41,26 @@ class OrderedRows:
     def per_key(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Self:
         """Order the rows of each value of a non-null ``key``. Only hot keys are sliced."""
         is_hot = hot_key_test(rows, key)
-        whole = rows.withColumn(_SLICE, F.lit(None).cast("int"))
         if is_hot is None:
-            return cls(whole, [key], order, is_split=False)
+            return cls(rows, [key], order, is_split=False)
         hot = _slice_by_range(rows.where(is_hot), [key, *order])
-        return cls(whole.where(~is_hot).unionByName(hot), [key], order, is_split=True)
+        usual = rows.where(~is_hot).withColumn(_TASK, F.hash(key))
+        return cls(usual.unionByName(hot, allowMissingColumns=True), [key], order, is_split=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _TASK)
 
     def with_running_sums(self, values: Mapping[str, Column]) -> Self:
         """Add, under each name, the sum of a non-null value up to and including the row."""
-        so_far = self._in_slice(self.order).rowsBetween(Window.unboundedPreceding, 0)
-        running = {name: F.sum(value).over(so_far) for name, value in values.items()}
-        if not self.is_split:
-            return self._with(running)
-        totals = self._per_slice({name: F.sum(value) for name, value in values.items()})
-        earlier = _before(Window.partitionBy(*self.group).orderBy(_SLICE))
-        inherited = {name: F.sum(name).over(earlier) for name in values}
-        whole = {name: running[name] + F.coalesce(_carry(name), F.lit(0)) for name in values}
-        return self._with_carry(whole, totals, inherited)
+        so_far = self._in_slice(F.asc).rowsBetween(Window.unboundedPreceding, 0)
+        return self._with(
+            within={name: F.sum(value).over(so_far) for name, value in values.items()},
+            per_slice={name: F.sum(value) for name, value in values.items()},
+            inherited=lambda name: F.sum(name).over(self._slices_passed(F.asc)),
+            combined=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+        )
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the group's earlier rows."""
@@ -70,35 +70,52 @@ class OrderedRows:
         """Add the nearest non-null ``value`` among the group's later rows."""
         return self._with_nearest(name, value, F.desc, F.min_by)
 
-    def _with_nearest(self, name: str, value: Column, direction, last_by) -> Self:
-        passed = _before(self._in_slice([direction(column) for column in self.order]))
-        nearest = F.last(value, ignorenulls=True).over(passed)
-        if not self.is_split:
-            return self._with({name: nearest})
+    def _with_nearest(
+        self, name: str, value: Column, direction: Callable, last_by: Callable
+    ) -> Self:
+        rows_passed = self._in_slice(direction).rowsBetween(Window.unboundedPreceding, -1)
         position = F.when(value.isNotNull(), F.struct(*self.order))
-        edges = self._per_slice({name: last_by(value, position)})
-        passed_slices = _before(Window.partitionBy(*self.group).orderBy(direction(_SLICE)))
-        inherited = {name: F.last(name, ignorenulls=True).over(passed_slices)}
-        return self._with_carry({name: F.coalesce(nearest, _carry(name))}, edges, inherited)
-
-    def _in_slice(self, order: Sequence[Column | str]) -> WindowSpec:
-        return Window.partitionBy(*self.group, _SLICE).orderBy(*order)
-
-    def _per_slice(self, aggregates: Mapping[str, Column]) -> DataFrame:
-        slices = self.sliced.where(F.col(_SLICE).isNotNull()).groupBy(*self.group, _SLICE)
-        return slices.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-
-    def _with(self, columns: Mapping[str, Column]) -> Self:
-        return replace(self, sliced=self.sliced.withColumns(columns))
-
-    def _with_carry(
-        self, columns: Mapping[str, Column], summary: DataFrame, inherited: Mapping[str, Column]
+        return self._with(
+            within={name: F.last(value, True).over(rows_passed)},
+            per_slice={name: last_by(value, position)},
+            inherited=lambda edge: F.last(edge, True).over(self._slices_passed(direction)),
+            combined=F.coalesce,
+        )
+
+    def _in_slice(self, direction: Callable) -> WindowSpec:
+        partition = [*self.group, _TASK] if self.is_split else self.group
+        return Window.partitionBy(*partition).orderBy(*map(direction, self.order))
+
+    def _slices_passed(self, direction: Callable) -> WindowSpec:
+        slices = Window.partitionBy(*self.group).orderBy(direction(_SLICE))
+        return slices.rowsBetween(Window.unboundedPreceding, -1)
+
+    def _with(
+        self,
+        within: Mapping[str, Column],
+        per_slice: Mapping[str, Column],
+        inherited: Callable[[str], Column],
+        combined: Callable[[Column, Column], Column],
     ) -> Self:
+        """Add each figure ``within`` its slice, ``combined`` with what the slice has ``inherited``."""
+        if not self.is_split:
+            return replace(self, sliced=self.sliced.withColumns(within))
+
         keys = [*self.group, _SLICE]
-        carry = summary.select(*keys, *(inherited[name].alias(_carry(name)) for name in columns))
-        # Slices are ranges, so the summary has at most one row per slice plus one per sliced group.
-        joined = self.sliced.join(F.broadcast(carry), keys, "left")
-        return replace(self, sliced=joined.withColumns(columns).drop(*map(_carry, columns)))
+        # Slices are ranges, so this has at most one row per slice plus one per sliced group.
+        carry = (
+            self.sliced.where(F.col(_SLICE).isNotNull())
+            .groupBy(keys)
+            .agg(*(summary.alias(name) for name, summary in per_slice.items()))
+            .select(*keys, F.struct(*(inherited(name).alias(name) for name in within)).alias("_carry"))
+        )
+        rows = self.sliced
+        if not self.is_in_tasks:
+            # Hashing the slices would pile several of them on some tasks and leave others idle.
+            rows = rows.repartitionById(shuffle_tasks(rows.sparkSession), _TASK)
+        whole = {name: combined(own, F.col("_carry")[name]) for name, own in within.items()}
+        rows = rows.join(F.broadcast(carry), keys, "left").withColumns(whole).drop("_carry")
+        return replace(self, sliced=rows, is_in_tasks=True)
 
 
 def rank_from_top(rows: DataFrame, column: str) -> DataFrame:
@@ -116,12 +133,5 @@ def rank_from_top(rows: DataFrame, column: str) -> DataFrame:
 
 def _slice_by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Range bounds are sampled anew by every action, so the slices must be stored to stay put.
-    return pinned(rows.repartitionByRange(*columns).withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _carry(name: str) -> str:
-    return f"_carry_{name}"
+    sliced = pinned(rows.repartitionByRange(*columns).withColumn(_SLICE, F.spark_partition_id()))
+    return sliced.withColumn(_TASK, F.col(_SLICE))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.functions.numbers import EXACT_AMOUNT_LIMIT, from_micros, to_micros
+from lendsight.functions.reuse import built_once
 from lendsight.functions.scoring import BANDS, mean_score, risk_band, weighted
 from lendsight.operators.scoring import read_book
 
@@ -48,9 +49,15 @@ def with_contributions(book: DataFrame, names: Sequence[str] = ALL_SUMS) -> Data
 
     ``weight`` is the amount in millionths and ``weighted_score`` that times the score.
     """
+    contributions = _contributions()
+    return book.withColumns({name: contributions[name] for name in names})
+
+
+@built_once
+def _contributions() -> dict[str, Column]:
     weight = to_micros(F.col("loan_amount"))
     in_band = [(F.col("risk_category") == band).cast("bigint") for band in BANDS]
-    contributions = {
+    return {
         "loans": F.lit(1).cast("bigint"),
         "total_loans": F.col("loan_amount"),
         "total_repayments": F.col("total_repayment"),
@@ -59,7 +66,6 @@ def with_contributions(book: DataFrame, names: Sequence[str] = ALL_SUMS) -> Data
         "weighted_score": weighted(F.col("credit_risk_score"), weight),
         **dict(zip(BAND_COUNTS, in_band)),
     }
-    return book.withColumns({name: contributions[name] for name in names})
 
 
 def sums(names: Sequence[str]) -> list[Column]:
@@ -69,10 +75,13 @@ def sums(names: Sequence[str]) -> list[Column]:
 
 def with_standing(totals: DataFrame) -> DataFrame:
     """Add the amount-weighted ``avg_risk_score`` and its band to rows of sums."""
-    scored = totals.withColumn(
-        "avg_risk_score", mean_score(F.col("weighted_score"), F.col("weight"))
-    )
-    return scored.withColumn("overall_risk_category", risk_band(F.col("avg_risk_score")))
+    score, category = _standing()
+    return totals.withColumn("avg_risk_score", score).withColumn("overall_risk_category", category)
+
+
+@built_once
+def _standing() -> tuple[Column, Column]:
+    return mean_score(F.col("weighted_score"), F.col("weight")), risk_band(F.col("avg_risk_score"))
 
 
 def exact_total() -> Column:
@@ -93,7 +102,8 @@ def roll_up_scores(book: DataFrame, scores: Mapping[str, Column], *extra: Column
     """
     weight = F.col("weight")
     totals = (
-        book.withColumns({**scores, "weight": to_micros(F.col("loan_amount"))})
+        with_contributions(book, ["weight"])
+        .withColumns(scores)
         .groupBy("customer_id")
         .agg(
             F.sum(weight).alias("weight"),

@@ -1,10 +1,11 @@
 """Validation and scoring of typed loans. Everything here is per row and needs no shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import strict_date
 from lendsight.functions.loans import customer_key, is_valid_loan, monthly_payment, total_repayment
+from lendsight.functions.reuse import built_once
 from lendsight.functions.scoring import STANDING_MODELS, TIERED, ScoreModel, risk_band
 from lendsight.schemas import LOANS
 from lendsight.sources.tables import read_table
@@ -20,16 +21,19 @@ def score_loans(loans: DataFrame, model: ScoreModel = TIERED) -> DataFrame:
 
     ``dti_ratio`` is the monthly payment as a percentage of the principal; no income is known.
     """
+    return loans.where(is_valid_loan()).withColumns(_loan_figures(model))
+
+
+@built_once
+def _loan_figures(model: ScoreModel) -> dict[str, Column]:
     payment, score = monthly_payment(), model.score()
-    return loans.where(is_valid_loan()).withColumns(
-        {
-            "total_repayment": total_repayment(),
-            "monthly_payment": payment,
-            "dti_ratio": F.try_divide(payment, F.col("loan_amount") / 100),
-            "credit_risk_score": score,
-            "risk_category": risk_band(score),
-        }
-    )
+    return {
+        "total_repayment": total_repayment(),
+        "monthly_payment": payment,
+        "dti_ratio": F.try_divide(payment, F.col("loan_amount") / 100),
+        "credit_risk_score": score,
+        "risk_category": risk_band(score),
+    }
 
 
 def scored_book(loans: DataFrame, model: ScoreModel = TIERED) -> DataFrame:

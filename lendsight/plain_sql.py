@@ -7,6 +7,7 @@ scale, and may use the shared views in this package's own ``sql`` folder.
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # View name, the file that defines it and the relation that stands for ``{source}`` there.
 # A view can use only the views above it.
@@ -28,16 +29,24 @@ _VIEWS = (
 )
 
 
+def has_statement(query: Callable) -> bool:
+    """False for queries whose result is random, estimated, fitted or stamped with the present."""
+    return _own_file(query).is_file()
+
+
 def statement_for(query: Callable) -> str:
     """A self-contained statement over the input tables that returns what ``query`` returns."""
-    package = query.__module__.rpartition(".")[0]
-    parts = [f"result AS (\n{_read(package, query.__name__)})"]
+    parts = [f"result AS (\n{_own_file(query).read_text()})"]
     for name, file, source in reversed(_VIEWS):
         if any(re.search(rf"\b{name}\b", part) for part in parts):
-            definition = _read(__package__, file).replace("{source}", source)
+            definition = _file(__package__, file).read_text().replace("{source}", source)
             parts.insert(0, f"{name} AS (\n{definition})")
     return "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
 
 
-def _read(package: str, name: str) -> str:
-    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def _own_file(query: Callable) -> Traversable:
+    return _file(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"

@@ -23,12 +23,14 @@ from lendsight.operators.rollup import (
     with_standing,
 )
 from lendsight.operators.scoring import scored_book
-from lendsight.session import cached, pinned, scratch_folder
+from lendsight.session import cached, default_settings, pinned, scratch_folder
 from lendsight.sources.batches import BatchTable, KeyedTable
 from lendsight.sources.deliveries import land_lines, stream_landed_lines
 from lendsight.sources.tables import read_table
 from lendsight.streaming.job import StreamingJob
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class IncrementalLoad(StreamingJob):
     """A customer table and a quarantine under ``folder``, fed by delivered lines."""
@@ -49,7 +51,10 @@ class IncrementalLoad(StreamingJob):
 
     def load_new_files(self, landing: str) -> DataFrame:
         """Load the files that no earlier run has loaded, and return the customer table."""
-        return self.catch_up(stream_landed_lines(self.spark, landing))
+        # Spark would otherwise start a task for every single subfolder that it lists.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {_LISTING_TASKS: tasks}):
+            return self.catch_up(stream_landed_lines(self.spark, landing))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return drop_accepted_text(check_lines(stream)).drop("loan_id", "issue_date")

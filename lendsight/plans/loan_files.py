@@ -10,6 +10,7 @@ from lendsight.schemas import LOAN_COLUMNS, LOANS
 from lendsight.session import scratch_folder
 from lendsight.sources.deliveries import read_lines
 from lendsight.sources.exports import write_loans_csv
+from lendsight.sources.files import replacing
 from lendsight.sources.tables import read_table
 
 
@@ -29,8 +30,9 @@ def export_csv(loans: DataFrame, folder: str) -> None:
     )
     checked = loans.withColumn("reject_reason", F.coalesce(loan_defect(), unwritable))
     is_rejected = F.col("reject_reason").isNotNull()
-    checked.where(is_rejected).write.parquet(f"{folder.rstrip('/')}_rejects", mode="overwrite")
+    quarantine = f"{folder.rstrip('/')}_rejects"
     write_loans_csv(checked.where(~is_rejected), folder)
+    replacing(checked.where(is_rejected), quarantine).parquet(quarantine)
 
 
 def job_synth_to_csv(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

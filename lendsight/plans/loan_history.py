@@ -11,7 +11,7 @@ from lendsight.operators.changes import CHANGE_ORDER, LOAN_STATES, loan_states
 from lendsight.operators.ordering import OrderedRows
 from lendsight.operators.skew import lookup
 from lendsight.schemas import LOAN_COLUMNS
-from lendsight.session import scratch_folder
+from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import KeyedTable
 from lendsight.sources.tables import read_table
 
@@ -56,7 +56,7 @@ class LoanHistory:
             known = self.changes.read().select(states.columns)
             concerned = states.select("loan_id").distinct()
             states = states.unionByName(lookup(known, concerned, "loan_id", "left_semi"))
-        self.changes.upsert(number_versions(states.distinct()), self.changes.next_batch())
+        self.changes.upsert(number_versions(pinned(states.distinct())), self.changes.next_batch())
 
     def versions(self) -> DataFrame:
         """All versions with their loan fields. ``valid_to`` is excluded, and null for the last."""

@@ -9,9 +9,11 @@ from lendsight.functions.dates import UNKNOWN_PERIOD, month_label
 from lendsight.operators.rollup import sums, with_contributions
 from lendsight.operators.scoring import SCORED_LOANS, score_loans
 from lendsight.session import scratch_folder
+from lendsight.sources.files import replacing
 from lendsight.sources.tables import read_table
 
-_MONTH = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_PERIOD}", re.ASCII)
+_MONTH = "issue_month"
+_LABEL = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_PERIOD}", re.ASCII)
 
 
 class MonthlyStore:
@@ -23,22 +25,24 @@ class MonthlyStore:
 
     def load(self, loans: DataFrame) -> None:
         """Replace the whole store by the valid loans."""
-        self._write(_with_month(loans), "static")
+        writer = replacing(_rebalanced(_with_month(loans)), self.folder)
+        writer.option("partitionOverwriteMode", "static").parquet(self.folder, partitionBy=_MONTH)
 
     def reload_month(self, loans: DataFrame, month: str) -> None:
         """Replace one month by its valid loans. The files of other months stay untouched."""
-        if not _MONTH.fullmatch(month):
+        if not _LABEL.fullmatch(month):
             raise ValueError(f"expected YYYY-MM or {UNKNOWN_PERIOD!r}, got {month!r}")
         if month != UNKNOWN_PERIOD:
             # Unlike the exact test below, a prefix reaches the scan and skips row groups.
             loans = loans.where(F.col("issue_date").startswith(month))
-        scored = _with_month(loans).where(F.col("issue_month") == month)
+        scored = _with_month(loans).where(F.col(_MONTH) == month)
         if scored.isEmpty():
             # A dynamic overwrite only replaces months that it has rows for.
-            nothing = scored.drop("issue_month").limit(0)
-            nothing.write.parquet(f"{self.folder}/issue_month={month}", mode="overwrite")
+            nothing = scored.drop(_MONTH).limit(0)
+            nothing.write.parquet(f"{self.folder}/{_MONTH}={month}", mode="overwrite")
         else:
-            self._write(scored, "dynamic")
+            writer = _rebalanced(scored).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder, mode="overwrite", partitionBy=_MONTH)
 
     def read(self) -> DataFrame:
         """The stored loans. A filter on ``issue_month`` reads only the folders that it needs."""
@@ -47,16 +51,16 @@ class MonthlyStore:
     def summary(self) -> DataFrame:
         """Loans, principal, repayments and high-risk loans in each stored month."""
         figures = sums(["loans", "total_loans", "total_repayments", "high_risk_loans"])
-        return with_contributions(self.read()).groupBy("issue_month").agg(*figures)
-
-    def _write(self, scored: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives well-sized files: small months share a task and large ones are split.
-        writer = scored.hint("rebalance", "issue_month").write.partitionBy("issue_month")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder, "overwrite")
+        return with_contributions(self.read()).groupBy(_MONTH).agg(*figures)
 
 
 def _with_month(loans: DataFrame) -> DataFrame:
-    return score_loans(loans).withColumn("issue_month", month_label(F.col("issue_date")))
+    return score_loans(loans).withColumn(_MONTH, month_label(F.col("issue_date")))
+
+
+def _rebalanced(scored: DataFrame) -> DataFrame:
+    """Arranged for well-sized files: small months share a task and large ones are split."""
+    return scored.hint("rebalance", _MONTH)
 
 
 def scored_loans_by_month(spark: SparkSession, data_dir: str, month: str = "2024-06") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import month_number, year_label
+from lendsight.functions.scoring import BANDS
 from lendsight.operators.rollup import sums, with_contributions
 from lendsight.operators.scoring import dated, read_book
 from lendsight.sources.tables import collect_bounded, local_table, read_table
@@ -21,26 +22,52 @@ _DIMENSIONS = ("issue_year", "risk_category", "loan_term")
 def build_cube(book: DataFrame) -> DataFrame:
     """Loans, borrowers, principal and mean rate for every roll-up of year, category and term."""
     amount = F.col("loan_amount")
-    # Loans are folded per customer and cell first, so the cube multiplies far fewer rows by eight.
-    cells = book.groupBy(
-        year_label(F.col("issue_date")).alias("issue_year"),
-        "risk_category",
-        F.col("loan_term").cast("string").alias("loan_term"),
-        "customer_id",
-    ).agg(
-        F.count("*").alias("loans"),
-        F.sum(amount).alias("total_loans"),
-        F.sum(amount * F.col("interest_rate")).alias("rate_volume"),
+    loans = book.withColumn("issue_year", year_label(F.col("issue_date")))
+    volumes = (
+        loans.groupBy(*_DIMENSIONS)
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(amount).alias("total_loans"),
+            F.sum(amount * F.col("interest_rate")).alias("rate_volume"),
+        )
+        .cube(*_DIMENSIONS)
+        .agg(*sums(["loans", "total_loans", "rate_volume"]))
     )
+    labels = [F.coalesce(F.col(x).cast("string"), F.lit(TOTALLED)).alias(x) for x in _DIMENSIONS]
     return (
-        cells.cube(*_DIMENSIONS)
+        volumes.unionByName(_count_borrowers(loans), allowMissingColumns=True)
+        .groupBy(labels)
         .agg(
-            F.sum("loans").alias("loans"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("total_loans").alias("total_loans"),
+            *sums(["loans", "customers", "total_loans"]),
             (F.sum("rate_volume") / F.sum("total_loans")).alias("weighted_rate"),
         )
-        .fillna(TOTALLED, _DIMENSIONS)
+    )
+
+
+def _count_borrowers(loans: DataFrame) -> DataFrame:
+    """Exact distinct customers per cell of the cube.
+
+    A distinct count inside a cube shuffles every row eight times. Here a customer's bands travel
+    as bits of one number, and each coarser level is folded from the smaller level above it.
+    """
+
+    def fold(level: DataFrame, *kept: str) -> DataFrame:
+        return level.groupBy("customer_id", *kept).agg(F.bit_or("bands").alias("bands"))
+
+    bits = {band: 1 << position for position, band in enumerate(BANDS)}
+    own_bit = F.coalesce(*(F.when(F.col("risk_category") == band, bits[band]) for band in BANDS))
+    by_both = fold(loans.withColumn("bands", own_bit), "issue_year", "loan_term")
+    by_year = fold(by_both, "issue_year")
+    held = [F.when(F.col("bands").bitwiseAND(bits[band]) != 0, band) for band in BANDS]
+    return (
+        by_both.unionByName(by_year, allowMissingColumns=True)
+        .unionByName(fold(by_both, "loan_term"), allowMissingColumns=True)
+        .unionByName(fold(by_year), allowMissingColumns=True)
+        .groupBy("issue_year", "loan_term", "bands")
+        .count()
+        .withColumn("risk_category", F.explode(F.array_compact(F.array(*held, F.lit(TOTALLED)))))
+        .groupBy(*_DIMENSIONS)
+        .agg(F.sum("count").alias("customers"))
     )
 
 

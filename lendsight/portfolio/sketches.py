@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendsight.functions.dates import month_number
 from lendsight.operators.scoring import dated, read_book
 from lendsight.session import scratch_folder
+from lendsight.sources.files import replacing
 
 MONTH_SUMMARIES = "issue_month date, loans bigint, borrower_sketch binary"
 
@@ -26,7 +27,7 @@ def store_month_summaries(book: DataFrame, folder: str) -> None:
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS)
     months = dated(book).groupBy(F.trunc("issue_day", "month").alias("issue_month"))
     summaries = months.agg(F.count("*").alias("loans"), sketch.alias("borrower_sketch"))
-    summaries.write.parquet(folder, mode="overwrite")
+    replacing(summaries, folder).parquet(folder)
 
 
 def estimate_borrowers(summaries: DataFrame) -> DataFrame:

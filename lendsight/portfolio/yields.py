@@ -70,8 +70,10 @@ def _pooled_monthly_yield(pools: pa.Array) -> pa.Array:
     with np.errstate(all="ignore"):
         share = amount / total(amount)[owner]
         payment = share * (1 / term + quoted)
-        # The present value is convex and falls, so steps from zero rise steadily to the root.
-        result = total(share * quoted * term) / total(payment * term * (term + 1) / 2)
+        # The present value is convex and falls, so Newton steps from below never overshoot. Both
+        # the step from zero and the yield of the first month's payment alone lie below the root.
+        first_step = total(share * quoted * term) / total(payment * term * (term + 1) / 2)
+        result = np.where(first_step == 0, 0.0, np.fmax(first_step, total(payment) - 1))
         for _ in range(200):
             rate = result[owner]
             is_small = rate * term < _SERIES_BELOW
@@ -102,16 +104,19 @@ def solve_customer_yields(book: DataFrame) -> DataFrame:
     """
     amount = F.col("loan_amount")
     term_step = F.floor(F.log("loan_term") * _TERM_RESOLUTION)
-    mean_term = F.sum(amount * F.col("loan_term")) / F.sum(amount)
-    mean_rate = F.sum(amount * (F.col("interest_rate") / 1200)) / F.sum(amount)
+    # This term and rate preserve a pool's payment and interest. The maxima catch overflows.
+    payments = F.try_divide(F.sum("total_repayment"), F.sum("monthly_payment"))
+    term = F.least(payments, F.max("loan_term"))
+    interest = F.sum(amount * F.col("interest_rate") * F.col("loan_term"))
+    rate = F.least(interest / F.sum(amount) / term, F.max("interest_rate"))
     return (
         _earning(book)
         .groupBy("customer_id", term_step)
         .agg(
             F.count("*").alias("loans"),
             F.sum(amount).alias("total_loans"),
-            F.least(mean_term, F.max("loan_term")).alias("term"),
-            F.least(mean_rate, F.max("interest_rate") / 1200).alias("rate"),
+            term.alias("term"),
+            (rate / 1200).alias("rate"),
         )
         .groupBy("customer_id")
         .agg(

@@ -1,6 +1,7 @@
 """What is missing from, or implausible in, the loan book."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,25 +22,33 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Blank text, NaN and infinities are unusable. The range of a text column is that of its lengths.
     """
-    profiles = []
-    for name, kind in rows.dtypes:
-        value = F.col(name)
-        is_text = kind == "string"
-        is_usable = ~_is_blank(value) if is_text else is_finite(value)
-        usable = F.when(is_usable, value)
-        size = F.length(usable) if is_text else usable
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(value)).alias("null_count"),
-                (F.count(value) - F.count(usable)).alias("unusable_count"),
-                F.count_distinct(usable).alias("distinct_count"),
-                F.min(size).cast("double").alias("min_value"),
-                F.max(size).cast("double").alias("max_value"),
-            )
+    return reduce(DataFrame.unionByName, (_profile(rows, *column) for column in rows.dtypes))
+
+
+def _profile(rows: DataFrame, name: str, kind: str) -> DataFrame:
+    # Each column is scanned and counted by itself. Several distinct counts in one aggregate
+    # would copy every row once per column.
+    value, count = F.col("value"), F.col("count")
+    is_text = kind == "string"
+    usable = F.when(~_is_blank(value) if is_text else is_finite(value), value)
+    size = F.length(usable) if is_text else usable
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
+
+    return (
+        rows.groupBy(F.col(name).alias("value"))
+        .count()
+        .agg(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(count), F.lit(0)).alias("row_count"),
+            rows_where(value.isNull()).alias("null_count"),
+            rows_where(value.isNotNull() & usable.isNull()).alias("unusable_count"),
+            F.count(usable).alias("distinct_count"),
+            F.min(size).cast("double").alias("min_value"),
+            F.max(size).cast("double").alias("max_value"),
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def flag_suspects(

@@ -1,6 +1,6 @@
 """Loans and customers that stand in the book more than once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.functions.loans import customer_key, is_valid_loan
@@ -15,7 +15,7 @@ from lendsight.sources.tables import read_table
 _TERMS = ("customer_id", "loan_amount", "interest_rate", "loan_term")
 
 # Bookings of equal terms and date are compared in shards of about this many.
-_SHARD_BOOKINGS = 1_000
+SHARD_BOOKINGS = 1_000
 
 
 def find_repeated_ids(loans: DataFrame) -> DataFrame:
@@ -45,55 +45,52 @@ def find_repeated_ids(loans: DataFrame) -> DataFrame:
 def find_double_bookings(loans: DataFrame, max_days: int = 3) -> DataFrame:
     """Pairs of ids under which one customer has equal terms at most ``max_days`` apart.
 
-    Copies are dropped and bookings are counted per cell of equal terms and day. Cells are matched
-    first, and bookings are fetched only for cells that match, so every pair that is formed is a
-    finding. A crowded cell is cut into shards, and each pair of shards can go to its own task.
+    The join key holds the day, so every pair that the join forms is a finding; a customer's
+    other loans are never compared. Crowded days are cut into shards that go to different tasks.
     """
-    named = loans.where(is_valid_loan() & (F.col("loan_id") != "") & (F.col("customer_id") != ""))
-    bookings = dated(named).select("loan_id", *_TERMS, "issue_day").distinct()
-    cells = bookings.groupBy(*_TERMS, "issue_day").agg(F.count("*").alias("bookings"))
-
-    # A window partition has one row per day at most, and a frame at most ``max_days + 1``.
-    by_day = Window.partitionBy(*_TERMS).orderBy(F.unix_date("issue_day"))
-    shards = F.ceil(F.col("bookings") / _SHARD_BOOKINGS)
-    suspects = pinned(
-        cells.withColumns(
-            {
-                "shards": shards,
-                "nearby": F.sum("bookings").over(by_day.rangeBetween(-max_days, max_days)),
-                "partners": F.collect_list(F.struct("issue_day", shards.alias("shards"))).over(
-                    by_day.rangeBetween(0, max_days)
-                ),
-            }
-        ).where(F.col("nearby") > 1)
-    )
-    sharded = pinned(
-        bookings.join(suspects, [*_TERMS, "issue_day"]).withColumn(
-            "shard", F.pmod(F.xxhash64("loan_id"), F.col("shards"))
-        )
+    bookings = _bookings_with_repeated_terms(loans)
+    cell = [*_TERMS, "issue_day"]
+    sizes = bookings.groupBy(cell).agg(F.ceil(F.count("*") / SHARD_BOOKINGS).alias("shards"))
+    # Stored, so that Spark knows its size and can split a hot cell if it is too large to broadcast.
+    crowded = pinned(sizes.where(F.col("shards") > 1))
+    shards = F.coalesce("shards", F.lit(1))
+
+    later = bookings.join(crowded, cell, "left").select(
+        *cell, F.pmod(F.xxhash64("loan_id"), shards).alias("shard"), "loan_id"
     )
     earlier = (
-        sharded.withColumn("partner", F.explode("partners"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("partner.shards") - 1)))
+        bookings.withColumn("days_apart", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
+        .withColumn("issue_day", F.date_add("issue_day", "days_apart"))
+        .join(crowded, cell, "left")
         .select(
-            *_TERMS,
-            "partner.issue_day",
-            "shard",
+            *cell,
+            F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
             F.col("loan_id").alias("other_id"),
-            F.datediff("partner.issue_day", "issue_day").cast("bigint").alias("days_apart"),
+            "days_apart",
         )
     )
+    is_one_way = (F.col("days_apart") > 0) | (F.col("other_id") < F.col("loan_id"))
     return (
-        sharded.join(earlier, [*_TERMS, "issue_day", "shard"])
-        .where(F.col("loan_id") != F.col("other_id"))
+        # A broadcast join would form all of a crowded day's pairs in the task that reads it.
+        later.join(earlier.hint("merge"), [*cell, "shard"])
+        .where((F.col("loan_id") != F.col("other_id")) & is_one_way)
         .groupBy(
             F.least("loan_id", "other_id").alias("loan_id_a"),
             F.greatest("loan_id", "other_id").alias("loan_id_b"),
         )
-        .agg(F.min("days_apart").alias("days_apart"))
+        .agg(F.min("days_apart").cast("bigint").alias("days_apart"))
     )
 
 
+def _bookings_with_repeated_terms(loans: DataFrame) -> DataFrame:
+    """The distinct dated bookings, without the great majority whose terms occur only once."""
+    named = loans.where(is_valid_loan() & (F.col("loan_id") != "") & (F.col("customer_id") != ""))
+    hashed = named.withColumn("terms", F.xxhash64(*_TERMS))
+    repeated = pinned(hashed.groupBy("terms").count().where(F.col("count") > 1).select("terms"))
+    candidates = dated(lookup(hashed, repeated, "terms", "left_semi"))
+    return pinned(candidates.select("loan_id", *_TERMS, "issue_day").distinct())
+
+
 def find_id_variants(book: DataFrame) -> DataFrame:
     """Customers whose id is spelt in several ways, with their standing over all spellings.
 

@@ -1,22 +1,28 @@
-"""Session set-up, and the shared storage that keeps intermediate results safe from executor loss."""
+"""Session set-up, and shared scratch storage that outlives any single executor."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendsight.functions.reuse import built_once
+from lendsight.sources.files import new_temporary_folder, temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session for the jobs. Master and sizing come from ``spark-submit`` or ``settings``."""
@@ -24,25 +30,50 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="lendsight-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """An unused path that all executors can reach, below the folder in ``spark.checkpoint.dir``.
+
+    What is written there lasts until the enclosing ``scratch_scope`` or the application ends.
+    """
+    parent = _scope.get() or _application_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@built_once
+def _application_folder(spark: SparkSession, shared: str | None) -> str:
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return new_temporary_folder(spark, shared or f"file:{tempfile.gettempdir()}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch data made inside the block, so that a long-running job piles up none."""
+    parent = _application_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
+    with temporary_folder(spark, parent) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def pinned(rows: DataFrame) -> DataFrame:

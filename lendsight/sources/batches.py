@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendsight.sources.files import matching_paths
+from lendsight.sources.files import MARK_SUCCESS, matching_paths
 from lendsight.sources.tables import local_table
 
 _BATCH, _SNAPSHOT, _DELETED = "batch", "snapshot", "is_deleted"
@@ -43,8 +43,8 @@ class BatchTable:
         return self._scan(_BATCH, [batch], self.schema).select(self.columns)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{kind}={number}", mode="overwrite")
+        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
+        writer.parquet(f"{self.folder}/{kind}={number}")
 
     def _complete(self, kind: str, before: float = math.inf) -> list[int]:
         markers = matching_paths(self.spark, f"{self.folder}/{kind}=*/_SUCCESS")
@@ -81,6 +81,15 @@ class KeyedTable(BatchTable):
         """The number for the next run of a job that is not numbered by a stream."""
         return max([OPENING, *self._complete(_SNAPSHOT), *self._complete(_BATCH)]) + 1
 
+    def superseded(self) -> list[str]:
+        """The subfolders that neither a reader nor a redone batch needs, for retention to expire."""
+        snapshots = self._complete(_SNAPSHOT)
+        if len(snapshots) < 2:
+            return []
+        old = [(_SNAPSHOT, number) for number in snapshots[:-2]]
+        old += [(_BATCH, number) for number in self._complete(_BATCH, snapshots[-2] + 1)]
+        return [f"{self.folder}/{kind}={number}" for kind, number in old]
+
     def replace(self, rows: DataFrame, batch: int = OPENING) -> None:
         """Make ``rows`` the table's whole content as of a batch."""
         self._write(rows.select(self.columns), _SNAPSHOT, batch)

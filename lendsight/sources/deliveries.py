@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.session import scratch_folder
-from lendsight.sources.files import matching_paths
+from lendsight.session import scratch_folder, shuffle_tasks
 from lendsight.sources.feeds import file_stream
+from lendsight.sources.files import exists
 from lendsight.sources.tables import read_table
 
 # A landing folder may state when its files were sent, in subfolders named
 # ``delivered=<microseconds since the epoch>``.
 _STAMP = "delivered"
 
+_LINES_PER_FILE = 250_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``raw_line`` of every line under a file, folder or glob pattern."""
-    if not matching_paths(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"no input at {path}")
     text = spark.read.text(path, recursiveFileLookup=True)
     return text.select(_file_name(), F.col("value").alias("raw_line"))
@@ -42,8 +44,11 @@ def _file_name() -> Column:
 
 def land_lines(lines: DataFrame, landing: str) -> None:
     """Add archived lines to a landing folder as text files, stamped with their delivery time."""
-    stamped = lines.select(F.unix_micros("delivered_at").alias(_STAMP), "raw_line")
-    stamped.hint("rebalance", _STAMP).write.mode("append").partitionBy(_STAMP).text(landing)
+    # A large delivery is cut into several files, each of which can be written by another task.
+    piece = F.floor(F.col("line_id") / _LINES_PER_FILE)
+    stamped = lines.withColumn(_STAMP, F.unix_micros("delivered_at"))
+    files = stamped.repartition(shuffle_tasks(lines.sparkSession), _STAMP, piece)
+    files.select(_STAMP, "raw_line").write.mode("append").partitionBy(_STAMP).text(landing)
 
 
 def restore_files(spark: SparkSession, data_dir: str) -> str:

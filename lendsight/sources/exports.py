@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendsight.schemas import LOAN_COLUMNS
+from lendsight.sources.files import replacing
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
 
 def write_loans_csv(loans: DataFrame, folder: str) -> None:
     """Replace a folder's files by UTF-8 CSV in the delivery format, each file with a header."""
-    loans.select(*LOAN_COLUMNS).write.csv(
+    replacing(loans.select(*LOAN_COLUMNS), folder).csv(
         folder,
-        mode="overwrite",
         header=True,
         encoding="UTF-8",
         escape='"',
@@ -23,7 +23,7 @@ def write_loans_csv(loans: DataFrame, folder: str) -> None:
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace a folder's files by shards of one JSON object per line, null fields included."""
-    rows.write.options(**_JSON_OPTIONS).json(folder, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, folder).options(**_JSON_OPTIONS).json(folder, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

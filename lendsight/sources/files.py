@@ -1,10 +1,72 @@
-"""File listing on whichever file system a path names: local, HDFS or an object store."""
+"""Folders on whichever file system a path names: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern matches."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob pattern matches anything."""
+    return len(_glob(spark, pattern)) > 0
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces earlier output in ``folder`` and marks its own with ``_SUCCESS``.
+
+    A folder with other content is refused, so that a mistyped path cannot wipe out data.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, f"{folder}/{{_SUCCESS,_temporary}}") and (
+        exists(spark, f"{folder}/[!._]*") or _is_file(spark, folder)
+    ):
+        raise FileExistsError(f"{folder} holds something other than the output of an earlier run")
+    return rows.write.mode("overwrite").options(**MARK_SUCCESS)
+
+
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
+    folder = _unused_name(parent)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that goes when the block ends."""
+    folder = _unused_name(parent)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def _unused_name(parent: str) -> str:
+    return f"{parent.rstrip('/')}/lendsight-{uuid.uuid4().hex}"
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, path = _locate(spark, pattern)
+    return file_system.globStatus(path) or ()
+
+
+def _is_file(spark: SparkSession, name: str) -> bool:
+    file_system, path = _locate(spark, name)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
+def _locate(spark: SparkSession, name: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

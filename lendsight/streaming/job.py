@@ -1,12 +1,11 @@
 """What all streaming jobs share: a checkpoint, a trigger and batches that can be redone."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendsight.session import default_settings, scratch_scope
 from lendsight.sources.batches import KeyedTable
 
 # State has an entry per customer, loan or message, so by default it lives off the heap.
@@ -51,9 +50,10 @@ class StreamingJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_batch)
         )
-        with _state_defaults(stream.sparkSession):
+        # The query takes its own copy of the settings as it starts.
+        with default_settings(stream.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -61,6 +61,10 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _store_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(rows, batch)
+
 
 class UpsertingJob(StreamingJob):
     """A streaming aggregate whose changed rows are upserted into one table by ``key``."""
@@ -78,16 +82,3 @@ class UpsertingJob(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a query starts; it keeps its own copy of the session's."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -51,7 +51,7 @@ class LoanUpserts(UpsertingJob):
     key = ("loan_id",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        states = each_message_once(loan_states(stream))
+        states = loan_states(each_message_once(stream))
         return _with_status(latest_states(states, F.count("*").alias("changes")))
 
 
