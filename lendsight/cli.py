@@ -210,13 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, input="folder where files arrive", output=table)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--loans", help="opening book for category-report and band-alerts")
-    stream.add_argument("--every", help="interval such as '1 minute' (default: stop when caught up)")
+    stream.add_argument("--every", help="like '1 minute' (default: stop when caught up)")
     stream.add_argument("--forget-after", help="how long to keep message ids (default: for ever)")
 
     query = command("query", _query, data="folder that holds loans.parquet and the other tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help=printed)
     query.epilog = "queries:\n" + "\n".join(
-        f"  {name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in QUERIES.items()
+        f"  {name}: {inspect.getdoc(function)}" for name, function in QUERIES.items()
     )
     return parser

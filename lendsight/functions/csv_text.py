@@ -34,7 +34,7 @@ def _split_quoted(line: Column) -> Column:
 
 
 def plain_double(text: Column) -> Column:
-    """Text in plain decimal or exponent notation as a double; null for ``1d``, ``nan``, ``1,000``."""
+    """Plain decimal or exponent notation as a double; null for ``1d``, ``nan``, ``1,000``."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 

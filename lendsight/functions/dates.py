@@ -49,6 +49,11 @@ def time_slot(instant: Column, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(instant) / length.total_seconds())
 
 
+def utc_day(instant: Column) -> Column:
+    """The date of an instant in UTC."""
+    return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
+
+
 def is_within(limit: timedelta, earlier: Column, later: Column) -> Column:
     """Whether ``later`` comes no more than ``limit`` after ``earlier``."""
     return _micros_between(earlier, later) <= limit // timedelta(microseconds=1)

@@ -64,7 +64,7 @@ def score_anomalies(book: DataFrame) -> DataFrame:
 
 def _book_deviations(loans: DataFrame) -> dict[str, Column]:
     # On this scale all doubles lie within ±710, so hundredths give the percentile a bounded table.
-    scaled = {name: F.signum(name) * F.log(1 + F.abs(F.col(name).cast("double"))) for name in _FIELDS}
+    scaled = {name: _log_scale(F.col(name).cast("double")) for name in _FIELDS}
     deciles = loans.agg(
         *(F.percentile(F.rint(value * 100) / 100, [0.1, 0.5, 0.9]) for value in scaled.values())
     ).first()
@@ -75,6 +75,10 @@ def _book_deviations(loans: DataFrame) -> dict[str, Column]:
     return deviations
 
 
+def _log_scale(value: Column) -> Column:
+    return F.signum(value) * F.log(1 + F.abs(value))
+
+
 def _tamed(name: str) -> Column:
     return clamp(F.col(f"{name}_z"), -_HABIT_LIMIT, _HABIT_LIMIT)
 

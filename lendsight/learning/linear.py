@@ -46,8 +46,9 @@ class LinearFit:
         vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
         regression = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty)
         model = regression.fit(vectors)
-        slopes = dict(zip(features, model.coefficients.toArray().tolist()))
-        return cls({INTERCEPT: model.intercept, **slopes}, observations)
+        # Further digits depend on the order in which tasks finish.
+        settled = (float(f"{value:.10g}") for value in [model.intercept, *model.coefficients])
+        return cls(dict(zip([INTERCEPT, *features], settled)), observations)
 
     def predictor(self, features: Mapping[str, Column]) -> Column:
         """The intercept plus each feature times its coefficient."""

@@ -42,7 +42,8 @@ def fit_profile_weights(book: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _area(profile: Row) -> float:
-    return max(profile.max_loan - profile.min_loan, 0) * (profile.max_interest - profile.min_interest)
+    amounts = max(profile.max_loan - profile.min_loan, 0)
+    return amounts * (profile.max_interest - profile.min_interest)
 
 
 def _mixture_weights(densities: np.ndarray, shares: np.ndarray) -> list[float]:

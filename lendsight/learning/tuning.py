@@ -49,7 +49,8 @@ class _Trial:
     def shares(self) -> list[float]:
         """Shares of low-, medium- and high-risk customers."""
         band = np.digitize(list(self.customers), [LOW_RISK_FROM, MEDIUM_RISK_FROM])
-        return (np.bincount(band, list(self.customers.values()), 3) / self.customers.total()).tolist()
+        counts = np.bincount(band, list(self.customers.values()), minlength=3)
+        return (counts / counts.sum()).tolist()
 
     def misplaced(self, planned: Sequence[float]) -> float:
         """The share of customers who would have to change category to meet the plan."""

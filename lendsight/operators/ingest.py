@@ -86,7 +86,7 @@ def typed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of unusable lines, with the reason that the sender needs to mend each."""
+    """The quarantine table of unusable lines, each with the reason that its sender needs."""
     lines = read_table(spark, data_dir, "loan_lines").select("line_id", "file_name", "raw_line")
     quarantine = f"{scratch_database(spark)}.rejected_records"
     replace_table(rejected_lines(check_lines(lines)), quarantine)

@@ -97,7 +97,7 @@ class OrderedRows:
         inherited: Callable[[str], Column],
         combined: Callable[[Column, Column], Column],
     ) -> Self:
-        """Add each figure ``within`` its slice, ``combined`` with what the slice has ``inherited``."""
+        """Add each figure ``within`` its slice, ``combined`` with what that ``inherited``."""
         if not self.is_split:
             return replace(self, sliced=self.sliced.withColumns(within))
 
@@ -107,7 +107,8 @@ class OrderedRows:
             self.sliced.where(F.col(_SLICE).isNotNull())
             .groupBy(keys)
             .agg(*(summary.alias(name) for name, summary in per_slice.items()))
-            .select(*keys, F.struct(*(inherited(name).alias(name) for name in within)).alias("_carry"))
+            .withColumn("_carry", F.struct(*(inherited(name).alias(name) for name in within)))
+            .select(*keys, "_carry")
         )
         rows = self.sliced
         if not self.is_in_tasks:

@@ -28,9 +28,10 @@ def load_to_table(
     model: ScoreModel = TIERED,
     as_of: datetime | None = None,
 ) -> None:
-    """Replace a catalog table by the customer records of the input; bad lines go to ``<table>_rejects``.
+    """Replace a catalog table by the customer records of the input files.
 
-    The customer table is switched last and in one step, so a run that stops leaves it as it was.
+    Bad lines go to ``<table>_rejects``. The customer table is switched last and in one step, so a
+    run that stops leaves it as it was.
     """
     with _loading(spark, input_path, model, as_of) as (records, rejects):
         replace_table(rejects, f"{table}_rejects")
@@ -44,7 +45,7 @@ def load_to_json(
     model: ScoreModel = FLAT,
     as_of: datetime | None = None,
 ) -> None:
-    """Replace a folder by the customer records as JSON lines; bad lines go to ``<folder>_rejects``."""
+    """Replace a folder by the records as JSON lines; bad lines go to ``<folder>_rejects``."""
     with _loading(spark, input_path, model, as_of) as (records, rejects):
         write_json_lines(rejects, f"{folder.rstrip('/')}_rejects")
         write_json_lines(records, folder)

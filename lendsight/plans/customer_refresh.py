@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.operators.changes import latest_states, loan_states
-from lendsight.operators.rollup import CUSTOMER_COLUMNS, CUSTOMERS, roll_up
+from lendsight.operators.changes import LOAN_STATES, loan_states
+from lendsight.operators.rollup import CUSTOMERS, roll_up
 from lendsight.operators.scoring import scored_book
 from lendsight.operators.skew import lookup
+from lendsight.plans.loan_book import keep_latest
 from lendsight.schemas import LOAN_COLUMNS
 from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import KeyedTable
@@ -14,10 +15,14 @@ from lendsight.sources.tables import read_table
 
 
 class CustomerTable:
-    """Each customer's totals, score and category, stored under ``folder``."""
+    """Each customer's totals, score and category under ``folder``, with the changes applied so far.
+
+    Changes can therefore come in any portions and any order, and more than once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.customers = KeyedTable(spark, folder, CUSTOMERS, "customer_id")
+        self.customers = KeyedTable(spark, f"{folder}/customers", CUSTOMERS, "customer_id")
+        self.applied = KeyedTable(spark, f"{folder}/applied", LOAN_STATES, "loan_id")
 
     def open(self, loans: DataFrame) -> None:
         """Build the table from a loan book, unless it exists."""
@@ -25,31 +30,41 @@ class CustomerTable:
             self.customers.replace(roll_up(scored_book(loans)))
 
     def refresh(self, loans: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply ``changes`` to the customers of ``loans`` and report their old and new standing.
+        """Apply changes to the opening book ``loans`` and report each affected customer.
 
         A customer is affected if a valid loan of theirs goes or comes. Their row is rebuilt from
-        their loans instead of being adjusted, which makes a second run harmless.
+        their loans instead of being adjusted, so it equals that of a full rebuild.
         """
-        latest = pinned(latest_states(loan_states(changes)))
-        changed_ids = latest.select("loan_id")
-        book = scored_book(loans.select(*LOAN_COLUMNS))
-        added = scored_book(latest.where(~F.col("is_cancelled")).select(*LOAN_COLUMNS))
-        removed = lookup(book, changed_ids, "loan_id", "left_semi")
-        kept = lookup(book, changed_ids, "loan_id", "left_anti")
-
-        affected = pinned(removed.unionByName(added).select("customer_id").distinct())
+        batch = self.customers.next_batch()
+        keep_latest(self.applied, loan_states(changes), batch)
+        affected = pinned(self._affected(loans, batch))
+
+        applied = self.applied.read(before=batch + 1)
+        untouched = lookup(loans, applied.select("loan_id"), "loan_id", "left_anti")
+        book = scored_book(untouched.select(*LOAN_COLUMNS).unionByName(_standing(applied)))
         # Spark moves this join below the rollup if the customers are few enough to broadcast.
         # Otherwise it runs on the rolled-up rows, where no customer is hot any more.
-        rebuilt = roll_up(kept.unionByName(added)).join(affected, "customer_id", "left_semi")
-        outcome = affected.join(rebuilt.select(*CUSTOMER_COLUMNS), "customer_id", "left")
+        rebuilt = roll_up(book).join(affected, "customer_id", "left_semi")
 
-        batch = self.customers.next_batch()
-        self.customers.upsert(outcome, batch, delete_if=F.col("total_loans").isNull())
-        return _compare(self.customers.read(before=batch), self.customers.read_batch(batch))
+        outcome = affected.join(rebuilt, "customer_id", "left")
+        self.customers.upsert(outcome, batch, delete_if=F.col("loans").isNull())
+        before = self.customers.read(before=batch, matching=affected)
+        return _compare(before, self.customers.read_batch(batch))
+
+    def _affected(self, loans: DataFrame, batch: int) -> DataFrame:
+        latest = self.applied.read_batch(batch)
+        ids = latest.select("loan_id")
+        states = latest.unionByName(self.applied.read(before=batch, matching=ids))
+        opening = lookup(loans, ids, "loan_id", "left_semi").select(*LOAN_COLUMNS)
+        return scored_book(opening.unionByName(_standing(states))).select("customer_id").distinct()
+
+
+def _standing(states: DataFrame) -> DataFrame:
+    return states.where(~F.col("is_cancelled")).select(*LOAN_COLUMNS)
 
 
 def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
-    def standing(customers: DataFrame, when: str) -> DataFrame:
+    def figures(customers: DataFrame, when: str) -> DataFrame:
         return customers.select(
             "customer_id",
             F.col("total_loans").alias(f"{when}_total_loans"),
@@ -59,8 +74,8 @@ def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
     existed, exists = F.col("old_score").isNotNull(), F.col("new_score").isNotNull()
     action = F.when(~existed, "insert").when(~exists, "delete").otherwise("update")
     return (
-        standing(written, "new")
-        .join(standing(before, "old"), "customer_id", "left")
+        figures(written, "new")
+        .join(figures(before, "old"), "customer_id", "left")
         .where(existed | exists)
         .select(
             "customer_id",

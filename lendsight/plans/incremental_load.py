@@ -64,7 +64,7 @@ class IncrementalLoad(StreamingJob):
             self.quarantine.append(rejected_lines(lines), batch)
             loans = with_contributions(scored_book(accepted_loans(lines)))
             added = pinned(_add_up(loans.withColumnRenamed("delivered_at", "last_delivered_at")))
-        stored = self.customers.read(before=batch).join(added, "customer_id", "left_semi")
+        stored = self.customers.read(before=batch, matching=added.select("customer_id"))
         merged = _add_up(added.unionByName(stored.select(added.columns)))
         self.customers.upsert(with_standing(merged), batch)
 
@@ -79,7 +79,7 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 
 def job_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """The customer table after the archived deliveries have landed and been loaded period by period."""
+    """The customer table after landing and loading the archived deliveries period by period."""
     lines = read_table(spark, data_dir, "loan_lines")
     sent = F.unix_seconds("delivered_at")
     first, last = lines.agg(F.min(sent), F.max(sent)).fillna(0).first()

@@ -25,12 +25,13 @@ class LoanBook:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.loans = KeyedTable(spark, f"{folder}/loans", LOAN_STATES, "loan_id")
+        self.loans = KeyedTable(spark, f"{folder}/loans", LOAN_STATES, "loan_id", key_repeats=True)
         self.quarantine = KeyedTable(
             spark,
             f"{folder}/quarantine",
             f"change_id bigint, {LOANS}, reject_reason string",
             "change_id",
+            key_repeats=True,
         )
 
     def open(self, loans: DataFrame) -> None:
@@ -48,17 +49,14 @@ class LoanBook:
         self.loans.replace(untouched)
 
     def merge(self, changes: DataFrame) -> None:
-        """Let each loan's latest change replace, add or cancel it. Only changed loans are written."""
-        incoming = loan_states(changes)
-        earlier = self.loans.read().where(F.col("change_id").isNotNull())
-        contested = earlier.join(incoming.select("loan_id").distinct(), "loan_id", "left_semi")
-
+        """Let each loan's latest change replace, add or cancel it. No other loan is written."""
+        states = loan_states(changes)
         nameless = changes.where(~has_loan_id()).withColumn("reject_reason", F.lit("no_loan_id"))
-        rejects = nameless.unionByName(_invalid(incoming), allowMissingColumns=True)
+        rejects = nameless.unionByName(_invalid(states), allowMissingColumns=True)
 
         batch = self.loans.next_batch()
         self.quarantine.upsert(each_message_once(rejects), batch)
-        self.loans.upsert(latest_states(incoming.unionByName(contested)), batch)
+        keep_latest(self.loans, states, batch)
 
     def valid_loans(self) -> DataFrame:
         """The loans that stand, each with the id of the change that wrote it, if any did."""
@@ -66,6 +64,14 @@ class LoanBook:
         return standing.select(*LOAN_COLUMNS, "change_id")
 
 
+def keep_latest(table: KeyedTable, states: DataFrame, batch: int) -> None:
+    """Upsert, for each loan in ``states``, the latest of these and of the state that is stored."""
+    if batch > 0:
+        stored = table.read(before=batch, matching=states.select("loan_id"))
+        states = states.unionByName(stored.where(F.col("change_id").isNotNull()))
+    table.upsert(latest_states(states), batch)
+
+
 def _invalid(states: DataFrame) -> DataFrame:
     checked = states.where(~F.col("is_cancelled")).withColumn("reject_reason", loan_defect())
     return checked.where(F.col("reject_reason").isNotNull())

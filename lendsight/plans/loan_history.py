@@ -1,4 +1,4 @@
-"""Every version of each changed loan with its period of validity, for audits and as-of questions."""
+"""Every version of each changed loan and when it was valid, for audits and as-of questions."""
 
 from datetime import datetime
 
@@ -9,7 +9,6 @@ from lendsight.functions.loans import is_valid_loan
 from lendsight.functions.scoring import TIERED
 from lendsight.operators.changes import CHANGE_ORDER, LOAN_STATES, loan_states
 from lendsight.operators.ordering import OrderedRows
-from lendsight.operators.skew import lookup
 from lendsight.schemas import LOAN_COLUMNS
 from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import KeyedTable
@@ -53,9 +52,8 @@ class LoanHistory:
         """Fit changes into the history, renumbering only the loans that they concern."""
         states = loan_states(changes)
         if self.changes.exists():
-            known = self.changes.read().select(states.columns)
-            concerned = states.select("loan_id").distinct()
-            states = states.unionByName(lookup(known, concerned, "loan_id", "left_semi"))
+            known = self.changes.read(matching=states.select("loan_id"))
+            states = states.unionByName(known.select(states.columns))
         self.changes.upsert(number_versions(pinned(states.distinct())), self.changes.next_batch())
 
     def versions(self) -> DataFrame:

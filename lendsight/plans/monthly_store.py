@@ -1,4 +1,4 @@
-"""Scored loans stored in one folder per issue month, so that a month can be read or redone alone."""
+"""Scored loans in one folder per issue month, so that a month can be read or redone alone."""
 
 import re
 

@@ -16,7 +16,7 @@ NEW_CUSTOMER = "New"
 
 
 def _standing_by(book: DataFrame, name: str, period: Column) -> DataFrame:
-    """Each customer's sums, score and category at the end of every period in which they borrowed."""
+    """Each customer's sums, score and category after every period in which they borrowed."""
     periods = (
         with_contributions(dated(book))
         .groupBy("customer_id", period.alias(name))
@@ -108,7 +108,8 @@ def find_stacking(book: DataFrame, min_loans: int = 3) -> DataFrame:
             F.sum("monthly_payment").alias("monthly_30d"),
         )
     )
-    recent = Window.partitionBy("customer_id").orderBy(F.unix_date("issue_day")).rangeBetween(-29, 0)
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("issue_day"))
+    recent = by_day.rangeBetween(-29, 0)
     figures = ("loans_30d", "amount_30d", "monthly_30d")
     stacked = days.withColumns({name: F.sum(name).over(recent) for name in figures})
     return stacked.where(F.col("loans_30d") >= min_loans)

@@ -100,7 +100,7 @@ def _pooled_monthly_yield(pools: pa.Array) -> pa.Array:
 def solve_customer_yields(book: DataFrame) -> DataFrame:
     """The internal rate of return of each customer's loans taken together, in percent per year.
 
-    Loans of one term add up to a single annuity, so they are pooled before a customer's are gathered.
+    Loans of one term add up to a single annuity, so only one pool per term has to be gathered.
     """
     amount = F.col("loan_amount")
     term_step = F.floor(F.log("loan_term") * _TERM_RESOLUTION)

@@ -101,10 +101,10 @@ def find_id_gaps(loans: DataFrame) -> DataFrame:
     within_blocks = serials.distinct().select(F.lag(serial).over(in_block).alias("below"), serial)
 
     blocks = serials.groupBy("block").agg(F.min(serial).alias("serial"), F.max(serial).alias("top"))
-    between_blocks = OrderedRows.overall(blocks, ["block"]).with_previous("below", F.col("top")).rows
+    between_blocks = OrderedRows.overall(blocks, ["block"]).with_previous("below", F.col("top"))
 
     return (
-        within_blocks.unionByName(between_blocks.select("below", serial))
+        within_blocks.unionByName(between_blocks.rows.select("below", serial))
         .select(
             (F.col("below") + 1).alias("gap_start"),
             (serial - 1).alias("gap_end"),

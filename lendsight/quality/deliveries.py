@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from lendsight.functions.csv_text import split_fields
 from lendsight.functions.dates import seconds_between
+from lendsight.functions.scoring import mean_score, risk_band
 from lendsight.operators.ingest import (
     ACCEPTED,
     HEADER,
     REJECT_REASONS,
+    accepted_loans,
     check_lines,
     is_header,
     is_rejected,
 )
 from lendsight.operators.ordering import OrderedRows
+from lendsight.operators.rollup import with_contributions
+from lendsight.operators.scoring import scored_book
 from lendsight.operators.skew import lookup
+from lendsight.schemas import LOAN_COLUMNS
 from lendsight.session import pinned
 from lendsight.sources.tables import read_table
 
@@ -71,7 +76,7 @@ def find_redeliveries(lines: DataFrame) -> DataFrame:
 def follow_up_rejects(lines: DataFrame) -> DataFrame:
     """For each rejected line, the first later accepted line with the same ``loan_id``.
 
-    Each reject looks ahead along its loan's timeline; rejects and accepted lines are never paired up.
+    Each reject looks ahead along its loan's timeline, so lines are never paired up.
     """
     attempts = pinned(
         check_lines(lines)
@@ -94,6 +99,30 @@ def follow_up_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def size_resent_lines(lines: DataFrame) -> DataFrame:
+    """For customers with loans that came more than once, their standing with and without repeats.
+
+    Two accepted lines are the same loan if all six values agree, however they were written.
+    """
+    copies = F.col("count")
+    loans = accepted_loans(check_lines(lines)).groupBy(*LOAN_COLUMNS).count()
+    loaded_score = mean_score(*(F.sum(F.col(x) * copies) for x in ("weighted_score", "weight")))
+    is_decisive = risk_band(F.col("loaded_score")) != risk_band(F.col("true_score"))
+    return (
+        with_contributions(scored_book(loans))
+        .groupBy("customer_id")
+        .agg(
+            F.sum(copies - 1).alias("resent_lines"),
+            F.sum((copies - 1) * F.col("loan_amount")).alias("overstated_amount"),
+            F.sum("loan_amount").alias("true_amount"),
+            loaded_score.alias("loaded_score"),
+            mean_score(F.sum("weighted_score"), F.sum("weight")).alias("true_score"),
+        )
+        .where(F.col("resent_lines") > 0)
+        .withColumn("changes_category", is_decisive)
+    )
+
+
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every line of every delivered file, with the principal that was accepted."""
     return reconcile_files(read_table(spark, data_dir, "loan_lines"))
@@ -107,3 +136,8 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how soon each rejected line was sent again in usable form."""
     return follow_up_rejects(read_table(spark, data_dir, "loan_lines"))
+
+
+def resent_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the customer table is off because the load counts a resent loan each time."""
+    return size_resent_lines(read_table(spark, data_dir, "loan_lines"))

@@ -1,6 +1,6 @@
 """Loans and customers that stand in the book more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.loans import customer_key, is_valid_loan
@@ -82,6 +82,40 @@ def find_double_bookings(loans: DataFrame, max_days: int = 3) -> DataFrame:
     )
 
 
+def find_booking_chains(loans: DataFrame, max_days: int = 3) -> DataFrame:
+    """The findings of ``find_double_bookings`` as cases to work on, whose number cannot explode.
+
+    A chain is a run of bookings on equal terms with no gap over ``max_days`` and at least two ids.
+    ``excess_amount`` is the principal of all bookings but one.
+    """
+    days = (
+        _bookings_with_repeated_terms(loans)
+        .groupBy(*_TERMS, "issue_day")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.min("loan_id").alias("lowest_id"),
+            F.max("loan_id").alias("highest_id"),
+        )
+    )
+    in_time = Window.partitionBy(*_TERMS).orderBy("issue_day")
+    gap = F.datediff("issue_day", F.lag("issue_day").over(in_time))
+    return (
+        days.withColumn("is_break", gap > max_days)
+        .withColumn("chain", F.count_if("is_break").over(in_time))
+        .groupBy(*_TERMS, "chain")
+        .agg(
+            F.min("issue_day").alias("first_day"),
+            F.max("issue_day").alias("last_day"),
+            F.min("lowest_id").alias("lowest_id"),
+            F.max("highest_id").alias("highest_id"),
+            F.sum("bookings").alias("bookings"),
+            ((F.sum("bookings") - 1) * F.col("loan_amount")).alias("excess_amount"),
+        )
+        .where(F.col("lowest_id") != F.col("highest_id"))
+        .drop("chain")
+    )
+
+
 def _bookings_with_repeated_terms(loans: DataFrame) -> DataFrame:
     """The distinct dated bookings, without the great majority whose terms occur only once."""
     named = loans.where(is_valid_loan() & (F.col("loan_id") != "") & (F.col("customer_id") != ""))
@@ -122,6 +156,11 @@ def double_booked_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_double_bookings(read_table(spark, data_dir, "loans"))
 
 
+def double_booking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per loan that seems to be booked several times, with the principal that this adds."""
+    return find_booking_chains(read_table(spark, data_dir, "loans"))
+
+
 def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose exposure is split over several spellings of their id."""
     return find_id_variants(read_book(spark, data_dir))

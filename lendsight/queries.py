@@ -12,7 +12,7 @@ from lendsight.plans import (
     monthly_store,
 )
 from lendsight.portfolio import behaviour, composition, exposure, repayments, sketches, yields
-from lendsight.quality import audit, completeness, deliveries, duplicates
+from lendsight.quality import audit, completeness, deliveries, duplicates, feed
 from lendsight.risk import attribution, backtest, monitoring, scenarios
 from lendsight.stages import customers, generator, lines, loans, outputs
 from lendsight.streaming import alerts, arrivals, live_book, originations
@@ -42,9 +42,13 @@ _ALL = (
     deliveries.file_reconciliation,
     deliveries.redelivered_files,
     deliveries.reject_follow_up,
+    deliveries.resent_line_impact,
     duplicates.duplicate_loan_ids,
     duplicates.double_booked_loans,
+    duplicates.double_booking_chains,
     duplicates.customer_id_variants,
+    feed.change_feed_conflicts,
+    feed.book_roll_forward,
     behaviour.customer_score_history,
     behaviour.yearly_band_transitions,
     behaviour.repeat_borrower_cohorts,

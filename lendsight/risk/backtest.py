@@ -100,11 +100,12 @@ def estimate_default_curves(labelled: DataFrame) -> DataFrame:
         .agg(*outcome_counts())
     )
     band = Window.partitionBy("risk_category")
+    at_risk = F.sum("loans").over(band.orderBy(F.desc("age_months")))
     hazard = F.col("defaults") / F.col("at_risk")
     log_survival = F.sum(F.log1p(-hazard)).over(band.orderBy("age_months"))
     # Only at a band's last age can every loan at risk default, which has no logarithm.
     cumulative = F.when(hazard == 1, 1.0).otherwise(F.abs(F.expm1(log_survival)))
-    return ages.withColumn("at_risk", F.sum("loans").over(band.orderBy(F.desc("age_months")))).select(
+    return ages.withColumn("at_risk", at_risk).select(
         "risk_category", "age_months", "at_risk", "defaults", cumulative.alias("cumulative_default")
     )
 

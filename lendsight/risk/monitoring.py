@@ -104,6 +104,8 @@ def band_cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate_cutoffs(roll_up(read_book(spark, data_dir)))
 
 
-def score_drift_by_month(spark: SparkSession, data_dir: str, baseline_year: int = 2022) -> DataFrame:
+def score_drift_by_month(
+    spark: SparkSession, data_dir: str, baseline_year: int = 2022
+) -> DataFrame:
     """How far each month's score distribution has drifted from the baseline year's."""
     return measure_drift(read_book(spark, data_dir), baseline_year)

@@ -1,7 +1,7 @@
 """What-if runs: the book under other score models and under rate shocks.
 
-Scenarios are extra columns of one rollup by customer, so the book is read and shuffled once
-however many there are.
+Scenarios are extra columns of one rollup by customer, so the book is shuffled once however many
+there are.
 """
 
 import math
@@ -64,7 +64,10 @@ def sweep_models(book: DataFrame, models: Mapping[int, ScoreModel]) -> DataFrame
         return zeros
     scores = {f"score_{i}": model.score() for i, model in enumerate(models.values())}
     bands = [
-        F.struct(F.lit(model_id).cast("bigint").alias(keys[0]), risk_band(F.col(name)).alias(keys[1]))
+        F.struct(
+            F.lit(model_id).cast("bigint").alias("model_id"),
+            risk_band(F.col(name)).alias("risk_category"),
+        )
         for model_id, name in zip(models, scores)
     ]
     loans = (

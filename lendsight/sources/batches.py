@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendsight.operators.skew import lookup
 from lendsight.sources.files import MARK_SUCCESS, matching_paths
 from lendsight.sources.tables import local_table
 
@@ -21,23 +22,13 @@ _BATCH, _SNAPSHOT, _DELETED = "batch", "snapshot", "is_deleted"
 OPENING = -1
 
 
-class BatchTable:
-    """A table to which each batch adds rows."""
-
+class _NumberedFolders:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the given batch."""
-        self._write(rows.select(self.columns), _BATCH, batch)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of all complete batches, or of those before a given one."""
-        return self._scan(_BATCH, self._complete(_BATCH, before), self.schema).select(self.columns)
-
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._scan(_BATCH, [batch], self.schema).select(self.columns)
@@ -59,18 +50,38 @@ class BatchTable:
         return reader.parquet(*(f"{self.folder}/{kind}={number}" for number in numbers))
 
 
-class KeyedTable(BatchTable):
+class BatchTable(_NumberedFolders):
+    """A table to which each batch adds rows."""
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as the given batch."""
+        self._write(rows.select(self.columns), _BATCH, batch)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of all complete batches, or of those before a given one."""
+        return self._scan(_BATCH, self._complete(_BATCH, before), self.schema).select(self.columns)
+
+
+class KeyedTable(_NumberedFolders):
     """A table in which each batch replaces or deletes all rows of the keys that it names.
 
     An upsert writes only the changed keys and leaves every other file alone. Reading lays the
-    batches over the latest snapshot; a new snapshot every ``snapshot_every`` batches keeps that cheap.
+    batches over the latest snapshot, which is renewed every ``snapshot_every`` batches. Set
+    ``key_repeats`` if a single-column key can have many rows, so that joins allow for hot ones.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, *key: str, snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        *key: str,
+        key_repeats: bool = False,
+        snapshot_every: int = 16,
     ):
         super().__init__(spark, folder, schema)
         self.key = list(key)
+        self.key_repeats = key_repeats
         self.snapshot_every = snapshot_every
 
     def exists(self) -> bool:
@@ -82,7 +93,7 @@ class KeyedTable(BatchTable):
         return max([OPENING, *self._complete(_SNAPSHOT), *self._complete(_BATCH)]) + 1
 
     def superseded(self) -> list[str]:
-        """The subfolders that neither a reader nor a redone batch needs, for retention to expire."""
+        """The subfolders that no reader or redone batch needs, for a retention job to expire."""
         snapshots = self._complete(_SNAPSHOT)
         if len(snapshots) < 2:
             return []
@@ -95,23 +106,46 @@ class KeyedTable(BatchTable):
         self._write(rows.select(self.columns), _SNAPSHOT, batch)
 
     def upsert(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> None:
-        """Let ``rows`` stand for their keys. A row that meets ``delete_if`` only deletes its key."""
+        """Let ``rows`` stand for their keys. A row that meets ``delete_if`` deletes its key."""
         deleted = F.lit(False) if delete_if is None else delete_if
         self._write(rows.select(*self.columns, deleted.alias(_DELETED)), _BATCH, batch)
-        if (batch + 1) % self.snapshot_every == 0 and batch not in self._complete(_SNAPSHOT):
-            self.replace(self.read(before=batch + 1), batch)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they stood before a given batch."""
-        snapshot = self._complete(_SNAPSHOT, before)[-1:]
-        batches = [n for n in self._complete(_BATCH, before) if n > max(snapshot, default=OPENING)]
-        settled = self._scan(_SNAPSHOT, snapshot, self.schema).select(self.columns)
+        if (batch + 1) % self.snapshot_every == 0:
+            self.replace(self._overlay(snapshots_before=batch, batches_before=batch + 1), batch)
+
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a given batch.
+
+        ``matching`` lists the wanted values of one column that never changes for a key. Rows are
+        picked before they are overlaid, so a small batch does not cause a shuffle of the table.
+        """
+        return self._overlay(before, before, matching)
+
+    def _overlay(
+        self, snapshots_before: float, batches_before: float, matching: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(kind: str, numbers: Sequence[int], schema: str) -> DataFrame:
+            rows = self._scan(kind, numbers, schema)
+            is_narrowed = matching is not None and numbers
+            return self._filter_by(rows, matching, "left_semi") if is_narrowed else rows
+
+        snapshot = self._complete(_SNAPSHOT, snapshots_before)[-1:]
+        settled_at = max(snapshot, default=OPENING)
+        batches = [n for n in self._complete(_BATCH, batches_before) if n > settled_at]
+        settled = scan(_SNAPSHOT, snapshot, self.schema)
         if not batches:
-            return settled
-        upserts = self._scan(_BATCH, batches, f"{self.schema}, {_DELETED} boolean")
-        # Both sides are bare scans, the shape in which adaptive execution can split a hot key.
-        untouched = settled.join(upserts, self.key, "left_anti").select(self.columns)
+            return settled.select(self.columns)
+
+        upserts = scan(_BATCH, batches, f"{self.schema}, {_DELETED} boolean")
+        if snapshot:
+            settled = self._filter_by(settled, upserts.select(self.key), "left_anti")
         if len(batches) > 1:
             newest = F.max(_BATCH).over(Window.partitionBy(*self.key))
             upserts = upserts.withColumn("is_newest", F.col(_BATCH) == newest).where("is_newest")
-        return untouched.unionByName(upserts.where(~F.col(_DELETED)).select(self.columns))
+        standing = upserts.where(~F.col(_DELETED))
+        return settled.select(self.columns).unionByName(standing.select(self.columns))
+
+    def _filter_by(self, rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
+        if values.columns == self.key and not self.key_repeats:
+            return rows.join(values, self.key, how)
+        [column] = values.columns
+        return lookup(rows, values.distinct(), column, how)

@@ -50,7 +50,7 @@ def processing_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_output_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the load job: the records that the delivered lines give, with nothing written."""
+    """A dry run of the load job: the records of the delivered lines, with nothing written."""
     return customer_records(scored_book(typed_loans(spark, data_dir)), BOOK_DATE)
 
 

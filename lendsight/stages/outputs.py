@@ -26,7 +26,7 @@ def sink_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid loans, read back by a standard CSV reader. CSV has no null text, only empty text."""
+    """The valid loans, read back by a standard CSV reader. Null text comes back empty."""
     folder = scratch_folder(spark, "loans-csv")
     write_loans_csv(read_table(spark, data_dir, "loans").where(is_valid_loan()), folder)
     return spark.read.csv(folder, LOANS, header=True, escape='"', multiLine=True).fillna("")

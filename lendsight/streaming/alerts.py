@@ -66,8 +66,7 @@ class BandAlerts(StreamingJob):
         is_replayed = position >= F.col("replay_from")
 
         starting_points = (
-            self.opening.read()
-            .join(borrowers, "customer_id", "left_semi")
+            self.opening.read(matching=borrowers.select("customer_id"))
             .unionByName(history.where(~is_replayed).select("customer_id", *_SUMS))
             .groupBy("customer_id")
             .agg(F.struct(*sums(_SUMS)).alias("start"))

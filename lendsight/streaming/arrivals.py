@@ -14,7 +14,7 @@ from lendsight.operators.ingest import (
 from lendsight.operators.rollup import CUSTOMER_COLUMNS, CUSTOMERS, roll_up
 from lendsight.operators.scoring import scored_book
 from lendsight.session import cached, scratch_folder
-from lendsight.sources.batches import BatchTable, KeyedTable
+from lendsight.sources.batches import BatchTable
 from lendsight.sources.feeds import stream_table
 from lendsight.streaming.job import StreamingJob, UpsertingJob
 
@@ -71,11 +71,12 @@ class RejectMonitor(UpsertingJob):
     key = ("branch", "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        week = F.window("delivered_at", "7 days", "1 day")
         lines, rejected = F.count("*"), F.count_if(is_rejected())
         return (
             check_lines(stream)
             .where(F.col("verdict") != HEADER)
-            .groupBy("branch", F.window("delivered_at", "7 days", "1 day").start.alias("window_start"))
+            .groupBy("branch", week.start.alias("window_start"))
             .agg(
                 lines.alias("data_lines"),
                 rejected.alias("rejected"),

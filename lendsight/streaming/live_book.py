@@ -19,7 +19,6 @@ from lendsight.operators.rollup import (
     with_standing,
 )
 from lendsight.operators.scoring import scored_book
-from lendsight.operators.skew import lookup
 from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import OPENING, KeyedTable
 from lendsight.sources.feeds import stream_table
@@ -67,7 +66,7 @@ class LiveCategoryReport(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.holdings = KeyedTable(
-            spark, f"{folder}/holdings", f"loan_id string, {_HOLDING}", "loan_id"
+            spark, f"{folder}/holdings", f"loan_id string, {_HOLDING}", "loan_id", key_repeats=True
         )
         self.customers = KeyedTable(
             spark,
@@ -97,14 +96,14 @@ class LiveCategoryReport(StreamingJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.holdings.upsert(rows, batch, delete_if=F.col("status") != ACTIVE)
         changed = self.holdings.read_batch(batch)
-        old = lookup(self.holdings.read(before=batch), changed, "loan_id", "left_semi")
+        old = self.holdings.read(before=batch, matching=changed.select("loan_id"))
         new = changed.where(F.col("loan_amount").isNotNull())
 
         taken_back = with_contributions(old, STANDING_SUMS).withColumns(
             {name: -F.col(name) for name in STANDING_SUMS}
         )
         net = pinned(_per_customer(with_contributions(new, STANDING_SUMS).unionByName(taken_back)))
-        stored = self.customers.read(before=batch).join(net, "customer_id", "left_semi")
+        stored = self.customers.read(before=batch, matching=net.select("customer_id"))
         updated = _per_customer(stored.unionByName(net))
         self.customers.upsert(updated, batch, delete_if=F.col("loans") == 0)
         self._publish(batch)

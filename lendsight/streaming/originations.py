@@ -62,7 +62,9 @@ class BorrowingBursts(UpsertingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURSTS, "customer_id")
+        self.bursts = KeyedTable(
+            spark, f"{folder}/bursts", _BURSTS, "customer_id", key_repeats=True
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -80,8 +82,7 @@ class BorrowingBursts(UpsertingJob):
         super().store(rows, batch)
         # A late loan can join two bursts, so a customer's bursts are replaced together.
         borrowers = self.table.read_batch(batch).select("customer_id")
-        slots = self.table.read().join(borrowers, "customer_id", "left_semi")
-        self.bursts.upsert(_chain_slots(slots), batch)
+        self.bursts.upsert(_chain_slots(self.table.read(matching=borrowers)), batch)
 
     def result(self) -> DataFrame:
         return self.bursts.read()

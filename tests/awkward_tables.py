@@ -11,7 +11,10 @@ from math import inf, nan
 from lendsight.functions.scoring import FLAT, TIERED
 from tests.support import HEADER_LINE, START, loan
 
-_ODD_IDS = [None, "", " ", "007", " 7", "loan_id", "TMP-1", "1" * 18, "1" * 19, "70000", "5\n", "#1"]
+_ODD_IDS = [
+    *(None, "", " ", "007", " 7", "loan_id", "TMP-1"),
+    *("1" * 18, "1" * 19, "70000", "5\n", "#1"),
+]
 _ODD_CUSTOMERS = [
     *(None, "", "  ", "0", "07", " 7", "7 ", "\t7", "KB-1", "kb-1", "0KB-1", "ÅS", "ås"),
     *("顧客", "😀", "～", "a,b", 'x "B"', '"', "back\\slash", "two\rlines", "n" * 1000),
@@ -33,7 +36,8 @@ _ODD_NUMBERS = [
 ]
 _ODD_LINES = [
     *(HEADER_LINE, HEADER_LINE.upper(), "loan_id", '"loan_id",x', '"loan"_id,x', " loan_id,x"),
-    *("", " ", ",", ",,,,,", '"', '""', '"""', "#1,2,3000,4,12,x", "1;2;3000;4;12;x", "1,2,3000,4,12"),
+    *("", " ", ",", ",,,,,", '"', '""', '"""'),
+    *("#1,2,3000,4,12,x", "1;2;3000;4;12;x", "1,2,3000,4,12"),
     *('1,"2,3000,4,12,x', '1,2,3000,4,12,"open', '1,a"b,3000,4,12,c"d', '1,"a""b"c""d,3000,4,12,'),
     *('1,a\\,3000,4,12,"\\"', '1, "a,b",3000,4,12,x', "1,2,3000,4,12,x," + '"y""z",' * 2000),
 ]

@@ -31,7 +31,7 @@ def loan(loan_id="1", customer="c", amount=10_000.0, rate=5.0, term=36, issued="
 
 
 def change(change_id, kind, minute, fields, delay=0):
-    """A feed message made ``minute`` minutes after ``START`` and published ``delay`` minutes later."""
+    """A message made ``minute`` minutes after ``START`` and published ``delay`` minutes later."""
     made = START + timedelta(minutes=minute)
     return change_id, kind, made, made + timedelta(minutes=delay), *fields
 

@@ -59,13 +59,17 @@ def test_merge_quarantines_invalid_rows_and_nameless_changes_once(spark, tmp_pat
 def test_refreshed_customers_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     loans = read_table(spark, awkward_dir, "loans")
     merged = spark.createDataFrame(plain_sql_result(loan_book_merge, awkward_dir))
+    rebuilt = roll_up(scored_book(merged)).select(*CUSTOMER_COLUMNS)
     table = CustomerTable(spark, str(tmp_path))
     table.open(loans)
     files = file_states(tmp_path)
-    for _ in range(2):
+    changes = read_table(spark, awkward_dir, "loan_changes")
+    for part in in_overlapping_parts(changes):
         table.open(loans)
-        table.refresh(loans, read_table(spark, awkward_dir, "loan_changes"))
-        assert_same_rows(table.customers.read(), roll_up(scored_book(merged))[list(CUSTOMER_COLUMNS)])
+        table.refresh(loans, part)
+    assert_same_rows(table.customers.read(), rebuilt)
+    table.refresh(loans, changes)
+    assert_same_rows(table.customers.read(), rebuilt)
     assert files.items() <= file_states(tmp_path).items()
 
 
@@ -89,17 +93,18 @@ def test_history_answers_point_in_time_questions(spark, tmp_path):
 
 def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
     store = MonthlyStore(spark, str(tmp_path))
-    store.load(frame(spark, "loans", [loan(issued=day) for day in ("2024-05-31", "2024-06-01", "?")]))
-    others = {path: state for path, state in file_states(tmp_path).items() if "=2024-06" not in str(path)}
+    original = [loan(issued=day) for day in ("2024-05-31", "2024-06-01", "?")]
+    store.load(frame(spark, "loans", original))
+    others = file_states(tmp_path).items() - file_states(tmp_path / "issue_month=2024-06").items()
     kept = [("2024-05", 1), ("unknown", 1)]
 
-    corrected = [loan(issued=day) for day in ("2024-06-02", "2024-06-30", "2024-06-31", "2024-07-01")]
+    corrected = [loan(issued=f"2024-{day}") for day in ("06-02", "06-30", "06-31", "07-01")]
     store.reload_month(frame(spark, "loans", corrected), "2024-06")
     assert_same_rows(store.summary().select("issue_month", "loans"), [*kept, ("2024-06", 2)])
 
     store.reload_month(frame(spark, "loans", corrected[2:]), "2024-06")
     assert_same_rows(store.summary().select("issue_month", "loans"), kept)
-    assert others.items() <= file_states(tmp_path).items()
+    assert others <= file_states(tmp_path).items()
 
     with pytest.raises(ValueError, match="YYYY-MM"):
         store.reload_month(frame(spark, "loans", []), "../2024")
@@ -108,7 +113,8 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
 def test_exported_numbers_come_back_bit_for_bit(spark, tmp_path):
     amounts = [5e-324, 0.1 + 0.2, 1e7, 2e23, 1.7976931348623157e308]
     loans = [loan(" a ", '"\\",\t', x, -x / 3, -(2**63), "#\u2028") for x in amounts]
-    assert_same_rows(loans_csv_export(spark, write_tables(tmp_path, loans=loans)), loans, tolerance=0)
+    read_back = loans_csv_export(spark, write_tables(tmp_path, loans=loans))
+    assert_same_rows(read_back, loans, tolerance=0)
 
 
 def test_export_sets_aside_what_could_not_be_read_back(spark, tmp_path):

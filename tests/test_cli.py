@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, plain_sql_result
 
 @pytest.fixture
 def run(spark, small_dir, tmp_path, monkeypatch, capsys):
-    """Run a command line in which ``{data}`` and ``{out}`` stand for the input and output folders."""
+    """Run a command line in which ``{data}`` and ``{out}`` are the input and output folders."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def command(line):
@@ -30,7 +30,7 @@ def test_generate_load_and_report(run, tmp_path):
         assert run(f"report --table {table}").count(" Risk") == 3
 
     run("load-json --input {out}/csv --output {out}/json --as-of 2025-01-02T03:04:05")
-    assert "2025-01-02 03:04:05" in "".join(part.read_text() for part in tmp_path.glob("json/part-*"))
+    assert any("2025-01-02 03:04:05" in part.read_text() for part in tmp_path.glob("json/part-*"))
 
 
 def test_book_maintenance(run, spark, small_dir, tmp_path):
@@ -73,4 +73,5 @@ def test_queries_are_listed_and_can_be_stored(run, spark, small_dir, tmp_path, c
     assert all(f"{name}: " in listing for name in QUERIES)
 
     run("query top_exposures --data {data} --output {out}/top")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), plain_sql_result(top_exposures, small_dir))
+    stored = spark.read.parquet(f"{tmp_path}/top")
+    assert_same_rows(stored, plain_sql_result(top_exposures, small_dir))

@@ -58,7 +58,8 @@ def test_splitting_agrees_with_the_csv_module_on_every_short_line(spark):
 def test_very_long_fields_are_split_whole(spark):
     texts = ['"' + '""' * 300_000 + '",x', '"a",' * 100_000, "1,2," + "9" * 500_000 + "x,4,5,6"]
     lengths = F.transform(split_fields(F.col("raw_line")), F.length)
-    summary = check_lines(lines_of(spark, texts)).select(F.size(lengths), F.array_max(lengths), "verdict")
+    checked = check_lines(lines_of(spark, texts))
+    summary = checked.select(F.size(lengths), F.array_max(lengths), "verdict")
     assert_same_rows(
         summary, [(2, 300_000, "malformed"), (100_001, 1, "bad_amount"), (6, 500_001, "bad_amount")]
     )

@@ -118,9 +118,10 @@ def test_expected_rates_beat_the_training_median(spark, medium_dir):
 def test_later_rates_do_not_reach_the_rate_model(spark, tmp_path_factory, tidy_loans):
     def expected_rates(later_rate):
         loans = [
-            row if row.issue_date < "2024" else (*row[:3], later_rate, *row[4:]) for row in tidy_loans
+            row if row.issue_date < "2024" else (*row[:3], later_rate, *row[4:])
+            for row in tidy_loans
         ]
-        loans += [loan(customer=None, issued="2023-01-01"), loan(customer=None, rate=later_rate)] * 30
+        loans += [loan("1", None, issued="2023-01-01"), loan("2", None, rate=later_rate)] * 30
         data_dir = write_tables(tmp_path_factory.mktemp("rates"), loans=loans)
         return expected_rate_model(spark, data_dir).drop("interest_rate")
 
@@ -185,7 +186,8 @@ def test_keying_errors_rank_first(spark, tmp_path, tidy_loans):
         loan("interest_rate", None, rate=725.0),
         loan("loan_term", "1002", term=-36),
     ]
-    habits = [loan("habit", "regular", 2_000.0, 3.0)] * 30 + [loan("break", "regular", 30_000.0, 9.0)]
+    habits = [loan("habit", "regular", 2_000.0, 3.0)] * 30
+    habits.append(loan("break", "regular", 30_000.0, 9.0))
     stranger = loan("stranger", "stranger", 30_000.0, 9.0)
     loans = [*tidy_loans, *errors, *habits, stranger]
     ranked = loan_anomaly_scores(spark, write_tables(tmp_path, loans=loans)).toPandas()
@@ -194,7 +196,8 @@ def test_keying_errors_rank_first(spark, tmp_path, tidy_loans):
     assert ranked.anomaly_rank.eq(ranked.anomaly_score.rank(method="min", ascending=False)).all()
     top = ranked.nsmallest(3, "anomaly_rank")
     assert top.loan_id.eq(top.oddest_field).all()
-    out_of_habit, unknown = (ranked.set_index("loan_id").loc[name] for name in ("break", "stranger"))
+    by_id = ranked.set_index("loan_id")
+    out_of_habit, unknown = by_id.loc["break"], by_id.loc["stranger"]
     assert out_of_habit.book_deviation == unknown.book_deviation == unknown.customer_deviation
     assert out_of_habit.customer_deviation > 5 * unknown.customer_deviation
 
@@ -213,7 +216,8 @@ def test_tuned_parameters_really_give_the_planned_split(spark, medium_dir):
 
 
 def test_search_nudges_single_parameters_when_rescaling_stalls(spark, small_dir):
-    path = search_parameters(read_book(spark, small_dir), {"flat": FLAT}, tolerance=0, max_attempts=3)
+    book = read_book(spark, small_dir)
+    path = search_parameters(book, {"flat": FLAT}, tolerance=0, max_attempts=3)
     misplaced = [row.misplaced_share for row in path.orderBy("step").collect()]
     assert misplaced == sorted(set(misplaced), reverse=True)
     assert misplaced[0] > 0.6 and misplaced[-1] < 0.01

@@ -7,7 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from lendsight.functions.scoring import FLAT
 from lendsight.operators.ingest import typed_loans
-from lendsight.operators.rollup import BOOK_DATE, CUSTOMER_RECORDS, customer_records, customer_rollup
+from lendsight.operators.rollup import (
+    BOOK_DATE,
+    CUSTOMER_RECORDS,
+    customer_records,
+    customer_rollup,
+)
 from lendsight.operators.scoring import scored_book
 from lendsight.plans.customer_load import (
     job_flat_to_json,
@@ -24,7 +29,8 @@ STAMP = "processing_timestamp"
 
 
 def json_objects(folder):
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+    text = "".join(part.read_text() for part in folder.glob("part-*"))
+    return [json.loads(line) for line in text.splitlines()]
 
 
 def test_main_job_builds_the_table_and_stamps_it_with_the_run_time(spark, awkward_dir):
@@ -50,7 +56,7 @@ def test_records_survive_each_output_format(spark, awkward_dir, stored):
 
 def test_a_rerun_replaces_customers_and_rejects(spark, tmp_path):
     write_lines(tmp_path / "a.csv", ["\ufeff" + HEADER_LINE, "1,ann,100,5,12,", "oops"], "\r\n")
-    second = write_lines(tmp_path / "more" / "b.csv", ["2,bo,7,5,12,", HEADER_LINE, "3,bo,-1,5,12,"])
+    second = write_lines(tmp_path / "more/b.csv", ["2,bo,7,5,12,", HEADER_LINE, "3,bo,-1,5,12,"])
 
     def stored():
         customers = spark.table("lending.customers").select("customer_id", "total_loans")
@@ -78,7 +84,8 @@ def test_json_output_is_one_full_object_per_line(spark, tmp_path):
     assert len(record) == 12
     assert (record["customer_id"], record["avg_risk_score"]) == ("", 604)
     assert record[STAMP] == "2025-03-01 00:00:00"
-    assert [each["reject_reason"] for each in json_objects(tmp_path / "out_rejects")] == ["zero_term"]
+    [reject] = json_objects(tmp_path / "out_rejects")
+    assert reject["reject_reason"] == "zero_term"
 
 
 def test_incremental_load_counts_each_file_once(spark, tmp_path):

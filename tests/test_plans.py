@@ -64,7 +64,8 @@ def test_no_cross_join(plan_of, name):
 
 
 def test_validation_and_column_choice_reach_the_scan(plan_of):
-    pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of("customer_totals")).groups()
+    scan = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of("customer_totals"))
+    pushed, columns = scan.groups()
     assert "GreaterThan(loan_amount,0.0)" in pushed and "EqualTo(loan_term,0)" in pushed
     assert "loan_id" not in columns and "issue_date" not in columns
 

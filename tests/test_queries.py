@@ -22,16 +22,16 @@ def empty_dir(tmp_path_factory):
 def extreme_dir(tmp_path_factory):
     """Valid loans at the very ends of the number types."""
     largest, smallest = sys.float_info.max, 5e-324
-    extremes = product(
-        [smallest, 900.0, 1e30, largest], [-largest, 0.0, 5.0, largest], [-(2**63), 1, 36, 2**63 - 1]
-    )
+    amounts, rates = [smallest, 900.0, 1e30, largest], [-largest, 0.0, 5.0, largest]
+    terms, days = [-(2**63), 1, 36, 2**63 - 1], ["2023-05-05", "9990-01-01"]
     loans = [
-        loan(str(number), str(number % 11), *values, issued=("2023-05-05", "9990-01-01")[number % 2])
-        for number, values in enumerate(extremes)
+        loan(str(number), str(number % 11), *values, issued=days[number % 2])
+        for number, values in enumerate(product(amounts, rates, terms))
     ]
+    lines = [",".join(map(str, row)) for row in loans]
     tables = awkward_tables() | {
         "loans": loans,
-        "loan_lines": [(n, "f", "b", START, ",".join(map(str, row))) for n, row in enumerate(loans)],
+        "loan_lines": [(n, "f", "b", START, line) for n, line in enumerate(lines)],
         "loan_changes": [change(n, "new", n, row) for n, row in enumerate(loans)],
     }
     return write_tables(tmp_path_factory.mktemp("extreme"), **tables)

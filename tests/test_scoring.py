@@ -45,7 +45,8 @@ def test_weighted_score_is_exact_at_every_size(spark):
         loan(customer="beyond the limit", amount=1e300, rate=3.0),
         loan(customer="no weight", amount=4e-7),
     ]
-    assert dict(roll_up(book_of(spark, loans)).select("customer_id", "avg_risk_score").collect()) == {
+    scores = roll_up(book_of(spark, loans)).select("customer_id", "avg_risk_score")
+    assert dict(scores.collect()) == {
         "749.99 in doubles": 750,
         "beyond 64 bits": 706,
         "tipped by a cent": 705,
@@ -55,13 +56,12 @@ def test_weighted_score_is_exact_at_every_size(spark):
 
 
 def test_category_follows_the_weighted_score_not_the_majority(spark):
-    loans = [loan(customer=None, amount=1200.0, rate=0.0, term=12)] * 2 + [loan(customer="", rate=10.0)]
+    loans = [loan("1", None, amount=1200.0, rate=0.0, term=12)] * 2 + [loan("2", "", rate=10.0)]
     as_of = datetime(2025, 5, 6, 7, 8, 9, 999, UTC)
     monthly = 200 + 13000 / 36
     figures = 12400.0, 15400.0, monthly, 624, "High Risk", 2, 0, 1, monthly * 12 / 12400, 0.8
-    assert_same_rows(
-        customer_records(book_of(spark, loans), as_of), [("", *figures, as_of.replace(microsecond=0))]
-    )
+    records = customer_records(book_of(spark, loans), as_of)
+    assert_same_rows(records, [("", *figures, as_of.replace(microsecond=0))])
 
 
 def test_report_averages_customer_totals_and_starts_with_the_largest_category(spark):

@@ -42,19 +42,24 @@ def test_lookup_equals_a_plain_join(spark, how):
 @pytest.mark.parametrize("group", [["key"], []])
 def test_sliced_windows_equal_plain_ones(spark, group):
     rows = skewed(spark, 1200)
-    ordered = OrderedRows.per_key(rows, "key", ["id"]) if group else OrderedRows.overall(rows, ["id"])
+    if group:
+        ordered = OrderedRows.per_key(rows, "key", ["id"])
+    else:
+        ordered = OrderedRows.overall(rows, ["id"])
     sliced = (
         ordered.with_running_sums({"sum": F.col("value"), "number": F.lit(1)})
         .with_previous("previous", F.col("mark"))
         .with_next("next", F.col("mark"))
     )
     window = Window.partitionBy(*group).orderBy("id")
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    later = window.rowsBetween(1, Window.unboundedFollowing)
     plain = rows.select(
         "*",
         F.sum("value").over(window).alias("sum"),
         F.row_number().over(window).alias("number"),
-        F.last("mark", True).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"),
-        F.first("mark", True).over(window.rowsBetween(1, Window.unboundedFollowing)).alias("next"),
+        F.last("mark", True).over(earlier).alias("previous"),
+        F.first("mark", True).over(later).alias("next"),
     )
     assert_same_rows(sliced.rows.select(plain.columns), plain)
 

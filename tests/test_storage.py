@@ -4,7 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lendsight.session import CHECKPOINT_SETTING, default_settings, pinned, scratch_folder, scratch_scope
+from lendsight.session import (
+    CHECKPOINT_SETTING,
+    default_settings,
+    pinned,
+    scratch_folder,
+    scratch_scope,
+)
 from lendsight.sources.batches import BatchTable, KeyedTable
 from lendsight.sources.catalog import replace_table
 from lendsight.sources.files import exists, replacing
@@ -20,7 +26,8 @@ def pairs(spark):
 
 
 def failing_midway(spark):
-    return spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    until_the_last = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop"))
+    return spark.range(100).withColumn("id", until_the_last)
 
 
 def test_a_failed_replacement_leaves_the_table_whole(spark):
@@ -67,7 +74,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path, pairs):
 
 
 def test_upserts_replace_whole_keys_and_leave_other_files_alone(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, "key")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", key_repeats=True)
     opening = [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)]
     table.replace(pairs(*opening))
     files = file_states(tmp_path)
@@ -79,6 +86,8 @@ def test_upserts_replace_whole_keys_and_leave_other_files_alone(spark, tmp_path,
     assert_same_rows(table.read(), [*untouched, ("b", 9), ("d", 7), ("d", 8)])
     assert_same_rows(table.read(before=1), [*untouched, ("a", 6), ("d", 7), ("d", 8)])
     assert_same_rows(table.read(before=0), opening)
+    wanted = pairs(("a", 0), ("b", 0), ("b", 0), ("c", 0)).select("key")
+    assert_same_rows(table.read(matching=wanted), [("b", 9), ("c", 4), ("c", 4)])
     assert files.items() <= file_states(tmp_path).items()
 
 

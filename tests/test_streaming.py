@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,16 +34,17 @@ def arrive(spark, tmp_path):
     """Drop rows into a landing folder and return the folder as a stream."""
     landing = tmp_path / "landing"
     landing.mkdir()
+    numbers = count()
 
     def add(rows, table="loan_changes"):
-        pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        pq.write_table(arrow_table(table, rows), landing / f"{next(numbers)}.parquet")
         return stream_folder(spark, str(landing), table)
 
     return add
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_shuffled_arrival_and_a_stop_do_not_change_the_result(spark, awkward_dir, tmp_path, arrive, kind):
+def test_shuffled_arrival_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, arrive, kind):
     class StopsAfterWriting(kind):
         def store(self, rows, batch):
             super().store(rows, batch)

@@ -14,7 +14,8 @@ RECIPE = LoanGenerator(0)
 
 @pytest.fixture(scope="module")
 def loans(spark, medium_dir):
-    return job_synth_to_csv(spark, medium_dir).toPandas().set_index("loan_id", verify_integrity=True)
+    generated = job_synth_to_csv(spark, medium_dir).toPandas()
+    return generated.set_index("loan_id", verify_integrity=True)
 
 
 def assert_mean(values, expected):
