@@ -55,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the customer table by the records of delivered CSV files."""
     load_to_table(spark, args.input, args.output, STANDING_MODELS[args.model], args.as_of)
+    if args.report:
+        report_table(spark, args.output).show(truncate=False)
 
 
 def _load_json(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,10 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     table, replaced = "folder of the table", "folder to replace"
     printed = "new folder for the rows as Parquet (default: print the first rows)"
 
-    for load, model in (
-        (command("load", _load, input=csv, output="database.table"), "tiered"),
-        (command("load-json", _load_json, input=csv, output=replaced), "flat"),
-    ):
+    to_table = command("load", _load, input=csv, output="database.table")
+    to_table.add_argument("--report", action="store_true", help="print the report afterwards")
+    to_json = command("load-json", _load_json, input=csv, output=replaced)
+    for load, model in ((to_table, "tiered"), (to_json, "flat")):
         load.add_argument("--model", choices=STANDING_MODELS, default=model)
         load.add_argument("--as-of", type=_instant, help="ISO time to stamp (default: now)")
 

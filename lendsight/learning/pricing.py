@@ -1,5 +1,6 @@
 """The usual interest rate for a loan, to spot mispriced loans and to fill in missing rates."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,25 +56,26 @@ def with_expected_rate(loans: DataFrame, cutoff: date) -> DataFrame:
     examples = lookup(training, records, "customer_id").select("label", *named(own_left_out))
     fit = LinearFit.train(examples, "gaussian", _PENALTY)
 
-    expected = F.expm1(fit.predictor(_features(F.col("known_loans"), F.col("known_sum"))))
+    log_rate = fit.predictor(_features(F.col("known_loans"), F.col("known_sum")))
+    expected = clamp(F.expm1(log_rate), 0.0, _MAX_RATE)
     return (
         lookup(usable.where(~is_training), records, "customer_id", "left")
         .fillna(0, ["known_loans", "known_sum"])
-        .select(*loans.columns, F.round(clamp(expected, 0.0, _MAX_RATE), 2).alias("expected_rate"))
+        .select(*loans.columns, (F.rint(expected * 100) / 100).alias("expected_rate"))
     )
 
 
 def _features(known_loans: Column, known_sum: Column) -> dict[str, Column]:
     novelty = _PRIOR_LOANS / (known_loans + _PRIOR_LOANS)
-    amount, years = clamp(F.col("loan_amount"), 100.0, 250_000.0), F.col("years")
+    size, years = F.log(clamp(F.col("loan_amount"), 100.0, 250_000.0)), F.col("years")
     bends = {
-        f"log_amount_over_{knot}": novelty * F.greatest(F.log(amount / knot), F.lit(0.0))
+        f"log_amount_over_{knot}": novelty * F.greatest(size - math.log(knot), F.lit(0.0))
         for knot in _AMOUNT_KNOTS
     }
     return {
         "customer_level": known_sum / (known_loans + _PRIOR_LOANS),
         "novelty": novelty,
-        "log_amount": novelty * F.log(amount / 10_000),
+        "log_amount": novelty * (size - math.log(10_000)),
         **bends,
         "log_term": F.log(clamp(F.col("loan_term"), 1, 480)),
         "trend": F.when(F.abs(years) <= _TREND_YEARS, years).otherwise(0.0),

@@ -15,6 +15,7 @@ from lendsight.sources.tables import read_table
 
 AUDIT_PERCENT = {LOW_RISK: 1, MEDIUM_RISK: 2, HIGH_RISK: 5}
 
+# Lots per band, which also bounds the broadcast table of lots.
 _LOTS = 2**14
 
 
@@ -26,10 +27,9 @@ def draw_sample(
     Lines are dealt into random lots by their unique ``line_id``. Lots are taken in order until a
     band's quota is met, so a task never ranks more than one lot's lines against each other.
     """
-    tickets = pinned(
-        scored.select("line_id", "loan_amount", "risk_category")
-    ).withColumn("ticket", random_bits(seed, "audit", F.col("line_id")))
-    dealt = tickets.withColumn("lot", F.pmod("ticket", F.lit(_LOTS)))
+    lines = pinned(scored.select("line_id", "loan_amount", "risk_category"))
+    ticket = random_bits(seed, "audit", F.col("line_id"))
+    dealt = lines.withColumns({"ticket": ticket, "lot": F.pmod(ticket, F.lit(_LOTS))})
 
     band = Window.partitionBy("risk_category")
     shares = [F.when(F.col("risk_category") == name, share) for name, share in percent.items()]

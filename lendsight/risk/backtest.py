@@ -99,6 +99,7 @@ def estimate_default_curves(labelled: DataFrame) -> DataFrame:
         .groupBy("risk_category", F.col("months_observed").cast("bigint").alias("age_months"))
         .agg(*outcome_counts())
     )
+    # A band's window holds one row per month of age, whatever its number of loans.
     band = Window.partitionBy("risk_category")
     at_risk = F.sum("loans").over(band.orderBy(F.desc("age_months")))
     hazard = F.col("defaults") / F.col("at_risk")

@@ -86,6 +86,7 @@ def measure_drift(book: DataFrame, baseline_year: int) -> DataFrame:
         )
     )
 
+    # This window is not partitioned, but holds only one row per calendar month.
     def in_baseline(name: str) -> Column:
         counted = F.when(F.year("issue_month") == baseline_year, F.col(name)).otherwise(0)
         return F.sum(counted).over(Window.partitionBy())

@@ -105,10 +105,23 @@ class KeyedTable(_NumberedFolders):
         """Make ``rows`` the table's whole content as of a batch."""
         self._write(rows.select(self.columns), _SNAPSHOT, batch)
 
-    def upsert(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> None:
-        """Let ``rows`` stand for their keys. A row that meets ``delete_if`` deletes its key."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: int,
+        delete_if: Column | None = None,
+        instead_of: DataFrame | None = None,
+    ) -> None:
+        """Let ``rows`` stand for their keys.
+
+        A row that meets ``delete_if`` only deletes its key. So do the stored rows in
+        ``instead_of``, unless ``rows`` brings their key back.
+        """
         deleted = F.lit(False) if delete_if is None else delete_if
-        self._write(rows.select(*self.columns, deleted.alias(_DELETED)), _BATCH, batch)
+        marked = rows.select(*self.columns, deleted.alias(_DELETED))
+        if instead_of is not None:
+            marked = marked.union(instead_of.select(*self.columns, F.lit(True)))
+        self._write(marked, _BATCH, batch)
         if (batch + 1) % self.snapshot_every == 0:
             self.replace(self._overlay(snapshots_before=batch, batches_before=batch + 1), batch)
 

@@ -42,7 +42,7 @@ class BandAlerts(StreamingJob):
             spark,
             f"{folder}/alerts",
             "change_id bigint, customer_id string, old_score bigint, new_score bigint, "
-            "new_category string",
+            "new_category string, changed_at timestamp",
             "change_id",
         )
 
@@ -56,45 +56,46 @@ class BandAlerts(StreamingJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.messages.append(rows, batch)
-        fresh = self.messages.read_batch(batch).withColumn("is_fresh", F.lit(True))
-        known = self.messages.read(before=batch).withColumn("is_fresh", F.lit(False))
-
         position = F.struct(*CHANGE_ORDER)
-        borrowers = pinned(fresh.groupBy("customer_id").agg(F.min(position).alias("replay_from")))
-        history = lookup(known.unionByName(fresh), borrowers, "customer_id")
-        history = with_contributions(history, _SUMS)
-        is_replayed = position >= F.col("replay_from")
+        arrivals = self.messages.read_batch(batch).groupBy("customer_id")
+        borrowers = pinned(arrivals.agg(F.min(position).alias("replay_from")))
+        ids, is_replayed = borrowers.select("customer_id"), position >= F.col("replay_from")
 
+        history = with_contributions(lookup(self.messages.read(), borrowers, "customer_id"), _SUMS)
         starting_points = (
-            self.opening.read(matching=borrowers.select("customer_id"))
+            self.opening.read(matching=ids)
             .unionByName(history.where(~is_replayed).select("customer_id", *_SUMS))
             .groupBy("customer_id")
             .agg(F.struct(*sums(_SUMS)).alias("start"))
         )
-        steps = _replay(history.where(is_replayed).drop("replay_from"), starting_points)
-        may_have_changed = steps.where(F.col("is_alert") | ~F.col("is_fresh"))
-        self.alerts.upsert(may_have_changed, batch, delete_if=~F.col("is_alert"))
+        raised = _replay(history.where(is_replayed).drop("replay_from"), starting_points)
+        standing = lookup(self.alerts.read(before=batch, matching=ids), borrowers, "customer_id")
+        self.alerts.upsert(raised, batch, instead_of=standing.where(is_replayed))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("changed_at")
 
 
 def _replay(messages: DataFrame, starting_points: DataFrame) -> DataFrame:
-    """Add the customer's score before and after each message, and whether that is an alert."""
+    """The messages that change an existing customer's band, with the scores before and after."""
     placed = pinned(lookup(messages, starting_points, "customer_id", "left"))
     ordered = OrderedRows.per_key(placed, "customer_id", CHANGE_ORDER)
     running = ordered.with_running_sums({f"added_{name}": F.col(name) for name in _SUMS}).rows
 
-    after = {name: F.coalesce(f"start.{name}", F.lit(0)) + F.col(f"added_{name}") for name in _SUMS}
-    before = {name: after[name] - F.col(name) for name in _SUMS}
-    new_category = risk_band(F.col("new_score"))
-    is_alert = (before["loans"] > 0) & (risk_band(F.col("old_score")) != new_category)
-    return running.withColumns(
-        {
-            "old_score": mean_score(before["weighted_score"], before["weight"]),
-            "new_score": mean_score(after["weighted_score"], after["weight"]),
-        }
-    ).withColumns({"new_category": new_category, "is_alert": is_alert})
+    after = [F.coalesce(f"start.{name}", F.lit(0)) + F.col(f"added_{name}") for name in _SUMS]
+    before = [F.col(f"new_{name}") - F.col(name) for name in _SUMS]
+    scores = {
+        f"{when}_score": mean_score(F.col(f"{when}_weighted_score"), F.col(f"{when}_weight"))
+        for when in ("old", "new")
+    }
+    is_rebanded = risk_band(F.col("old_score")) != F.col("new_category")
+    return (
+        running.withColumns({f"new_{name}": value for name, value in zip(_SUMS, after)})
+        .withColumns({f"old_{name}": value for name, value in zip(_SUMS, before)})
+        .withColumns(scores)
+        .withColumn("new_category", risk_band(F.col("new_score")))
+        .where((F.col("old_loans") > 0) & is_rebanded)
+    )
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 The state store holds each loan's latest change, so an older message never overwrites a newer one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from lendsight.operators.rollup import (
     EXACT_SUMS,
     STANDING_SUMS,
     exact_total,
-    summarise_categories,
     sums,
     with_contributions,
     with_standing,
@@ -28,6 +29,7 @@ from lendsight.streaming.job import StreamingJob, UpsertingJob
 ACTIVE, CANCELLED, INVALID = "active", "cancelled", "invalid"
 
 _HOLDING = "customer_id string, loan_amount double, credit_risk_score bigint"
+_CATEGORY_SUMS = ("count", "total_loans", "weight")
 
 
 def _with_status(states: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ class LiveCategoryReport(StreamingJob):
     """Republishes the category report as loans are added, amended, cancelled or moved.
 
     Each batch takes the changed loans' old values off their customers' sums and adds the new
-    ones. The sums are in fixed point, so they do not drift however long the job runs.
+    ones, then does the same for those customers and their categories. The sums are in fixed
+    point, so they do not drift however long the job runs.
     """
 
     output_mode = "update"
@@ -77,7 +80,7 @@ class LiveCategoryReport(StreamingJob):
         self.report = KeyedTable(
             spark,
             f"{folder}/report",
-            "overall_risk_category string, count bigint, avg_loan_amount double",
+            "overall_risk_category string, count bigint, total_loans double, weight decimal(38,0)",
             "overall_risk_category",
         )
 
@@ -88,7 +91,7 @@ class LiveCategoryReport(StreamingJob):
         book = scored_book(loans)
         self.holdings.replace(book)
         self.customers.replace(_per_customer(with_contributions(book)))
-        self._publish(OPENING)
+        self._publish(_by_category(self.customers.read()), OPENING)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _with_status(latest_states(loan_states(stream)))
@@ -96,30 +99,42 @@ class LiveCategoryReport(StreamingJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.holdings.upsert(rows, batch, delete_if=F.col("status") != ACTIVE)
         changed = self.holdings.read_batch(batch)
-        old = self.holdings.read(before=batch, matching=changed.select("loan_id"))
-        new = changed.where(F.col("loan_amount").isNotNull())
+        replaced = self.holdings.read(before=batch, matching=changed.select("loan_id"))
+        added = with_contributions(changed.where(F.col("loan_amount").isNotNull()), STANDING_SUMS)
+        taken_back = _negated(with_contributions(replaced, STANDING_SUMS), STANDING_SUMS)
+        net = pinned(_per_customer(added.unionByName(taken_back)))
 
-        taken_back = with_contributions(old, STANDING_SUMS).withColumns(
-            {name: -F.col(name) for name in STANDING_SUMS}
-        )
-        net = pinned(_per_customer(with_contributions(new, STANDING_SUMS).unionByName(taken_back)))
-        stored = self.customers.read(before=batch, matching=net.select("customer_id"))
-        updated = _per_customer(stored.unionByName(net))
-        self.customers.upsert(updated, batch, delete_if=F.col("loans") == 0)
-        self._publish(batch)
+        before = pinned(self.customers.read(before=batch, matching=net.select("customer_id")))
+        has_left = F.col("loans") == 0
+        self.customers.upsert(_per_customer(before.unionByName(net)), batch, delete_if=has_left)
+        after = self.customers.read_batch(batch).where(~has_left)
+
+        moves = _by_category(after).unionByName(_negated(_by_category(before), _CATEGORY_SUMS))
+        self._publish(moves.unionByName(self.report.read(before=batch)), batch)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        mean = (exact_total() / F.col("count")).alias("avg_loan_amount")
+        return self.report.read().select("overall_risk_category", "count", mean)
 
-    def _publish(self, batch: int) -> None:
-        customers = with_standing(self.customers.read()).withColumn("total_loans", exact_total())
-        self.report.replace(summarise_categories(customers), batch)
+    def _publish(self, contributions: DataFrame, batch: int) -> None:
+        categories = contributions.groupBy("overall_risk_category").agg(*sums(_CATEGORY_SUMS))
+        self.report.replace(categories.where(F.col("count") > 0), batch)
 
 
 def _per_customer(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("customer_id").agg(*sums(STANDING_SUMS))
 
 
+def _by_category(customers: DataFrame) -> DataFrame:
+    """What each customer contributes to the sums of their category."""
+    counted = with_standing(customers).withColumn("count", F.lit(1))
+    return counted.select("overall_risk_category", *_CATEGORY_SUMS)
+
+
+def _negated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: -F.col(name) for name in names})
+
+
 def stream_loan_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed loan's current state and score once the whole feed has streamed through."""
     job = LoanUpserts(spark, scratch_folder(spark, "loan-upserts"))
