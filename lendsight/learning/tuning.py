@@ -1,7 +1,7 @@
 """Retuning the score until customers spread over the three categories as planned."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields, replace
 
 import numpy as np
@@ -16,7 +16,7 @@ from lendsight.functions.scoring import (
 )
 from lendsight.operators.rollup import roll_up_scores
 from lendsight.operators.scoring import read_book
-from lendsight.risk.scenarios import usable_models
+from lendsight.risk.scenarios import in_passes, usable_models
 from lendsight.sources.tables import local_table, read_table
 
 # Planned shares of low-, medium- and high-risk customers.
@@ -30,6 +30,9 @@ _NUDGES = {
     **dict.fromkeys(["term_cap", "amount_cap", "rate_cap"], 0.3),
 }
 
+# Multiples of those nudges: a long one gets off a plateau, short ones settle near the goal.
+_REACHES = (1, 4, 1 / 4, 1 / 16)
+
 _SEARCH_PATH = (
     "step bigint, move string, "
     + "".join(f"{parameter.name} double, " for parameter in fields(ScoreModel))
@@ -67,14 +70,14 @@ def search_parameters(
     starts: Mapping[str, ScoreModel],
     planned: Sequence[float] = PLANNED_SHARES,
     tolerance: float = 0.01,
-    max_attempts: int = 12,
+    max_steps: int = 12,
 ) -> DataFrame:
     """The path from the best of the named ``starts`` to a model that meets the planned shares.
 
-    An attempt first rescales all bases, weights and caps together, which keeps the order of the
-    loans. If that does not help, it nudges each parameter, rate tiers included, up and down; if
-    that fails too, the nudges are halved. All models of one such move are judged in one pass over
-    the whole book. The search ends when at most ``tolerance`` of the customers are misplaced.
+    A step first rescales all bases, weights and caps together, which keeps the order of the
+    loans. If that does not help, it nudges each parameter, rate tiers included, up and down, by
+    several distances in turn. The models of one move share a pass over the whole book. The search
+    ends when at most ``tolerance`` of the customers are misplaced, or when no move helps.
     """
 
     def best_of(models: Mapping[str, ScoreModel]) -> _Trial:
@@ -82,18 +85,13 @@ def search_parameters(
 
     if book.isEmpty():
         return local_table(book.sparkSession, [], _SEARCH_PATH)
-    path, reach = [best_of(starts)], 1.0
-    for _ in range(max_attempts):
-        best, to_beat = path[-1], path[-1].misplaced(planned)
-        if to_beat <= tolerance:
+    path = [best_of(starts)]
+    while len(path) <= max_steps and (to_beat := path[-1].misplaced(planned)) > tolerance:
+        trials = map(best_of, _moves(path[-1], planned))
+        better = next((trial for trial in trials if trial.misplaced(planned) < to_beat), None)
+        if better is None:
             break
-        trial = best_of({"rescale": _rescaled(best, planned)})
-        if trial.misplaced(planned) >= to_beat:
-            trial = best_of(_nudged(best.model, reach))
-        if trial.misplaced(planned) < to_beat:
-            path.append(trial)
-        else:
-            reach /= 2
+        path.append(better)
 
     rows = [
         (step, at.move, *astuple(at.model), *at.shares(), at.misplaced(planned), at is path[-1])
@@ -102,14 +100,21 @@ def search_parameters(
     return local_table(book.sparkSession, rows, _SEARCH_PATH)
 
 
-def _try_models(book: DataFrame, models: Mapping[str, ScoreModel]) -> list[_Trial]:
-    trials = [_Trial(move, model, Counter()) for move, model in models.items()]
-    scores = {f"score_{i}": trial.model.score() for i, trial in enumerate(trials)}
-    customers = roll_up_scores(book, scores).select(F.posexplode(F.array(*scores)))
-    # At most 552 different scores per model.
-    for position, score, count in customers.groupBy("pos", "col").count().collect():
-        trials[position].customers[score] = count
-    return trials
+def _try_models(book: DataFrame, models: Mapping[str, ScoreModel]) -> Iterator[_Trial]:
+    for some_models in in_passes(models):
+        trials = [_Trial(move, model, Counter()) for move, model in some_models.items()]
+        scores = {f"score_{i}": trial.model.score() for i, trial in enumerate(trials)}
+        customers = roll_up_scores(book, scores).select(F.posexplode(F.array(*scores)))
+        # At most 552 different scores per model.
+        for position, score, count in customers.groupBy("pos", "col").count().collect():
+            trials[position].customers[score] = count
+        yield from trials
+
+
+def _moves(trial: _Trial, planned: Sequence[float]) -> Iterator[dict[str, ScoreModel]]:
+    yield {"rescale": _rescaled(trial, planned)}
+    for reach in _REACHES:
+        yield _nudged(trial.model, reach)
 
 
 def _rescaled(trial: _Trial, planned: Sequence[float]) -> ScoreModel:
@@ -134,9 +139,9 @@ def _rescaled(trial: _Trial, planned: Sequence[float]) -> ScoreModel:
 
 def _nudged(model: ScoreModel, reach: float) -> dict[str, ScoreModel]:
     return {
-        f"{verb} {name}": replace(model, **{name: getattr(model, name) * (1 + sign * size * reach)})
+        f"{verb} {name}": replace(model, **{name: getattr(model, name) * (1 + size) ** power})
         for name, size in _NUDGES.items()
-        for verb, sign in (("raise", 1), ("lower", -1))
+        for verb, power in (("raise", reach), ("lower", -reach))
     }
 
 

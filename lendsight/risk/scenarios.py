@@ -1,12 +1,12 @@
 """What-if runs: the book under other score models and under rate shocks.
 
-Scenarios are extra columns of one rollup by customer, so the book is shuffled once however many
-there are.
+Scenarios are extra columns of one rollup by customer, not extra copies of the book.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import fields
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,14 @@ from lendsight.operators.rollup import roll_up_scores, sums
 from lendsight.operators.scoring import read_book
 from lendsight.sources.tables import collect_bounded, local_table, read_table
 
-MAX_CANDIDATES = 200
+MAX_CANDIDATES = 10_000
+
+# With many more scores in one rollup, Spark would stop compiling it into a single loop.
+MODELS_PER_PASS = 24
+
+_MODEL_BAND = ["model_id", "risk_category"]
+
+Name = TypeVar("Name")
 
 
 def usable_models(candidates: DataFrame) -> dict[int, ScoreModel]:
@@ -31,6 +38,13 @@ def usable_models(candidates: DataFrame) -> dict[int, ScoreModel]:
     return dict(sorted(models.items()))
 
 
+def in_passes(models: Mapping[Name, ScoreModel]) -> Iterator[dict[Name, ScoreModel]]:
+    """The models in groups that can share a pass over the book."""
+    pairs = list(models.items())
+    for start in range(0, len(pairs), MODELS_PER_PASS):
+        yield dict(pairs[start : start + MODELS_PER_PASS])
+
+
 def compare_models(book: DataFrame) -> DataFrame:
     """Each customer's score and category under the flat and the tiered model."""
     is_rebanded = risk_band(F.col("flat_score")) != risk_band(F.col("tiered_score"))
@@ -53,41 +67,32 @@ def compare_models(book: DataFrame) -> DataFrame:
 
 def sweep_models(book: DataFrame, models: Mapping[int, ScoreModel]) -> DataFrame:
     """Per model and band: the loans and the customers in it, and those customers' principal."""
-    keys = ["model_id", "risk_category"]
-    zeros = local_table(
+    figures = local_table(
         book.sparkSession,
         [(model_id, band, 0, 0, 0.0) for model_id in models for band in BANDS],
         "model_id bigint, risk_category string, loans bigint, customers bigint, "
         "customer_amount double",
     )
-    if not models:
-        return zeros
+    for some_models in in_passes(models):
+        figures = figures.unionByName(_count_by_band(book, some_models))
+    return figures.groupBy(_MODEL_BAND).agg(*sums(["loans", "customers", "customer_amount"]))
+
+
+def _count_by_band(book: DataFrame, models: Mapping[int, ScoreModel]) -> DataFrame:
     scores = {f"score_{i}": model.score() for i, model in enumerate(models.values())}
     bands = [
-        F.struct(
-            F.lit(model_id).cast("bigint").alias("model_id"),
-            risk_band(F.col(name)).alias("risk_category"),
-        )
+        F.struct(F.lit(model_id).cast("bigint"), risk_band(F.col(name)))
         for model_id, name in zip(models, scores)
     ]
-    loans = (
-        book.withColumns(scores)
-        .select(F.inline(F.array(*bands)))
-        .groupBy(keys)
-        .agg(F.count("*").alias("loans"))
-    )
+    each_model = F.inline(F.array(*bands)).alias(*_MODEL_BAND)
+    loans = book.withColumns(scores).select(each_model).groupBy(_MODEL_BAND)
     customers = (
         roll_up_scores(book, scores, F.sum("loan_amount").alias("customer_amount"))
-        .select("customer_amount", F.inline(F.array(*bands)))
-        .groupBy(keys)
+        .select("customer_amount", each_model)
+        .groupBy(_MODEL_BAND)
         .agg(F.count("*").alias("customers"), *sums(["customer_amount"]))
     )
-    return (
-        zeros.unionByName(loans, allowMissingColumns=True)
-        .unionByName(customers, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(*sums(["loans", "customers", "customer_amount"]))
-    )
+    return loans.agg(F.count("*").alias("loans")).unionByName(customers, allowMissingColumns=True)
 
 
 def shock_rates(

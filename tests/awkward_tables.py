@@ -101,8 +101,9 @@ def _line(draw):
 
 def _lines(draw):
     lines = [_line(draw) for _ in range(500)] + _ODD_LINES * 2
-    for text in _ODD_NUMBERS:
-        lines += [f"1,a,{text},5,36,d", f"2,b,900,{text},36,d", f"3,c,900,5,{text},d"]
+    # One customer each: vast repayments of opposite sign have no well-defined sum in doubles.
+    for n, text in enumerate(_ODD_NUMBERS):
+        lines += [f"1,a{n},{text},5,36,d", f"2,b{n},900,{text},36,d", f"3,c{n},900,5,{text},d"]
     draw.shuffle(lines)
     files = [[HEADER_LINE, *lines[start::12]] for start in range(12)]
     files += [files[0], files[1][::-1], files[2][:-1], files[3][1:], files[4] + files[4][-1:]]

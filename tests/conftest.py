@@ -4,6 +4,7 @@ import pytest
 
 from lendsight.operators import skew
 from lendsight.quality import duplicates
+from lendsight.risk import scenarios
 from lendsight.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -63,5 +64,6 @@ def as_if_large(monkeypatch, configure):
     """Send small tables down the routes for large ones: hot keys, many slices, shuffled joins."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(duplicates, "SHARD_BOOKINGS", 4)
+    monkeypatch.setattr(scenarios, "MODELS_PER_PASS", 3)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,17 +1,19 @@
 """The jobs that maintain stored tables, run more than once and with changes out of order."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendsight.operators.rollup import CUSTOMER_COLUMNS, roll_up
 from lendsight.operators.scoring import scored_book
+from lendsight.operators.synthetic import LoanGenerator
 from lendsight.plans.customer_refresh import CustomerTable
 from lendsight.plans.loan_book import LoanBook, loan_book_merge
 from lendsight.plans.loan_files import export_csv, loans_csv_export
 from lendsight.plans.loan_history import LoanHistory, loan_version_history
 from lendsight.plans.monthly_store import MonthlyStore
+from lendsight.schemas import LOAN_COLUMNS
 from lendsight.sources.tables import read_table
 from tests.support import (
     HEADER_LINE,
@@ -110,6 +112,14 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path):
         store.reload_month(frame(spark, "loans", []), "../2024")
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    configure("spark.sql.leafNodeDefaultParallelism", "8")
+    june = LoanGenerator(50_000, first_day=date(2024, 6, 1), last_day=date(2024, 6, 30))
+    MonthlyStore(spark, str(tmp_path)).load(june.generate(spark).select(*LOAN_COLUMNS))
+    assert len(file_states(tmp_path / "issue_month=2024-06")) == 8
+
+
 def test_exported_numbers_come_back_bit_for_bit(spark, tmp_path):
     amounts = [5e-324, 0.1 + 0.2, 1e7, 2e23, 1.7976931348623157e308]
     loans = [loan(" a ", '"\\",\t', x, -x / 3, -(2**63), "#\u2028") for x in amounts]
