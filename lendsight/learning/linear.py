@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.session import pinned
+from lendsight.session import pinned, scratch_scope
 from lendsight.sources.files import replacing
 from lendsight.sources.tables import local_table
 
@@ -37,15 +37,15 @@ class LinearFit:
         features = [name for name in examples.columns if name not in ("label", "count")]
         if "count" not in examples.columns:
             examples = examples.withColumn("count", F.lit(1))
-        examples = pinned(examples)
-        observations = examples.agg(F.sum("count")).first()[0]
-        if not observations:
-            _log.warning("no rows to learn from; all coefficients are zero")
-            return cls(dict.fromkeys([INTERCEPT, *features], 0.0), 0)
-
-        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
         regression = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty)
-        model = regression.fit(vectors)
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        with scratch_scope(examples.sparkSession):
+            examples = pinned(examples)
+            observations = examples.agg(F.sum("count")).first()[0]
+            if not observations:
+                _log.warning("no rows to learn from; all coefficients are zero")
+                return cls(dict.fromkeys([INTERCEPT, *features], 0.0), 0)
+            model = regression.fit(assembler.transform(examples))
         # Further digits depend on the order in which tasks finish.
         settled = (float(f"{value:.10g}") for value in [model.intercept, *model.coefficients])
         return cls(dict(zip([INTERCEPT, *features], settled)), observations)

@@ -15,7 +15,7 @@ from lendsight.operators.ingest import (
 )
 from lendsight.operators.rollup import CUSTOMER_RECORDS, category_report, customer_records
 from lendsight.operators.scoring import scored_book
-from lendsight.session import cached, scratch_folder
+from lendsight.session import cached, scratch_folder, scratch_scope
 from lendsight.sources.catalog import replace_table, scratch_database
 from lendsight.sources.deliveries import read_lines, restore_files
 from lendsight.sources.exports import read_json_lines, write_json_lines
@@ -69,7 +69,8 @@ def _loading(
 
 def _load_archive(spark: SparkSession, data_dir: str) -> str:
     table = f"{scratch_database(spark)}.customer_loans"
-    load_to_table(spark, restore_files(spark, data_dir), table)
+    with scratch_scope(spark):
+        load_to_table(spark, restore_files(spark, data_dir), table)
     return table
 
 
@@ -81,7 +82,8 @@ def job_tiered_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_flat_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records that the file job writes from all delivered files under the flat model."""
     folder = scratch_folder(spark, "customers-json")
-    load_to_json(spark, restore_files(spark, data_dir), folder)
+    with scratch_scope(spark):
+        load_to_json(spark, restore_files(spark, data_dir), folder)
     return read_json_lines(spark, folder, CUSTOMER_RECORDS)
 
 

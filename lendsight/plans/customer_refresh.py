@@ -26,7 +26,7 @@ class CustomerTable:
 
     def open(self, loans: DataFrame) -> None:
         """Build the table from a loan book, unless it exists."""
-        if not self.customers.exists():
+        if not self.customers.is_started():
             self.customers.replace(roll_up(scored_book(loans)))
 
     def refresh(self, loans: DataFrame, changes: DataFrame) -> DataFrame:

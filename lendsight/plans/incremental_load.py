@@ -23,7 +23,7 @@ from lendsight.operators.rollup import (
     with_standing,
 )
 from lendsight.operators.scoring import scored_book
-from lendsight.session import cached, default_settings, pinned, scratch_folder
+from lendsight.session import cached, default_settings, pinned, scratch_folder, scratch_scope
 from lendsight.sources.batches import BatchTable, KeyedTable
 from lendsight.sources.deliveries import land_lines, stream_landed_lines
 from lendsight.sources.tables import read_table
@@ -85,9 +85,10 @@ def job_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> D
     first, last = lines.agg(F.min(sent), F.max(sent)).fillna(0).first()
     period = F.width_bucket(sent, F.lit(first), F.lit(last + 1), runs)
 
-    landing = scratch_folder(spark, "landing")
     load = IncrementalLoad(spark, scratch_folder(spark, "incremental-load"))
-    for run in range(1, runs + 1):
-        land_lines(lines.where(period == run), landing)
-        load.load_new_files(landing)
+    with scratch_scope(spark):
+        landing = scratch_folder(spark, "landing")
+        for run in range(1, runs + 1):
+            land_lines(lines.where(period == run), landing)
+            load.load_new_files(landing)
     return load.result()

@@ -36,7 +36,7 @@ class LoanBook:
 
     def open(self, loans: DataFrame) -> None:
         """Store the opening rows, repeats and missing ids included, unless the book exists."""
-        if self.loans.exists():
+        if self.loans.is_started():
             return
         untouched = loans.withColumns(
             {

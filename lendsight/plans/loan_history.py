@@ -51,7 +51,7 @@ class LoanHistory:
     def record(self, changes: DataFrame) -> None:
         """Fit changes into the history, renumbering only the loans that they concern."""
         states = loan_states(changes)
-        if self.changes.exists():
+        if self.changes.is_started():
             known = self.changes.read(matching=states.select("loan_id"))
             states = states.unionByName(known.select(states.columns))
         self.changes.upsert(number_versions(pinned(states.distinct())), self.changes.next_batch())

@@ -17,12 +17,15 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A streaming job runs several plans per batch, which would not fit the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_folder_in = built_once(new_temporary_folder)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,22 +57,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the enclosing ``scratch_scope`` or the application ends.
     """
-    parent = _scope.get() or _application_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@built_once
-def _application_folder(spark: SparkSession, shared: str | None) -> str:
-    if not shared and not spark.sparkContext.master.startswith("local"):
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return new_temporary_folder(spark, shared or f"file:{tempfile.gettempdir()}")
+    return _own_folder_in(spark, shared or f"file:{tempfile.gettempdir()}")
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch data made inside the block, so that a long-running job piles up none."""
-    parent = _application_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
-    with temporary_folder(spark, parent) as folder:
+    with temporary_folder(spark, _application_folder(spark)) as folder:
         outer = _scope.set(folder)
         try:
             yield

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendsight.operators.skew import lookup
-from lendsight.sources.files import MARK_SUCCESS, matching_paths
+from lendsight.sources.files import MARK_SUCCESS, exists, matching_paths
 from lendsight.sources.tables import local_table
 
 _BATCH, _SNAPSHOT, _DELETED = "batch", "snapshot", "is_deleted"
@@ -23,6 +23,8 @@ OPENING = -1
 
 
 class _NumberedFolders:
+    """The layout that both kinds of table share."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
@@ -34,6 +36,8 @@ class _NumberedFolders:
         return self._scan(_BATCH, [batch], self.schema).select(self.columns)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        if exists(self.spark, f"{self.folder}/{_BATCH}={number + 1}"):
+            raise ValueError(f"{self.folder} is already beyond batch {number}; lost checkpoint?")
         writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
         writer.parquet(f"{self.folder}/{kind}={number}")
 
@@ -84,7 +88,7 @@ class KeyedTable(_NumberedFolders):
         self.key_repeats = key_repeats
         self.snapshot_every = snapshot_every
 
-    def exists(self) -> bool:
+    def is_started(self) -> bool:
         """Whether anything has been stored yet."""
         return bool(self._complete(_SNAPSHOT) or self._complete(_BATCH))
 
@@ -138,7 +142,7 @@ class KeyedTable(_NumberedFolders):
     ) -> DataFrame:
         def scan(kind: str, numbers: Sequence[int], schema: str) -> DataFrame:
             rows = self._scan(kind, numbers, schema)
-            is_narrowed = matching is not None and numbers
+            is_narrowed = matching is not None and len(numbers) > 0
             return self._filter_by(rows, matching, "left_semi") if is_narrowed else rows
 
         snapshot = self._complete(_SNAPSHOT, snapshots_before)[-1:]

@@ -48,7 +48,7 @@ class BandAlerts(StreamingJob):
 
     def open(self, loans: DataFrame) -> None:
         """Start every customer from a loan book, unless the job has been started before."""
-        if not self.opening.exists():
+        if not self.opening.is_started():
             self.opening.replace(roll_up(scored_book(loans)))
 
     def transform(self, stream: DataFrame) -> DataFrame:

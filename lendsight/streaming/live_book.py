@@ -86,7 +86,7 @@ class LiveCategoryReport(StreamingJob):
 
     def open(self, loans: DataFrame) -> None:
         """Start from a loan book, unless the job has been started before."""
-        if self.report.exists():
+        if self.report.is_started():
             return
         book = scored_book(loans)
         self.holdings.replace(book)

@@ -73,6 +73,14 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path, pairs):
     assert_same_rows(table.read(before=1), [("a", 0)])
 
 
+def test_only_the_last_batch_can_be_redone(spark, tmp_path, pairs):
+    table = BatchTable(spark, str(tmp_path), PAIRS)
+    for batch in (0, 1):
+        table.append(pairs(("a", batch)), batch)
+    with pytest.raises(ValueError, match="already beyond batch 0"):
+        table.append(pairs(), 0)
+
+
 def test_upserts_replace_whole_keys_and_leave_other_files_alone(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), PAIRS, "key", key_repeats=True)
     opening = [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)]
@@ -113,14 +121,10 @@ def test_scratch_data_goes_when_its_scope_ends(spark):
     assert spark.conf.get(CHECKPOINT_SETTING, "") in outside
 
 
-@pytest.mark.usefixtures("spark")
 def test_a_cluster_must_name_its_shared_folder():
-    class ClusterSession:
-        conf = {}
-        sparkContext = SimpleNamespace(master="yarn")
-
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        scratch_folder(ClusterSession(), "anything")
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "anything")
 
 
 def test_default_settings_yield_to_the_session(spark):
