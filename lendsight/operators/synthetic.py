@@ -37,10 +37,11 @@ class Profile(NamedTuple):
 
 @dataclass(frozen=True)
 class LoanGenerator:
-    """The recipe for a table of ``loans`` rows. The defaults describe the standard test book."""
+    """The recipe for a table of ``loans`` rows."""
 
     loans: int
     seed: int = 0
+    # The standard synthetic book: borrower profiles, terms, dates, customers and bad amounts.
     profiles: tuple[Profile, ...] = (
         Profile("Low Risk", 0.3, 1_000.0, 20_000.0, 3.0, 6.0),
         Profile("Medium Risk", 0.4, 5_000.0, 35_000.0, 5.5, 10.0),

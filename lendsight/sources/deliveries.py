@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendsight.session import scratch_folder, shuffle_tasks
 from lendsight.sources.feeds import file_stream
-from lendsight.sources.files import exists
+from lendsight.sources.files import holds_files
 from lendsight.sources.tables import read_table
 
 # A landing folder may state when its files were sent, in subfolders named
@@ -17,8 +17,8 @@ _LINES_PER_FILE = 250_000
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``raw_line`` of every line under a file, folder or glob pattern."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"no input at {path}")
+    if not holds_files(spark, path):
+        raise FileNotFoundError(f"no input files at {path}")
     text = spark.read.text(path, recursiveFileLookup=True)
     return text.select(_file_name(), F.col("value").alias("raw_line"))
 

@@ -19,6 +19,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def holds_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob pattern matches a file, or a folder with one at any depth."""
+    file_system, _ = _locate(spark, pattern)
+    listings = (file_system.listFiles(status.getPath(), True) for status in _glob(spark, pattern))
+    return any(listing.hasNext() for listing in listings)
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces earlier output in ``folder`` and marks its own with ``_SUCCESS``.
 

@@ -24,7 +24,7 @@ def run(spark, small_dir, tmp_path, monkeypatch, capsys):
 
 def test_generate_load_and_report(run, tmp_path):
     run("generate --rows 400 --seed 5 --output {out}/csv")
-    run("load --input {out}/csv --output cli.full")
+    assert "High Risk" in run("load --input {out}/csv --output cli.full --report")
     run("load-new --landing {out}/csv --output {out}/table --publish-as cli.incremental")
     for table in ("cli.full", "cli.incremental"):
         assert run(f"report --table {table}").count(" Risk") == 3

@@ -70,9 +70,11 @@ def test_a_rerun_replaces_customers_and_rejects(spark, tmp_path):
     assert stored() == ({"bo": 7}, negative)
 
 
-def test_missing_input_stops_the_job_before_it_writes(spark, tmp_path):
+@pytest.mark.parametrize("path", ["absent.csv", "*.csv", "empty"])
+def test_missing_input_stops_the_job_before_it_writes(spark, tmp_path, path):
+    (tmp_path / "empty" / "also empty").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
-        load_to_table(spark, str(tmp_path / "*.csv"), "never_made.customers")
+        load_to_table(spark, str(tmp_path / path), "never_made.customers")
     assert not spark.catalog.databaseExists("never_made")
 
 

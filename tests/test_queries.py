@@ -2,6 +2,7 @@
 
 import sys
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.awkward_tables import awkward_tables
 from tests.support import START, assert_same_rows, change, loan, plain_sql_result, write_tables
 
 STATED = [name for name, query in QUERIES.items() if has_statement(query)]
+CATALOGUE = Path(__file__).parent.parent / "docs" / "queries.md"
 
 
 @pytest.fixture(scope="module")
@@ -51,14 +53,17 @@ def test_matches_plain_sql_on_awkward_data(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
+def test_empty_tables_give_the_documented_columns(spark, empty_dir, name):
     fixed_rows = {
         "loan_column_profile": 6,
         "score_weights_fit": 6,
         "band_cutoff_calibration": 3,
         "profile_range_coverage": 1,
     }
-    assert QUERIES[name](spark, empty_dir).toArrow().num_rows == fixed_rows.get(name, 0)
+    result = QUERIES[name](spark, empty_dir)
+    assert result.toArrow().num_rows == fixed_rows.get(name, 0)
+    [entry] = [line for line in CATALOGUE.read_text().splitlines() if f"[`{name}`]" in line]
+    assert entry.endswith(f"| {', '.join(result.columns)} |")
 
 
 @pytest.mark.parametrize("name", QUERIES)
