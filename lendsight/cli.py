@@ -213,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--loans", help="opening book for category-report and band-alerts")
     stream.add_argument("--every", help="like '1 minute' (default: stop when caught up)")
-    stream.add_argument("--forget-after", help="how long to keep message ids (default: for ever)")
+    stream.add_argument("--forget-after", help="how long to keep messages (default: for ever)")
 
     query = command("query", _query, data="folder that holds loans.parquet and the other tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -11,7 +11,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 LOAN_STATES = f"{LOANS}, changed_at timestamp, change_id bigint, is_cancelled boolean"
 
-_ARRIVAL = "_arrived_at"
+ARRIVAL = "_arrived_at"
 
 
 def has_loan_id() -> Column:
@@ -25,18 +25,24 @@ def is_cancellation() -> Column:
 
 
 def forgetting_after(stream: DataFrame, period: str) -> DataFrame:
-    """Let jobs on this stream forget a message's id a period such as ``"7 days"`` after it arrived.
+    """Let jobs on this stream forget a message a period such as ``"8 days"`` after it arrived.
 
-    That bounds their record of ids, and is safe if the feed never redelivers later than that. The
-    clock is the time of arrival, so a message is never dropped for being late.
+    That bounds their state. It is safe if neither a repeat of a message nor a message to be
+    matched with it arrives later than that. No message is ever dropped for being late.
     """
-    return stream.withColumn(_ARRIVAL, F.current_timestamp()).withWatermark(_ARRIVAL, period)
+    arrival = F.current_timestamp().alias(ARRIVAL, metadata={"memory": period})
+    return stream.select("*", arrival).withWatermark(ARRIVAL, period)
+
+
+def memory_of(changes: DataFrame) -> str | None:
+    """The period given to ``forgetting_after``; None if messages are to be remembered for ever."""
+    return changes.schema[ARRIVAL].metadata["memory"] if ARRIVAL in changes.columns else None
 
 
 def each_message_once(changes: DataFrame) -> DataFrame:
     """Drop redelivered messages. On a stream the ids seen are kept in the state store."""
-    if _ARRIVAL in changes.columns:
-        return changes.dropDuplicatesWithinWatermark(["change_id"]).drop(_ARRIVAL)
+    if memory_of(changes):
+        return changes.dropDuplicatesWithinWatermark(["change_id"])
     return changes.dropDuplicates(["change_id"])
 
 

@@ -21,7 +21,7 @@ _SLICE, _TASK = "_slice", "_task"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows that are ordered within their group by ascending, non-null ``order`` columns.
+    """Rows that are ordered within their group by ascending ``order`` columns, nulls first.
 
     Rows that tie in the order share a slice, so the columns should be close to unique.
     """

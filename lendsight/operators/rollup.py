@@ -73,6 +73,11 @@ def sums(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def negated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with the sign of the named columns turned, so that adding them takes them back."""
+    return rows.withColumns({name: -F.col(name) for name in names})
+
+
 def with_standing(totals: DataFrame) -> DataFrame:
     """Add the amount-weighted ``avg_risk_score`` and its band to rows of sums."""
     score, category = _standing()

@@ -29,12 +29,17 @@ class _NumberedFolders:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._scan(_BATCH, [batch], self.schema).select(self.columns)
 
+    def _conformed(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
+        return rows.select(*typed, *extra)
+
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         if exists(self.spark, f"{self.folder}/{_BATCH}={number + 1}"):
             raise ValueError(f"{self.folder} is already beyond batch {number}; lost checkpoint?")
@@ -59,7 +64,7 @@ class BatchTable(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch."""
-        self._write(rows.select(self.columns), _BATCH, batch)
+        self._write(self._conformed(rows), _BATCH, batch)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all complete batches, or of those before a given one."""
@@ -107,7 +112,7 @@ class KeyedTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame, batch: int = OPENING) -> None:
         """Make ``rows`` the table's whole content as of a batch."""
-        self._write(rows.select(self.columns), _SNAPSHOT, batch)
+        self._write(self._conformed(rows), _SNAPSHOT, batch)
 
     def upsert(
         self,
@@ -122,9 +127,9 @@ class KeyedTable(_NumberedFolders):
         ``instead_of``, unless ``rows`` brings their key back.
         """
         deleted = F.lit(False) if delete_if is None else delete_if
-        marked = rows.select(*self.columns, deleted.alias(_DELETED))
+        marked = self._conformed(rows, deleted.alias(_DELETED))
         if instead_of is not None:
-            marked = marked.union(instead_of.select(*self.columns, F.lit(True)))
+            marked = marked.union(self._conformed(instead_of, F.lit(True)))
         self._write(marked, _BATCH, batch)
         if (batch + 1) % self.snapshot_every == 0:
             self.replace(self._overlay(snapshots_before=batch, batches_before=batch + 1), batch)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendsight.functions.scoring import mean_score, risk_band
 from lendsight.operators.changes import CHANGE_ORDER, new_loans
 from lendsight.operators.ordering import OrderedRows
-from lendsight.operators.rollup import EXACT_SUMS, roll_up, sums, with_contributions
+from lendsight.operators.rollup import EXACT_SUMS, negated, roll_up, sums, with_contributions
 from lendsight.operators.scoring import scored_book
 from lendsight.operators.skew import lookup
 from lendsight.session import pinned, scratch_folder
@@ -22,21 +22,20 @@ class BandAlerts(StreamingJob):
     """Keeps a table of alerts that is right for event-time order, whatever the order of arrival.
 
     A late loan changes the score that all of its customer's later loans start from. Each batch
-    therefore replays each borrower from their earliest new message on, and withdraws alerts that
-    no longer hold. Messages are kept in a table, not in per-customer state, which a dealer would
-    outgrow.
+    therefore winds each borrower back to their earliest new message, replays them from there and
+    withdraws alerts that no longer hold. Messages are kept in a table, not in per-customer state,
+    which a dealer would outgrow, and are read only as far back as the batch reaches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.opening = KeyedTable(
-            spark, f"{folder}/opening", f"customer_id string, {EXACT_SUMS}", "customer_id"
+        self.customers = KeyedTable(
+            spark, f"{folder}/customers", f"customer_id string, {EXACT_SUMS}", "customer_id"
         )
         self.messages = BatchTable(
             spark,
             f"{folder}/messages",
-            "customer_id string, changed_at timestamp, change_id bigint, loan_amount double, "
-            "credit_risk_score bigint",
+            f"customer_id string, changed_at timestamp, change_id bigint, {EXACT_SUMS}",
         )
         self.alerts = KeyedTable(
             spark,
@@ -48,50 +47,59 @@ class BandAlerts(StreamingJob):
 
     def open(self, loans: DataFrame) -> None:
         """Start every customer from a loan book, unless the job has been started before."""
-        if not self.opening.is_started():
-            self.opening.replace(roll_up(scored_book(loans)))
+        if not self.customers.is_started():
+            self.customers.replace(roll_up(scored_book(loans)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return new_loans(stream).select(self.messages.columns)
+        return with_contributions(new_loans(stream), _SUMS).select(self.messages.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.messages.append(rows, batch)
         position = F.struct(*CHANGE_ORDER)
         arrivals = self.messages.read_batch(batch).groupBy("customer_id")
-        borrowers = pinned(arrivals.agg(F.min(position).alias("replay_from")))
-        ids, is_replayed = borrowers.select("customer_id"), position >= F.col("replay_from")
-
-        history = with_contributions(lookup(self.messages.read(), borrowers, "customer_id"), _SUMS)
-        starting_points = (
-            self.opening.read(matching=ids)
-            .unionByName(history.where(~is_replayed).select("customer_id", *_SUMS))
-            .groupBy("customer_id")
-            .agg(F.struct(*sums(_SUMS)).alias("start"))
-        )
-        raised = _replay(history.where(is_replayed).drop("replay_from"), starting_points)
-        standing = lookup(self.alerts.read(before=batch, matching=ids), borrowers, "customer_id")
-        self.alerts.upsert(raised, batch, instead_of=standing.where(is_replayed))
+        borrowers = pinned(arrivals.agg(F.min(position).alias("replay_from"), *sums(_SUMS)))
+        ids = borrowers.select("customer_id")
+
+        stored = self.customers.read(before=batch, matching=ids)
+        self.customers.upsert(_added(stored, borrowers), batch)
+
+        [micros] = borrowers.agg(F.min(F.unix_micros("replay_from.changed_at"))).first()
+        earliest = F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+        def to_replay(table: DataFrame) -> DataFrame:
+            recent = table.where(F.col("changed_at") >= earliest)
+            own = lookup(recent, borrowers.drop(*_SUMS), "customer_id")
+            return own.where(position >= F.col("replay_from")).drop("replay_from")
+
+        replayed = pinned(to_replay(self.messages.read()))
+        wound_back = _added(self.customers.read_batch(batch), negated(replayed, _SUMS))
+        outdated = to_replay(self.alerts.read(before=batch, matching=ids))
+        self.alerts.upsert(_replay(replayed, wound_back), batch, instead_of=outdated)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("changed_at")
 
 
-def _replay(messages: DataFrame, starting_points: DataFrame) -> DataFrame:
+def _added(customers: DataFrame, more: DataFrame) -> DataFrame:
+    both = customers.unionByName(more.select(customers.columns))
+    return both.groupBy("customer_id").agg(*sums(_SUMS))
+
+
+def _replay(messages: DataFrame, customers: DataFrame) -> DataFrame:
     """The messages that change an existing customer's band, with the scores before and after."""
-    placed = pinned(lookup(messages, starting_points, "customer_id", "left"))
-    ordered = OrderedRows.per_key(placed, "customer_id", CHANGE_ORDER)
-    running = ordered.with_running_sums({f"added_{name}": F.col(name) for name in _SUMS}).rows
+    # A customer's starting sums have no time, which sorts first. Like a very first loan, they
+    # have nothing before them and so raise no alert.
+    timeline = messages.unionByName(customers, allowMissingColumns=True)
+    ordered = OrderedRows.per_key(timeline, "customer_id", CHANGE_ORDER)
+    running = ordered.with_running_sums({f"new_{name}": F.col(name) for name in _SUMS}).rows
 
-    after = [F.coalesce(f"start.{name}", F.lit(0)) + F.col(f"added_{name}") for name in _SUMS]
-    before = [F.col(f"new_{name}") - F.col(name) for name in _SUMS]
     scores = {
         f"{when}_score": mean_score(F.col(f"{when}_weighted_score"), F.col(f"{when}_weight"))
         for when in ("old", "new")
     }
     is_rebanded = risk_band(F.col("old_score")) != F.col("new_category")
     return (
-        running.withColumns({f"new_{name}": value for name, value in zip(_SUMS, after)})
-        .withColumns({f"old_{name}": value for name, value in zip(_SUMS, before)})
+        running.withColumns({f"old_{name}": F.col(f"new_{name}") - F.col(name) for name in _SUMS})
         .withColumns(scores)
         .withColumn("new_category", risk_band(F.col("new_score")))
         .where((F.col("old_loans") > 0) & is_rebanded)

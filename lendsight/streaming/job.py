@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lendsight.session import default_settings, scratch_scope
 from lendsight.sources.batches import KeyedTable
 
-# State has an entry per customer, loan or message, so by default it lives off the heap.
-_STATE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # State has an entry per customer, loan or message, so it belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark's default encoding has no statistics by which a reader could skip old batches.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -53,7 +55,7 @@ class StreamingJob(ABC):
             .foreachBatch(self._store_batch)
         )
         # The query takes its own copy of the settings as it starts.
-        with default_settings(stream.sparkSession, _STATE_DEFAULTS):
+        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

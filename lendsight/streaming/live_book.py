@@ -3,8 +3,6 @@
 The state store holds each loan's latest change, so an older message never overwrites a newer one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from lendsight.operators.rollup import (
     EXACT_SUMS,
     STANDING_SUMS,
     exact_total,
+    negated,
     sums,
     with_contributions,
     with_standing,
@@ -101,7 +100,7 @@ class LiveCategoryReport(StreamingJob):
         changed = self.holdings.read_batch(batch)
         replaced = self.holdings.read(before=batch, matching=changed.select("loan_id"))
         added = with_contributions(changed.where(F.col("loan_amount").isNotNull()), STANDING_SUMS)
-        taken_back = _negated(with_contributions(replaced, STANDING_SUMS), STANDING_SUMS)
+        taken_back = negated(with_contributions(replaced, STANDING_SUMS), STANDING_SUMS)
         net = pinned(_per_customer(added.unionByName(taken_back)))
 
         before = pinned(self.customers.read(before=batch, matching=net.select("customer_id")))
@@ -109,7 +108,7 @@ class LiveCategoryReport(StreamingJob):
         self.customers.upsert(_per_customer(before.unionByName(net)), batch, delete_if=has_left)
         after = self.customers.read_batch(batch).where(~has_left)
 
-        moves = _by_category(after).unionByName(_negated(_by_category(before), _CATEGORY_SUMS))
+        moves = _by_category(after).unionByName(negated(_by_category(before), _CATEGORY_SUMS))
         self._publish(moves.unionByName(self.report.read(before=batch)), batch)
 
     def result(self) -> DataFrame:
@@ -131,10 +130,6 @@ def _by_category(customers: DataFrame) -> DataFrame:
     return counted.select("overall_risk_category", *_CATEGORY_SUMS)
 
 
-def _negated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: -F.col(name) for name in names})
-
-
 def stream_loan_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed loan's current state and score once the whole feed has streamed through."""
     job = LoanUpserts(spark, scratch_folder(spark, "loan-upserts"))

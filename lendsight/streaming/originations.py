@@ -1,6 +1,7 @@
 """Patterns in the new loans of the change feed: per hour, in bursts, and quickly withdrawn.
 
-Messages can be days late and must still count, so these jobs set no watermark.
+Messages can be days late and must still count, so these jobs set no watermark on event time.
+Their state can be bounded by time of arrival instead; see ``forgetting_after``.
 """
 
 from datetime import timedelta
@@ -9,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import is_within, seconds_between, time_slot
-from lendsight.operators.changes import each_message_once, has_loan_id, is_cancellation, new_loans
+from lendsight.operators.changes import (
+    ARRIVAL,
+    each_message_once,
+    has_loan_id,
+    is_cancellation,
+    memory_of,
+    new_loans,
+)
 from lendsight.operators.rollup import sums
 from lendsight.session import scratch_folder
 from lendsight.sources.batches import BatchTable, KeyedTable
@@ -122,32 +130,39 @@ class EarlyCancellations(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         named = stream.where(has_loan_id())
+        memory = memory_of(stream)
+        shared = ["loan_id", "change_id", "changed_at", *([ARRIVAL] if memory else [])]
         slot = time_slot(F.col("changed_at"), COOLING_OFF)
         loans = new_loans(named).select(
-            "loan_id",
+            *shared,
             slot.alias("slot"),
             F.pmod(F.hash("change_id"), F.lit(_SALTS)).alias("salt"),
-            F.col("change_id").alias("new_change_id"),
-            F.col("changed_at").alias("opened_at"),
             "loan_amount",
             "credit_risk_score",
         )
         cancellations = (
             each_message_once(named.where(is_cancellation()))
             .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .select(
-                "loan_id",
-                "slot",
-                F.explode(F.lit(list(range(_SALTS)))).alias("salt"),
-                F.col("change_id").alias("cancel_change_id"),
-                F.col("changed_at").alias("cancelled_at"),
-            )
+            .select(*shared, "slot", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
         )
-        opened, cancelled = F.col("opened_at"), F.col("cancelled_at")
+
+        opened, cancelled = F.col("loan.changed_at"), F.col("cancel.changed_at")
+        on = [F.col(f"loan.{key}") == F.col(f"cancel.{key}") for key in ("loan_id", "slot", "salt")]
+        on += [opened <= cancelled, is_within(COOLING_OFF, opened, cancelled)]
+        if memory:
+            arrived, reach = F.col(f"loan.{ARRIVAL}"), F.expr(f"INTERVAL '{memory}'")
+            on.append(F.col(f"cancel.{ARRIVAL}").between(arrived - reach, arrived + reach))
         return (
-            loans.join(cancellations, ["loan_id", "slot", "salt"])
-            .where((opened <= cancelled) & is_within(COOLING_OFF, opened, cancelled))
-            .withColumn("seconds_open", seconds_between(opened, cancelled))
+            loans.alias("loan")
+            .join(cancellations.alias("cancel"), on)
+            .select(
+                F.col("loan.change_id").alias("new_change_id"),
+                F.col("cancel.change_id").alias("cancel_change_id"),
+                "loan.loan_id",
+                "loan_amount",
+                "credit_risk_score",
+                seconds_between(opened, cancelled).alias("seconds_open"),
+            )
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:

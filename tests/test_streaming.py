@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lendsight.operators.changes import forgetting_after
 from lendsight.operators.ingest import rejected_records
-from lendsight.sources.feeds import stream_folder
+from lendsight.sources.feeds import stream_folder, stream_table
 from lendsight.sources.tables import read_table
 from lendsight.streaming import alerts, arrivals, live_book, originations
 from tests.awkward_tables import awkward_tables
@@ -106,3 +106,21 @@ def test_bounded_memory_still_drops_repeats_and_keeps_late_messages(spark, tmp_p
     for messages in ([recent], [recent, year_old]):
         hours = job.catch_up(forgetting_after(arrive(messages), "1 hour"))
     assert Counter(row.loans for row in hours.collect()) == {1: 2}
+
+
+@pytest.mark.parametrize("kind", [kind for kind in JOBS if JOBS[kind][0] == "loan_changes"])
+def test_a_long_enough_memory_changes_nothing(spark, awkward_dir, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+    if hasattr(job, "open"):
+        job.open(read_table(spark, awkward_dir, "loans"))
+    feed = forgetting_after(stream_table(spark, awkward_dir, "loan_changes"), "8 days")
+    assert_same_rows(job.catch_up(feed), plain_sql_result(JOBS[kind][1], awkward_dir))
+
+
+def test_the_cancellation_join_lets_go_of_forgotten_messages(spark, tmp_path, arrive):
+    job = originations.EarlyCancellations(spark, str(tmp_path / "job"))
+    for numbers in (range(50), [50]):
+        stream = arrive([change(number, "new", 0, loan(str(number))) for number in numbers])
+        query = job.start(forgetting_after(stream, "1 millisecond"))
+        query.awaitTermination()
+    assert max(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
