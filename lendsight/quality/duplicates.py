@@ -51,7 +51,7 @@ def find_double_bookings(loans: DataFrame, max_days: int = 3) -> DataFrame:
     bookings = _bookings_with_repeated_terms(loans)
     cell = [*_TERMS, "issue_day"]
     sizes = bookings.groupBy(cell).agg(F.ceil(F.count("*") / SHARD_BOOKINGS).alias("shards"))
-    # Stored, so that Spark knows its size and can split a hot cell if it is too large to broadcast.
+    # Usually empty. Stored, Spark broadcasts it while it is small and splits skewed joins if not.
     crowded = pinned(sizes.where(F.col("shards") > 1))
     shards = F.coalesce("shards", F.lit(1))
 

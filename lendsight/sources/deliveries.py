@@ -29,8 +29,9 @@ def stream_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
     A file outside a stamped subfolder counts as delivered when it was last modified.
     """
     text = file_stream(spark).text(landing, recursiveFileLookup=True)
-    stamp = F.regexp_extract("_metadata.file_path", rf"/{_STAMP}=(-?\d+)/", 1)
-    stated = F.timestamp_micros(F.nullif(stamp, F.lit("")).try_cast("bigint"))
+    path, marker = F.col("_metadata.file_path"), f"/{_STAMP}="
+    stamp = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
+    stated = F.when(path.contains(marker), F.timestamp_micros(stamp.try_cast("bigint")))
     return text.select(
         _file_name(),
         F.coalesce(stated, "_metadata.file_modification_time").alias("delivered_at"),
