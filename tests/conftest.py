@@ -1,13 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from lendsight.operators import skew
-from lendsight.quality import duplicates
-from lendsight.risk import scenarios
 from lendsight.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import routes_for_large_tables, setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -45,25 +44,11 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, configure):
-    """Send small tables down the routes for large ones: hot keys, many slices, shuffled joins."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(duplicates, "SHARD_BOOKINGS", 4)
-    monkeypatch.setattr(scenarios, "MODELS_PER_PASS", 3)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    with routes_for_large_tables(spark):
+        yield

@@ -1,16 +1,22 @@
-"""Building small tables and comparing results."""
+"""Building small tables, running queries on them and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from lendsight.operators import skew
 from lendsight.operators.scoring import scored_book
 from lendsight.plain_sql import statement_for
+from lendsight.quality import duplicates
+from lendsight.risk import scenarios
 from lendsight.schemas import INPUT_TABLES
 
 HEADER_LINE = "loan_id,customer_id,loan_amount,interest_rate,loan_term,issue_date"
@@ -68,6 +74,43 @@ def file_states(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def setting(spark, name, value):
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def routes_for_large_tables(spark):
+    """Make small tables take the routes of large ones: hot keys, many slices, shuffled joins."""
+    with (
+        patch.object(skew, "HOT_KEY_ROWS", 20),
+        patch.object(duplicates, "SHARD_BOOKINGS", 4),
+        patch.object(scenarios, "MODELS_PER_PASS", 3),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
+def run_together(request, parameter, work):
+    """Finished futures of ``work``, by the parameter of each selected test that uses the fixture.
+
+    On small tables Spark mostly waits for itself, so running cases side by side saves minutes.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params[parameter] for item in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def plain_sql_result(query, data_dir):
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
@@ -86,7 +129,7 @@ def rows_of(result):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.schema.names == expected.schema.names
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
         is_same = all(_is_same(*pair, tolerance) for pair in zip(found, wanted, strict=True))

@@ -9,7 +9,16 @@ import pytest
 from lendsight.plain_sql import has_statement
 from lendsight.queries import QUERIES
 from tests.awkward_tables import awkward_tables
-from tests.support import START, assert_same_rows, change, loan, plain_sql_result, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    change,
+    loan,
+    plain_sql_result,
+    routes_for_large_tables,
+    run_together,
+    write_tables,
+)
 
 STATED = [name for name, query in QUERIES.items() if has_statement(query)]
 CATALOGUE = Path(__file__).parent.parent / "docs" / "queries.md"
@@ -39,33 +48,56 @@ def extreme_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("extreme"), **tables)
 
 
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_dir):
+    return run_together(request, "name", lambda name: QUERIES[name](spark, small_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    def run(name):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    with routes_for_large_tables(spark):
+        return run_together(request, "name", run)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_together(request, "name", lambda name: QUERIES[name](spark, empty_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_extreme_data(request, spark, extreme_dir):
+    return run_together(request, "name", lambda name: QUERIES[name](spark, extreme_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_plain_sql_on_sample_data(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), plain_sql_result(QUERIES[name], small_dir))
+def test_matches_plain_sql_on_sample_data(on_sample_data, small_dir, name):
+    assert_same_rows(on_sample_data[name].result(), plain_sql_result(QUERIES[name], small_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.usefixtures("as_if_large")
-def test_matches_plain_sql_on_awkward_data(spark, awkward_dir, name):
+def test_matches_plain_sql_on_awkward_data(on_awkward_data, awkward_dir, name):
     expected = plain_sql_result(QUERIES[name], awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward_data[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_the_documented_columns(spark, empty_dir, name):
+def test_empty_tables_give_the_documented_columns(on_empty_tables, name):
     fixed_rows = {
         "loan_column_profile": 6,
         "score_weights_fit": 6,
         "band_cutoff_calibration": 3,
         "profile_range_coverage": 1,
     }
-    result = QUERIES[name](spark, empty_dir)
-    assert result.toArrow().num_rows == fixed_rows.get(name, 0)
+    result = on_empty_tables[name].result()
+    assert result.num_rows == fixed_rows.get(name, 0)
     [entry] = [line for line in CATALOGUE.read_text().splitlines() if f"[`{name}`]" in line]
-    assert entry.endswith(f"| {', '.join(result.columns)} |")
+    assert entry.endswith(f"| {', '.join(result.column_names)} |")
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_valid_loan_makes_it_fail(spark, extreme_dir, name):
-    QUERIES[name](spark, extreme_dir).write.format("noop").mode("overwrite").save()
+def test_no_valid_loan_makes_it_fail(on_extreme_data, name):
+    assert on_extreme_data[name].exception() is None

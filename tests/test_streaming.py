@@ -14,7 +14,15 @@ from lendsight.sources.feeds import stream_folder, stream_table
 from lendsight.sources.tables import read_table
 from lendsight.streaming import alerts, arrivals, live_book, originations
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, change, frame, loan, plain_sql_result
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    change,
+    frame,
+    loan,
+    plain_sql_result,
+    run_together,
+)
 
 JOBS = {
     arrivals.ScoredLoanStream: ("loan_lines", arrivals.stream_scored_loans),
@@ -29,11 +37,10 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def arrive(spark, tmp_path):
-    """Drop rows into a landing folder and return the folder as a stream."""
-    landing = tmp_path / "landing"
-    landing.mkdir()
+def landing_in(spark, folder):
+    """A function that drops rows into a landing folder and returns the folder as a stream."""
+    landing = folder / "landing"
+    landing.mkdir(parents=True)
     numbers = count()
 
     def add(rows, table="loan_changes"):
@@ -43,28 +50,48 @@ def arrive(spark, tmp_path):
     return add
 
 
-@pytest.mark.parametrize("kind", JOBS)
-def test_shuffled_arrival_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, arrive, kind):
-    class StopsAfterWriting(kind):
-        def store(self, rows, batch):
-            super().store(rows, batch)
-            raise RuntimeError("stopped")
-
-    def started(job_class):
-        job = job_class(spark, str(tmp_path / "job"))
-        if hasattr(job, "open"):
-            job.open(read_table(spark, awkward_dir, "loans"))
+def opened(kind, spark, folder, data_dir):
+    job = kind(spark, str(folder / "job"))
+    if hasattr(job, "open"):
+        job.open(read_table(spark, data_dir, "loans"))
+    return job
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    return landing_in(spark, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def interrupted(request, spark, awkward_dir, tmp_path_factory):
+    """Each job after three shuffled batches, of which the second was stopped before its commit."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def run(kind):
+        class StopsAfterWriting(kind):
+            def store(self, rows, batch):
+                super().store(rows, batch)
+                raise RuntimeError("stopped")
+
+        folder, (table, _) = root / kind.__name__, JOBS[kind]
+        arrive, rows = landing_in(spark, folder), awkward_tables()[table]
+        random.Random(1).shuffle(rows)
+
+        opened(kind, spark, folder, awkward_dir).catch_up(arrive(rows[0::3], table))
+        stopping = opened(StopsAfterWriting, spark, folder, awkward_dir)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            stopping.catch_up(arrive(rows[1::3], table))
+        job = opened(kind, spark, folder, awkward_dir)
+        job.catch_up(arrive(rows[2::3], table))
         return job
 
-    table, query = JOBS[kind]
-    rows = awkward_tables()[table]
-    random.Random(1).shuffle(rows)
+    return run_together(request, "kind", run)
+
 
-    started(kind).catch_up(arrive(rows[0::3], table))
-    with pytest.raises(StreamingQueryException, match="stopped"):
-        started(StopsAfterWriting).catch_up(arrive(rows[1::3], table))
-    job = started(kind)
-    assert_same_rows(job.catch_up(arrive(rows[2::3], table)), plain_sql_result(query, awkward_dir))
+@pytest.mark.parametrize("kind", JOBS)
+def test_shuffled_arrival_and_a_stop_change_nothing(interrupted, awkward_dir, kind):
+    job = interrupted[kind].result()
+    assert_same_rows(job.result(), plain_sql_result(JOBS[kind][1], awkward_dir))
     if kind is arrivals.ScoredLoanStream:
         assert_same_rows(job.quarantine.read(), plain_sql_result(rejected_records, awkward_dir))
 
@@ -110,9 +137,7 @@ def test_bounded_memory_still_drops_repeats_and_keeps_late_messages(spark, tmp_p
 
 @pytest.mark.parametrize("kind", [kind for kind in JOBS if JOBS[kind][0] == "loan_changes"])
 def test_a_long_enough_memory_changes_nothing(spark, awkward_dir, tmp_path, kind):
-    job = kind(spark, str(tmp_path))
-    if hasattr(job, "open"):
-        job.open(read_table(spark, awkward_dir, "loans"))
+    job = opened(kind, spark, tmp_path, awkward_dir)
     feed = forgetting_after(stream_table(spark, awkward_dir, "loan_changes"), "8 days")
     assert_same_rows(job.catch_up(feed), plain_sql_result(JOBS[kind][1], awkward_dir))
 
