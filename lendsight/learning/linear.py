@@ -46,6 +46,8 @@ class LinearFit:
                 _log.warning("no rows to learn from; all coefficients are zero")
                 return cls(dict.fromkeys([INTERCEPT, *features], 0.0), 0)
             model = regression.fit(assembler.transform(examples))
+        if model.summary.numIterations >= regression.getMaxIter():
+            _log.warning("the fit did not settle; the features may separate the labels perfectly")
         # Further digits depend on the order in which tasks finish.
         settled = (float(f"{value:.10g}") for value in [model.intercept, *model.coefficients])
         return cls(dict(zip([INTERCEPT, *features], settled)), observations)

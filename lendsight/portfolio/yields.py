@@ -13,9 +13,12 @@ from pyspark.sql.types import DoubleType
 from lendsight.operators.rollup import sums
 from lendsight.operators.scoring import read_book
 
-# The first guess is within 6%, and each Newton step squares the error.
+# The first guess is within 8%, and each Newton step squares the error.
 _NEWTON_STEPS = 3
 
+# A pool usually settles in five steps. At worst each step doubles a start that is 2**64 too low.
+_MAX_POOLED_STEPS = 200
+
 # Where rate times term is smaller, a series replaces a difference of nearly equal numbers.
 _SERIES_BELOW = 1e-4
 
@@ -46,6 +49,10 @@ def with_apr(book: DataFrame) -> DataFrame:
 
 
 def _better_markup(quoted: Column, term: Column) -> Column:
+    """One Newton step towards the markup whose annuity payment equals the loan's own payment.
+
+    ``discount`` is the share of its value that the last payment loses at the current markup.
+    """
     markup, discount = F.col("markup"), F.col("discount")
     rate = markup * quoted
     overshoot = rate / discount - 1 / term - quoted
@@ -74,7 +81,7 @@ def _pooled_monthly_yield(pools: pa.Array) -> pa.Array:
         # the step from zero and the yield of the first month's payment alone lie below the root.
         first_step = total(share * quoted * term) / total(payment * term * (term + 1) / 2)
         result = np.where(first_step == 0, 0.0, np.fmax(first_step, total(payment) - 1))
-        for _ in range(200):
+        for _ in range(_MAX_POOLED_STEPS):
             rate = result[owner]
             is_small = rate * term < _SERIES_BELOW
             discount = -np.expm1(-term * np.log1p(rate))

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, a trigger and batches that can be redone."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,9 @@ _STREAM_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A query copies the settings as it starts, so no other start may take them back meanwhile.
+_starting = Lock()
+
 
 class StreamingJob(ABC):
     """A stream transformation and the tables under ``folder`` that it keeps current.
@@ -54,8 +58,7 @@ class StreamingJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_batch)
         )
-        # The query takes its own copy of the settings as it starts.
-        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
+        with _starting, default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

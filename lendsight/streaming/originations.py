@@ -28,9 +28,6 @@ ON_TIME = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
 COOLING_OFF = timedelta(hours=72)
 
-# The announcements of one loan id are spread over this many join keys.
-_SALTS = 4
-
 _BURSTS = (
     "customer_id string, first_at timestamp, last_at timestamp, loans bigint, total_loans double"
 )
@@ -116,11 +113,13 @@ class EarlyCancellations(StreamingJob):
     """Pairs new loans with cancellations made within 72 hours, whichever message arrives first.
 
     The join key holds a 72-hour slot and a salt besides the id. A message is thus compared only
-    with those near it in time, and an id that is announced very often is shared between tasks.
+    with those near it in time, and an id that is announced very often is shared between ``salts``
+    tasks. Each cancellation is kept once per salt, and the number must stay the same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, salts: int = 4):
         super().__init__(spark, folder)
+        self.salts = salts
         self.pairs = BatchTable(
             spark,
             f"{folder}/pairs",
@@ -136,14 +135,14 @@ class EarlyCancellations(StreamingJob):
         loans = new_loans(named).select(
             *shared,
             slot.alias("slot"),
-            F.pmod(F.hash("change_id"), F.lit(_SALTS)).alias("salt"),
+            F.pmod(F.hash("change_id"), F.lit(self.salts)).alias("salt"),
             "loan_amount",
             "credit_risk_score",
         )
         cancellations = (
             each_message_once(named.where(is_cancellation()))
             .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .select(*shared, "slot", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
+            .select(*shared, "slot", F.explode(F.lit(list(range(self.salts)))).alias("salt"))
         )
 
         opened, cancelled = F.col("loan.changed_at"), F.col("cancel.changed_at")
