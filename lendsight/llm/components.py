@@ -1,0 +1,52 @@
+"""Distributed union-find in DataFrame operations.
+
+A forest is a table of ``node`` and ``root`` with no row for the roots themselves.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendsight.session import pinned
+
+
+def union_find(links: DataFrame) -> DataFrame:
+    """The forest that maps every linked node to the smallest node of its component.
+
+    ``links`` has the columns ``node`` and ``other``, of any one orderable type, and is read more
+    than once. Loops, repeats and links with a null end have no effect.
+
+    A round hooks each root under its smallest neighbour, compresses all paths and contracts the
+    links. Roots at least halve every two rounds. No step gathers a component: minima combine before
+    the shuffle, and adaptive execution splits the joins on a large component's root.
+    """
+    edges = _downward(links)
+    forest = edges.withColumnRenamed("other", "root").limit(0)
+    while True:
+        hooked = _compressed(pinned(edges.groupBy("node").agg(F.min("other").alias("root"))))
+        forest = find(forest, hooked, "root", into="root").unionByName(hooked)
+        contracted = find(find(edges, hooked, "node", into="node"), hooked, "other", into="other")
+        edges = pinned(_downward(contracted))
+        if edges.isEmpty():
+            return pinned(forest)
+
+
+def find(rows: DataFrame, forest: DataFrame, node: str = "node", into: str = "root") -> DataFrame:
+    """Put the root of each row's ``node`` into a column."""
+    roots = forest.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    joined = rows.join(roots, F.col(node) == F.col("_node"), "left")
+    return joined.withColumn(into, F.coalesce("_root", node)).drop("_node", "_root")
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    return links.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    )
+
+
+def _compressed(forest: DataFrame) -> DataFrame:
+    """Halve all paths until every node points at a root."""
+    while True:
+        jumped = pinned(find(forest.withColumnRenamed("root", "parent"), forest, "parent"))
+        forest = jumped.select("node", "root")
+        if jumped.where(F.col("root") != F.col("parent")).isEmpty():
+            return forest
