@@ -119,17 +119,20 @@ class OrderedRows:
         return replace(self, sliced=rows, is_in_tasks=True)
 
 
-def rank_from_top(rows: DataFrame, column: str) -> DataFrame:
+def rank_from_top(rows: DataFrame, column: str, order: str | None = None) -> DataFrame:
     """Add ``rank``, 1 for the largest value of a column, and the sum ``from_top`` down to it.
 
-    Rows that tie get equal figures. ``rows`` is read several times and should be ``pinned``.
+    ``order`` may name a more exact column that rises as the value falls. Rows that tie get equal
+    figures. ``rows`` is read twice and should be ``pinned``.
     """
-    value, ties = F.col(column), F.col("count")
-    levels = rows.groupBy(column).count().withColumn("descent", -value)
+    value, ties, level = F.col(column), F.col("count"), order or column
+    descent = F.col(order) if order else -value
+    levels = rows.groupBy(*sorted({level, column})).count().withColumn("descent", descent)
     ordered = OrderedRows.overall(levels, ["descent"])
     ranked = ordered.with_running_sums({"reached": ties, "from_top": value * ties}).rows
     rank = F.col("reached") - ties + 1
-    return lookup(rows, ranked.select(column, rank.alias("rank"), "from_top"), column)
+    ranks = pinned(ranked.select(level, rank.alias("rank"), "from_top", ties.alias("_ties")))
+    return lookup(rows, ranks, level, sizes="_ties").drop("_ties")
 
 
 def _slice_by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,41 +1,104 @@
 """Joins that stay balanced when a few keys hold much of the data.
 
-Hot keys are estimated from a sample. The estimate only picks the route that a row takes; the
-result is the same for any choice of keys.
+Which keys are taken for hot only picks the route of a row; the result is the same for any choice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from lendsight.session import pinned, shuffle_tasks
 
-# A key is hot from about this many rows on. Only the largest MAX_HOT_KEYS are treated so, which
-# leaves no other key with more than one part in MAX_HOT_KEYS of all rows.
+# A key is hot from about this many rows on. Only the largest few per task are treated so, which
+# leaves no other key with more than a fraction of one task's share of the rows.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
+HOT_KEYS_PER_TASK = 2
 
+# The rows of a crowded key are paired in tiles of about this many from each side.
+TILE_ROWS = 1_000
+
+_SALTS_PER_TASK = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     """A never-null condition that holds for the hot values of ``key``; None if there are none."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    values = [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    if not values:
-        return None
-    named = [value for value in values if value is not None]
-    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(named))
+    hot = _sampled_sizes(rows, key)
+    return _is_among(key, list(hot)) if hot else None
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", sizes: str | None = None
+) -> DataFrame:
     """Join facts to a dimension of any size that has at most one row per key.
 
-    Facts with a hot key are not shuffled. They meet their dimension rows, of which there are at
-    most ``MAX_HOT_KEYS``, in a broadcast. ``how`` is ``inner`` or one of the left joins.
+    It is one join, in which a hot key's facts are salted and its dimension row is repeated for each
+    salt. Hot keys come from a sample of the facts, unless the dimension is stored and counts the
+    facts of each key in its column ``sizes``. ``how`` is ``inner`` or one of the left joins.
     """
-    is_hot = hot_key_test(facts, key)
-    if is_hot is None:
+    hot = _largest(dimension, key, sizes, HOT_KEY_ROWS) if sizes else _sampled_sizes(facts, key)
+    if not hot:
         return facts.join(dimension, key, how)
-    usual = facts.where(~is_hot).join(dimension.where(~is_hot), key, how)
-    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return usual.unionByName(hot)
+
+    # The hot keys share a fixed number of salts by their size, which bounds the repeated rows.
+    per_row = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession) / sum(hot.values())
+    shares = {value: 1 + int(size * per_row) for value, size in hot.items()}
+    share = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), n) for value, n in shares.items()))
+    salts = F.when(_is_among(key, list(hot)), share).otherwise(1)
+
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be hot on both sides, each of which is read twice.
+
+    The distinct rows of a crowded key are dealt into shards on each side, and every pair of shards
+    goes to a task of its own. All other rows are neither split nor repeated.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = DataFrame.union(*(sides[s].select(*keys, F.lit(s).alias("side")) for s in sides))
+    most = F.lit(_SALTS_PER_TASK * shuffle_tasks(left.sparkSession))
+    shards = {
+        f"{side}_shards": F.least(F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS), most)
+        for side in sides
+    }
+    counted = marked.groupBy(*keys).agg(*(count.alias(name) for name, count in shards.items()))
+    # Usually empty. Stored, Spark broadcasts it while it is small and splits skewed joins if not.
+    crowded = pinned(counted.where(F.greatest(*shards) > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        own_shards, other_shards = (F.greatest(f"{side}_shards", F.lit(1)) for side in (own, other))
+        return (
+            sides[own]
+            .join(crowded, list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own_shards))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_shards - 1)))
+            .drop(*shards)
+        )
+
+    # A broadcast join would form all of a crowded key's pairs in the tasks that read one side.
+    pairs = tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [*keys, *sides])
+    return pairs.drop(*sides)
+
+
+def _sampled_sizes(rows: DataFrame, key: str) -> dict[object, int]:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return _largest(counts, key, "count", HOT_KEY_ROWS * fraction)
+
+
+def _largest(counts: DataFrame, key: str, size: str, least: float) -> dict[object, int]:
+    frequent = counts.where(F.col(size) >= least).select(key, size).orderBy(F.desc(size))
+    return dict(frequent.take(HOT_KEYS_PER_TASK * shuffle_tasks(counts.sparkSession)))
+
+
+def _is_among(key: str, values: list) -> Column:
+    named = [value for value in values if value is not None]
+    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(named))

@@ -3,14 +3,15 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import MAXYEAR, UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from lendsight.operators import skew
 from lendsight.operators.scoring import scored_book
@@ -74,6 +75,19 @@ def file_states(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def opened_paths():
+    """Collect the paths that are opened as Parquet inside the block."""
+    paths, read = [], DataFrameReader.parquet
+
+    def recording(reader, *names, **options):
+        paths.extend(names)
+        return read(reader, *names, **options)
+
+    with patch.object(DataFrameReader, "parquet", recording):
+        yield paths
+
+
 @contextmanager
 def setting(spark, name, value):
     before = spark.conf.get(name, None)
@@ -92,6 +106,7 @@ def routes_for_large_tables(spark):
     """Make small tables take the routes of large ones: hot keys, many slices, shuffled joins."""
     with (
         patch.object(skew, "HOT_KEY_ROWS", 20),
+        patch.object(skew, "TILE_ROWS", 4),
         patch.object(duplicates, "SHARD_BOOKINGS", 4),
         patch.object(scenarios, "MODELS_PER_PASS", 3),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
@@ -138,6 +153,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def _in_utc(column):
+    if pa.types.is_date(column.type) and (pc.max(pc.year(column)).as_py() or 0) > MAXYEAR:
+        return column.cast(pa.string())
     return column.cast(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(column.type) else column
 
 

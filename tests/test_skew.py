@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendsight.operators.ordering import OrderedRows, rank_from_top
-from lendsight.operators.skew import hot_key_test, lookup
+from lendsight.operators.skew import hot_key_test, join_in_tiles, lookup
 from tests.support import assert_same_rows
 
 
@@ -73,6 +73,16 @@ def test_no_task_gets_the_whole_hot_key(spark, configure):
     assert largest_task_share(lookup(rows, rows.groupBy("key").count(), "key")) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_that_is_hot_on_both_sides_is_paired_by_all_tasks(spark):
+    left, right = skewed(spark, 400).select("key", "id"), skewed(spark, 300).select(
+        "key", "value", "mark"
+    )
+    pairs = join_in_tiles(left, right, ["key"])
+    assert_same_rows(pairs, left.join(right, "key"))
+    assert largest_task_share(pairs) < 0.2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_ties_share_their_rank(spark):
     rows = skewed(spark, 500).select("value", "id")
