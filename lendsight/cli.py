@@ -12,36 +12,26 @@ from lendsight.learning.defaults import train_default_model, with_default_probab
 from lendsight.learning.linear import LinearFit
 from lendsight.operators.changes import forgetting_after
 from lendsight.operators.scoring import score_loans
-from lendsight.plans.customer_load import load_to_json, load_to_table, report_table
+from lendsight.plans.customer_load import load_lines, load_to_json, load_to_table, report_table
 from lendsight.plans.customer_refresh import CustomerTable
 from lendsight.plans.incremental_load import IncrementalLoad
 from lendsight.plans.loan_book import LoanBook
 from lendsight.plans.loan_files import export_csv, generate_csv
 from lendsight.plans.loan_history import LoanHistory
+from lendsight.plans.master_table import build_master_table
 from lendsight.plans.monthly_store import MonthlyStore
+from lendsight.plans.published import STREAMS, publish, read_named
+from lendsight.plans.reject_replay import replay_rejects
+from lendsight.plans.verification import verify_table
+from lendsight.portfolio.restatement import restate_report
 from lendsight.queries import QUERIES
 from lendsight.risk.backtest import with_outcomes
 from lendsight.session import build_session
-from lendsight.sources.catalog import replace_table
+from lendsight.sources.deliveries import read_lines
 from lendsight.sources.feeds import stream_folder
 from lendsight.sources.tables import read_path
 from lendsight.streaming.alerts import BandAlerts
-from lendsight.streaming.arrivals import CustomerTableStream, RejectMonitor, ScoredLoanStream
-from lendsight.streaming.live_book import LiveCategoryReport, LoanUpserts
-from lendsight.streaming.originations import BorrowingBursts, EarlyCancellations, HourlyOriginations
-
-# Each streaming job with the kind of rows that it reads.
-_STREAMS = {
-    "scored-loans": (ScoredLoanStream, "loan_lines"),
-    "customer-table": (CustomerTableStream, "loan_lines"),
-    "reject-monitor": (RejectMonitor, "loan_lines"),
-    "hourly-originations": (HourlyOriginations, "loan_changes"),
-    "borrowing-bursts": (BorrowingBursts, "loan_changes"),
-    "early-cancellations": (EarlyCancellations, "loan_changes"),
-    "loan-upserts": (LoanUpserts, "loan_changes"),
-    "category-report": (LiveCategoryReport, "loan_changes"),
-    "band-alerts": (BandAlerts, "loan_changes"),
-}
+from lendsight.streaming.live_book import LiveCategoryReport
 
 _SHOWN_ROWS = 40
 
@@ -49,7 +39,10 @@ _SHOWN_ROWS = 40
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given in ``argv`` or on the command line."""
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    spark = build_session()
+    if getattr(args, "publish_as", None):
+        publish(spark, args.publish_as, args.job, args.output)
+    args.run(spark, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,9 +59,40 @@ def _load_json(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the files that are new in a landing folder to a customer table."""
-    customers = IncrementalLoad(spark, args.output).load_new_files(args.landing)
-    if args.publish_as:
-        replace_table(customers, args.publish_as)
+    IncrementalLoad(spark, args.output).load_new_files(args.landing)
+
+
+def _load_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the customer table from archived lines, so that their rejects can be replayed."""
+    load_lines(read_path(spark, args.lines, "loan_lines"), args.output)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the rejects that only need their formatting mended to a table made by load-archive."""
+    judged = replay_rejects(args.table, read_path(spark, args.lines, "loan_lines"))
+    judged.groupBy("reject_reason", "status").count().show(truncate=False)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare a stored customer table with delivered CSV files."""
+    _deliver(verify_table(args.table, read_lines(spark, args.input)), args.output)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the current rows of a table by its name."""
+    _deliver(read_named(spark, args.table), args.output)
+
+
+def _master(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the master table by one record per loan from book, files and feed."""
+    paths = {"loans": args.loans, "loan_lines": args.lines, "loan_changes": args.changes}
+    build_master_table(*(read_path(spark, paths[name], name) for name in paths), args.output)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restate the category report for past instants."""
+    versions = LoanHistory(spark, args.history).versions()
+    _deliver(restate_report(read_path(spark, args.loans, "loans"), versions, args.at), args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,10 +119,9 @@ def _merge_book(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the stored customers whom changes to --loans affect."""
-    loans = read_path(spark, args.loans, "loans")
     table = CustomerTable(spark, args.output)
-    table.open(loans)
-    _deliver(table.refresh(loans, read_path(spark, args.changes, "loan_changes")), args.report)
+    table.open(read_path(spark, args.loans, "loans"))
+    _deliver(table.refresh(read_path(spark, args.changes, "loan_changes")), args.report)
 
 
 def _record_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +153,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    kind, rows = _STREAMS[args.job]
+    kind, rows = STREAMS[args.job]
     job = kind(spark, args.output)
     if isinstance(job, (LiveCategoryReport, BandAlerts)):
         if not args.loans:
@@ -186,10 +209,18 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--model", choices=STANDING_MODELS, default=model)
         load.add_argument("--as-of", type=_instant, help="ISO time to stamp (default: now)")
 
-    load_new = command("load-new", _load_new, landing="folder where files arrive", output=table)
-    load_new.add_argument("--publish-as", help="database.table to replace by the result")
+    command("load-new", _load_new, landing="folder where files arrive", output=table)
 
-    command("report", _report, table="database.table")
+    archive, named = "Parquet archive of delivered lines", "database.table"
+    command("load-archive", _load_archive, lines=archive, output=named)
+    command("replay", _replay, lines=archive, table=named)
+    command("master", _master, loans=loans, lines=archive, changes=changes, output=named)
+    command("report", _report, table=named)
+    restate = command("restate", _restate, loans=loans, history="folder of record-history")
+    restate.add_argument("--at", type=_instant, nargs="+", required=True, help="ISO times")
+    verify = command("verify", _verify, table=named, input=csv)
+    for reader in (restate, verify, command("show", _show, table=named)):
+        reader.add_argument("--output", help=printed)
 
     generate = command("generate", _generate, output=replaced)
     generate.add_argument("--rows", type=int, default=500)
@@ -210,11 +241,17 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--output", help=printed)
 
     stream = command("stream", _stream, input="folder where files arrive", output=table)
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--loans", help="opening book for category-report and band-alerts")
     stream.add_argument("--every", help="like '1 minute' (default: stop when caught up)")
     stream.add_argument("--forget-after", help="how long to keep messages (default: for ever)")
 
+    for job in ("load-new", "merge-book", "record-history", "refresh", "stream"):
+        upserting = commands.choices[job]
+        upserting.add_argument("--publish-as", help="database.table that names the current rows")
+        if upserting is not stream:
+            upserting.set_defaults(job=job)
+
     query = command("query", _query, data="folder that holds loans.parquet and the other tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help=printed)

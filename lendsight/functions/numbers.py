@@ -1,18 +1,10 @@
-"""Guards for doubles, and the fixed-point form in which money adds up exactly."""
+"""Guards for doubles, and integer division."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_UNIT = 1_000_000
-
-# Largest amount held exactly. It leaves room in 38 digits for the score and for summing.
-EXACT_AMOUNT_LIMIT = 1e22
-
-# Below this, an amount in millionths is still a whole number that a double can hold.
-_DOUBLE_PRECISION_LIMIT = 1e9
-
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null. Parquet can evaluate it in the scan."""
@@ -24,23 +16,6 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(low), F.least(F.lit(high), value))
 
 
-def to_micros(amount: Column) -> Column:
-    """An amount as a whole number of millionths, whose sums do not depend on row order.
-
-    Amounts beyond ``EXACT_AMOUNT_LIMIT`` count as that limit, so a wild value cannot fail a job.
-    """
-    everyday = F.floor(amount * MICROS_PER_UNIT + 0.5)
-    vast = clamp(amount, -EXACT_AMOUNT_LIMIT, EXACT_AMOUNT_LIMIT).cast("decimal(29,6)")
-    return F.when(
-        F.abs(amount) < _DOUBLE_PRECISION_LIMIT, everyday.cast("decimal(29,0)")
-    ).otherwise((vast * MICROS_PER_UNIT).cast("decimal(29,0)"))
-
-
-def from_micros(micros: Column) -> Column:
-    """Millionths back as an amount."""
-    return micros.cast("double") / MICROS_PER_UNIT
-
-
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, truncated towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -46,7 +46,7 @@ def score_anomalies(book: DataFrame) -> DataFrame:
         for name, far, odd in zip(_FIELDS, in_book, in_customer)
     ]
     scored = (
-        lookup(loans, habits, "customer_id")
+        lookup(loans, pinned(habits), "customer_id", sizes="loans")
         .withColumns({f"{name}_surprise": _squared_surprise(name) for name in _FIELDS})
         .select(
             "loan_id",

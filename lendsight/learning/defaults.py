@@ -16,25 +16,26 @@ from lendsight.session import pinned, scratch_folder
 # Just enough ridge penalty to keep coefficients finite when a small book separates perfectly.
 _PENALTY = 1e-4
 
-# The rate factor has no lower limit of its own, but a fit needs its square to be finite.
-_LOWEST_FACTOR = -1e100
-
 
 def fit_score_weights(labelled: DataFrame, model: ScoreModel = TIERED) -> DataFrame:
     """Odds ratios from an unpenalised logistic regression of default on the score's ingredients."""
     rate, factors = F.col("interest_rate"), model.factors()
+    # The rate factor has no lower limit and can overflow, so it is fitted in larger units.
+    rate_unit = max(abs(model.rate_weight), 1.0)
+    unit_weight = model.rate_weight / rate_unit
     features = {
         "mid_tier": (rate > model.low_rate_limit) & (rate <= model.mid_rate_limit),
         "high_tier": rate > model.mid_rate_limit,
         "term_factor": factors["term_factor"],
         "amount_factor": factors["amount_factor"],
-        "rate_factor": F.greatest(factors["rate_factor"], F.lit(_LOWEST_FACTOR)),
+        "rate_factor": F.least(F.lit(model.rate_cap / rate_unit), rate * unit_weight),
     }
     examples = labelled.select(F.col("defaulted").alias("label"), *named(features))
     fit = LinearFit.train(examples, "binomial")
+    unit = F.when(F.col("feature") == "rate_factor", rate_unit).otherwise(1.0)
     return fit.as_table(labelled.sparkSession).select(
         "feature",
-        F.exp("coefficient").alias("odds_ratio"),
+        F.exp(F.col("coefficient") / unit).alias("odds_ratio"),
         F.col("observations").alias("training_loans"),
     )
 
@@ -106,9 +107,15 @@ def default_probability_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Train on the labelled loans issued before a cutoff, store the model and score all others."""
-    loans = read_labelled(spark, data_dir, "left")
     is_older = F.coalesce(strict_date(F.col("issue_date")) < cutoff, F.lit(False))
-    is_training = F.col("defaulted").isNotNull() & is_older
+    # Only the outcomes that may be learned from are kept, and the join runs once.
+    loans = pinned(
+        read_labelled(spark, data_dir, "left").select(
+            *("loan_id", "loan_amount", "interest_rate", "loan_term", "credit_risk_score"),
+            F.when(is_older, F.col("defaulted")).alias("defaulted"),
+        )
+    )
+    is_training = F.col("defaulted").isNotNull()
 
     folder = scratch_folder(spark, "default-model")
     train_default_model(loans.where(is_training)).save(spark, folder)

@@ -33,6 +33,7 @@ class LinearFit:
         """Fit ``label`` to all other columns; a row can stand for the mean of ``count`` rows.
 
         Reweighted least squares needs a handful of passes where gradient methods need dozens.
+        Features are fitted in units of their largest value, so that no finite one overflows.
         """
         features = [name for name in examples.columns if name not in ("label", "count")]
         if "count" not in examples.columns:
@@ -41,15 +42,18 @@ class LinearFit:
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         with scratch_scope(examples.sparkSession):
             examples = pinned(examples)
-            observations = examples.agg(F.sum("count")).first()[0]
+            extents = (F.greatest(F.max(F.abs(name)), F.lit(1.0)) for name in features)
+            observations, *units = examples.agg(F.sum("count"), *extents).first()
             if not observations:
                 _log.warning("no rows to learn from; all coefficients are zero")
                 return cls(dict.fromkeys([INTERCEPT, *features], 0.0), 0)
-            model = regression.fit(assembler.transform(examples))
+            scaled = {name: F.col(name) / unit for name, unit in zip(features, units, strict=True)}
+            model = regression.fit(assembler.transform(examples.withColumns(scaled)))
         if model.summary.numIterations >= regression.getMaxIter():
             _log.warning("the fit did not settle; the features may separate the labels perfectly")
+        coefficients = model.coefficients.toArray() / units
         # Further digits depend on the order in which tasks finish.
-        settled = (float(f"{value:.10g}") for value in [model.intercept, *model.coefficients])
+        settled = (float(f"{value:.10g}") for value in [model.intercept, *coefficients])
         return cls(dict(zip([INTERCEPT, *features], settled)), observations)
 
     def predictor(self, features: Mapping[str, Column]) -> Column:
@@ -59,7 +63,8 @@ class LinearFit:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace a folder by the fit, as a table with one row per feature."""
-        replacing(self.as_table(spark), folder).parquet(folder)
+        with replacing(self.as_table(spark), folder, "model") as writer:
+            writer.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -44,25 +44,28 @@ def with_expected_rate(loans: DataFrame, cutoff: date) -> DataFrame:
             "years": F.datediff(strict_date(F.col("issue_date")), F.lit(cutoff)) / 365.25,
         }
     )
-    training = usable.where(is_training).withColumn("label", F.log1p(clamp(rate, 0.0, _MAX_RATE)))
+    label = F.col("label")
+    usable = usable.withColumn("label", F.when(is_training, F.log1p(clamp(rate, 0.0, _MAX_RATE))))
     records = pinned(
-        training.groupBy("customer_id").agg(
-            F.count("*").alias("known_loans"), F.sum("label").alias("known_sum")
+        usable.groupBy("customer_id").agg(
+            F.count("*").alias("all_loans"),
+            F.count(label).alias("known_loans"),
+            F.coalesce(F.sum(label), F.lit(0.0)).alias("known_sum"),
         )
     )
 
+    def with_records(rows: DataFrame) -> DataFrame:
+        return lookup(rows, records, "customer_id", sizes="all_loans")
+
     # A training loan is left out of its own customer's record, just as later loans are.
-    own_left_out = _features(F.col("known_loans") - 1, F.col("known_sum") - F.col("label"))
-    examples = lookup(training, records, "customer_id").select("label", *named(own_left_out))
+    own_left_out = _features(F.col("known_loans") - 1, F.col("known_sum") - label)
+    examples = with_records(usable.where(is_training)).select(label, *named(own_left_out))
     fit = LinearFit.train(examples, "gaussian", _PENALTY)
 
     log_rate = fit.predictor(_features(F.col("known_loans"), F.col("known_sum")))
-    expected = clamp(F.expm1(log_rate), 0.0, _MAX_RATE)
-    return (
-        lookup(usable.where(~is_training), records, "customer_id", "left")
-        .fillna(0, ["known_loans", "known_sum"])
-        .select(*loans.columns, (F.rint(expected * 100) / 100).alias("expected_rate"))
-    )
+    expected = F.rint(clamp(F.expm1(log_rate), 0.0, _MAX_RATE) * 100) / 100
+    unseen = with_records(usable.where(~is_training))
+    return unseen.select(*loans.columns, expected.alias("expected_rate"))
 
 
 def _features(known_loans: Column, known_sum: Column) -> dict[str, Column]:

@@ -1,39 +1,44 @@
 """The actual mix of the borrower profiles, whose overlapping ranges rule out simple counting."""
 
+import logging
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.operators.scoring import read_book
-from lendsight.portfolio.composition import fetch_profiles, profile_bits
-from lendsight.sources.tables import local_table, read_table
+from lendsight.portfolio.composition import with_fitting_profiles
+from lendsight.sources.tables import in_pages, local_table, read_table
 
 _NEGLIGIBLE_WEIGHT = 1e-6
 _SETTLED_CHANGE = 1e-14
-_MAX_ITERATIONS = 2_000_000
 
+_log = logging.getLogger(__name__)
 
-def fit_profile_weights(book: DataFrame, profiles: DataFrame) -> DataFrame:
+
+def fit_profile_weights(
+    book: DataFrame, profiles: DataFrame, max_iterations: int = 2_000_000
+) -> DataFrame:
     """Maximum-likelihood weights of the profiles, each taken as uniform over its two ranges.
 
     The likelihood depends only on how many loans fit each combination of profiles. One pass counts
     those; ``p`` rectangles form at most ``(4p + 1)²`` combinations, whatever the size of the book.
+    A warning is logged if the weights have not settled after ``max_iterations``.
     """
-    usable = [each for each in fetch_profiles(profiles) if 0 < _area(each) < math.inf]
-    combinations = sorted(
-        book.groupBy(profile_bits(usable).alias("fits")).count().where(F.col("fits") != 0).collect()
-    )
+    amounts = F.greatest(F.col("max_loan") - F.col("min_loan"), F.lit(0.0))
+    area = amounts * (F.col("max_interest") - F.col("min_interest"))
+    profiles = profiles.withColumn("area", area).where((area > 0) & (area < math.inf))
+    usable = [row for page in in_pages(profiles, "profile") for row in page]
+
+    fitted = with_fitting_profiles(book.select("loan_amount", "interest_rate"), profiles)
+    combinations = sorted(row for row in fitted.groupBy("fits").count().collect() if row.fits)
     loans = [count for _, count in combinations]
-    densities = [
-        [(fits >> position & 1) / _area(each) for position, each in enumerate(usable)]
-        for fits, _ in combinations
-    ]
+    weights = [1 / len(usable) for _ in usable]
     if combinations:
-        weights = _mixture_weights(np.array(densities), np.array(loans) / sum(loans))
-    else:
-        weights = [1 / len(usable) for _ in usable]
+        names, areas = [each.profile for each in usable], [each.area for each in usable]
+        densities = np.array([np.isin(names, fits) for fits, _ in combinations]) / areas
+        weights = _mixture_weights(densities, np.array(loans) / sum(loans), max_iterations)
     return local_table(
         book.sparkSession,
         [(each.profile, each.probability, w, sum(loans)) for each, w in zip(usable, weights)],
@@ -41,18 +46,15 @@ def fit_profile_weights(book: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _area(profile: Row) -> float:
-    amounts = max(profile.max_loan - profile.min_loan, 0)
-    return amounts * (profile.max_interest - profile.min_interest)
-
-
-def _mixture_weights(densities: np.ndarray, shares: np.ndarray) -> list[float]:
+def _mixture_weights(densities: np.ndarray, shares: np.ndarray, max_iterations: int) -> list[float]:
     """Expectation-maximisation. The likelihood is concave, so it finds the overall maximum."""
     weights = np.full(densities.shape[1], 1 / densities.shape[1])
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         previous, weights = weights, weights * (shares / (densities @ weights) @ densities)
         if np.abs(weights - previous).max() < _SETTLED_CHANGE:
             break
+    else:
+        _log.warning("the profile weights did not settle in %d iterations", max_iterations)
     weights[weights < _NEGLIGIBLE_WEIGHT] = 0
     return (weights / weights.sum()).tolist()
 

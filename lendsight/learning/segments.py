@@ -5,6 +5,8 @@ So the restarts run on a small grid that summarises all customers, and only the
 refined on the customers themselves, which usually takes two or three passes.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,20 @@ _AXES = ("score_axis", "exposure_axis", "loans_axis")
 _CELLS_PER_DEVIATION, _OUTERMOST_CELL = 4, 16
 
 _RESTARTS = 20
-_MAX_PASSES = 100
 
 # Refinement ends when no more than this share of customers would still change segment.
 _SETTLED_SHARE = 0.005
 
+_log = logging.getLogger(__name__)
+
 
-def segment_customers(customers: DataFrame, segments: int = 3, seed: int = 0) -> DataFrame:
+def segment_customers(
+    customers: DataFrame, segments: int = 3, seed: int = 0, max_passes: int = 100
+) -> DataFrame:
     """Add a ``segment`` by standardised score, log exposure and log number of loans.
 
-    Segments are numbered from the lowest typical score to the highest.
+    Segments are numbered from the lowest typical score to the highest. A warning is logged if they
+    have not settled after ``max_passes``.
     """
     profile = pinned(customers.select("customer_id", "avg_risk_score", "total_loans", "loans"))
     points = _standardise(profile)
@@ -37,9 +43,9 @@ def segment_customers(customers: DataFrame, segments: int = 3, seed: int = 0) ->
     if not len(cells):
         return profile.withColumn("segment", F.lit(0).cast("bigint"))
     random = np.random.default_rng(seed)
-    starts = [_cluster_cells(cells[:, 1:], cells[:, 0], segments, random) for _ in range(_RESTARTS)]
+    starts = [_cluster_cells(cells, segments, random, max_passes) for _ in range(_RESTARTS)]
     _, centres = min(starts, key=lambda start: start[0])
-    centres = _refine(points, centres[np.argsort(centres[:, 0])])
+    centres = _refine(points, centres[np.argsort(centres[:, 0])], max_passes)
     return points.withColumn("segment", _nearest(centres)).drop(*_AXES)
 
 
@@ -65,9 +71,10 @@ def _grid_summary(points: DataFrame) -> np.ndarray:
 
 
 def _cluster_cells(
-    positions: np.ndarray, sizes: np.ndarray, segments: int, random: np.random.Generator
+    cells: np.ndarray, segments: int, random: np.random.Generator, max_passes: int
 ) -> tuple[float, np.ndarray]:
     """One weighted k-means run from a k-means++ start: its squared error and its centres."""
+    sizes, positions = cells[:, 0], cells[:, 1:]
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((positions[:, None] - centres) ** 2).sum(axis=2)
@@ -78,7 +85,7 @@ def _cluster_cells(
         odds = sizes * distances(centres).min(axis=1)
 
     members = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         previous, members = members, distances(centres).argmin(axis=1)
         if np.array_equal(previous, members):
             break
@@ -87,10 +94,10 @@ def _cluster_cells(
     return sizes @ distances(centres).min(axis=1), centres
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _refine(points: DataFrame, centres: np.ndarray, max_passes: int) -> np.ndarray:
     """Lloyd passes over all customers, until the segments' means would keep them in place."""
     previous = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         moved = F.lit(True) if previous is None else F.col("segment") != _nearest(previous)
         groups = (
             points.withColumn("segment", _nearest(centres))
@@ -107,6 +114,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         previous, centres = centres, centres.copy()
         for row in groups:
             centres[row.segment] = row.mean
+    else:
+        _log.warning("the segments did not settle in %d passes", max_passes)
     return previous
 
 

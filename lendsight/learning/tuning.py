@@ -1,13 +1,15 @@
 """Retuning the score until customers spread over the three categories as planned."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields, replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendsight.functions.exact import Scales
 from lendsight.functions.scoring import (
     LOW_RISK_FROM,
     MEDIUM_RISK_FROM,
@@ -17,6 +19,7 @@ from lendsight.functions.scoring import (
 from lendsight.operators.rollup import roll_up_scores
 from lendsight.operators.scoring import read_book
 from lendsight.risk.scenarios import in_passes, usable_models
+from lendsight.session import pinned
 from lendsight.sources.tables import local_table, read_table
 
 # Planned shares of low-, medium- and high-risk customers.
@@ -67,7 +70,7 @@ class _Trial:
 
 def search_parameters(
     book: DataFrame,
-    starts: Mapping[str, ScoreModel],
+    starts: Iterable[tuple[str, ScoreModel]],
     planned: Sequence[float] = PLANNED_SHARES,
     tolerance: float = 0.01,
     max_steps: int = 12,
@@ -76,16 +79,18 @@ def search_parameters(
 
     A step first rescales all bases, weights and caps together, which keeps the order of the
     loans. If that does not help, it nudges each parameter, rate tiers included, up and down, by
-    several distances in turn. The models of one move share a pass over the whole book. The search
-    ends when at most ``tolerance`` of the customers are misplaced, or when no move helps.
+    several distances, all in one pass over the four columns that scores need. The search ends when
+    at most ``tolerance`` of the customers are misplaced, or when no move helps.
     """
+    book = pinned(book.select("customer_id", "loan_amount", "interest_rate", "loan_term"))
+    if book.isEmpty():
+        return local_table(book.sparkSession, [], _SEARCH_PATH)
+    scales = Scales.of_amounts(book)
 
     def best_of(models: Mapping[str, ScoreModel]) -> _Trial:
-        return min(_try_models(book, models), key=lambda trial: trial.misplaced(planned))
+        return min(_try_models(book, models, scales), key=lambda trial: trial.misplaced(planned))
 
-    if book.isEmpty():
-        return local_table(book.sparkSession, [], _SEARCH_PATH)
-    path = [best_of(starts)]
+    path = [min(map(best_of, in_passes(starts)), key=lambda trial: trial.misplaced(planned))]
     while len(path) <= max_steps and (to_beat := path[-1].misplaced(planned)) > tolerance:
         trials = map(best_of, _moves(path[-1], planned))
         better = next((trial for trial in trials if trial.misplaced(planned) < to_beat), None)
@@ -100,21 +105,19 @@ def search_parameters(
     return local_table(book.sparkSession, rows, _SEARCH_PATH)
 
 
-def _try_models(book: DataFrame, models: Mapping[str, ScoreModel]) -> Iterator[_Trial]:
-    for some_models in in_passes(models):
-        trials = [_Trial(move, model, Counter()) for move, model in some_models.items()]
-        scores = {f"score_{i}": trial.model.score() for i, trial in enumerate(trials)}
-        customers = roll_up_scores(book, scores).select(F.posexplode(F.array(*scores)))
-        # At most 552 different scores per model.
-        for position, score, count in customers.groupBy("pos", "col").count().collect():
-            trials[position].customers[score] = count
-        yield from trials
+def _try_models(book: DataFrame, models: Mapping[str, ScoreModel], scales: Scales) -> list[_Trial]:
+    trials = [_Trial(move, model, Counter()) for move, model in models.items()]
+    scores = {f"score_{i}": trial.model.score() for i, trial in enumerate(trials)}
+    customers = roll_up_scores(book, scores, scales=scales).select(F.posexplode(F.array(*scores)))
+    # At most 552 different scores per model.
+    for position, score, count in customers.groupBy("pos", "col").count().collect():
+        trials[position].customers[score] = count
+    return trials
 
 
 def _moves(trial: _Trial, planned: Sequence[float]) -> Iterator[dict[str, ScoreModel]]:
     yield {"rescale": _rescaled(trial, planned)}
-    for reach in _REACHES:
-        yield _nudged(trial.model, reach)
+    yield _nudged(trial.model)
 
 
 def _rescaled(trial: _Trial, planned: Sequence[float]) -> ScoreModel:
@@ -137,16 +140,22 @@ def _rescaled(trial: _Trial, planned: Sequence[float]) -> ScoreModel:
     )
 
 
-def _nudged(model: ScoreModel, reach: float) -> dict[str, ScoreModel]:
-    return {
-        f"{verb} {name}": replace(model, **{name: getattr(model, name) * (1 + size) ** power})
+def _nudged(model: ScoreModel) -> dict[str, ScoreModel]:
+    factors = (
+        (f"{verb} {name}", name, (1 + size) ** power)
+        for reach in _REACHES
         for name, size in _NUDGES.items()
         for verb, power in (("raise", reach), ("lower", -reach))
+    )
+    return {
+        f"{move} to {factor:.1%}": replace(model, **{name: getattr(model, name) * factor})
+        for move, name, factor in factors
     }
 
 
 def score_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps from the best standing or candidate model to one that splits customers 30/40/30."""
     candidates = usable_models(read_table(spark, data_dir, "score_models"))
-    starts = {f"start from {name}": model for name, model in (STANDING_MODELS | candidates).items()}
+    named = chain(STANDING_MODELS.items(), candidates)
+    starts = ((f"start from {name}", model) for name, model in named)
     return search_parameters(read_book(spark, data_dir), starts)

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from lendsight.functions.csv_text import plain_double, plain_long, split_fields
 from lendsight.functions.loans import LOAN_DEFECTS, loan_defect
 from lendsight.functions.reuse import built_once
+from lendsight.functions.scoring import TIERED, ScoreModel
+from lendsight.operators.rollup import ALL_SUMS, sums, with_contributions
+from lendsight.operators.scoring import loan_figures
 from lendsight.schemas import LOAN_COLUMNS
+from lendsight.session import pinned
 from lendsight.sources.catalog import replace_table, scratch_database
 from lendsight.sources.tables import read_table
 
@@ -30,12 +34,14 @@ def is_rejected() -> Column:
     return ~F.col("verdict").isin(HEADER, ACCEPTED)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, fields: Column | None = None) -> DataFrame:
     """Add to each ``raw_line`` the six loan columns, bound by position, and a ``verdict``.
 
     The verdict is ``header``, ``accepted`` or the first of ``REJECT_REASONS`` that applies.
+    ``fields`` may split the lines in another way.
     """
     split, bound, judged = _parsing_steps()
+    split = split if fields is None else fields
     return lines.withColumn("fields", split).withColumns(bound).select(*lines.columns, judged)
 
 
@@ -71,6 +77,30 @@ def drop_accepted_text(checked: DataFrame) -> DataFrame:
     return checked.withColumn("raw_line", F.when(is_rejected(), F.col("raw_line")))
 
 
+def sum_or_reject(
+    lines: DataFrame, model: ScoreModel = TIERED, *extra: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines as ``add_up`` would sum them, and the ``rejected_lines``.
+
+    Parsing is a load's main cost, so both come from one pass: each reject crosses the shuffle as a
+    group of its own. Accepted lines are reduced to sums before anything is kept.
+    """
+    reject = F.struct(*lines.columns, F.col("verdict").alias("reject_reason"))
+    # The number keeps equal rejects apart. A reject's numbers must not reach the arithmetic.
+    groups = {
+        "customer_id": F.when(~is_rejected(), F.col("customer_id")),
+        "reject": F.when(is_rejected(), reject),
+        "reject_number": F.when(is_rejected(), F.monotonically_increasing_id()),
+    }
+    blanked = {name: F.when(~is_rejected(), F.col(name)) for name in _NUMBER_READERS}
+    checked = check_lines(lines).where(F.col("verdict") != HEADER).withColumns(groups | blanked)
+    contributions = with_contributions(checked.withColumns(loan_figures(model)))
+    reduced = pinned(contributions.groupBy(*groups, "scale").agg(*sums(ALL_SUMS), *extra))
+    is_reject = F.col("reject_number").isNotNull()
+    totals = reduced.where(~is_reject).drop("reject", "reject_number")
+    return totals, reduced.where(is_reject).select("reject.*")
+
+
 def parse_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line split into its fields, headers and short lines included."""
     lines = read_table(spark, data_dir, "loan_lines")

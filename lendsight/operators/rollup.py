@@ -10,9 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.functions.numbers import EXACT_AMOUNT_LIMIT, from_micros, to_micros
+from lendsight.functions.exact import Scales, scale_of, weight_of
 from lendsight.functions.reuse import built_once
-from lendsight.functions.scoring import BANDS, mean_score, risk_band, weighted
+from lendsight.functions.scoring import BANDS, risk_band, weighted
 from lendsight.operators.scoring import read_book
 
 # Collateral is not recorded; it is taken to be worth this multiple of the principal.
@@ -22,8 +22,9 @@ BOOK_DATE = datetime(2025, 3, 1, tzinfo=UTC)
 
 MONEY_SUMS = ("total_loans", "total_repayments", "total_monthly_payment")
 BAND_COUNTS = ("low_risk_loans", "medium_risk_loans", "high_risk_loans")
-STANDING_SUMS = ("loans", "total_loans", "weight", "weighted_score")
-ALL_SUMS = ("loans", *MONEY_SUMS, "weight", "weighted_score", *BAND_COUNTS)
+PLAIN_SUMS = ("loans", *MONEY_SUMS, *BAND_COUNTS)
+SCALED_SUMS = ("weight", "weighted_score")
+ALL_SUMS = (*PLAIN_SUMS, *SCALED_SUMS)
 
 CUSTOMER_COLUMNS = (
     "customer_id",
@@ -41,27 +42,34 @@ CUSTOMER_RECORDS = (
     f"{CUSTOMERS}, debt_service_ratio double, loan_to_value_ratio double, "
     "processing_timestamp timestamp"
 )
-EXACT_SUMS = "loans bigint, weight decimal(38,0), weighted_score decimal(38,0)"
+EXACT_SUMS = "loans bigint, scale int, weight decimal(38,0), weighted_score decimal(38,0)"
+CUSTOMER_SUMS = (
+    f"customer_id string, {EXACT_SUMS}, total_loans double, total_repayments double, "
+    "total_monthly_payment double, low_risk_loans bigint, medium_risk_loans bigint, "
+    "high_risk_loans bigint"
+)
 
 
 def with_contributions(book: DataFrame, names: Sequence[str] = ALL_SUMS) -> DataFrame:
     """Add what each scored loan contributes to the named sums, under those names.
 
-    ``weight`` is the amount in millionths and ``weighted_score`` that times the score.
+    ``weight`` is the amount in millionths and ``weighted_score`` that times the score. Both count
+    at the ``scale`` that is added with them.
     """
     contributions = _contributions()
-    return book.withColumns({name: contributions[name] for name in names})
+    return book.withColumns({name: contributions[name] for name in ("scale", *names)})
 
 
 @built_once
 def _contributions() -> dict[str, Column]:
-    weight = to_micros(F.col("loan_amount"))
+    weight = weight_of(F.col("loan_amount"))
     in_band = [(F.col("risk_category") == band).cast("bigint") for band in BANDS]
     return {
         "loans": F.lit(1).cast("bigint"),
         "total_loans": F.col("loan_amount"),
         "total_repayments": F.col("total_repayment"),
         "total_monthly_payment": F.col("monthly_payment"),
+        "scale": scale_of(F.col("loan_amount")),
         "weight": weight,
         "weighted_score": weighted(F.col("credit_risk_score"), weight),
         **dict(zip(BAND_COUNTS, in_band)),
@@ -78,54 +86,82 @@ def negated(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: -F.col(name) for name in names})
 
 
-def with_standing(totals: DataFrame) -> DataFrame:
-    """Add the amount-weighted ``avg_risk_score`` and its band to rows of sums."""
-    score, category = _standing()
+def with_standing(totals: DataFrame, scales: Scales) -> DataFrame:
+    """Add the amount-weighted ``avg_risk_score`` and its band to rows of totals."""
+    score, category = _standing(scales)
     return totals.withColumn("avg_risk_score", score).withColumn("overall_risk_category", category)
 
 
 @built_once
-def _standing() -> tuple[Column, Column]:
-    return mean_score(F.col("weighted_score"), F.col("weight")), risk_band(F.col("avg_risk_score"))
+def _standing(scales: Scales) -> tuple[Column, Column]:
+    score = scales.mean_score(F.col("weighted_score"), F.col("weight"))
+    return score, risk_band(F.col("avg_risk_score"))
+
+
+def exact_totals(scales: Scales) -> list[Column]:
+    """Aggregates that add up the ``SCALED_SUMS`` over all scales and keep their names."""
+    return [scales.sum(name).alias(name) for name in SCALED_SUMS]
+
+
+def roll_up(book: DataFrame, scales: Scales | None = None) -> DataFrame:
+    """One row per customer with ``ALL_SUMS``, score and category. Unused columns are pruned.
+
+    ``exact_total`` is the principal without rounding noise. Sorting by ``exposure_order`` puts the
+    largest first, and tells apart totals that are too close for a double.
+    """
+    scales = scales or Scales.of_amounts(book)
+    per_customer = with_contributions(book).groupBy("customer_id")
+    totals, weight = per_customer.agg(*sums(PLAIN_SUMS), *exact_totals(scales)), F.col("weight")
+    return with_standing(totals, scales).withColumns(
+        {"exact_total": scales.amount(weight), "exposure_order": scales.sort_key(weight)}
+    )
+
 
+def add_up(rows: DataFrame, names: Sequence[str] = ALL_SUMS, *extra: Column) -> DataFrame:
+    """Contributions or earlier sums, added per customer and scale: the form in which to store them.
 
-def exact_total() -> Column:
-    """The principal in a row of sums, free of rounding noise, so that equal totals really tie."""
-    exact = from_micros(F.col("weight"))
-    return F.when(exact < EXACT_AMOUNT_LIMIT, exact).otherwise(F.col("total_loans"))
+    That is one row per customer, but for those with an amount beyond 6e18.
+    """
+    return rows.groupBy("customer_id", "scale").agg(*sums(names), *extra)
 
 
-def roll_up(book: DataFrame) -> DataFrame:
-    """One row per customer with ``ALL_SUMS``, score and category. Unused sums are pruned."""
-    return with_standing(with_contributions(book).groupBy("customer_id").agg(*sums(ALL_SUMS)))
+def customers_from(parts: DataFrame, *extra: Column, scales: Scales | None = None) -> DataFrame:
+    """One row per customer with score and category, from a stored result of ``add_up``."""
+    scales = scales or Scales.of(parts)
+    if scales.larger:
+        plain = [name for name in PLAIN_SUMS if name in parts.columns]
+        parts = parts.groupBy("customer_id").agg(*sums(plain), *exact_totals(scales), *extra)
+    return with_standing(parts, scales)
 
 
-def roll_up_scores(book: DataFrame, scores: Mapping[str, Column], *extra: Column) -> DataFrame:
+def roll_up_scores(
+    book: DataFrame, scores: Mapping[str, Column], *extra: Column, scales: Scales | None = None
+) -> DataFrame:
     """One row per customer with the customer score that each of several loan scores leads to.
 
     The ``extra`` aggregates can use the loan scores by their names.
     """
-    weight = F.col("weight")
+    scales, weight = scales or Scales.of_amounts(book), F.col("weight")
     totals = (
         with_contributions(book, ["weight"])
         .withColumns(scores)
         .groupBy("customer_id")
         .agg(
-            F.sum(weight).alias("weight"),
-            *(F.sum(weighted(F.col(name), weight)).alias(name) for name in scores),
+            scales.sum(weight).alias("weight"),
+            *(scales.sum(weighted(F.col(name), weight)).alias(name) for name in scores),
             *extra,
         )
     )
-    means = {name: mean_score(F.col(name), weight) for name in scores}
+    means = {name: scales.mean_score(F.col(name), weight) for name in scores}
     return totals.withColumns(means).drop("weight")
 
 
-def customer_records(
-    book: DataFrame, as_of: datetime | None = None, collateral_cover: float = COLLATERAL_COVER
+def as_records(
+    customers: DataFrame, as_of: datetime | None = None, collateral_cover: float = COLLATERAL_COVER
 ) -> DataFrame:
     """The twelve-column record of each customer, stamped with ``as_of`` or else the present."""
     principal = F.col("total_loans")
-    return roll_up(book).select(
+    return customers.select(
         *CUSTOMER_COLUMNS,
         (F.col("total_monthly_payment") * 12 / principal).alias("debt_service_ratio"),
         (principal / (principal * collateral_cover)).alias("loan_to_value_ratio"),
@@ -133,9 +169,16 @@ def customer_records(
     )
 
 
-def summarise_categories(customers: DataFrame) -> DataFrame:
+def customer_records(
+    book: DataFrame, as_of: datetime | None = None, collateral_cover: float = COLLATERAL_COVER
+) -> DataFrame:
+    """The records of the customers of scored loans."""
+    return as_records(roll_up(book), as_of, collateral_cover)
+
+
+def summarise_categories(customers: DataFrame, *within: str) -> DataFrame:
     """Customers and their mean total borrowing per risk category."""
-    return customers.groupBy("overall_risk_category").agg(
+    return customers.groupBy(*within, "overall_risk_category").agg(
         F.count("*").alias("count"), F.avg("total_loans").alias("avg_loan_amount")
     )
 

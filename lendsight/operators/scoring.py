@@ -21,11 +21,12 @@ def score_loans(loans: DataFrame, model: ScoreModel = TIERED) -> DataFrame:
 
     ``dti_ratio`` is the monthly payment as a percentage of the principal; no income is known.
     """
-    return loans.where(is_valid_loan()).withColumns(_loan_figures(model))
+    return loans.where(is_valid_loan()).withColumns(loan_figures(model))
 
 
 @built_once
-def _loan_figures(model: ScoreModel) -> dict[str, Column]:
+def loan_figures(model: ScoreModel) -> dict[str, Column]:
+    """The columns that ``score_loans`` adds."""
     payment, score = monthly_payment(), model.score()
     return {
         "total_repayment": total_repayment(),

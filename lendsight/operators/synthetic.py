@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from lendsight.functions.draws import uniform, uniform_integer
 from lendsight.sources.tables import local_table
 
-MAX_PROFILES = 256
-
 _PROFILE_SCHEMA = (
     "profile string, probability double, min_loan double, max_loan double, "
     "min_interest double, max_interest double"
@@ -57,8 +55,6 @@ class LoanGenerator:
     def __post_init__(self) -> None:
         if self.loans < 0:
             raise ValueError("the number of loans cannot be negative")
-        if not 0 < len(self.profiles) <= MAX_PROFILES:
-            raise ValueError(f"expected 1 to {MAX_PROFILES} profiles")
         if len({profile.name for profile in self.profiles}) < len(self.profiles):
             raise ValueError("profile names must differ")
         if not math.isclose(sum(profile.probability for profile in self.profiles), 1):

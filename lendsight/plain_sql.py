@@ -20,6 +20,7 @@ _VIEWS = (
     ("accepted_lines", "accepted_lines", "checked_lines"),
     ("delivered_loans", "scored", "accepted_lines"),
     ("delivered_customers", "rolled_up", "delivered_loans"),
+    ("changed_loans", "scored", "loan_changes"),
     ("latest_changes", "latest_changes", "loan_changes"),
     ("merged_rows", "merged_rows", "latest_changes"),
     ("merged_book", "scored", "merged_rows"),

@@ -1,24 +1,18 @@
 """The full load: delivered CSV files in, one record per customer out, bad lines set aside."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsight.functions.scoring import FLAT, TIERED, ScoreModel
-from lendsight.operators.ingest import (
-    accepted_loans,
-    check_lines,
-    drop_accepted_text,
-    rejected_lines,
-)
-from lendsight.operators.rollup import CUSTOMER_RECORDS, category_report, customer_records
-from lendsight.operators.scoring import scored_book
-from lendsight.session import cached, scratch_folder, scratch_scope
+from lendsight.operators.ingest import sum_or_reject
+from lendsight.operators.rollup import CUSTOMER_RECORDS, as_records, category_report, customers_from
+from lendsight.plans.published import read_named
+from lendsight.session import scratch_folder, scratch_scope
 from lendsight.sources.catalog import replace_table, scratch_database
 from lendsight.sources.deliveries import read_lines, restore_files
 from lendsight.sources.exports import read_json_lines, write_json_lines
+from lendsight.sources.files import matching_paths, require_replaceable
 
 
 def load_to_table(
@@ -28,14 +22,22 @@ def load_to_table(
     model: ScoreModel = TIERED,
     as_of: datetime | None = None,
 ) -> None:
-    """Replace a catalog table by the customer records of the input files.
+    """Replace a catalog table by the customer records of the input files."""
+    load_lines(read_lines(spark, input_path), table, model, as_of)
 
-    Bad lines go to ``<table>_rejects``. The customer table is switched last and in one step, so a
-    run that stops leaves it as it was.
+
+def load_lines(
+    lines: DataFrame, table: str, model: ScoreModel = TIERED, as_of: datetime | None = None
+) -> None:
+    """Replace a catalog table by the customer records of rows with a ``raw_line``.
+
+    Bad lines go to ``<table>_rejects`` with all their columns. The customer table is switched last
+    and in one step, so a run that stops leaves it as it was.
     """
-    with _loading(spark, input_path, model, as_of) as (records, rejects):
+    with scratch_scope(lines.sparkSession):
+        totals, rejects = sum_or_reject(lines, model)
         replace_table(rejects, f"{table}_rejects")
-        replace_table(records, table)
+        replace_table(as_records(customers_from(totals), as_of), table)
 
 
 def load_to_json(
@@ -46,25 +48,19 @@ def load_to_json(
     as_of: datetime | None = None,
 ) -> None:
     """Replace a folder by the records as JSON lines; bad lines go to ``<folder>_rejects``."""
-    with _loading(spark, input_path, model, as_of) as (records, rejects):
-        write_json_lines(records, folder)
-        write_json_lines(rejects, f"{folder.rstrip('/')}_rejects")
+    lines, quarantine = read_lines(spark, input_path), f"{folder.rstrip('/')}_rejects"
+    kinds = {folder: "customers-json", quarantine: "rejects-json"}
+    for output, kind in kinds.items():
+        require_replaceable(spark, output, kind, matching_paths(spark, input_path))
+    with scratch_scope(spark):
+        totals, rejects = sum_or_reject(lines, model)
+        write_json_lines(as_records(customers_from(totals), as_of), folder, kinds[folder])
+        write_json_lines(rejects, quarantine, kinds[quarantine])
 
 
 def report_table(spark: SparkSession, table: str) -> DataFrame:
-    """The portfolio report on a stored customer table."""
-    return category_report(spark.table(table))
-
-
-@contextmanager
-def _loading(
-    spark: SparkSession, input_path: str, model: ScoreModel, as_of: datetime | None
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Customer records and rejects that share one pass over the text, the job's main cost."""
-    checked = drop_accepted_text(check_lines(read_lines(spark, input_path)))
-    with cached(checked.drop("loan_id", "issue_date")) as lines:
-        book = scored_book(accepted_loans(lines), model)
-        yield customer_records(book, as_of), rejected_lines(lines)
+    """The portfolio report on a customer table that any process has stored under that name."""
+    return category_report(read_named(spark, table))
 
 
 def _load_archive(spark: SparkSession, data_dir: str) -> str:

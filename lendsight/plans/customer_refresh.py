@@ -3,64 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendsight.functions.loans import customer_key, is_valid_loan
 from lendsight.operators.changes import LOAN_STATES, loan_states
 from lendsight.operators.rollup import CUSTOMERS, roll_up
 from lendsight.operators.scoring import scored_book
-from lendsight.operators.skew import lookup
-from lendsight.plans.loan_book import keep_latest
-from lendsight.schemas import LOAN_COLUMNS
+from lendsight.plans.loan_book import keep_latest, opening_states
 from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import KeyedTable
 from lendsight.sources.tables import read_table
 
+_HOLDINGS = (
+    "customer_id string, loan_id string, loan_amount double, interest_rate double, loan_term bigint"
+)
+
 
 class CustomerTable:
-    """Each customer's totals, score and category under ``folder``, with the changes applied so far.
+    """Each customer's totals, score and category under ``folder``, with the loans behind them.
 
-    Changes can therefore come in any portions and any order, and more than once.
+    The loans are kept twice, by loan and by customer, so that a refresh reads only the buckets of
+    those concerned. Changes can come in any portions and any order, and more than once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.customers = KeyedTable(spark, f"{folder}/customers", CUSTOMERS, "customer_id")
-        self.applied = KeyedTable(spark, f"{folder}/applied", LOAN_STATES, "loan_id")
+        self.loans = KeyedTable(spark, f"{folder}/loans", LOAN_STATES, "loan_id", key_repeats=True)
+        self.holdings = KeyedTable(spark, f"{folder}/holdings", _HOLDINGS, "customer_id", "loan_id")
 
     def open(self, loans: DataFrame) -> None:
         """Build the table from a loan book, unless it exists."""
         if not self.customers.is_started():
-            self.customers.replace(roll_up(scored_book(loans)))
+            self.loans.replace(opening_states(loans))
+            self.holdings.replace(_held(opening_states(loans)))
+            self.customers.replace(roll_up(scored_book(self.holdings.read())))
 
-    def refresh(self, loans: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply changes to the opening book ``loans`` and report each affected customer.
+    def refresh(self, changes: DataFrame) -> DataFrame:
+        """Apply changes and report each affected customer.
 
         A customer is affected if a valid loan of theirs goes or comes. Their row is rebuilt from
         their loans instead of being adjusted, so it equals that of a full rebuild.
         """
         batch = self.customers.next_batch()
-        keep_latest(self.applied, loan_states(changes), batch)
-        affected = pinned(self._affected(loans, batch))
-
-        applied = self.applied.read(before=batch + 1)
-        untouched = lookup(loans, applied.select("loan_id"), "loan_id", "left_anti")
-        book = scored_book(untouched.select(*LOAN_COLUMNS).unionByName(_standing(applied)))
-        # Spark moves this join below the rollup if the customers are few enough to broadcast.
-        # Otherwise it runs on the rolled-up rows, where no customer is hot any more.
-        rebuilt = roll_up(book).join(affected, "customer_id", "left_semi")
-
-        outcome = affected.join(rebuilt, "customer_id", "left")
+        keep_latest(self.loans, loan_states(changes), batch)
+        latest = self.loans.read_batch(batch)
+        replaced = self.loans.read(before=batch, matching=latest)
+        self.holdings.upsert(_held(latest), batch, instead_of=_held(replaced))
+
+        affected = pinned(self.holdings.read_batch(batch).select("customer_id").distinct())
+        book = pinned(self.holdings.read(before=batch + 1, matching=affected))
+        outcome = affected.join(roll_up(scored_book(book)), "customer_id", "left")
         self.customers.upsert(outcome, batch, delete_if=F.col("loans").isNull())
         before = self.customers.read(before=batch, matching=affected)
         return _compare(before, self.customers.read_batch(batch))
 
-    def _affected(self, loans: DataFrame, batch: int) -> DataFrame:
-        latest = self.applied.read_batch(batch)
-        ids = latest.select("loan_id")
-        states = latest.unionByName(self.applied.read(before=batch, matching=ids))
-        opening = lookup(loans, ids, "loan_id", "left_semi").select(*LOAN_COLUMNS)
-        return scored_book(opening.unionByName(_standing(states))).select("customer_id").distinct()
-
 
-def _standing(states: DataFrame) -> DataFrame:
-    return states.where(~F.col("is_cancelled")).select(*LOAN_COLUMNS)
+def _held(states: DataFrame) -> DataFrame:
+    standing = states.where(~F.col("is_cancelled") & is_valid_loan())
+    return standing.withColumn("customer_id", customer_key())
 
 
 def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
@@ -90,7 +88,6 @@ def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
 
 def customer_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose stored row the change feed inserts, updates or deletes."""
-    loans = read_table(spark, data_dir, "loans")
     table = CustomerTable(spark, scratch_folder(spark, "customer-table"))
-    table.open(loans)
-    return table.refresh(loans, read_table(spark, data_dir, "loan_changes"))
+    table.open(read_table(spark, data_dir, "loans"))
+    return table.refresh(read_table(spark, data_dir, "loan_changes"))

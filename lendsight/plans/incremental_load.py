@@ -4,26 +4,19 @@ Spark's file source records which files belong to which batch before the batch s
 adds its sums to the table as it stood before that batch, so redoing one counts nothing twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.operators.ingest import (
-    accepted_loans,
-    check_lines,
-    drop_accepted_text,
-    rejected_lines,
-)
+from lendsight.functions.scoring import TIERED
+from lendsight.operators.ingest import sum_or_reject
 from lendsight.operators.rollup import (
     ALL_SUMS,
     CUSTOMER_COLUMNS,
-    CUSTOMERS,
-    EXACT_SUMS,
-    sums,
-    with_contributions,
-    with_standing,
+    CUSTOMER_SUMS,
+    add_up,
+    customers_from,
 )
-from lendsight.operators.scoring import scored_book
-from lendsight.session import cached, default_settings, pinned, scratch_folder, scratch_scope
+from lendsight.session import default_settings, scratch_folder, scratch_scope
 from lendsight.sources.batches import BatchTable, KeyedTable
 from lendsight.sources.deliveries import land_lines, stream_landed_lines
 from lendsight.sources.tables import read_table
@@ -40,7 +33,7 @@ class IncrementalLoad(StreamingJob):
         self.customers = KeyedTable(
             spark,
             f"{folder}/customers",
-            f"{CUSTOMERS}, last_delivered_at timestamp, {EXACT_SUMS}",
+            f"{CUSTOMER_SUMS}, last_delivered_at timestamp",
             "customer_id",
         )
         self.quarantine = BatchTable(
@@ -57,25 +50,21 @@ class IncrementalLoad(StreamingJob):
             return self.catch_up(stream_landed_lines(self.spark, landing))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return drop_accepted_text(check_lines(stream)).drop("loan_id", "issue_date")
+        return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as lines:
-            self.quarantine.append(rejected_lines(lines), batch)
-            loans = with_contributions(scored_book(accepted_loans(lines)))
-            added = pinned(_add_up(loans.withColumnRenamed("delivered_at", "last_delivered_at")))
-        stored = self.customers.read(before=batch, matching=added.select("customer_id"))
-        merged = _add_up(added.unionByName(stored.select(added.columns)))
-        self.customers.upsert(with_standing(merged), batch)
+        added, rejects = sum_or_reject(rows, TIERED, _latest("delivered_at"))
+        self.quarantine.append(rejects, batch)
+        both = added.unionByName(self.customers.read(before=batch, matching=added))
+        self.customers.upsert(add_up(both, ALL_SUMS, _latest()), batch)
 
     def result(self) -> DataFrame:
-        return self.customers.read().select(*CUSTOMER_COLUMNS, "last_delivered_at")
+        customers = customers_from(self.customers.read(), _latest())
+        return customers.select(*CUSTOMER_COLUMNS, "last_delivered_at")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer_id").agg(
-        *sums(ALL_SUMS), F.max("last_delivered_at").alias("last_delivered_at")
-    )
+def _latest(column: str = "last_delivered_at") -> Column:
+    return F.max(column).alias("last_delivered_at")
 
 
 def job_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

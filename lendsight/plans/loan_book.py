@@ -36,17 +36,9 @@ class LoanBook:
 
     def open(self, loans: DataFrame) -> None:
         """Store the opening rows, repeats and missing ids included, unless the book exists."""
-        if self.loans.is_started():
-            return
-        untouched = loans.withColumns(
-            {
-                "changed_at": F.lit(None).cast("timestamp"),
-                "change_id": F.lit(None).cast("bigint"),
-                "is_cancelled": F.lit(False),
-            }
-        )
-        self.quarantine.replace(_invalid(untouched))
-        self.loans.replace(untouched)
+        if not self.loans.is_started():
+            self.quarantine.replace(_invalid(opening_states(loans)))
+            self.loans.replace(opening_states(loans))
 
     def merge(self, changes: DataFrame) -> None:
         """Let each loan's latest change replace, add or cancel it. No other loan is written."""
@@ -64,6 +56,17 @@ class LoanBook:
         return standing.select(*LOAN_COLUMNS, "change_id")
 
 
+def opening_states(loans: DataFrame) -> DataFrame:
+    """The rows of a book as states that no change has touched."""
+    return loans.withColumns(
+        {
+            "changed_at": F.lit(None).cast("timestamp"),
+            "change_id": F.lit(None).cast("bigint"),
+            "is_cancelled": F.lit(False),
+        }
+    )
+
+
 def keep_latest(table: KeyedTable, states: DataFrame, batch: int) -> None:
     """Upsert, for each loan in ``states``, the latest of these and of the state that is stored."""
     if batch > 0:

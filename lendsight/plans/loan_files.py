@@ -9,8 +9,8 @@ from lendsight.operators.synthetic import LoanGenerator
 from lendsight.schemas import LOAN_COLUMNS, LOANS
 from lendsight.session import scratch_folder
 from lendsight.sources.deliveries import read_lines
-from lendsight.sources.exports import write_loans_csv
-from lendsight.sources.files import replacing
+from lendsight.sources.exports import LOANS_CSV, write_loans_csv
+from lendsight.sources.files import replacing, require_replaceable
 from lendsight.sources.tables import read_table
 
 
@@ -31,8 +31,10 @@ def export_csv(loans: DataFrame, folder: str) -> None:
     checked = loans.withColumn("reject_reason", F.coalesce(loan_defect(), unwritable))
     is_rejected = F.col("reject_reason").isNotNull()
     quarantine = f"{folder.rstrip('/')}_rejects"
-    write_loans_csv(checked.where(~is_rejected), folder)
-    replacing(checked.where(is_rejected), quarantine).parquet(quarantine)
+    require_replaceable(loans.sparkSession, folder, LOANS_CSV)
+    with replacing(checked.where(is_rejected), quarantine, "rejected-loans") as writer:
+        write_loans_csv(checked.where(~is_rejected), folder)
+        writer.parquet(quarantine)
 
 
 def job_synth_to_csv(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -46,7 +46,7 @@ class LoanHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{LOAN_STATES}, version bigint, valid_to timestamp, credit_risk_score bigint"
-        self.changes = KeyedTable(spark, folder, schema, "change_id")
+        self.changes = KeyedTable(spark, folder, schema, "change_id", by="loan_id")
 
     def record(self, changes: DataFrame) -> None:
         """Fit changes into the history, renumbering only the loans that they concern."""

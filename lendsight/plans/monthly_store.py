@@ -9,10 +9,10 @@ from lendsight.functions.dates import UNKNOWN_PERIOD, month_label
 from lendsight.operators.rollup import sums, with_contributions
 from lendsight.operators.scoring import SCORED_LOANS, score_loans
 from lendsight.session import scratch_folder
-from lendsight.sources.files import replacing
+from lendsight.sources.files import mark_output, replacing, require_replaceable
 from lendsight.sources.tables import read_table
 
-_MONTH = "issue_month"
+_MONTH, _KIND = "issue_month", "loans-by-month"
 _LABEL = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_PERIOD}", re.ASCII)
 
 
@@ -25,13 +25,16 @@ class MonthlyStore:
 
     def load(self, loans: DataFrame) -> None:
         """Replace the whole store by the valid loans."""
-        writer = replacing(_rebalanced(_with_month(loans)), self.folder)
-        writer.option("partitionOverwriteMode", "static").parquet(self.folder, partitionBy=_MONTH)
+        with replacing(_rebalanced(_with_month(loans)), self.folder, _KIND) as writer:
+            whole = writer.option("partitionOverwriteMode", "static")
+            whole.parquet(self.folder, partitionBy=_MONTH)
 
     def reload_month(self, loans: DataFrame, month: str) -> None:
         """Replace one month by its valid loans. The files of other months stay untouched."""
         if not _LABEL.fullmatch(month):
             raise ValueError(f"expected YYYY-MM or {UNKNOWN_PERIOD!r}, got {month!r}")
+        require_replaceable(self.spark, self.folder, _KIND)
+        mark_output(self.spark, self.folder, _KIND)
         if month != UNKNOWN_PERIOD:
             # Unlike the exact test below, a prefix reaches the scan and skips row groups.
             loans = loans.where(F.col("issue_date").startswith(month))

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import month_number, month_start
-from lendsight.operators.rollup import STANDING_SUMS, sums, with_contributions, with_standing
+from lendsight.functions.exact import Scales
+from lendsight.operators.rollup import (
+    SCALED_SUMS,
+    exact_totals,
+    sums,
+    with_contributions,
+    with_standing,
+)
 from lendsight.operators.scoring import dated, read_book
 from lendsight.session import pinned
 
@@ -17,16 +24,17 @@ NEW_CUSTOMER = "New"
 
 def _standing_by(book: DataFrame, name: str, period: Column) -> DataFrame:
     """Each customer's sums, score and category after every period in which they borrowed."""
+    scales, plain = Scales.of_amounts(book), ("loans", "total_loans")
     periods = (
         with_contributions(dated(book))
         .groupBy("customer_id", period.alias(name))
-        .agg(*sums(STANDING_SUMS))
+        .agg(*sums(plain), *exact_totals(scales))
     )
     so_far = Window.partitionBy("customer_id").orderBy(name)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    return with_standing(
-        periods.withColumns({each: F.sum(each).over(so_far) for each in STANDING_SUMS})
-    )
+    running = {each: F.sum(each).over(so_far) for each in plain}
+    running |= {each: scales.resum(each, so_far) for each in SCALED_SUMS}
+    return with_standing(periods.withColumns(running), scales)
 
 
 def trace_scores(book: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """What the book is made of: by year, category and term, by month, and by borrower profile."""
 
-from collections.abc import Sequence
+import json
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import month_number, year_label
 from lendsight.functions.scoring import BANDS
 from lendsight.operators.rollup import sums, with_contributions
 from lendsight.operators.scoring import dated, read_book
-from lendsight.sources.tables import collect_bounded, local_table, read_table
+from lendsight.session import pinned
+from lendsight.sources.tables import in_pages, local_table, read_table
 
 TOTALLED = "ALL"
 
-# The profiles that a loan fits are kept as the bits of one number.
-MAX_PROFILES = 63
+_PROFILE_RANGES = (
+    "array<struct<profile: string, min_loan: double, max_loan: double, "
+    "min_interest: double, max_interest: double>>"
+)
 
 _DIMENSIONS = ("issue_year", "risk_category", "loan_term")
 
@@ -89,46 +92,45 @@ def trend_by_month(book: DataFrame) -> DataFrame:
     )
 
 
-def fetch_profiles(profiles: DataFrame) -> list[Row]:
-    """The borrower profiles in order of name."""
-    return sorted(collect_bounded(profiles, MAX_PROFILES, "profiles"), key=lambda row: row.profile)
+def with_fitting_profiles(loans: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``fits``: the names, in order, of the profiles in both of whose ranges a loan lies.
 
+    Profiles become constants of the plan, a page at a time, so loans are never paired with them.
+    """
+
+    def covers(profile: Column) -> Column:
+        fits_amount = F.col("loan_amount").between(profile.min_loan, profile.max_loan)
+        fits_rate = F.col("interest_rate").between(profile.min_interest, profile.max_interest)
+        return fits_amount & fits_rate
 
-def profile_bits(profiles: Sequence[Row]) -> Column:
-    """A number in which bit ``i`` is set if the loan lies in both ranges of profile ``i``."""
-    amount, rate = F.col("loan_amount"), F.col("interest_rate")
-    bits = F.lit(0).cast("bigint")
-    for position, each in enumerate(profiles):
-        fits_amount = amount.between(each.min_loan, each.max_loan)
-        fits_rate = rate.between(each.min_interest, each.max_interest)
-        bits += F.when(fits_amount & fits_rate, 1 << position).otherwise(0)
-    return bits
+    loans = loans.withColumn("fits", F.array().cast("array<string>"))
+    for number, page in enumerate(in_pages(profiles, "profile")):
+        ranges = F.from_json(F.lit(json.dumps([row.asDict() for row in page])), _PROFILE_RANGES)
+        loans = pinned(loans) if number else loans
+        loans = loans.withColumn("fits", F.concat("fits", F.filter(ranges, covers)["profile"]))
+    return loans
 
 
 def cover_by_profiles(book: DataFrame, profiles: DataFrame) -> DataFrame:
     """The business inside each profile's ranges, and in a last row the business inside none."""
-    known = fetch_profiles(profiles)
-    fits, bit = F.col("fits"), F.col("bit")
-    groups = [(each.profile, True, 1 << position) for position, each in enumerate(known)]
-    groups.append(("", False, 0))
-    all_bits = F.array(*(F.lit(each).cast("bigint") for _, _, each in groups))
-
+    loans = book.select("customer_id", "loan_amount", "interest_rate")
+    group = {"matched": F.col("profile").isNotNull(), "profile": F.coalesce("profile", F.lit(""))}
     figures = (
-        with_contributions(book)
-        .groupBy("customer_id", profile_bits(known).alias("fits"))
-        .agg(*sums(["loans", "total_loans"]))
-        .withColumn("bit", F.explode(all_bits))
-        .where((fits.bitwiseAND(bit) != 0) | (fits == bit))
-        .groupBy("bit")
+        with_fitting_profiles(loans, profiles)
+        .withColumn("is_sole", F.size("fits") == 1)
+        .withColumn("profile", F.explode_outer("fits"))
+        .withColumns(group)
+        .groupBy(*group)
         .agg(
-            F.sum("loans").alias("loans"),
-            F.sum(F.when((fits == bit) & (bit != 0), F.col("loans"))).alias("sole_loans"),
+            F.count("*").alias("loans"),
+            F.count_if("is_sole").alias("sole_loans"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("total_loans").alias("total_loans"),
+            F.sum("loan_amount").alias("total_loans"),
         )
     )
-    rows = local_table(book.sparkSession, groups, "profile string, matched boolean, bit bigint")
-    return rows.join(F.broadcast(figures), "bit", "left").drop("bit").fillna(0)
+    no_profile = local_table(book.sparkSession, [[None]], "profile string")
+    names = profiles.select("profile").union(no_profile)
+    return names.withColumns(group).join(figures, ["profile", "matched"], "left").fillna(0)
 
 
 def portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:

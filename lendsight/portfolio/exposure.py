@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendsight.functions.numbers import whole_quotient
 from lendsight.operators.ordering import OrderedRows, rank_from_top
-from lendsight.operators.rollup import exact_total, roll_up
+from lendsight.operators.rollup import roll_up
 from lendsight.operators.scoring import read_book
 from lendsight.session import pinned
 
@@ -19,16 +19,19 @@ EVERYONE = "ALL"
 _CATEGORY = "overall_risk_category"
 
 
+def _exact_exposures(customers: DataFrame) -> DataFrame:
+    total = F.col("exact_total").alias("total_loans")
+    return pinned(
+        customers.select(_CATEGORY, "customer_id", total, "exposure_order", "avg_risk_score")
+    )
+
+
 def rank_top_exposures(customers: DataFrame, places: int = 100) -> DataFrame:
     """The customers with the most principal in each category, and their share of it."""
-    exposures = pinned(
-        customers.select(
-            _CATEGORY, "customer_id", exact_total().alias("total_loans"), "avg_risk_score"
-        )
-    )
+    exposures = _exact_exposures(customers)
     categories = exposures.groupBy(_CATEGORY).agg(F.sum("total_loans").alias("category_total"))
     # Spark applies the limit in every task first, so only that many per task reach the window.
-    largest_first = Window.partitionBy(_CATEGORY).orderBy(F.desc("total_loans"), "customer_id")
+    largest_first = Window.partitionBy(_CATEGORY).orderBy("exposure_order", "customer_id")
     return (
         exposures.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= places)
@@ -102,9 +105,7 @@ def exact_quantiles(customers: DataFrame, percents: Sequence[int] = (25, 50, 75,
 def place_customers(customers: DataFrame) -> DataFrame:
     """Every customer's rank and cumulative share by principal, and their percentile by score."""
     total = F.col("total_loans")
-    exposures = pinned(
-        customers.select("customer_id", exact_total().alias("total_loans"), "avg_risk_score")
-    )
+    exposures = _exact_exposures(customers)
     # There are at most 552 different scores, so these windows and the broadcast are tiny.
     up_to_score = Window.orderBy("avg_risk_score")
     all_scores = up_to_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -120,7 +121,7 @@ def place_customers(customers: DataFrame) -> DataFrame:
     )
     cumulative_share = F.try_divide(F.least("from_top", "book_total"), "book_total")
     return (
-        rank_from_top(exposures, "total_loans")
+        rank_from_top(exposures, "total_loans", "exposure_order")
         .join(F.broadcast(scores), "avg_risk_score")
         .select(
             "customer_id",

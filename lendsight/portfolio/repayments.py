@@ -2,7 +2,7 @@
 
 A dated loan with a positive term is repaid in that many monthly instalments, the first falling due
 one month after issue. Only the schedule itself expands loans into instalments; the other reports
-work from each loan's first and last month. Windows run over months, which the calendar bounds.
+work from each loan's first and last month. Windows run over those months, never over loans.
 """
 
 from datetime import date
@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import LAST_MONTH, month_number, month_start
-from lendsight.functions.numbers import from_micros, to_micros
+from lendsight.functions.exact import Scales, scale_of, weight_of
 from lendsight.operators.rollup import sums
 from lendsight.operators.scoring import dated, read_book
 
 _FLOWS = ("instalments", "principal_due", "interest_due")
 
+# Peaks count months from January 10000, the latest start, so that no start plus term overflows.
+_LATEST_START = LAST_MONTH + 1
+# A date can lie about this many months after that.
+_DATABLE_MONTHS = 70_000_000
+
 
 def _scheduled(book: DataFrame) -> DataFrame:
     """Loans with instalments, their ``issued`` month and the ``months`` that the calendar holds."""
@@ -112,7 +117,8 @@ def find_peak_months(book: DataFrame) -> DataFrame:
     """Each customer's earliest month with the highest sum of payments owed.
 
     The load only changes where a loan starts or ends, so a running sum over those months finds
-    the peak. It is kept in fixed point, so a loan that ends takes away exactly what it added.
+    the peak. It is exact, so a loan that ends takes away just what it added. A peak can follow the
+    end of a loan with negative payments; if no date can hold that month, ``peak_month`` is null.
     """
 
     def step(month: Column, sign: int) -> Column:
@@ -122,26 +128,30 @@ def find_peak_months(book: DataFrame) -> DataFrame:
             (F.col("payment") if sign > 0 else -F.col("payment")).alias("load"),
         )
 
-    start = F.col("issued") + 1
+    scales, payment = Scales.of_amounts(book, "monthly_payment"), F.col("monthly_payment")
+    start, month, load = F.col("issued") + 1 - _LATEST_START, F.col("month"), F.col("load")
+    both_ends = F.array(step(start, 1), step(start + F.col("loan_term"), -1))
     steps = (
         _scheduled(book)
-        .withColumn("payment", to_micros(F.col("monthly_payment")))
-        .select("customer_id", F.inline(F.array(step(start, 1), step(start + F.col("months"), -1))))
-        .where(F.col("month") <= LAST_MONTH)
+        .withColumns({"payment": weight_of(payment), "scale": scale_of(payment)})
+        .select("customer_id", "scale", F.inline(both_ends))
         .groupBy("customer_id", "month")
-        .agg(*sums(["loans", "load"]))
+        .agg(*sums(["loans"]), scales.sum(load).alias("load"))
     )
     customer = Window.partitionBy("customer_id")
     so_far = customer.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    first_day = month_start(month + _LATEST_START)
+    running = {"loans": F.sum("loans").over(so_far), "load": scales.resum("load", so_far)}
     return (
-        steps.withColumns({name: F.sum(name).over(so_far) for name in ("loans", "load")})
+        steps.withColumns(running)
         .where(F.col("loans") > 0)
-        .withColumn("place", F.row_number().over(customer.orderBy(F.desc("load"), "month")))
+        .withColumn("heaviest_first", scales.sort_key(load))
+        .withColumn("place", F.row_number().over(customer.orderBy("heaviest_first", "month")))
         .where(F.col("place") == 1)
         .select(
             "customer_id",
-            month_start(F.col("month")).alias("peak_month"),
-            from_micros(F.col("load")).alias("peak_payment"),
+            F.when(month <= _DATABLE_MONTHS, first_day).alias("peak_month"),
+            scales.amount(load).alias("peak_payment"),
             F.col("loans").alias("loans_at_peak"),
         )
     )

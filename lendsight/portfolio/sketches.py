@@ -27,7 +27,8 @@ def store_month_summaries(book: DataFrame, folder: str) -> None:
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS)
     months = dated(book).groupBy(F.trunc("issue_day", "month").alias("issue_month"))
     summaries = months.agg(F.count("*").alias("loans"), sketch.alias("borrower_sketch"))
-    replacing(summaries, folder).parquet(folder)
+    with replacing(summaries, folder, "month-summaries") as writer:
+        writer.parquet(folder)
 
 
 def estimate_borrowers(summaries: DataFrame) -> DataFrame:

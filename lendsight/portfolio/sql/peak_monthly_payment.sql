@@ -5,11 +5,10 @@ WITH loads AS (
         sum(floor(monthly * 1e6 + 0.5)::HUGEINT) AS micros,
         count(*) AS owing
     FROM (
-        SELECT *, unnest(generate_series(1, least(loan_term, 12 * 9999))) AS k
+        SELECT *, unnest(generate_series(1, loan_term)) AS k
         FROM book
         WHERE issue_day IS NOT NULL
     )
-    WHERE year(due_month) <= 9999
     GROUP BY ALL
 )
 SELECT customer AS customer_id, due_month AS peak_month, micros / 1e6 AS peak_payment, owing AS loans_at_peak

@@ -4,27 +4,31 @@ Simple interest is charged on the whole principal for the whole term although th
 repaid monthly, so the true rate lies between one and two times the quoted rate.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from lendsight.operators.rollup import sums
 from lendsight.operators.scoring import read_book
+from lendsight.operators.skew import lookup
+from lendsight.session import pinned
 
 # The first guess is within 8%, and each Newton step squares the error.
 _NEWTON_STEPS = 3
 
 # A pool usually settles in five steps. At worst each step doubles a start that is 2**64 too low.
 _MAX_POOLED_STEPS = 200
+_SETTLED_GROWTH = 1e-10
 
 # Where rate times term is smaller, a series replaces a difference of nearly equal numbers.
 _SERIES_BELOW = 1e-4
 
-# Terms are pooled in steps of one part in this many. Terms up to that many months stay exact,
-# and no customer can have more than about 350,000 pools, whatever the data holds.
-_TERM_RESOLUTION = 10_000
+# A customer with more different terms than this, all of them longer than as many months, is solved
+# across tasks. Everyone else has at most twice as many pools, which fit in one row.
+POOLS_PER_ROW = 10_000
 
 
 def _earning(book: DataFrame) -> DataFrame:
@@ -65,74 +69,104 @@ def _better_markup(quoted: Column, term: Column) -> Column:
     )
 
 
-@F.arrow_udf(DoubleType())
-def _pooled_monthly_yield(pools: pa.Array) -> pa.Array:
-    """Solve all customers of a batch at once, each from a list of (term, amount, rate)."""
-    owner = np.repeat(np.arange(len(pools)), pools.value_lengths().to_numpy())
-    term, amount, quoted = (field.to_numpy() for field in pools.flatten().flatten())
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values, len(pools))
-
-    with np.errstate(all="ignore"):
-        share = amount / total(amount)[owner]
-        payment = share * (1 / term + quoted)
-        # The present value is convex and falls, so Newton steps from below never overshoot. Both
-        # the step from zero and the yield of the first month's payment alone lie below the root.
-        first_step = total(share * quoted * term) / total(payment * term * (term + 1) / 2)
-        result = np.where(first_step == 0, 0.0, np.fmax(first_step, total(payment) - 1))
-        for _ in range(_MAX_POOLED_STEPS):
-            rate = result[owner]
-            is_small = rate * term < _SERIES_BELOW
-            discount = -np.expm1(-term * np.log1p(rate))
-            annuity = discount / rate
-            fair_quote = np.where(
-                is_small,
-                rate * (term + 1) / term * (0.5 + (term - 1) * rate / (12 + 6 * rate)),
-                1 / annuity - 1 / term,
-            )
-            sensitivity = np.where(
-                is_small,
-                rate * term * (term + 1) / 2,
-                annuity - term * (1 - discount) / (1 + rate),
-            )
-            surplus = total(share * annuity * (quoted - fair_quote))
-            growth = np.where(result > 0, surplus / total(payment * sensitivity), 0.0)
-            result *= 1 + growth
-            if not (np.abs(growth) > 1e-10).any():
-                break
-    return pa.array(result)
-
-
-def solve_customer_yields(book: DataFrame) -> DataFrame:
-    """The internal rate of return of each customer's loans taken together, in percent per year.
+def _newton_terms(where: Callable, expm1: Callable, log1p: Callable) -> Callable:
+    """A pool's part in the surplus and the slope of a step, for arrays and for columns alike."""
 
-    Loans of one term add up to a single annuity, so only one pool per term has to be gathered.
-    """
-    amount = F.col("loan_amount")
-    term_step = F.floor(F.log("loan_term") * _TERM_RESOLUTION)
-    # This term and rate preserve a pool's payment and interest. The maxima catch overflows.
-    payments = F.try_divide(F.sum("total_repayment"), F.sum("monthly_payment"))
-    term = F.least(payments, F.max("loan_term"))
-    interest = F.sum(amount * F.col("interest_rate") * F.col("loan_term"))
-    rate = F.least(interest / F.sum(amount) / term, F.max("interest_rate"))
-    return (
-        _earning(book)
-        .groupBy("customer_id", term_step)
-        .agg(
-            F.count("*").alias("loans"),
-            F.sum(amount).alias("total_loans"),
-            term.alias("term"),
-            (rate / 1200).alias("rate"),
+    def terms(term, share, quoted, rate):
+        is_small = rate * term < _SERIES_BELOW
+        discount = -expm1(-term * log1p(rate))
+        annuity = discount / rate
+        fair_quote = where(
+            is_small,
+            rate * (term + 1) / term * (0.5 + (term - 1) * rate / (12 + 6 * rate)),
+            1 / annuity - 1 / term,
         )
-        .groupBy("customer_id")
-        .agg(
-            *sums(["loans", "total_loans"]),
-            F.collect_list(F.struct("term", "total_loans", "rate")).alias("pools"),
+        sensitivity = where(
+            is_small, rate * term * (term + 1) / 2, annuity - term * (1 - discount) / (1 + rate)
         )
-        .withColumn("annual_yield", 1200 * _pooled_monthly_yield("pools"))
-        .drop("pools")
+        return share * annuity * (quoted - fair_quote), share * (1 / term + quoted) * sensitivity
+
+    return terms
+
+
+def _solved_in_rows(pools: DataFrame, max_steps: int) -> DataFrame:
+    """Gather each customer's pools, and solve all customers of an Arrow batch at once."""
+    newton_terms = _newton_terms(np.where, np.expm1, np.log1p)
+
+    def monthly_yield(lists: pa.Array) -> pa.Array:
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        term, amount, quoted = (field.to_numpy() for field in lists.flatten().flatten())
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, values, len(lists))
+
+        with np.errstate(all="ignore"):
+            share = amount / total(amount)[owner]
+            payment = share * (1 / term + quoted)
+            # The present value is convex and falls, so Newton steps from below never overshoot.
+            # The step from zero and the yield of the first month's payment both lie below.
+            first_step = total(share * quoted * term) / total(payment * term * (term + 1) / 2)
+            rate = np.where(first_step == 0, 0.0, np.fmax(first_step, total(payment) - 1))
+            for _ in range(max_steps):
+                surplus, slope = map(total, newton_terms(term, share, quoted, rate[owner]))
+                growth = np.where(rate > 0, surplus / slope, 0.0)
+                rate *= 1 + growth
+                if not (np.abs(growth) > _SETTLED_GROWTH).any():
+                    return pa.array(rate)
+        raise ArithmeticError(f"a yield did not settle in {max_steps} steps")
+
+    gathered = F.collect_list(F.struct("term", "total_loans", "quoted"))
+    rate = F.arrow_udf(monthly_yield, "double")(gathered)
+    return pools.groupBy("customer_id").agg(*sums(["loans", "total_loans"]), rate.alias("rate"))
+
+
+def _solved_across_tasks(pools: DataFrame, max_steps: int) -> DataFrame:
+    """The same steps as sums that combine before the shuffle, one pass over the pools for each."""
+    newton_terms = _newton_terms(lambda test, a, b: F.when(test, a).otherwise(b), F.expm1, F.log1p)
+    term, amount, quoted, rate = map(F.col, ("term", "total_loans", "quoted", "rate"))
+    payment = amount * (1 / term + quoted)
+    first_step = F.try_divide(F.sum(amount * quoted * term), F.sum(payment * term * (term + 1) / 2))
+    start = F.when(first_step > 0, F.greatest(first_step, F.sum(payment) / F.sum(amount) - 1))
+    figures = [*sums(["loans", "total_loans"]), F.count("*").alias("pools")]
+    solved = pinned(pools.groupBy("customer_id").agg(*figures, start.otherwise(0.0).alias("rate")))
+
+    terms = newton_terms(term, amount / F.col("principal"), quoted, F.when(rate > 0, rate))
+    growth = F.coalesce(F.try_divide(*map(F.sum, terms)), F.lit(0.0))
+    step = (F.max(rate) * (1 + growth)).alias("rate"), F.abs(growth).alias("growth")
+    for _ in range(max_steps):
+        current = solved.select("customer_id", amount.alias("principal"), "pools", "rate")
+        placed = lookup(pools, current, "customer_id", sizes="pools")
+        solved = pinned(placed.groupBy("customer_id").agg(*figures, *step))
+        if solved.where(F.nanvl("growth", F.lit(0.0)) > _SETTLED_GROWTH).isEmpty():
+            return solved.drop("pools", "growth")
+    raise ArithmeticError(f"a yield did not settle in {max_steps} steps")
+
+
+def solve_customer_yields(book: DataFrame, max_steps: int = _MAX_POOLED_STEPS) -> DataFrame:
+    """The internal rate of return of each customer's loans taken together, in percent per year.
+
+    Loans of exactly one term add up to a single annuity, so the solver sees one pool per term.
+    A yield that has not settled after ``max_steps`` is an error.
+    """
+    loans, amount = _earning(book), F.col("loan_amount")
+    # The maximum catches an overflow.
+    rate = F.least(F.sum(amount * F.col("interest_rate")) / F.sum(amount), F.max("interest_rate"))
+    pools = loans.groupBy("customer_id", F.col("loan_term").cast("double").alias("term")).agg(
+        F.count("*").alias("loans"),
+        F.sum(amount).alias("total_loans"),
+        (rate / 1200).alias("quoted"),
     )
+    very_long = loans.where(F.col("loan_term") > POOLS_PER_ROW).groupBy("customer_id")
+    counted = very_long.agg(F.count_distinct("loan_term").alias("terms"))
+    crowded = pinned(counted.where(F.col("terms") > POOLS_PER_ROW))
+    if crowded.isEmpty():
+        solved = _solved_in_rows(pools, max_steps)
+    else:
+        usual = lookup(pools, crowded, "customer_id", "left_anti", sizes="terms")
+        many = lookup(pools, crowded, "customer_id", "left_semi", sizes="terms")
+        solved = _solved_in_rows(usual, max_steps)
+        solved = solved.unionByName(_solved_across_tasks(pinned(many), max_steps))
+    return solved.withColumn("annual_yield", 1200 * F.col("rate")).drop("rate")
 
 
 def effective_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:

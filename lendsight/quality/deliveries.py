@@ -1,11 +1,12 @@
 """Checks on what the branches delivered: line accounting, repeated files and mended rejects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.functions.csv_text import split_fields
 from lendsight.functions.dates import seconds_between
-from lendsight.functions.scoring import mean_score, risk_band
+from lendsight.functions.exact import Scales
+from lendsight.functions.scoring import risk_band
 from lendsight.operators.ingest import (
     ACCEPTED,
     HEADER,
@@ -16,7 +17,7 @@ from lendsight.operators.ingest import (
     is_rejected,
 )
 from lendsight.operators.ordering import OrderedRows
-from lendsight.operators.rollup import with_contributions
+from lendsight.operators.rollup import SCALED_SUMS, add_up, sums, with_contributions
 from lendsight.operators.scoring import scored_book
 from lendsight.operators.skew import lookup
 from lendsight.schemas import LOAN_COLUMNS
@@ -106,18 +107,24 @@ def size_resent_lines(lines: DataFrame) -> DataFrame:
     """
     copies = F.col("count")
     loans = accepted_loans(check_lines(lines)).groupBy(*LOAN_COLUMNS).count()
-    loaded_score = mean_score(*(F.sum(F.col(x) * copies) for x in ("weighted_score", "weight")))
+    figures = {
+        "resent_lines": copies - 1,
+        "overstated_amount": (copies - 1) * F.col("loan_amount"),
+        "true_amount": F.col("loan_amount"),
+    }
+    as_loaded = {f"loaded_{name}": F.col(name) * copies for name in SCALED_SUMS}
+    contributions = with_contributions(scored_book(loans)).withColumns(figures | as_loaded)
+    parts = pinned(add_up(contributions, [*SCALED_SUMS, *figures, *as_loaded]))
+    scales = Scales.of(parts)
+
+    def score(prefix: str) -> Column:
+        weight, weighted_score = (scales.sum(prefix + name) for name in SCALED_SUMS)
+        return scales.mean_score(weighted_score, weight)
+
     is_decisive = risk_band(F.col("loaded_score")) != risk_band(F.col("true_score"))
     return (
-        with_contributions(scored_book(loans))
-        .groupBy("customer_id")
-        .agg(
-            F.sum(copies - 1).alias("resent_lines"),
-            F.sum((copies - 1) * F.col("loan_amount")).alias("overstated_amount"),
-            F.sum("loan_amount").alias("true_amount"),
-            loaded_score.alias("loaded_score"),
-            mean_score(F.sum("weighted_score"), F.sum("weight")).alias("true_score"),
-        )
+        parts.groupBy("customer_id")
+        .agg(*sums(figures), score("loaded_").alias("loaded_score"), score("").alias("true_score"))
         .where(F.col("resent_lines") > 0)
         .withColumn("changes_category", is_decisive)
     )

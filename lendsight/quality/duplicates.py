@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendsight.functions.exact import Scales
 from lendsight.functions.loans import customer_key, is_valid_loan
-from lendsight.functions.scoring import mean_score
-from lendsight.operators.rollup import STANDING_SUMS, roll_up, sums
+from lendsight.operators.rollup import roll_up, sums
 from lendsight.operators.scoring import dated, read_book
 from lendsight.operators.skew import lookup
 from lendsight.schemas import LOAN_COLUMNS
@@ -132,17 +132,18 @@ def find_id_variants(book: DataFrame) -> DataFrame:
     """
     normal_id = F.lower(F.ltrim(F.trim("customer_id"), F.lit("0")))
     most_used = F.struct(-F.col("loans"), "customer_id")
+    scales = Scales.of_amounts(book)
+    score = scales.mean_score(scales.resum("weighted_score"), scales.resum("weight"))
     return (
-        roll_up(book)
+        roll_up(book, scales)
         .groupBy(normal_id.alias("normal_id"))
         .agg(
             F.count("*").alias("spellings"),
             F.min_by("customer_id", most_used).alias("main_id"),
-            *sums(STANDING_SUMS),
+            *sums(["loans", "total_loans"]),
+            score.alias("merged_score"),
         )
         .where((F.col("normal_id") != "") & (F.col("spellings") > 1))
-        .withColumn("merged_score", mean_score(F.col("weighted_score"), F.col("weight")))
-        .drop("weight", "weighted_score")
     )
 
 

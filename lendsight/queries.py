@@ -9,11 +9,23 @@ from lendsight.plans import (
     loan_book,
     loan_files,
     loan_history,
+    master_table,
     monthly_store,
+    reject_replay,
+    verification,
+)
+from lendsight.portfolio import (
+    behaviour,
+    composition,
+    connections,
+    exposure,
+    repayments,
+    restatement,
+    sketches,
+    yields,
 )
-from lendsight.portfolio import behaviour, composition, exposure, repayments, sketches, yields
 from lendsight.quality import audit, completeness, deliveries, duplicates, feed
-from lendsight.risk import attribution, backtest, monitoring, scenarios
+from lendsight.risk import attribution, backtest, losses, monitoring, scenarios, scorecard
 from lendsight.stages import customers, generator, lines, loans, outputs
 from lendsight.streaming import alerts, arrivals, live_book, originations
 
@@ -34,6 +46,13 @@ _ALL = (
     loan_files.loans_csv_export,
     loan_history.loan_version_history,
     monthly_store.scored_loans_by_month,
+    verification.job_verify_stored_table,
+    reject_replay.job_replay_rejects,
+    master_table.job_master_loan_table,
+    restatement.category_report_as_of,
+    connections.linked_customer_groups,
+    losses.portfolio_loss_distribution,
+    scorecard.scorecard_bins,
     audit.audit_sample,
     completeness.loan_column_profile,
     completeness.suspect_loans,

@@ -3,37 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.functions.numbers import to_micros
-from lendsight.functions.scoring import MEDIUM_RISK_FROM, mean_score, risk_band, weighted
-from lendsight.operators.rollup import roll_up, roll_up_scores
+from lendsight.functions.exact import Scales
+from lendsight.functions.scoring import MEDIUM_RISK_FROM, risk_band
+from lendsight.operators.rollup import (
+    SCALED_SUMS,
+    add_up,
+    customers_from,
+    roll_up_scores,
+    with_contributions,
+)
 from lendsight.operators.scoring import read_book
 from lendsight.operators.skew import lookup
+from lendsight.session import pinned
 
 
 def leave_each_loan_out(book: DataFrame) -> DataFrame:
     """For each loan, its customer's score with it and without it.
 
-    The sums behind a score are exact, so leaving a loan out is one subtraction.
+    The sums behind a score are exact, so leaving a loan out is one subtraction. The book is read
+    twice: for the sums, which also show the hot customers, and to meet them.
     """
-    customers = roll_up(book).select(
+    loans = with_contributions(
+        book.select("loan_id", "customer_id", "loan_amount", "credit_risk_score"),
+        ["loans", *SCALED_SUMS],
+    )
+    parts = pinned(add_up(loans, ["loans", *SCALED_SUMS]))
+    scales = Scales.of(parts)
+    customers = customers_from(parts, scales=scales).select(
         "customer_id",
         F.col("avg_risk_score").alias("customer_score"),
-        F.struct("loans", "weight", "weighted_score").alias("whole"),
-    )
-    loans = book.select("loan_id", "customer_id", "loan_amount", "credit_risk_score")
-    weight = to_micros(F.col("loan_amount"))
-    without = mean_score(
-        F.col("whole.weighted_score") - weighted(F.col("credit_risk_score"), weight),
-        F.col("whole.weight") - weight,
+        *(F.col(name).alias(f"all_{name}") for name in ("loans", *SCALED_SUMS)),
     )
+    weight, weighted_score = (scales.without(F.col(f"all_{name}"), name) for name in SCALED_SUMS)
+    without = scales.mean_score(weighted_score, weight)
     is_decisive = risk_band(F.col("score_without")) != risk_band(F.col("customer_score"))
     return (
-        lookup(loans, customers, "customer_id")
+        lookup(loans, customers, "customer_id", sizes="all_loans")
         .select(
             "loan_id",
             "customer_id",
             "customer_score",
-            F.when(F.col("whole.loans") > 1, without).alias("score_without"),
+            F.when(F.col("all_loans") > 1, without).alias("score_without"),
         )
         .withColumn("changes_category", F.col("score_without").isNotNull() & is_decisive)
     )

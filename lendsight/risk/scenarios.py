@@ -4,45 +4,48 @@ Scenarios are extra columns of one rollup by customer, not extra copies of the b
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import fields
+from itertools import islice
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendsight.functions.exact import Scales
 from lendsight.functions.loans import monthly_payment
 from lendsight.functions.scoring import BANDS, FLAT, TIERED, ScoreModel, risk_band
 from lendsight.operators.rollup import roll_up_scores, sums
 from lendsight.operators.scoring import read_book
-from lendsight.sources.tables import collect_bounded, local_table, read_table
-
-MAX_CANDIDATES = 10_000
+from lendsight.session import scratch_folder
+from lendsight.sources.tables import in_pages, local_table, read_table
 
 # With many more scores in one rollup, Spark would stop compiling it into a single loop.
 MODELS_PER_PASS = 24
 
 _MODEL_BAND = ["model_id", "risk_category"]
+_SWEEP = (
+    "model_id bigint, risk_category string, loans bigint, customers bigint, customer_amount double"
+)
 
 Name = TypeVar("Name")
 
 
-def usable_models(candidates: DataFrame) -> dict[int, ScoreModel]:
+def usable_models(candidates: DataFrame) -> Iterator[tuple[int, ScoreModel]]:
     """The candidates by ``model_id``, without drafts that lack a parameter or divide by zero."""
-    models = {}
-    for row in collect_bounded(candidates, MAX_CANDIDATES, "candidate models"):
-        values = [row[parameter.name] for parameter in fields(ScoreModel)]
-        is_complete = all(value is not None and math.isfinite(value) for value in values)
-        if is_complete and row.term_divisor and row.amount_divisor:
-            models[row.model_id] = ScoreModel(*values)
-    return dict(sorted(models.items()))
+    for page in in_pages(candidates, "model_id"):
+        for row in page:
+            values = [row[parameter.name] for parameter in fields(ScoreModel)]
+            is_complete = all(value is not None and math.isfinite(value) for value in values)
+            if is_complete and row.term_divisor and row.amount_divisor:
+                yield row.model_id, ScoreModel(*values)
 
 
-def in_passes(models: Mapping[Name, ScoreModel]) -> Iterator[dict[Name, ScoreModel]]:
-    """The models in groups that can share a pass over the book."""
-    pairs = list(models.items())
-    for start in range(0, len(pairs), MODELS_PER_PASS):
-        yield dict(pairs[start : start + MODELS_PER_PASS])
+def in_passes(models: Iterable[tuple[Name, ScoreModel]]) -> Iterator[dict[Name, ScoreModel]]:
+    """Named models in groups that can share a pass over the book."""
+    waiting = iter(models)
+    while some_models := dict(islice(waiting, MODELS_PER_PASS)):
+        yield some_models
 
 
 def compare_models(book: DataFrame) -> DataFrame:
@@ -65,20 +68,23 @@ def compare_models(book: DataFrame) -> DataFrame:
     )
 
 
-def sweep_models(book: DataFrame, models: Mapping[int, ScoreModel]) -> DataFrame:
-    """Per model and band: the loans and the customers in it, and those customers' principal."""
-    figures = local_table(
-        book.sparkSession,
-        [(model_id, band, 0, 0, 0.0) for model_id in models for band in BANDS],
-        "model_id bigint, risk_category string, loans bigint, customers bigint, "
-        "customer_amount double",
-    )
+def sweep_models(book: DataFrame, models: Iterable[tuple[int, ScoreModel]]) -> DataFrame:
+    """Per model and band: the loans and the customers in it, and those customers' principal.
+
+    Each pass is stored as it ends, so neither memory nor the plan grows with the number of models.
+    """
+    spark, scales = book.sparkSession, Scales.of_amounts(book)
+    folder = scratch_folder(spark, "sweep")
+    local_table(spark, [], _SWEEP).write.parquet(folder)
     for some_models in in_passes(models):
-        figures = figures.unionByName(_count_by_band(book, some_models))
-    return figures.groupBy(_MODEL_BAND).agg(*sums(["loans", "customers", "customer_amount"]))
+        zeros = [(model_id, band, 0, 0, 0.0) for model_id in some_models for band in BANDS]
+        counts = _count_by_band(book, some_models, scales)
+        bands = counts.unionByName(local_table(spark, zeros, _SWEEP)).groupBy(_MODEL_BAND)
+        bands.agg(*sums(["loans", "customers", "customer_amount"])).write.parquet(folder, "append")
+    return spark.read.schema(_SWEEP).parquet(folder)
 
 
-def _count_by_band(book: DataFrame, models: Mapping[int, ScoreModel]) -> DataFrame:
+def _count_by_band(book: DataFrame, models: Mapping[int, ScoreModel], scales: Scales) -> DataFrame:
     scores = {f"score_{i}": model.score() for i, model in enumerate(models.values())}
     bands = [
         F.struct(F.lit(model_id).cast("bigint"), risk_band(F.col(name)))
@@ -87,7 +93,7 @@ def _count_by_band(book: DataFrame, models: Mapping[int, ScoreModel]) -> DataFra
     each_model = F.inline(F.array(*bands)).alias(*_MODEL_BAND)
     loans = book.withColumns(scores).select(each_model).groupBy(_MODEL_BAND)
     customers = (
-        roll_up_scores(book, scores, F.sum("loan_amount").alias("customer_amount"))
+        roll_up_scores(book, scores, F.sum("loan_amount").alias("customer_amount"), scales=scales)
         .select("customer_amount", each_model)
         .groupBy(_MODEL_BAND)
         .agg(F.count("*").alias("customers"), *sums(["customer_amount"]))

@@ -2,61 +2,71 @@
 
 Each batch is a subfolder that counts once Spark has marked it with ``_SUCCESS``. Writing a number
 again replaces that batch, and ``read(before=n)`` shows the table as batch ``n`` found it, so a
-job can redo its last batch with the same result. A table has one writer at a time.
+job can redo its last batch with the same result. A table has one writer at a time. The subfolders
+lie in ``_batches``, where a plain Parquet reader cannot mistake outdated rows for the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendsight.operators.skew import lookup
-from lendsight.sources.files import MARK_SUCCESS, exists, matching_paths
+from lendsight.sources.files import MARK_SUCCESS, exists, mark, matching_paths
 from lendsight.sources.tables import local_table
 
-_BATCH, _SNAPSHOT, _DELETED = "batch", "snapshot", "is_deleted"
+BUCKETS_SETTING = "spark.lendsight.table.buckets"
 
 # Batch number of the rows that a table starts with; a stream numbers its own from 0.
 OPENING = -1
 
+_BATCH, _SNAPSHOT, _COMPACTED = "batch", "snapshot", "compacted"
+_BUCKET, _DELETED = "bucket", "is_deleted"
+
+# Up to this many wanted values become a filter that lets the scan skip row groups and pages.
+_PUSHED_VALUES = 64
+
 
 class _NumberedFolders:
     """The layout that both kinds of table share."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{folder}/_batches"
         self.schema = schema
         self._fields = StructType.fromDDL(schema)
         self.columns = self._fields.names
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan(_BATCH, [batch], self.schema).select(self.columns)
+        return self._scan([f"{_BATCH}={batch}"]).select(self.columns)
 
     def _conformed(self, rows: DataFrame, *extra: Column) -> DataFrame:
         typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
         return rows.select(*typed, *extra)
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int, *partitions: str) -> None:
         if exists(self.spark, f"{self.folder}/{_BATCH}={number + 1}"):
             raise ValueError(f"{self.folder} is already beyond batch {number}; lost checkpoint?")
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
-        writer.parquet(f"{self.folder}/{kind}={number}")
-
-    def _complete(self, kind: str, before: float = math.inf) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.folder}/{kind}=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}=")) for marker in markers)
-        return sorted(number for number in numbers if number < before)
-
-    def _scan(self, kind: str, numbers: Sequence[int], schema: str) -> DataFrame:
-        schema = f"{schema}, {kind} bigint"
-        if not numbers:
+        writer = rows.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
+        writer.parquet(f"{self.folder}/{kind}={number}", "overwrite", list(partitions))
+
+    def _complete(self, before: float = math.inf) -> list[tuple[int, str]]:
+        """Number and kind of the finished subfolders, in the order in which they were written."""
+        markers = matching_paths(self.spark, f"{self.folder}/*=*/_SUCCESS")
+        names = (marker.split("/")[-2].split("=") for marker in markers)
+        return sorted((int(number), kind) for kind, number in names if int(number) < before)
+
+    def _scan(self, subfolders: Iterable[str]) -> DataFrame:
+        schema = f"{self.schema}, {_DELETED} boolean, {_BATCH} bigint"
+        paths = [f"{self.folder}/{name}" for name in subfolders]
+        if not paths:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{kind}={number}" for number in numbers))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class BatchTable(_NumberedFolders):
@@ -68,15 +78,19 @@ class BatchTable(_NumberedFolders):
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all complete batches, or of those before a given one."""
-        return self._scan(_BATCH, self._complete(_BATCH, before), self.schema).select(self.columns)
+        batches = (f"{kind}={number}" for number, kind in self._complete(before))
+        return self._scan(batches).select(self.columns)
 
 
 class KeyedTable(_NumberedFolders):
     """A table in which each batch replaces or deletes all rows of the keys that it names.
 
-    An upsert writes only the changed keys and leaves every other file alone. Reading lays the
-    batches over the latest snapshot, which is renewed every ``snapshot_every`` batches. Set
-    ``key_repeats`` if a single-column key can have many rows, so that joins allow for hot ones.
+    Rows are hashed into buckets and sorted ``by`` the column they are looked up by, which is the
+    first of the key unless another is named, and never changes for a key. An upsert writes only the
+    changed keys, a lookup reads only its values' buckets, and a bucket is rewritten on its own once
+    ``compact_after`` batches lie over it. The number of buckets is fixed at the first write, from
+    ``BUCKETS_SETTING`` or else the cluster's cores. Set ``key_repeats`` if one value of that
+    column can have many rows, so that joins allow for hot ones.
     """
 
     def __init__(
@@ -85,34 +99,35 @@ class KeyedTable(_NumberedFolders):
         folder: str,
         schema: str,
         *key: str,
+        by: str | None = None,
         key_repeats: bool = False,
-        snapshot_every: int = 16,
+        compact_after: int = 16,
     ):
         super().__init__(spark, folder, schema)
         self.key = list(key)
-        self.key_repeats = key_repeats
-        self.snapshot_every = snapshot_every
+        self.by = by or key[0]
+        self.key_repeats = key_repeats or self.key != [self.by]
+        self.compact_after = compact_after
 
     def is_started(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._complete(_SNAPSHOT) or self._complete(_BATCH))
+        return bool(self._complete())
 
     def next_batch(self) -> int:
         """The number for the next run of a job that is not numbered by a stream."""
-        return max([OPENING, *self._complete(_SNAPSHOT), *self._complete(_BATCH)]) + 1
+        return max((number for number, _ in self._complete()), default=OPENING) + 1
 
     def superseded(self) -> list[str]:
-        """The subfolders that no reader or redone batch needs, for a retention job to expire."""
-        snapshots = self._complete(_SNAPSHOT)
-        if len(snapshots) < 2:
-            return []
-        old = [(_SNAPSHOT, number) for number in snapshots[:-2]]
-        old += [(_BATCH, number) for number in self._complete(_BATCH, snapshots[-2] + 1)]
-        return [f"{self.folder}/{kind}={number}" for kind, number in old]
+        """The folders that no reader or redone batch needs, for a retention job to expire."""
+        last = self.next_batch() - 1
+        needed = set(chain.from_iterable(self._layers(last).values()))
+        older = {f"{kind}={number}" for number, kind in self._complete(last)}
+        names = (name for name in self._bucket_folders() if name.split("/")[0] in older)
+        return [f"{self.folder}/{name}" for name in names if name not in needed]
 
     def replace(self, rows: DataFrame, batch: int = OPENING) -> None:
         """Make ``rows`` the table's whole content as of a batch."""
-        self._write(self._conformed(rows), _SNAPSHOT, batch)
+        self._store(self._conformed(rows, F.lit(False).alias(_DELETED)), _SNAPSHOT, batch)
 
     def upsert(
         self,
@@ -130,44 +145,98 @@ class KeyedTable(_NumberedFolders):
         marked = self._conformed(rows, deleted.alias(_DELETED))
         if instead_of is not None:
             marked = marked.union(self._conformed(instead_of, F.lit(True)))
-        self._write(marked, _BATCH, batch)
-        if (batch + 1) % self.snapshot_every == 0:
-            self.replace(self._overlay(snapshots_before=batch, batches_before=batch + 1), batch)
+        self._store(marked, _BATCH, batch)
+        if batch + 1 >= self.compact_after:
+            self._compact(batch)
 
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch.
 
-        ``matching`` lists the wanted values of one column that never changes for a key. Rows are
-        picked before they are overlaid, so a small batch does not cause a shuffle of the table.
+        ``matching`` holds the wanted values of the ``by`` column, and is read more than once.
         """
-        return self._overlay(before, before, matching)
+        if matching is None:
+            return self._overlay(self._layers(before))
+        if not self._complete(before):
+            return self._overlay({})
+
+        wanted = matching.select(self.by, self._bucket().alias(_BUCKET))
+        few = wanted.take(_PUSHED_VALUES + 1)
+        if len(few) <= _PUSHED_VALUES:
+            is_wanted = F.col(self.by).isin([value for value, _ in few])
+            layers = self._layers(before, {bucket for _, bucket in few})
+            return self._overlay(layers, lambda rows: rows.where(is_wanted))
+        buckets = [row.bucket for row in wanted.select(_BUCKET).distinct().collect()]
+        layers = self._layers(before, buckets)
+        return self._overlay(layers, lambda rows: self._among(rows, wanted, [self.by], "left_semi"))
+
+    def _bucket(self) -> Column:
+        chosen = matching_paths(self.spark, f"{self.folder}/buckets-*")
+        if not chosen:
+            count = self.spark.conf.get(BUCKETS_SETTING, None)
+            count = count or self.spark.sparkContext.defaultParallelism
+            chosen = [f"{self.folder}/buckets-{count}"]
+            mark(self.spark, chosen[0])
+        return F.pmod(F.xxhash64(self.by), F.lit(int(chosen[0].rpartition("-")[2])))
+
+    def _store(self, marked: DataFrame, kind: str, number: int) -> None:
+        placed = marked.withColumns({_BATCH: F.lit(number).cast("bigint"), _BUCKET: self._bucket()})
+        # Rebalancing gives a bucket one task, or several if a hot key makes it large.
+        arranged = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.by)
+        self._write(arranged, kind, number, _BUCKET)
+
+    def _bucket_folders(self, subfolder: str = "*=*", buckets: str = "*") -> list[str]:
+        paths = matching_paths(self.spark, f"{self.folder}/{subfolder}/{_BUCKET}={buckets}")
+        return ["/".join(path.split("/")[-2:]) for path in paths]
+
+    def _layers(
+        self, before: float, buckets: Collection[int | str] | None = None, redone: int | None = None
+    ) -> dict[str, list[str]]:
+        """For each bucket, its last whole copy if there is one, and then the batches over it."""
+        finished = {f"{kind}={number}": (number, kind) for number, kind in self._complete(before)}
+        finished.pop(f"{_COMPACTED}={redone}", None)
+        snapshots = [number for number, kind in finished.values() if kind == _SNAPSHOT]
+        pattern = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}"
+        names = (name.split("/") for name in self._bucket_folders(buckets=pattern))
+        found = sorted((*finished[step], bucket) for step, bucket in names if step in finished)
+
+        layers = defaultdict(list)
+        for number, kind, bucket in found:
+            if not snapshots or number >= snapshots[-1]:
+                below = layers[bucket] if kind == _BATCH else []
+                layers[bucket] = [*below, f"{kind}={number}/{bucket}"]
+        return layers
+
+    def _compact(self, batch: int) -> None:
+        touched = [name.rpartition("=")[2] for name in self._bucket_folders(f"{_BATCH}={batch}")]
+        deep = {
+            bucket: layers
+            for bucket, layers in self._layers(batch + 1, touched, redone=batch).items()
+            if sum(name.startswith(_BATCH) for name in layers) >= self.compact_after
+        }
+        if deep:
+            # The last deletions stay, so that a bucket they have emptied still gets its new copy.
+            deletions = self._scan(layers[-1] for layers in deep.values()).where(_DELETED)
+            standing = self._overlay(deep).withColumn(_DELETED, F.lit(False))
+            self._store(standing.unionByName(deletions.drop(_BATCH)), _COMPACTED, batch)
 
     def _overlay(
-        self, snapshots_before: float, batches_before: float, matching: DataFrame | None = None
+        self, layers: dict[str, list[str]], narrowed: Callable = lambda rows: rows
     ) -> DataFrame:
-        def scan(kind: str, numbers: Sequence[int], schema: str) -> DataFrame:
-            rows = self._scan(kind, numbers, schema)
-            is_narrowed = matching is not None and len(numbers) > 0
-            return self._filter_by(rows, matching, "left_semi") if is_narrowed else rows
-
-        snapshot = self._complete(_SNAPSHOT, snapshots_before)[-1:]
-        settled_at = max(snapshot, default=OPENING)
-        batches = [n for n in self._complete(_BATCH, batches_before) if n > settled_at]
-        settled = scan(_SNAPSHOT, snapshot, self.schema)
-        if not batches:
-            return settled.select(self.columns)
-
-        upserts = scan(_BATCH, batches, f"{self.schema}, {_DELETED} boolean")
-        if snapshot:
-            settled = self._filter_by(settled, upserts.select(self.key), "left_anti")
-        if len(batches) > 1:
-            newest = F.max(_BATCH).over(Window.partitionBy(*self.key))
-            upserts = upserts.withColumn("is_newest", F.col(_BATCH) == newest).where("is_newest")
-        standing = upserts.where(~F.col(_DELETED))
-        return settled.select(self.columns).unionByName(standing.select(self.columns))
-
-    def _filter_by(self, rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
-        if values.columns == self.key and not self.key_repeats:
-            return rows.join(values, self.key, how)
-        [column] = values.columns
-        return lookup(rows, values.distinct(), column, how)
+        names = list(chain.from_iterable(layers.values()))
+        batches = [name for name in names if name.startswith(_BATCH)]
+        copies = [name for name in names if not name.startswith(_BATCH)]
+        rows = narrowed(self._scan(copies)) if copies else self._scan([])
+        if batches:
+            upserts = narrowed(self._scan(batches))
+            if copies:
+                rows = self._among(rows, upserts, self.key, "left_anti")
+            if len({name.split("/")[0] for name in batches}) > 1:
+                is_newest = F.col(_BATCH) == F.max(_BATCH).over(Window.partitionBy(*self.key))
+                upserts = upserts.withColumn("is_newest", is_newest).where("is_newest")
+            rows = rows.unionByName(upserts.select(rows.columns))
+        return rows.where(~F.col(_DELETED)).select(self.columns)
+
+    def _among(self, rows: DataFrame, values: DataFrame, columns: list[str], how: str) -> DataFrame:
+        if self.key_repeats and columns == [self.by]:
+            return lookup(rows, values.select(self.by).distinct(), self.by, how)
+        return rows.join(values.select(columns), columns, how)

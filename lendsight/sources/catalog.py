@@ -1,42 +1,72 @@
-"""Catalog tables that are replaced in one step.
+"""Tables that are replaced in one step, and that a later process finds by name.
 
 Spark's overwrite deletes a Parquet table's files before it writes new ones. Here the new rows go
-to a folder of their own and the table is then pointed at it, so a failed run changes nothing and
-running readers finish on the old files.
+to the next numbered folder in ``<table>.versions``, and the last finished folder is the table. A
+failed run thus changes nothing, running readers finish on the old files, and a session whose
+catalog does not know the name needs only the same warehouse folder to register it again.
 """
 
 import re
 import uuid
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendsight.session import scratch_folder
+from lendsight.sources.files import MARK_SUCCESS, matching_paths
 
 _TABLE_NAME = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
 
 
+class _Versions:
+    """The version folders of ``[database.]table``."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        parts = _TABLE_NAME.fullmatch(name.lower())
+        if not parts:
+            raise ValueError(f"expected a table name like database.table, got {name!r}")
+        self.spark, self.database = spark, parts[1] or spark.catalog.currentDatabase()
+        self.qualified = f"`{self.database}`.`{parts[2]}`"
+        location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.database}.db"
+        self.is_registered = False
+        if spark.catalog.databaseExists(self.database):
+            location = spark.catalog.getDatabase(self.database).locationUri
+            self.is_registered = spark.catalog.tableExists(self.qualified)
+        self.folder = f"{location}/{parts[2]}.versions"
+
+    def last(self, holding: str = "") -> int:
+        """The highest number among the folders, or among those that hold a file; 0 if none."""
+        paths = matching_paths(self.spark, f"{self.folder}/v[0-9]*{holding}")
+        numbers = (path.removesuffix(holding).rpartition("/v")[2] for path in paths)
+        return max(map(int, numbers), default=0)
+
+    def register(self, version: int, rows: DataFrame | None = None) -> None:
+        """Point the catalog's entry at a version, making the entry and its database if need be."""
+        folder = f"{self.folder}/v{version}"
+        if self.is_registered:
+            self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION :folder", {"folder": folder})
+        else:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            self.spark.catalog.createTable(self.qualified, folder, "parquet", rows and rows.schema)
+
+
 def replace_table(rows: DataFrame, name: str) -> None:
     """Make ``rows`` the content of ``[database.]table``, creating both if they are missing."""
-    spark = rows.sparkSession
-    parts = _TABLE_NAME.fullmatch(name)
-    if not parts:
-        raise ValueError(f"expected a table name like database.table, got {name!r}")
-    database, table = parts[1] or spark.catalog.currentDatabase(), parts[2]
-    qualified = f"`{database}`.`{table}`"
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    exists = spark.catalog.tableExists(qualified)
-    if exists and spark.table(qualified).dtypes != rows.dtypes:
+    versions = _Versions(rows.sparkSession, name)
+    is_taken = versions.is_registered or versions.last("/_SUCCESS")
+    if is_taken and open_table(rows.sparkSession, name).dtypes != rows.dtypes:
         raise ValueError(f"table {name} exists with other columns")
+    version = versions.last() + 1
+    rows.write.options(**MARK_SUCCESS).parquet(f"{versions.folder}/v{version}")
+    versions.is_registered = bool(is_taken)
+    versions.register(version, rows)
+
 
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    folder = f"{spark.catalog.getDatabase(database).locationUri}/{table}.versions/{version}"
-    rows.write.parquet(folder)
-    if exists:
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION :folder", {"folder": folder})
-    else:
-        spark.catalog.createTable(qualified, folder, "parquet", rows.schema)
+def open_table(spark: SparkSession, name: str) -> DataFrame:
+    """The last finished version of a table, whoever wrote it. SQL can then name it too."""
+    versions = _Versions(spark, name)
+    if version := versions.last("/_SUCCESS"):
+        versions.register(version)
+    return spark.table(versions.qualified)
 
 
 def scratch_database(spark: SparkSession) -> str:

@@ -1,11 +1,15 @@
 """Delivered CSV files as rows of raw lines, and the way back from archived lines to files."""
 
+import logging
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendsight.schemas import LOAN_COLUMNS
 from lendsight.session import scratch_folder, shuffle_tasks
 from lendsight.sources.feeds import file_stream
-from lendsight.sources.files import holds_files
+from lendsight.sources.files import exists, hidden_files
 from lendsight.sources.tables import read_table
 
 # A landing folder may state when its files were sent, in subfolders named
@@ -14,12 +18,24 @@ _STAMP = "delivered"
 
 _LINES_PER_FILE = 250_000
 
+# At the very start of a file this is the signature of its encoding, and no part of any line.
+_BYTE_ORDER_MARK = "\ufeff"
+
+_log = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of every line under a file, folder or glob pattern."""
-    if not holds_files(spark, path):
+    """``file_name`` and ``raw_line`` of every line under a file, folder or glob pattern.
+
+    Names that start with ``.`` or ``_`` are taken for unfinished uploads: they are logged and not
+    read. It is an error if no file is left.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True) if exists(spark, path) else None
+    folders = {unquote(file).rpartition("/")[0] for file in text.inputFiles()} if text else set()
+    for skipped in hidden_files(spark, [path, *(f"{folder}/[._]*" for folder in folders | {path})]):
+        _log.warning("%s is not read, because its name starts with a dot or underscore", skipped)
+    if not folders:
         raise FileNotFoundError(f"no input files at {path}")
-    text = spark.read.text(path, recursiveFileLookup=True)
     return text.select(_file_name(), F.col("value").alias("raw_line"))
 
 
@@ -49,11 +65,22 @@ def land_lines(lines: DataFrame, landing: str) -> None:
     piece = F.floor(F.col("line_id") / _LINES_PER_FILE)
     stamped = lines.withColumn(_STAMP, F.unix_micros("delivered_at"))
     files = stamped.repartition(shuffle_tasks(lines.sparkSession), _STAMP, piece)
-    files.select(_STAMP, "raw_line").write.mode("append").partitionBy(_STAMP).text(landing)
+    # A header keeps a line that itself begins with a byte order mark from opening a file.
+    line = _guarded(F.lit(True), ",".join(LOAN_COLUMNS) + "\n")
+    files.select(_STAMP, line).write.mode("append").partitionBy(_STAMP).text(landing)
 
 
 def restore_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archive of delivered lines out as text files again and return their folder."""
     folder = scratch_folder(spark, "deliveries")
-    read_table(spark, data_dir, "loan_lines").select("raw_line").write.text(folder)
+    # A first line that itself begins with a byte order mark gets another for the reader to take.
+    line = _guarded(F.monotonically_increasing_id() % 2**33 == 0, _BYTE_ORDER_MARK)
+    lines = read_table(spark, data_dir, "loan_lines").select(line)
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
     return folder
+
+
+def _guarded(is_at_risk: Column, guard: str) -> Column:
+    line = F.col("raw_line")
+    needs_guard = is_at_risk & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(needs_guard, F.concat(F.lit(guard), line)).otherwise(line).alias("raw_line")

@@ -6,24 +6,28 @@ from pyspark.sql.types import StructType
 from lendsight.schemas import LOAN_COLUMNS
 from lendsight.sources.files import replacing
 
+LOANS_CSV = "loans-csv"
+
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
 
 def write_loans_csv(loans: DataFrame, folder: str) -> None:
     """Replace a folder's files by UTF-8 CSV in the delivery format, each file with a header."""
-    replacing(loans.select(*LOAN_COLUMNS), folder).csv(
-        folder,
-        header=True,
-        encoding="UTF-8",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
-def write_json_lines(rows: DataFrame, folder: str) -> None:
+    with replacing(loans.select(*LOAN_COLUMNS), folder, LOANS_CSV) as writer:
+        writer.csv(
+            folder,
+            header=True,
+            encoding="UTF-8",
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+
+
+def write_json_lines(rows: DataFrame, folder: str, kind: str = "json-lines") -> None:
     """Replace a folder's files by shards of one JSON object per line, null fields included."""
-    replacing(rows, folder).options(**_JSON_OPTIONS).json(folder, ignoreNullFields=False)
+    with replacing(rows, folder, kind) as writer:
+        writer.options(**_JSON_OPTIONS).json(folder, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -1,13 +1,20 @@
 """Folders on whichever file system a path names: local, HDFS or an object store."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What Spark and this library leave beside their data files.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+_OUTPUT_MARKER = "_LENDSIGHT_"
+_SPARK_OUTPUT = re.compile(r"part-\d+-.*|\w+=.*")
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern matches."""
@@ -19,24 +26,66 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
-def holds_files(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob pattern matches a file, or a folder with one at any depth."""
-    file_system, _ = _locate(spark, pattern)
-    listings = (file_system.listFiles(status.getPath(), True) for status in _glob(spark, pattern))
-    return any(listing.hasNext() for listing in listings)
+def full_path(spark: SparkSession, name: str) -> str:
+    """A path with its file system, so that it means the same from any working directory."""
+    file_system, path = _locate(spark, name)
+    return file_system.makeQualified(path).toString()
+
+
+def mark(spark: SparkSession, name: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, path = _locate(spark, name)
+    file_system.createNewFile(path)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces earlier output in ``folder`` and marks its own with ``_SUCCESS``.
+def hidden_files(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """The matches that Spark's readers pass over for their name, other than markers."""
+    paths = {path for pattern in patterns for path in matching_paths(spark, pattern)}
+    names = {path: path.rpartition("/")[2] for path in sorted(paths)}
+    return [
+        path
+        for path, name in names.items()
+        if name[0] in "._" and not (_BOOKKEEPING.fullmatch(name) or name.startswith(_OUTPUT_MARKER))
+    ]
+
+
+def require_replaceable(
+    spark: SparkSession, folder: str, kind: str, inputs: Iterable[str] = ()
+) -> None:
+    """Refuse an output that overlaps an input, or holds anything but earlier output of its kind."""
+    file_system, path = _locate(spark, folder)
+    output = _comparable(full_path(spark, folder))
+    for source in map(_comparable, inputs):
+        if source.startswith(output) or output.startswith(source):
+            raise FileExistsError(f"the output {folder} overlaps the input {source}")
+    if not file_system.exists(path):
+        return
+
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    names = {found.rpartition("/")[2] for found in matching_paths(spark, f"{literal}/*")}
+    others = {name for name in names if not _BOOKKEEPING.fullmatch(name)}
+    if _OUTPUT_MARKER + kind in names:
+        others -= {_OUTPUT_MARKER + kind, *filter(_SPARK_OUTPUT.fullmatch, names)}
+    if others or file_system.getFileStatus(path).isFile():
+        raise FileExistsError(f"{folder} holds something other than the {kind} of an earlier run")
 
-    A folder with other content is refused, so that a mistyped path cannot wipe out data.
+
+def mark_output(spark: SparkSession, folder: str, kind: str) -> None:
+    """Record which kind of output a folder holds."""
+    mark(spark, f"{folder}/{_OUTPUT_MARKER}{kind}")
+
+
+@contextmanager
+def replacing(rows: DataFrame, folder: str, kind: str) -> Iterator[DataFrameWriter]:
+    """A writer that replaces earlier output of the same ``kind``, and nothing else.
+
+    The folder is marked with its kind even if the write fails, so that a rerun is let through.
     """
-    spark = rows.sparkSession
-    if not exists(spark, f"{folder}/{{_SUCCESS,_temporary}}") and (
-        exists(spark, f"{folder}/[!._]*") or _is_file(spark, folder)
-    ):
-        raise FileExistsError(f"{folder} holds something other than the output of an earlier run")
-    return rows.write.mode("overwrite").options(**MARK_SUCCESS)
+    require_replaceable(rows.sparkSession, folder, kind, map(unquote, rows.inputFiles()))
+    try:
+        yield rows.write.mode("overwrite").options(**MARK_SUCCESS)
+    finally:
+        mark_output(rows.sparkSession, folder, kind)
 
 
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -69,9 +118,8 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(path) or ()
 
 
-def _is_file(spark: SparkSession, name: str) -> bool:
-    file_system, path = _locate(spark, name)
-    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+def _comparable(path: str) -> str:
+    return re.sub("/+", "/", f"{path}/")
 
 
 def _locate(spark: SparkSession, name: str):

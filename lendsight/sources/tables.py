@@ -1,14 +1,17 @@
 """The input tables, each stored as ``<data folder>/<name>.parquet``, and small local tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendsight.schemas import INPUT_TABLES
 
+PAGE_ROWS = 1_000
+
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at a path, with the fixed schema of the named input table."""
@@ -20,12 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table of settings, refusing one that is too large to be that."""
-    fetched = rows.take(limit + 1)
-    if len(fetched) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return fetched
+def in_pages(rows: DataFrame, key: str) -> Iterator[list[Row]]:
+    """Fetch a table of settings of any length, a page at a time, in the order of a unique key."""
+    page = rows.orderBy(key).take(PAGE_ROWS)
+    while page:
+        yield page
+        if len(page) < PAGE_ROWS:
+            return
+        page = rows.where(F.col(key) > page[-1][key]).orderBy(key).take(PAGE_ROWS)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The book and its customers as a consumer sees them after a trip through each output format."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendsight.functions.loans import is_valid_loan
 from lendsight.operators.rollup import CUSTOMER_RECORDS, customer_rollup
@@ -27,6 +28,13 @@ def sink_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid loans, read back by a standard CSV reader. Null text comes back empty."""
-    folder = scratch_folder(spark, "loans-csv")
-    write_loans_csv(read_table(spark, data_dir, "loans").where(is_valid_loan()), folder)
-    return spark.read.csv(folder, LOANS, header=True, escape='"', multiLine=True).fillna("")
+    loans = read_table(spark, data_dir, "loans").where(is_valid_loan())
+    spans_lines = F.concat_ws("", "loan_id", "customer_id", "issue_date").rlike("[\r\n]")
+
+    def round_trip(multi_line: bool) -> DataFrame:
+        # A multi-line reader cannot split files, so only the rare rows that need one get it.
+        folder = scratch_folder(spark, "loans-csv")
+        write_loans_csv(loans.where(spans_lines == multi_line), folder)
+        return spark.read.csv(folder, LOANS, header=True, escape='"', multiLine=multi_line)
+
+    return round_trip(False).union(round_trip(True)).fillna("")

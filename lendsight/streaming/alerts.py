@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.functions.scoring import mean_score, risk_band
+from lendsight.functions.exact import Scales
+from lendsight.functions.scoring import risk_band
 from lendsight.operators.changes import CHANGE_ORDER, new_loans
 from lendsight.operators.ordering import OrderedRows
-from lendsight.operators.rollup import EXACT_SUMS, negated, roll_up, sums, with_contributions
+from lendsight.operators.rollup import EXACT_SUMS, SCALED_SUMS, add_up, negated, with_contributions
 from lendsight.operators.scoring import scored_book
 from lendsight.operators.skew import lookup
 from lendsight.session import pinned, scratch_folder
-from lendsight.sources.batches import BatchTable, KeyedTable
+from lendsight.sources.batches import KeyedTable
 from lendsight.sources.feeds import stream_table
 from lendsight.sources.tables import read_table
 from lendsight.streaming.job import StreamingJob
 
-_SUMS = ("loans", "weight", "weighted_score")
+_SUMS = ("loans", *SCALED_SUMS)
 
 
 class BandAlerts(StreamingJob):
@@ -24,7 +25,7 @@ class BandAlerts(StreamingJob):
     A late loan changes the score that all of its customer's later loans start from. Each batch
     therefore winds each borrower back to their earliest new message, replays them from there and
     withdraws alerts that no longer hold. Messages are kept in a table, not in per-customer state,
-    which a dealer would outgrow, and are read only as far back as the batch reaches.
+    which a dealer would outgrow, and only the buckets of the batch's borrowers are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,10 +33,12 @@ class BandAlerts(StreamingJob):
         self.customers = KeyedTable(
             spark, f"{folder}/customers", f"customer_id string, {EXACT_SUMS}", "customer_id"
         )
-        self.messages = BatchTable(
+        self.messages = KeyedTable(
             spark,
             f"{folder}/messages",
             f"customer_id string, changed_at timestamp, change_id bigint, {EXACT_SUMS}",
+            "change_id",
+            by="customer_id",
         )
         self.alerts = KeyedTable(
             spark,
@@ -43,66 +46,70 @@ class BandAlerts(StreamingJob):
             "change_id bigint, customer_id string, old_score bigint, new_score bigint, "
             "new_category string, changed_at timestamp",
             "change_id",
+            by="customer_id",
         )
 
     def open(self, loans: DataFrame) -> None:
         """Start every customer from a loan book, unless the job has been started before."""
         if not self.customers.is_started():
-            self.customers.replace(roll_up(scored_book(loans)))
+            self.customers.replace(add_up(with_contributions(scored_book(loans)), _SUMS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_contributions(new_loans(stream), _SUMS).select(self.messages.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.messages.append(rows, batch)
-        position = F.struct(*CHANGE_ORDER)
-        arrivals = self.messages.read_batch(batch).groupBy("customer_id")
-        borrowers = pinned(arrivals.agg(F.min(position).alias("replay_from"), *sums(_SUMS)))
-        ids = borrowers.select("customer_id")
+        self.messages.upsert(rows, batch)
+        position, arrivals = F.struct(*CHANGE_ORDER), self.messages.read_batch(batch)
+        earliest_arrival = F.min(position).alias("replay_from")
+        borrowers = pinned(arrivals.groupBy("customer_id").agg(earliest_arrival))
 
-        stored = self.customers.read(before=batch, matching=ids)
-        self.customers.upsert(_added(stored, borrowers), batch)
+        stored = self.customers.read(before=batch, matching=borrowers)
+        self.customers.upsert(_added(stored, arrivals), batch)
+        customers = self.customers.read_batch(batch)
 
         [micros] = borrowers.agg(F.min(F.unix_micros("replay_from.changed_at"))).first()
         earliest = F.timestamp_micros(F.lit(micros).cast("bigint"))
 
         def to_replay(table: DataFrame) -> DataFrame:
             recent = table.where(F.col("changed_at") >= earliest)
-            own = lookup(recent, borrowers.drop(*_SUMS), "customer_id")
+            own = lookup(recent, borrowers, "customer_id")
             return own.where(position >= F.col("replay_from")).drop("replay_from")
 
-        replayed = pinned(to_replay(self.messages.read()))
-        wound_back = _added(self.customers.read_batch(batch), negated(replayed, _SUMS))
-        outdated = to_replay(self.alerts.read(before=batch, matching=ids))
-        self.alerts.upsert(_replay(replayed, wound_back), batch, instead_of=outdated)
+        overtaken = to_replay(self.messages.read(before=batch, matching=borrowers))
+        replayed = pinned(overtaken).unionByName(arrivals)
+        wound_back = _added(customers, negated(replayed, _SUMS))
+        outdated = to_replay(self.alerts.read(before=batch, matching=borrowers))
+        raised = _replay(replayed, wound_back, Scales.of(customers))
+        self.alerts.upsert(raised, batch, instead_of=outdated)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("changed_at")
 
 
 def _added(customers: DataFrame, more: DataFrame) -> DataFrame:
-    both = customers.unionByName(more.select(customers.columns))
-    return both.groupBy("customer_id").agg(*sums(_SUMS))
+    return add_up(customers.unionByName(more.select(customers.columns)), _SUMS)
 
 
-def _replay(messages: DataFrame, customers: DataFrame) -> DataFrame:
+def _replay(messages: DataFrame, customers: DataFrame, scales: Scales) -> DataFrame:
     """The messages that change an existing customer's band, with the scores before and after."""
-    # A customer's starting sums have no time, which sorts first. Like a very first loan, they
-    # have nothing before them and so raise no alert.
+    # A customer's starting sums have no time, which sorts first.
     timeline = messages.unionByName(customers, allowMissingColumns=True)
-    ordered = OrderedRows.per_key(timeline, "customer_id", CHANGE_ORDER)
-    running = ordered.with_running_sums({f"new_{name}": F.col(name) for name in _SUMS}).rows
-
-    scores = {
-        f"{when}_score": mean_score(F.col(f"{when}_weighted_score"), F.col(f"{when}_weight"))
-        for when in ("old", "new")
+    parts = {
+        name: {f"{name}_{place}": part for place, part in enumerate(scales.parts(name))}
+        for name in SCALED_SUMS
     }
+    values = {"new_loans": F.col("loans"), **parts["weight"], **parts["weighted_score"]}
+    running = OrderedRows.per_key(timeline, "customer_id", CHANGE_ORDER).with_running_sums(values)
+
+    new_weight, new_weighted = (scales.total(map(F.col, parts[name])) for name in SCALED_SUMS)
+    old_weight, old_weighted = map(scales.without, (new_weight, new_weighted), SCALED_SUMS)
     is_rebanded = risk_band(F.col("old_score")) != F.col("new_category")
     return (
-        running.withColumns({f"old_{name}": F.col(f"new_{name}") - F.col(name) for name in _SUMS})
-        .withColumns(scores)
+        running.rows.where(F.col("change_id").isNotNull() & (F.col("new_loans") > 1))
+        .withColumn("old_score", scales.mean_score(old_weighted, old_weight))
+        .withColumn("new_score", scales.mean_score(new_weighted, new_weight))
         .withColumn("new_category", risk_band(F.col("new_score")))
-        .where((F.col("old_loans") > 0) & is_rebanded)
+        .where(is_rebanded)
     )
 
 

@@ -11,7 +11,13 @@ from lendsight.operators.ingest import (
     is_rejected,
     rejected_lines,
 )
-from lendsight.operators.rollup import CUSTOMER_COLUMNS, CUSTOMERS, roll_up
+from lendsight.operators.rollup import (
+    CUSTOMER_COLUMNS,
+    CUSTOMER_SUMS,
+    add_up,
+    customers_from,
+    with_contributions,
+)
 from lendsight.operators.scoring import scored_book
 from lendsight.session import cached, scratch_folder
 from lendsight.sources.batches import BatchTable
@@ -54,11 +60,14 @@ class ScoredLoanStream(StreamingJob):
 class CustomerTableStream(UpsertingJob):
     """Keeps each customer's totals, score and category current. State is one row of sums each."""
 
-    schema = CUSTOMERS
-    key = ("customer_id",)
+    schema = CUSTOMER_SUMS
+    key = ("customer_id", "scale")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return roll_up(scored_book(accepted_loans(check_lines(stream)))).select(*CUSTOMER_COLUMNS)
+        return add_up(with_contributions(scored_book(accepted_loans(check_lines(stream)))))
+
+    def result(self) -> DataFrame:
+        return customers_from(self.table.read()).select(*CUSTOMER_COLUMNS)
 
 
 class RejectMonitor(UpsertingJob):

@@ -3,16 +3,16 @@
 The state store holds each loan's latest change, so an older message never overwrites a newer one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendsight.functions.exact import Scales, magnitude_of, shifted
 from lendsight.functions.loans import customer_key, is_valid_loan
 from lendsight.functions.scoring import TIERED
 from lendsight.operators.changes import each_message_once, latest_states, loan_states
 from lendsight.operators.rollup import (
     EXACT_SUMS,
-    STANDING_SUMS,
-    exact_total,
+    SCALED_SUMS,
     negated,
     sums,
     with_contributions,
@@ -28,7 +28,10 @@ from lendsight.streaming.job import StreamingJob, UpsertingJob
 ACTIVE, CANCELLED, INVALID = "active", "cancelled", "invalid"
 
 _HOLDING = "customer_id string, loan_amount double, credit_risk_score bigint"
-_CATEGORY_SUMS = ("count", "total_loans", "weight")
+# An unrounded amount is exactly ``units`` times 1024 to the power ``magnitude``.
+_PRINCIPAL = "magnitude int, units decimal(38,0)"
+_CUSTOMER_SUMS = ("loans", "units", *SCALED_SUMS)
+_CATEGORY_SUMS = ("count", "units")
 
 
 def _with_status(states: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ class LiveCategoryReport(StreamingJob):
     """Republishes the category report as loans are added, amended, cancelled or moved.
 
     Each batch takes the changed loans' old values off their customers' sums and adds the new
-    ones, then does the same for those customers and their categories. The sums are in fixed
-    point, so they do not drift however long the job runs.
+    ones, then does the same for those customers and their categories. All sums are whole
+    numbers, kept apart by the size of the amounts, so they stay exact however long the job runs.
     """
 
     output_mode = "update"
@@ -73,13 +76,13 @@ class LiveCategoryReport(StreamingJob):
         self.customers = KeyedTable(
             spark,
             f"{folder}/customers",
-            f"customer_id string, total_loans double, {EXACT_SUMS}",
+            f"customer_id string, {_PRINCIPAL}, {EXACT_SUMS}",
             "customer_id",
         )
         self.report = KeyedTable(
             spark,
             f"{folder}/report",
-            "overall_risk_category string, count bigint, total_loans double, weight decimal(38,0)",
+            f"overall_risk_category string, count bigint, {_PRINCIPAL}",
             "overall_risk_category",
         )
 
@@ -89,7 +92,7 @@ class LiveCategoryReport(StreamingJob):
             return
         book = scored_book(loans)
         self.holdings.replace(book)
-        self.customers.replace(_per_customer(with_contributions(book)))
+        self.customers.replace(_per_customer(_contributions(book)))
         self._publish(_by_category(self.customers.read()), OPENING)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -99,11 +102,11 @@ class LiveCategoryReport(StreamingJob):
         self.holdings.upsert(rows, batch, delete_if=F.col("status") != ACTIVE)
         changed = self.holdings.read_batch(batch)
         replaced = self.holdings.read(before=batch, matching=changed.select("loan_id"))
-        added = with_contributions(changed.where(F.col("loan_amount").isNotNull()), STANDING_SUMS)
-        taken_back = negated(with_contributions(replaced, STANDING_SUMS), STANDING_SUMS)
+        added = _contributions(changed.where(F.col("loan_amount").isNotNull()))
+        taken_back = negated(_contributions(replaced), _CUSTOMER_SUMS)
         net = pinned(_per_customer(added.unionByName(taken_back)))
 
-        before = pinned(self.customers.read(before=batch, matching=net.select("customer_id")))
+        before = pinned(self.customers.read(before=batch, matching=net))
         has_left = F.col("loans") == 0
         self.customers.upsert(_per_customer(before.unionByName(net)), batch, delete_if=has_left)
         after = self.customers.read_batch(batch).where(~has_left)
@@ -112,22 +115,34 @@ class LiveCategoryReport(StreamingJob):
         self._publish(moves.unionByName(self.report.read(before=batch)), batch)
 
     def result(self) -> DataFrame:
-        mean = (exact_total() / F.col("count")).alias("avg_loan_amount")
-        return self.report.read().select("overall_risk_category", "count", mean)
+        customers = F.sum("count").over(Window.partitionBy("overall_risk_category"))
+        part = shifted(F.col("units").cast("double") / customers, F.col("magnitude"))
+        parts = self.report.read().withColumn("avg_loan_amount", part)
+        return parts.groupBy("overall_risk_category").agg(*sums(["count", "avg_loan_amount"]))
 
     def _publish(self, contributions: DataFrame, batch: int) -> None:
-        categories = contributions.groupBy("overall_risk_category").agg(*sums(_CATEGORY_SUMS))
-        self.report.replace(categories.where(F.col("count") > 0), batch)
+        parts = contributions.groupBy("overall_risk_category", "magnitude")
+        self.report.replace(parts.agg(*sums(_CATEGORY_SUMS)).where(F.col("units") > 0), batch)
+
+
+def _contributions(holdings: DataFrame) -> DataFrame:
+    amount = F.col("loan_amount")
+    units = shifted(amount, -magnitude_of(amount)).cast("bigint").cast("decimal(28,0)")
+    scaled = with_contributions(holdings, ["loans", *SCALED_SUMS])
+    return scaled.withColumns({"magnitude": magnitude_of(amount), "units": units})
 
 
 def _per_customer(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("customer_id").agg(*sums(STANDING_SUMS))
+    return contributions.groupBy("customer_id", "magnitude", "scale").agg(*sums(_CUSTOMER_SUMS))
 
 
-def _by_category(customers: DataFrame) -> DataFrame:
-    """What each customer contributes to the sums of their category."""
-    counted = with_standing(customers).withColumn("count", F.lit(1))
-    return counted.select("overall_risk_category", *_CATEGORY_SUMS)
+def _by_category(parts: DataFrame) -> DataFrame:
+    """What each customer's one or few rows contribute to the sums of their category."""
+    scales, customer = Scales.of(parts), Window.partitionBy("customer_id")
+    is_first = F.col("magnitude") == F.min("magnitude").over(customer)
+    totals = {name: scales.sum(name, customer) for name in SCALED_SUMS}
+    counted = with_standing(parts.withColumns({**totals, "count": is_first.cast("int")}), scales)
+    return counted.select("overall_risk_category", "magnitude", *_CATEGORY_SUMS)
 
 
 def stream_loan_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

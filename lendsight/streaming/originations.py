@@ -10,16 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendsight.functions.dates import is_within, seconds_between, time_slot
-from lendsight.operators.changes import (
-    ARRIVAL,
-    each_message_once,
-    has_loan_id,
-    is_cancellation,
-    memory_of,
-    new_loans,
-)
+from lendsight.functions.loans import is_valid_loan
+from lendsight.functions.scoring import TIERED
+from lendsight.operators.changes import each_message_once, has_loan_id, is_cancellation, new_loans
 from lendsight.operators.rollup import sums
-from lendsight.session import scratch_folder
+from lendsight.operators.skew import join_in_tiles
+from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import BatchTable, KeyedTable
 from lendsight.sources.feeds import stream_table
 from lendsight.streaming.job import StreamingJob, UpsertingJob
@@ -55,71 +51,82 @@ class HourlyOriginations(UpsertingJob):
         )
 
 
-class BorrowingBursts(UpsertingJob):
+class BorrowingBursts(StreamingJob):
     """Finds runs of two or more loans by one customer with no gap over 30 minutes.
 
     A session window would sort all of a dealer's loans in one task. Loans in the same half-hour
-    slot always share a burst, so the stream only sums per slot, and bursts are chained from slots.
+    slot always share a run, so a batch is summed per slot first. Its slots are then chained with
+    just those stored runs that come within 30 minutes of the borrower's new loans.
     """
 
-    schema = f"{_BURSTS}, slot bigint"
-    key = ("customer_id", "slot")
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bursts = KeyedTable(
-            spark, f"{folder}/bursts", _BURSTS, "customer_id", key_repeats=True
-        )
+        self.runs = KeyedTable(spark, f"{folder}/runs", _BURSTS, "customer_id", "first_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            new_loans(stream.where(F.col("customer_id") != ""))
-            .groupBy("customer_id", time_slot(F.col("changed_at"), BURST_GAP).alias("slot"))
+        loans = new_loans(stream.where(F.col("customer_id") != ""))
+        return loans.select("customer_id", "changed_at", "loan_amount")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        slots = pinned(
+            rows.groupBy("customer_id", time_slot(F.col("changed_at"), BURST_GAP))
             .agg(
                 F.min("changed_at").alias("first_at"),
                 F.max("changed_at").alias("last_at"),
                 F.count("*").alias("loans"),
                 F.sum("loan_amount").alias("total_loans"),
             )
+            .select(self.runs.columns)
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        super().store(rows, batch)
-        # A late loan can join two bursts, so a customer's bursts are replaced together.
-        borrowers = self.table.read_batch(batch).select("customer_id")
-        self.bursts.upsert(_chain_slots(self.table.read(matching=borrowers)), batch)
+        spans = slots.groupBy("customer_id")
+        spans = spans.agg(F.min("first_at").alias("from"), F.max("last_at").alias("to"))
+        near = pinned(
+            self.runs.read(before=batch, matching=slots)
+            .join(spans, "customer_id")
+            .where(is_within(BURST_GAP, F.col("last_at"), F.col("from")))
+            .where(is_within(BURST_GAP, F.col("to"), F.col("first_at")))
+            .select(self.runs.columns)
+        )
+        self.runs.upsert(_chained(slots.union(near)), batch, instead_of=near)
 
     def result(self) -> DataFrame:
-        return self.bursts.read()
+        return self.runs.read().where(F.col("loans") > 1)
 
 
-def _chain_slots(slots: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("customer_id").orderBy("slot")
-    is_break = ~is_within(BURST_GAP, F.lag("last_at").over(in_time), F.col("first_at"))
+def _chained(runs: DataFrame) -> DataFrame:
+    """Merge runs that overlap or nearly touch. A customer has at most two per half hour."""
+    in_time = Window.partitionBy("customer_id").orderBy("first_at")
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("is_break", is_break)
-        .withColumn("burst", F.count_if("is_break").over(in_time))
-        .groupBy("customer_id", "burst")
+        runs.withColumn("is_break", ~is_within(BURST_GAP, reached, F.col("first_at")))
+        .withColumn("run", F.count_if("is_break").over(in_time))
+        .groupBy("customer_id", "run")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             *sums(["loans", "total_loans"]),
         )
-        .where(F.col("loans") > 1)
     )
 
 
 class EarlyCancellations(StreamingJob):
     """Pairs new loans with cancellations made within 72 hours, whichever message arrives first.
 
-    The join key holds a 72-hour slot and a salt besides the id. A message is thus compared only
-    with those near it in time, and an id that is announced very often is shared between ``salts``
-    tasks. Each cancellation is kept once per salt, and the number must stay the same for a folder.
+    Each message is stored once, in a table bucketed by loan. A batch forms only the pairs in which
+    it has a part. The join key holds a 72-hour slot, so a message meets only those near it in time,
+    and an id that crowds a slot is split on both sides.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.salts = salts
+        self.messages = KeyedTable(
+            spark,
+            f"{folder}/messages",
+            "change_id bigint, loan_id string, changed_at timestamp, is_cancelled boolean, "
+            "loan_amount double, credit_risk_score bigint",
+            "change_id",
+            by="loan_id",
+        )
         self.pairs = BatchTable(
             spark,
             f"{folder}/pairs",
@@ -128,49 +135,51 @@ class EarlyCancellations(StreamingJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        named = stream.where(has_loan_id())
-        memory = memory_of(stream)
-        shared = ["loan_id", "change_id", "changed_at", *([ARRIVAL] if memory else [])]
-        slot = time_slot(F.col("changed_at"), COOLING_OFF)
-        loans = new_loans(named).select(
-            *shared,
-            slot.alias("slot"),
-            F.pmod(F.hash("change_id"), F.lit(self.salts)).alias("salt"),
-            "loan_amount",
-            "credit_risk_score",
-        )
-        cancellations = (
-            each_message_once(named.where(is_cancellation()))
-            .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .select(*shared, "slot", F.explode(F.lit(list(range(self.salts)))).alias("salt"))
-        )
-
-        opened, cancelled = F.col("loan.changed_at"), F.col("cancel.changed_at")
-        on = [F.col(f"loan.{key}") == F.col(f"cancel.{key}") for key in ("loan_id", "slot", "salt")]
-        on += [opened <= cancelled, is_within(COOLING_OFF, opened, cancelled)]
-        if memory:
-            arrived, reach = F.col(f"loan.{ARRIVAL}"), F.expr(f"INTERVAL '{memory}'")
-            on.append(F.col(f"cancel.{ARRIVAL}").between(arrived - reach, arrived + reach))
+        is_new_loan = (F.col("change_type") == "new") & is_valid_loan()
         return (
-            loans.alias("loan")
-            .join(cancellations.alias("cancel"), on)
-            .select(
-                F.col("loan.change_id").alias("new_change_id"),
-                F.col("cancel.change_id").alias("cancel_change_id"),
-                "loan.loan_id",
-                "loan_amount",
-                "credit_risk_score",
-                seconds_between(opened, cancelled).alias("seconds_open"),
-            )
+            each_message_once(stream.where(has_loan_id() & (is_new_loan | is_cancellation())))
+            .withColumn("is_cancelled", is_cancellation())
+            .withColumn("credit_risk_score", F.when(is_new_loan, TIERED.score()))
+            .select(self.messages.columns)
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.pairs.append(rows, batch)
+        self.messages.upsert(rows, batch)
+        fresh = self.messages.read_batch(batch)
+        earlier = pinned(self.messages.read(before=batch, matching=fresh))
+        self.pairs.append(pair_with_cancellations(fresh, earlier), batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
 
+def pair_with_cancellations(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a new loan and an early cancellation of which at least one is ``fresh``."""
+    is_fresh, slot = F.col("is_fresh"), time_slot(F.col("changed_at"), COOLING_OFF)
+    messages = fresh.withColumn("is_fresh", F.lit(True))
+    messages = messages.unionByName(earlier.withColumn("is_fresh", F.lit(False)))
+    loans = messages.where(~F.col("is_cancelled")).withColumn("slot", slot)
+    partners = F.when(is_fresh, F.lit([True, False])).otherwise(F.lit([True]))
+    cancellations = (
+        messages.where("is_cancelled")
+        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .select(
+            "loan_id",
+            "slot",
+            F.explode(partners).alias("is_fresh"),
+            F.col("change_id").alias("cancel_change_id"),
+            F.col("changed_at").alias("cancelled_at"),
+        )
+    )
+    opened, cancelled = F.col("changed_at"), F.col("cancelled_at")
+    return (
+        join_in_tiles(loans, cancellations, ["loan_id", "slot", "is_fresh"])
+        .where((opened <= cancelled) & is_within(COOLING_OFF, opened, cancelled))
+        .withColumnRenamed("change_id", "new_change_id")
+        .withColumn("seconds_open", seconds_between(opened, cancelled))
+    )
+
+
 def stream_hourly_originations(spark: SparkSession, data_dir: str) -> DataFrame:
     """New lending per hour and risk category once the whole feed has streamed through."""
     job = HourlyOriginations(spark, scratch_folder(spark, "hourly-originations"))
