@@ -1,5 +1,6 @@
 """The jobs that maintain stored tables, run more than once and with changes out of order."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from lendsight.plans.loan_files import export_csv, loans_csv_export
 from lendsight.plans.loan_history import LoanHistory, loan_version_history
 from lendsight.plans.monthly_store import MonthlyStore
 from lendsight.schemas import LOAN_COLUMNS
+from lendsight.sources.batches import BUCKETS_SETTING
 from lendsight.sources.tables import read_table
 from tests.support import (
     HEADER_LINE,
@@ -23,6 +25,7 @@ from tests.support import (
     file_states,
     frame,
     loan,
+    opened_paths,
     plain_sql_result,
     write_tables,
 )
@@ -68,13 +71,35 @@ def test_refreshed_customers_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     changes = read_table(spark, awkward_dir, "loan_changes")
     for part in in_overlapping_parts(changes):
         table.open(loans)
-        table.refresh(loans, part)
+        table.refresh(part)
     assert_same_rows(table.customers.read(), rebuilt)
-    table.refresh(loans, changes)
+    table.refresh(changes)
     assert_same_rows(table.customers.read(), rebuilt)
     assert files.items() <= file_states(tmp_path).items()
 
 
+def test_one_message_reads_one_bucket_of_each_table(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, "6")
+    rows = [loan(str(number), str(number % 50)) for number in range(200)]
+    book, table = LoanBook(spark, f"{tmp_path}/book"), CustomerTable(spark, f"{tmp_path}/table")
+    history = LoanHistory(spark, f"{tmp_path}/history")
+    book.open(frame(spark, "loans", rows))
+    table.open(frame(spark, "loans", rows))
+    history.record(
+        frame(spark, "loan_changes", [change(int(row[0]), "new", 0, row) for row in rows])
+    )
+
+    message = frame(spark, "loan_changes", [change(900, "amend", 5, loan("7", "7", 1.0))])
+    with opened_paths() as paths:
+        book.merge(message)
+        history.record(message)
+        assert_same_rows(
+            table.refresh(message).select("customer_id", "new_total_loans"), [("7", 30_001.0)]
+        )
+    touched = set(re.findall(r"(\S+)/_batches/snapshot=-1(\S*)", " ".join(paths)))
+    assert len(touched) == len(dict(touched)) == 5 and all(bucket for _, bucket in touched)
+
+
 def test_late_changes_take_their_place_in_the_history(spark, awkward_dir, tmp_path):
     history = LoanHistory(spark, str(tmp_path))
     for part in in_overlapping_parts(read_table(spark, awkward_dir, "loan_changes")):

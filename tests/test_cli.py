@@ -1,9 +1,15 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from lendsight import cli
-from lendsight.plans.loan_book import LoanBook, loan_book_merge
+from lendsight.plans.loan_book import loan_book_merge
 from lendsight.plans.loan_history import LoanHistory
 from lendsight.plans.monthly_store import MonthlyStore, scored_loans_by_month
+from lendsight.plans.published import read_named
 from lendsight.portfolio.exposure import top_exposures
 from lendsight.queries import QUERIES
 from lendsight.streaming.alerts import BandAlerts, stream_band_alerts
@@ -33,10 +39,26 @@ def test_generate_load_and_report(run, tmp_path):
     assert any("2025-01-02 03:04:05" in part.read_text() for part in tmp_path.glob("json/part-*"))
 
 
+def test_another_process_finds_a_table_by_its_name(run, spark):
+    lines = "--lines {data}/loan_lines.parquet"
+    run(f"load-archive {lines} --output lasting.customers")
+    assert "recovered" in run(f"replay {lines} --table lasting.customers")
+    warehouse = f"--conf spark.sql.warehouse.dir={spark.conf.get('spark.sql.warehouse.dir')}"
+    later = subprocess.run(
+        [sys.executable, "-m", "lendsight", "report", "--table", "lasting.customers"],
+        cwd=Path(cli.__file__).parent.parent,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"--master local[1] {warehouse} pyspark-shell"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert later.stdout.count(" Risk") == 3, later.stderr
+
+
 def test_book_maintenance(run, spark, small_dir, tmp_path):
     loans, changes = "--loans {data}/loans.parquet", "--changes {data}/loan_changes.parquet"
-    run(f"merge-book {loans} {changes} --output {{out}}/book")
-    merged = LoanBook(spark, f"{tmp_path}/book").valid_loans()
+    run(f"merge-book {loans} {changes} --output {{out}}/book --publish-as cli.book")
+    merged = read_named(spark, "cli.book")
     assert_same_rows(merged, plain_sql_result(loan_book_merge, small_dir))
 
     run(f"store-by-month {loans} --output {{out}}/months")
@@ -46,6 +68,7 @@ def test_book_maintenance(run, spark, small_dir, tmp_path):
 
     run(f"record-history {changes} --output {{out}}/history")
     assert not LoanHistory(spark, f"{tmp_path}/history").versions().isEmpty()
+    assert "High Risk" in run(f"restate {loans} --history {{out}}/history --at 2025-03-10")
     assert "update" in run(f"refresh {loans} {changes} --output {{out}}/customers")
     run(f"export {loans} --output {{out}}/csv")
     assert (tmp_path / "csv" / "_SUCCESS").exists()

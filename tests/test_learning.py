@@ -216,7 +216,9 @@ def test_tuned_parameters_really_give_the_planned_split(spark, medium_dir):
 
 
 def test_search_improves_steadily_from_a_model_that_rates_everyone_high_risk(spark, small_dir):
-    path = search_parameters(read_book(spark, small_dir), {"flat": FLAT}, tolerance=0, max_steps=3)
+    path = search_parameters(
+        read_book(spark, small_dir), [("flat", FLAT)], tolerance=0, max_steps=3
+    )
     misplaced = [row.misplaced_share for row in path.orderBy("step").collect()]
     assert misplaced == sorted(set(misplaced), reverse=True)
     assert misplaced[0] > 0.6 and misplaced[-1] < 0.01
@@ -226,6 +228,6 @@ def test_search_nudges_single_parameters_when_rescaling_cannot_help(spark):
     rates = [3.0] * 3 + [8.0] * 4 + [15.0] * 3
     book = book_of(spark, [loan(customer=str(n), rate=rate) for n, rate in enumerate(rates)])
     blind = replace(FLAT, base_low=730.0, base_mid=730.0, base_high=730.0, rate_weight=0.0)
-    path = search_parameters(book, {"blind to rates": blind}).orderBy("step").collect()
+    path = search_parameters(book, [("blind to rates", blind)]).orderBy("step").collect()
     assert {row.move for row in path[1:]} == {"raise base_low", "lower base_high"}
     assert path[-1].misplaced_share == 0

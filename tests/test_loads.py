@@ -5,25 +5,34 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendsight.functions.scoring import FLAT
-from lendsight.operators.ingest import typed_loans
 from lendsight.operators.rollup import (
     BOOK_DATE,
+    CUSTOMER_COLUMNS,
     CUSTOMER_RECORDS,
-    customer_records,
     customer_rollup,
 )
-from lendsight.operators.scoring import scored_book
 from lendsight.plans.customer_load import (
     job_flat_to_json,
     job_tiered_to_table,
     load_to_json,
     load_to_table,
+    report_table,
 )
-from lendsight.plans.incremental_load import IncrementalLoad
+from lendsight.plans.incremental_load import IncrementalLoad, job_incremental_load
+from lendsight.plans.loan_files import generate_csv
 from lendsight.stages.customers import customer_output_record
 from lendsight.stages.outputs import sink_json_lines, sink_table_overwrite
-from tests.support import HEADER_LINE, assert_same_rows, file_states, plain_sql_result, write_lines
+from tests import exact_model
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    HEADER_LINE,
+    START,
+    assert_same_rows,
+    file_states,
+    plain_sql_result,
+    write_lines,
+    write_tables,
+)
 
 STAMP = "processing_timestamp"
 
@@ -44,9 +53,66 @@ def test_main_job_builds_the_table_and_stamps_it_with_the_run_time(spark, awkwar
     assert started <= stamp <= datetime.now(UTC) and stamp.microsecond == 0
 
 
-def test_file_job_scores_with_the_flat_model(spark, awkward_dir):
-    expected = customer_records(scored_book(typed_loans(spark, awkward_dir), FLAT))
-    assert_same_rows(job_flat_to_json(spark, awkward_dir).drop(STAMP), expected.drop(STAMP))
+@pytest.mark.parametrize(
+    ("job", "score"), [
+        (job_tiered_to_table, exact_model.tiered), (job_flat_to_json, exact_model.flat)
+    ]
+)
+def test_both_jobs_match_the_rules_in_plain_python(spark, awkward_dir, job, score):
+    loans = exact_model.parsed(line[-1] for line in awkward_tables()["loan_lines"])
+    expected = list(exact_model.customer_rows(loans, score))
+    assert_same_rows(job(spark, awkward_dir).select(*CUSTOMER_COLUMNS), expected)
+
+
+def test_from_a_file_to_a_report_worked_out_by_hand(spark, tmp_path):
+    scores = {
+        "1,ann,2000,3,36,2024-01-01": 755,
+        "2,bo,10000,5,60,2024-01-01": 735,
+        "3,bo,30000,8,12,2024-01-01": 593,
+        "4,cy,20000,12,120,2024-01-01": 476,
+        "5,di,4000,6,24,2024-01-01": 714,
+        "6,di,-4000,1,24,2024-01-01": None,
+    }
+    load_to_table(spark, write_lines(tmp_path / "in.csv", [HEADER_LINE, *scores]), "by_hand")
+    customers = spark.table("by_hand").select("customer_id", "avg_risk_score")
+    assert dict(customers.collect()) == {
+        "ann": 755, "bo": (735 + 3 * 593) // 4, "cy": 476, "di": 714
+    }
+    assert report_table(spark, "by_hand").collect() == [
+        ("High Risk", 2, 30_000),
+        ("Low Risk", 1, 2000),
+        ("Medium Risk", 1, 4000),
+    ]
+
+
+@pytest.mark.parametrize("job", [job_tiered_to_table, job_incremental_load])
+def test_an_archived_byte_order_mark_means_the_same_on_every_line(spark, tmp_path, job):
+    lines = [(number, "f", "b", START, "\ufeffloan_id,bom,100,5,12,d") for number in range(2)]
+    customers = job(spark, write_tables(tmp_path, loan_lines=lines))
+    assert_same_rows(customers.select("customer_id", "total_loans"), [("bom", 200.0)])
+
+
+def test_markers_and_hidden_files_are_no_input(spark, tmp_path, caplog):
+    load_to_table(spark, write_lines(tmp_path / "a.csv", ["1,ann,100,5,12,"]), "guarded")
+    for name in ("_SUCCESS", "_b.csv"):
+        write_lines(tmp_path / "in" / name, ["2,bo,7,5,12,"])
+    with pytest.raises(FileNotFoundError):
+        load_to_table(spark, str(tmp_path / "in"), "guarded")
+    assert "_b.csv is not read" in caplog.text and "_SUCCESS" not in caplog.text
+    assert_same_rows(spark.table("guarded").select("customer_id"), [("ann",)])
+
+
+def test_no_job_writes_over_its_input_or_the_files_of_another(spark, tmp_path):
+    source, book = str(tmp_path / "in_rejects"), str(tmp_path / "book")
+    generate_csv(spark, 20, 0, source)
+    spark.range(3).write.parquet(book)
+    files = file_states(tmp_path)
+    for output in (source, f"{source}/inside", str(tmp_path), str(tmp_path / "in"), book):
+        with pytest.raises(FileExistsError):
+            load_to_json(spark, source, output)
+    with pytest.raises(FileExistsError):
+        generate_csv(spark, 20, 0, book)
+    assert file_states(tmp_path) == files
 
 
 @pytest.mark.parametrize("stored", [sink_table_overwrite, sink_json_lines])

@@ -42,7 +42,8 @@ def test_weighted_score_is_exact_at_every_size(spark):
         *[loan(customer="beyond 64 bits", amount=1e21, rate=3.0)] * 3,
         loan(customer="tipped by a cent", amount=1e21, rate=3.0),
         loan(customer="tipped by a cent", amount=0.01, rate=15.0),
-        loan(customer="beyond the limit", amount=1e300, rate=3.0),
+        loan(customer="beyond any decimal", amount=1e300, rate=3.0),
+        loan(customer="beyond any decimal", amount=1e298, rate=15.0),
         loan(customer="no weight", amount=4e-7),
     ]
     scores = roll_up(book_of(spark, loans)).select("customer_id", "avg_risk_score")
@@ -50,7 +51,7 @@ def test_weighted_score_is_exact_at_every_size(spark):
         "749.99 in doubles": 750,
         "beyond 64 bits": 706,
         "tipped by a cent": 705,
-        "beyond the limit": 706,
+        "beyond any decimal": 703,
         "no weight": 0,
     }
 

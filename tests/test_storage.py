@@ -11,10 +11,10 @@ from lendsight.session import (
     scratch_folder,
     scratch_scope,
 )
-from lendsight.sources.batches import BatchTable, KeyedTable
-from lendsight.sources.catalog import replace_table
+from lendsight.sources.batches import BUCKETS_SETTING, BatchTable, KeyedTable
+from lendsight.sources.catalog import open_table, replace_table
 from lendsight.sources.files import exists, replacing
-from lendsight.sources.tables import collect_bounded, local_table
+from lendsight.sources.tables import local_table
 from tests.support import assert_same_rows, file_states
 
 PAIRS = "key string, value bigint"
@@ -48,19 +48,38 @@ def test_an_unrelated_table_or_odd_name_is_refused(spark, pairs):
         replace_table(pairs(), "a`; DROP TABLE b")
 
 
-def test_only_earlier_output_is_replaced(spark, tmp_path):
-    notes = tmp_path / "notes.txt"
-    notes.write_text("keep me")
-    for path in (tmp_path, notes):
-        with pytest.raises(FileExistsError):
-            replacing(spark.range(1), str(path))
+def test_a_forgotten_table_is_found_at_its_last_finished_version(spark):
+    for size in range(1, 4):
+        replace_table(spark.range(size), "Lasting.Numbers")
+    with pytest.raises(Exception, match="stop"):
+        replace_table(failing_midway(spark), "lasting.numbers")
+    spark.sql("DROP TABLE lasting.numbers")
+    assert_same_rows(open_table(spark, "lasting.numbers"), spark.range(3))
+    assert spark.sql("SELECT * FROM lasting.numbers").count() == 3
+
+
+def test_only_earlier_output_of_the_same_kind_is_replaced(spark, tmp_path):
+    def write(rows, path, kind="numbers"):
+        with replacing(rows, str(path), kind) as writer:
+            writer.parquet(str(path))
 
-    folder = str(tmp_path / "out")
-    replacing(spark.range(5), folder).parquet(folder)
+    notes, foreign, folder = tmp_path / "notes.txt", tmp_path / "foreign [1]", tmp_path / "out"
+    notes.write_text("keep me")
+    spark.range(1).write.parquet(str(foreign))
+    write(spark.range(5), folder)
     with pytest.raises(Exception, match="stop"):
-        replacing(failing_midway(spark), folder).parquet(folder)
-    replacing(spark.range(2), folder).parquet(folder)
-    assert spark.read.parquet(folder).count() == 2
+        write(failing_midway(spark), folder)
+    write(spark.range(2), folder)
+
+    files = file_states(tmp_path)
+    for path, kind in [
+        (tmp_path, "numbers"), (notes, "numbers"), (foreign, "numbers"), (folder, "other")
+    ]:
+        with pytest.raises(FileExistsError, match="something other"):
+            write(spark.range(1), path, kind)
+    with pytest.raises(FileExistsError, match="overlaps"):
+        write(spark.read.parquet(str(folder)), folder)
+    assert file_states(tmp_path) == files and spark.read.parquet(str(folder)).count() == 2
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path, pairs):
@@ -68,7 +87,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path, pairs):
     assert_same_rows(table.read(), [])
     for batch in (0, 1, 1, 2):
         table.append(pairs(("a", batch)), batch)
-    (tmp_path / "batch=2" / "_SUCCESS").unlink()
+    (tmp_path / "_batches" / "batch=2" / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
     assert_same_rows(table.read(before=1), [("a", 0)])
 
@@ -99,17 +118,47 @@ def test_upserts_replace_whole_keys_and_leave_other_files_alone(spark, tmp_path,
     assert files.items() <= file_states(tmp_path).items()
 
 
-def test_snapshots_supersede_old_batches_but_allow_a_redo(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", snapshot_every=2)
+def test_compaction_supersedes_old_batches_but_allows_a_redo(spark, tmp_path, pairs, configure):
+    configure(BUCKETS_SETTING, "1")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", compact_after=2)
     for batch in (0, 1, 2, 3, 3):
         table.upsert(pairs(("latest", batch), (str(batch), batch)), batch)
 
     assert_same_rows(table.read(), [("latest", 3), *((str(n), n) for n in range(4))])
     assert_same_rows(table.read(before=3), [("latest", 2), *((str(n), n) for n in range(3))])
-    assert all("snapshot=3" in path for path in table.read().inputFiles())
-    assert [Path(folder).name for folder in table.superseded()] == ["batch=0", "batch=1"]
+    assert all("compacted=3" in path for path in table.read().inputFiles())
+    assert [Path(folder).parent.name for folder in table.superseded()] == ["batch=0", "batch=1"]
     assert table.next_batch() == 4
 
+    for batch in (4, 5):
+        table.upsert(pairs(), batch, instead_of=table.read(before=4))
+    assert_same_rows(table.read(), [])
+
+
+def test_lookups_and_compaction_keep_to_their_buckets(spark, tmp_path, pairs, configure):
+    def buckets_of(paths):
+        return {Path(path).parent.name for path in paths}
+
+    configure(BUCKETS_SETTING, "5")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", compact_after=2)
+    table.replace(pairs(*((str(n), n) for n in range(100))))
+    configure(BUCKETS_SETTING, "3")
+    opening = file_states(tmp_path)
+    for batch in range(3):
+        table.upsert(pairs(("7", -batch)), batch)
+
+    written = file_states(tmp_path).keys() - opening
+    assert len(buckets_of(opening)) == 5 and len(buckets_of(written)) == 1
+    assert any("compacted=1" in str(path) for path in written)
+    assert opening.items() <= file_states(tmp_path).items()
+    for repeats in (1, 100):
+        found = table.read(matching=pairs(*[("7", 0)] * repeats))
+        assert_same_rows(found, [("7", -2)])
+        assert buckets_of(found.inputFiles()) == buckets_of(written)
+    assert_same_rows(table.read(), [(str(n), -2 if n == 7 else n) for n in range(100)])
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
 
 def test_scratch_data_goes_when_its_scope_ends(spark):
     with scratch_scope(spark):
@@ -132,8 +181,3 @@ def test_default_settings_yield_to_the_session(spark):
     with default_settings(spark, {chosen: "3", unset: "7"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "7")
     assert spark.conf.get(unset, None) is None
-
-
-def test_a_large_table_is_not_taken_for_settings(spark):
-    with pytest.raises(ValueError, match="at most 5 profiles"):
-        collect_bounded(spark.range(6), 5, "profiles")

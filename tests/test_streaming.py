@@ -127,6 +127,22 @@ def test_a_running_job_republishes_the_report_as_changes_arrive(spark, tmp_path,
         running.stop()
 
 
+def test_the_report_stays_exact_beside_vast_and_tiny_amounts(spark, tmp_path, arrive):
+    job = live_book.LiveCategoryReport(spark, str(tmp_path / "job"))
+    loans = [loan("1", "ann", 1e60), loan("2", "ann", 2e22), loan("3", "bo", 4e-7)]
+    job.open(frame(spark, "loans", loans))
+    report = job.catch_up(arrive([change(1, "cancel", 0, loan("1"))]))
+    assert sorted(report.collect()) == [("High Risk", 1, 4e-7), ("Medium Risk", 1, 2e22)]
+
+
+def test_an_ordinary_cancellation_is_stored_once(spark, tmp_path, arrive):
+    job = originations.EarlyCancellations(spark, str(tmp_path / "job"))
+    job.catch_up(arrive([change(2, "cancel", 9, loan())] * 2))
+    pairs = job.catch_up(arrive([change(1, "new", 0, loan()), change(2, "cancel", 9, loan())]))
+    assert_same_rows(pairs.select("new_change_id", "cancel_change_id"), [(1, 2)])
+    assert_same_rows(job.messages.read().select("change_id"), [(1,), (2,)])
+
+
 def test_bounded_memory_still_drops_repeats_and_keeps_late_messages(spark, tmp_path, arrive):
     job = originations.HourlyOriginations(spark, str(tmp_path / "job"))
     recent, year_old = change(1, "new", 0, loan()), change(2, "new", -525_600, loan())

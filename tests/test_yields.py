@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from lendsight.operators.scoring import read_book
+from lendsight.portfolio import yields
 from lendsight.portfolio.yields import customer_yield, effective_annual_rate
 from tests.support import loan, write_tables
 
@@ -50,12 +51,26 @@ def test_pools_of_very_unlike_loans(spark, tmp_path):
     pools = {
         "mostly free": [(1e9, 0.0, 360), (0.01, 1900.0, 1)],
         "short and endless": [(500.0, 1e5, 1), (1e6, 1e-7, 10**12)],
-        "pooled long terms": [(1000.0 + n, 0.01 + n / 1000, 10**5 + n) for n in range(30)],
+        "long terms a month apart": [(1000.0 + n, 0.01 + n / 1000, 10**5 + n) for n in range(30)],
     }
     loans = [loan("1", name, *each) for name, pool in pools.items() for each in pool]
     solved = customer_yield(spark, write_tables(tmp_path, loans=loans))
     assert dict(solved.select("customer_id", "annual_yield").collect()) == {
-        name: pytest.approx(exact_yield(pool), rel=1e-8, abs=0) for name, pool in pools.items()
+        name: pytest.approx(exact_yield(pool), rel=1e-11, abs=0) for name, pool in pools.items()
+    }
+
+
+def test_a_customer_with_very_many_terms_is_solved_across_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(yields, "POOLS_PER_ROW", 5)
+    pools = {
+        "many": [(1000.0 + n, 2.0 + n, 3 + 7 * n) for n in range(30)],
+        "many and free": [(10.0, 0.0, 10 + n) for n in range(9)],
+        "few": [(500.0, 9.0, 12), (700.0, 4.0, 360)],
+    }
+    loans = [loan("1", name, *each) for name, pool in pools.items() for each in pool]
+    solved = customer_yield(spark, write_tables(tmp_path, loans=loans))
+    assert {row.customer_id: (row.loans, row.annual_yield) for row in solved.collect()} == {
+        name: (len(pool), close_to(exact_yield(pool))) for name, pool in pools.items()
     }
 
 
