@@ -27,8 +27,8 @@ def is_cancellation() -> Column:
 def forgetting_after(stream: DataFrame, period: str) -> DataFrame:
     """Let jobs on this stream forget a message a period such as ``"8 days"`` after it arrived.
 
-    That bounds their state. It is safe if neither a repeat of a message nor a message to be
-    matched with it arrives later than that. No message is ever dropped for being late.
+    That bounds their state. It is safe if no repeat of a message arrives later than that. No
+    message is ever dropped for being late.
     """
     arrival = F.current_timestamp().alias(ARRIVAL, metadata={"memory": period})
     return stream.select("*", arrival).withWatermark(ARRIVAL, period)

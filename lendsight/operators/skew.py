@@ -3,6 +3,7 @@
 Which keys are taken for hot only picks the route of a row; the result is the same for any choice.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +45,11 @@ def lookup(
 
     # The hot keys share a fixed number of salts by their size, which bounds the repeated rows.
     per_row = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession) / sum(hot.values())
-    shares = {value: 1 + int(size * per_row) for value, size in hot.items()}
-    share = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), n) for value, n in shares.items()))
-    salts = F.when(_is_among(key, list(hot)), share).otherwise(1)
+    by_salts = defaultdict(list)
+    for value, size in hot.items():
+        by_salts[1 << int(size * per_row).bit_length()].append(value)
+    shares = (F.when(_is_among(key, values), count) for count, values in by_salts.items())
+    salts = F.coalesce(*shares, F.lit(1))
 
     numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))

@@ -1,5 +1,6 @@
 """Session set-up, and shared scratch storage that outlives any single executor."""
 
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -64,7 +65,7 @@ def _application_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared and not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _own_folder_in(spark, shared or spark.conf.get("spark.sql.warehouse.dir"))
+    return _own_folder_in(spark, shared or f"file:{tempfile.gettempdir()}")
 
 
 @contextmanager
