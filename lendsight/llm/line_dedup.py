@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lendsight.llm.components import find
 from lendsight.llm.corpus import document_key, fingerprint, read_corpus, recounted
-from lendsight.llm.frames import let, staged
-from lendsight.llm.similar_sets import Similarity, similar_components
+from lendsight.llm.frames import attach, let, staged
+from lendsight.llm.similar_sets import Similarity, in_stars, similar_components, star_edges
 from lendsight.session import pinned
 
 SHINGLE_CHARACTERS = 9
@@ -18,6 +18,11 @@ SIMILAR_LINES = Similarity(threshold=0.8, rows=4, recall=0.99)
 _CHARACTER_BYTES = 4
 # Shingles are hashed this many to a row, so that they share one update of the line's minima.
 _SHINGLES_PER_ROW = 8
+# A binned hash holds its bin above this many bits of value.
+_VALUE_BITS = 48
+_EMPTY_BIN = 1 << _VALUE_BITS
+
+_KEY_FIELDS = ("is_unnamed", "doc_id", "digest")
 
 
 def drop_similar_lines(
@@ -64,25 +69,36 @@ def _kept_lines(texts: DataFrame, width: int, similarity: Similarity) -> DataFra
     """The numbers of the ``kept`` lines of each document that keeps any."""
     signed = _with_buckets(_distinct_lines(texts), width, similarity)
     lines = pinned(signed.withColumn("node", F.monotonically_increasing_id()))
-    places = lines.select("node", "key", "number")
+    stars = star_edges(lines.select("node", F.explode("buckets").alias("bucket")))
+    candidates = pinned(in_stars(lines.drop("buckets"), stars))
+    forest = similar_components(
+        stars, _texts_at(candidates, texts), lambda line: _shingles(line, width), similarity
+    )
+
+    place, rooted = F.struct("key", "number"), find(candidates, forest)
+    firsts = rooted.groupBy("root").agg(F.min(place).alias("first"))
+    later = attach(rooted, firsts, "root").where(place != F.col("first"))
+    dropped = later.select("key.*", F.col("number").alias("dropped"))
+    return (
+        lines.select("key.*", "number")
+        .unionByName(dropped, allowMissingColumns=True)
+        .groupBy(*reversed(_KEY_FIELDS))
+        .agg(F.array_except(F.collect_list("number"), F.collect_list("dropped")).alias("kept"))
+        .where(F.size("kept") > 0)
+        .select(F.struct(*_KEY_FIELDS).alias("key"), "kept")
+    )
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = places.join(nodes, "node", "left_semi").groupBy("key")
-        wanted = wanted.agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
 
-        def picked(split: Column) -> Column:
-            return F.transform(
-                "wanted",
-                lambda at: F.struct(at["node"].alias("node"), split[at["number"]].alias("text")),
-            )
+def _texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of the line at each node's place. A document is split once for all of them."""
+    wanted = places.groupBy("key").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
 
-        found = texts.join(wanted, "key").select(F.inline(let(F.split("text", "\n"), picked)))
-        return found.distinct()
+    def picked(lines: Column) -> Column:
+        return F.transform(
+            "wanted", lambda at: F.struct(at.node.alias("node"), lines[at.number].alias("text"))
+        )
 
-    buckets = lines.select("node", F.explode("buckets").alias("bucket"))
-    forest = similar_components(buckets, texts_of, lambda line: _shingles(line, width), similarity)
-    firsts = find(places, forest).groupBy("root").agg(F.min(F.struct("key", "number")).alias("at"))
-    return firsts.select("at.*").groupBy("key").agg(F.collect_list("number").alias("kept"))
+    return texts.join(wanted, "key").select(F.inline(let(F.split("text", "\n"), picked))).distinct()
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -99,44 +115,66 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _with_buckets(lines: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Band the MinHash signature of each line.
+    """Band the MinHash signature of each line: its smallest shingle hash in each of many bins.
 
     Lines are already partitioned by their hash, so the minima need no shuffle, and shingles live
-    only inside one generated loop. Each ordering of the hashes is an XOR with a fixed mask.
+    only inside one generated loop.
     """
     wide, start = F.col("wide"), F.col("start")
-    last = _last_start(wide, width)
+    last, rows, bins = _last_start(wide, width), similarity.rows, similarity.rows * similarity.bands
     hashes = {
-        f"hash_{step}": _shingle(wide, F.least(start + step * _CHARACTER_BYTES, last), width)
+        f"hash_{step}": F.shiftrightunsigned(
+            _shingle(wide, F.least(start + step * _CHARACTER_BYTES, last), width), 64 - _VALUE_BITS
+        )
+        * bins
         for step in range(_SHINGLES_PER_ROW)
     }
-    masks = random.Random(0)
+    bins_hit = F.expr(" | ".join(f"shiftleft(1L, int({name} >> {_VALUE_BITS}))" for name in hashes))
+
+    def minimum(number: int) -> Column:
+        # Clearing this bin's number leaves its own hashes below those of all other bins.
+        cleared = ", ".join(f"{name} ^ {number << _VALUE_BITS}" for name in hashes)
+        smallest = f"min(least({cleared})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)"
+        return F.expr(f"least({smallest}, {_EMPTY_BIN})")
 
-    def minimum() -> Column:
-        mask = masks.randrange(-(2**63), 2**63)
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
+    def bucket(first: int) -> Column:
+        return F.xxhash64(F.lit(first), F.slice("signature", first + 1, rows))
 
-    bands = [
-        F.xxhash64(*(minimum() for _ in range(similarity.rows))) for _ in range(similarity.bands)
-    ]
     starts = F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))
-    key = ["is_unnamed", "doc_id", "digest"]
     return (
         lines.withColumn("wide", F.encode("line", "UTF-32"))
         .withColumn("start", F.explode(starts))
         .withColumns(hashes)
-        .groupBy("high", "low", *key, "number")
-        .agg(F.array(*bands).alias("buckets"))
-        .select(F.struct(*key).alias("key"), "number", "buckets")
+        .withColumn("bins_hit", bins_hit)
+        .groupBy("high", "low", *_KEY_FIELDS, "number")
+        .agg(F.array(*map(minimum, range(bins))).alias("minima"))
+        .withColumn("signature", _densified(F.col("minima"), bins))
+        .withColumn("buckets", F.array(*map(bucket, range(0, bins, rows))))
+        .select(F.struct(*_KEY_FIELDS).alias("key"), "number", "buckets")
     )
 
 
+def _densified(minima: Column, bins: int) -> Column:
+    """Let each empty bin borrow from the first filled one in a random order of its own."""
+    draw = random.Random(0)
+    orders = F.from_json(
+        F.lit(str([draw.sample(range(bins), bins) for _ in range(bins)])), "array<array<int>>"
+    )
+
+    def filled(value: Column, number: Column) -> Column:
+        lenders = F.filter(orders[number], lambda other: minima[other] != _EMPTY_BIN)
+        return F.when(value == _EMPTY_BIN, minima[lenders[0]]).otherwise(value)
+
+    has_gaps = F.array_contains(minima, _EMPTY_BIN)
+    return F.when(has_gaps, F.transform(minima, filled)).otherwise(minima)
+
+
 def _shingles(line: Column, width: int) -> Column:
     def hashes(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHARACTER_BYTES))
         return F.transform(starts, lambda start: _shingle(wide, start, width))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+    return let(F.encode(line, "UTF-32"), hashes)
 
 
 def _shingle(wide: Column, start: Column, width: int) -> Column:

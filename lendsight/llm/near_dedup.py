@@ -9,7 +9,7 @@ from lendsight.llm.components import find
 from lendsight.llm.corpus import document_key, read_corpus
 from lendsight.llm.frames import attach, let, over_texts, staged
 from lendsight.llm.one_permutation import SKETCH, sketch
-from lendsight.llm.similar_sets import Similarity, similar_components
+from lendsight.llm.similar_sets import Similarity, in_stars, similar_components, star_edges
 from lendsight.session import pinned
 
 SHINGLE_WORDS = 5
@@ -46,19 +46,19 @@ def drop_near_duplicates(
     """
     groups = _with_leaders(documents, width, similarity)
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    leaders = groups.where(F.col("key") == F.col("leader"))
-    return rows.dropDuplicates(["key"]).join(leaders.select("key").distinct(), "key").select("row.*")
+    leaders = groups.where(F.col("key") == F.col("leader")).select("key").distinct()
+    return rows.dropDuplicates(["key"]).join(leaders, "key").select("row.*")
 
 
 def word_shingles(text: Column, width: int) -> Column:
-    """The set of a text that has words, as strings."""
+    """All shingles of a text that has words, as strings."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
         return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
 
-    return F.array_distinct(let(F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0), runs))
+    return let(F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0), runs)
 
 
 def _with_leaders(documents: DataFrame, width: int, similarity: Similarity) -> DataFrame:
@@ -75,14 +75,10 @@ def _with_leaders(documents: DataFrame, width: int, similarity: Similarity) -> D
             .agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-
-        def texts_of(nodes: DataFrame) -> DataFrame:
-            wanted = sets.join(nodes, "node", "left_semi")
-            return texts.join(wanted, "key").select("node", "text").distinct()
-
-        buckets = sets.select("node", F.explode("buckets").alias("bucket"))
+        stars = star_edges(sets.select("node", F.explode("buckets").alias("bucket")))
+        candidates = texts.join(in_stars(sets, stars), "key").select("node", "text").distinct()
         forest = similar_components(
-            buckets, texts_of, lambda text: word_shingles(text, width), similarity
+            stars, candidates, lambda text: word_shingles(text, width), similarity
         )
         rooted = find(sets.select("set_hash", "key", "node"), forest)
         leaders = rooted.groupBy("root").agg(F.min("key").alias("leader"))

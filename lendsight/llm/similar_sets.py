@@ -1,9 +1,9 @@
 """From MinHash buckets to components of similar texts, in DataFrame operations only.
 
-Each bucket becomes a star: its members are compared with one hub, so a bucket of m texts costs m - 1
-comparisons. A member that is too far from the hub may still be close to another member. Those links
-are found exactly, without pairing a star's members, from how each differs from the star's majority.
-Two texts that share a bucket and reach the threshold thus always end in one component.
+Each bucket becomes a star: its members are compared with one hub, so a bucket of m texts costs
+m - 1 comparisons. A member that is too far from the hub may still be close to another member. Those
+links are found exactly, from an index of how the members differ from their majority. Two texts that
+share a bucket and reach the threshold thus always end in one component.
 """
 
 import math
@@ -18,6 +18,9 @@ from lendsight.llm.components import union_find
 from lendsight.llm.frames import attach
 from lendsight.session import pinned
 
+# Up to this many members, a few direct comparisons for each are cheaper than an index.
+SMALL_STAR = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,31 +53,35 @@ class Similarity:
 
 
 def similar_components(
-    buckets: DataFrame,
-    texts_of: Callable[[DataFrame], DataFrame],
-    shingles: Callable[[Column], Column],
-    similarity: Similarity,
+    stars: DataFrame, texts: DataFrame, shingles: Callable[[Column], Column], similarity: Similarity
 ) -> DataFrame:
-    """The ``union_find`` forest of the nodes that verified links connect.
+    """The ``union_find`` forest of the nodes of ``star_edges`` that verified links connect.
 
-    ``buckets`` has a row of ``node`` and ``bucket`` for each band, and is read twice. ``texts_of``
-    turns a table of nodes into one of ``node`` and ``text``. ``shingles`` is a text's full set.
+    ``texts`` has the ``text`` of each such ``node``, and ``shingles`` lists all of a text's.
     """
-    stars = pinned(star_edges(buckets))
-    nodes = stars.select(F.explode(F.array("hub", "node")).alias("node"))
-    spokes = pinned(_compared(stars, pinned(texts_of(nodes)), shingles, similarity))
+    spokes = pinned(_compared(stars, pinned(texts), shingles, similarity))
     links = spokes.where("is_linked").select("node", F.col("hub").alias("other"))
-    members = pinned(_recentred(spokes, similarity))
-    if not members.isEmpty():
-        links = links.unionByName(_links_between_members(members, similarity))
+    members = pinned(_in_doubt(spokes))
+    small, large = (members.where((members.members > SMALL_STAR) == side) for side in (False, True))
+    if not small.isEmpty():
+        pairs = small.join(_as_other(small), "hub").where("camp < other_camp")
+        links = links.union(pinned(_linked(pairs, similarity)))
+    if not large.isEmpty():
+        links = links.union(_links_by_index(pinned(_recentred(large, similarity)), similarity))
     return union_find(links)
 
 
+def in_stars(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is a hub or a member of any star."""
+    return rows.join(stars.select(F.explode(F.array("hub", "node")).alias("node")), "node", "semi")
+
+
 def star_edges(buckets: DataFrame) -> DataFrame:
     """One row of ``hub``, its ``weight`` and ``node`` for each other member of a hub's buckets.
 
-    A bucket's hub is the member whose buckets are largest in all. In a group of near copies that is
-    a text close to the original, so it links to most of them and all bands agree on it.
+    ``buckets`` has a row of ``node`` and ``bucket`` for each band, and is read twice. A bucket's
+    hub is the member whose buckets are largest in all. In a group of near copies that is a text
+    close to the original, so it links to most of them and all bands agree on it.
     """
     shared = pinned(buckets.groupBy("bucket").count().where(F.col("count") > 1))
     nodes = pinned(
@@ -86,7 +93,7 @@ def star_edges(buckets: DataFrame) -> DataFrame:
     heaviest = F.max(F.struct("weight", F.col("node").alias("hub")))
     hubs = members.groupBy("bucket").agg(heaviest.alias("best")).select("bucket", "best.*")
     edges = attach(members.drop("weight"), hubs, "bucket").where(F.col("node") != F.col("hub"))
-    return edges.select("hub", "weight", "node").distinct()
+    return pinned(edges.select("hub", "weight", "node").distinct())
 
 
 def _compared(
@@ -94,24 +101,26 @@ def _compared(
 ) -> DataFrame:
     """Verify each edge on full sets, and keep the ``difference`` between them."""
     hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    sets = (
+    size = F.size(F.array_distinct("own"))
+    total_size = 2 * F.col("size") - F.size("added") + F.size("missing")
+    return (
         stars.join(hub_texts, "hub")
         .join(texts, "node")
         .withColumns({"own": shingles(F.col("text")), "central": shingles(F.col("hub_text"))})
-        .withColumn("difference", _either_but_not_both("own", "central"))
+        .select(
+            *stars.columns,
+            size.alias("size"),
+            F.array_except("own", "central").alias("added"),
+            F.array_except("central", "own").alias("missing"),
+        )
+        .withColumn("difference", F.concat("added", "missing"))
+        .withColumn("is_linked", similarity.slack(total_size, F.size("difference")) >= 0)
+        .drop("added", "missing")
     )
-    slack = similarity.slack(F.size("own") + F.size("central"), F.size("difference"))
-    return sets.select(
-        *stars.columns, F.size("own").alias("size"), "difference", (slack >= 0).alias("is_linked")
-    )
-
 
-def _recentred(spokes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of stars that leave a doubt, with their difference from the star's majority.
 
-    Two sets differ exactly where their differences from any third set do, and near copies differ
-    little from their majority. Members of one ``camp`` are already known to be connected.
-    """
+def _in_doubt(spokes: DataFrame) -> DataFrame:
+    """The members of stars that may hide a link. Those of one ``camp`` are already connected."""
     doubtful = (
         spokes.groupBy("hub")
         .agg(F.count("*").alias("members"), F.min("is_linked").alias("is_settled"))
@@ -119,7 +128,25 @@ def _recentred(spokes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     camps = spokes.where("is_linked").groupBy("node")
     camps = camps.agg(F.max(F.struct("weight", "hub"))["hub"].alias("camp"))
-    members = pinned(attach(attach(spokes, doubtful, "hub"), camps, "node", how="left"))
+    members = attach(attach(spokes, doubtful, "hub"), camps, "node", how="left")
+    camp = F.coalesce("camp", "node").alias("camp")
+    return members.select("hub", "members", "node", camp, "size", "difference")
+
+
+def _as_other(members: DataFrame) -> DataFrame:
+    described = members.select("hub", "node", "camp", "size", "difference")
+    return described.toDF("hub", "other", "other_camp", "other_size", "other_difference")
+
+
+def _linked(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify pairs. Two sets differ exactly where their differences from any third set do."""
+    apart = F.size(_either_but_not_both("difference", "other_difference"))
+    slack = similarity.slack(F.col("size") + F.col("other_size"), apart)
+    return pairs.where(slack >= 0).select("node", "other")
+
+
+def _recentred(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Turn differences from the hub into the smaller ones from the star's majority."""
     # The hub differs from the majority in at most twice as many shingles as from a mean member.
     majorities = (
         members.select("hub", "members", F.explode("difference").alias("shingle"))
@@ -130,15 +157,14 @@ def _recentred(spokes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.collect_list("shingle").alias("majority"))
     )
     difference = F.coalesce(_either_but_not_both("difference", "majority"), "difference")
-    camp = F.coalesce("camp", "node")
     return (
         attach(members, majorities, "hub", how="left")
-        .select("hub", "node", "size", camp.alias("camp"), difference.alias("difference"))
+        .select("hub", "node", "camp", "size", difference.alias("difference"))
         .withColumn("slack", similarity.slack(F.col("size"), F.size("difference")))
     )
 
 
-def _links_between_members(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_by_index(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect all members of a star that reach the threshold with each other.
 
     A pair whose slacks add up to zero or more is linked even if its differences are disjoint, and
@@ -150,17 +176,9 @@ def _links_between_members(members: DataFrame, similarity: Similarity) -> DataFr
     anchored = members.join(pinned(anchors), "hub")
     camp = F.when(is_anchored, F.col("anchor.camp")).otherwise(F.col("camp"))
     pairs = _overlapping_pairs(pinned(_prefixes(anchored.withColumn("camp", camp), similarity)))
-
-    own = members.select("hub", "node", "size", "difference")
-    others = own.toDF("hub", "other", "other_size", "other_difference")
-    apart = F.size(_either_but_not_both("difference", "other_difference"))
-    verified = (
-        pairs.join(own, ["hub", "node"])
-        .join(others, ["hub", "other"])
-        .where(similarity.slack(F.col("size") + F.col("other_size"), apart) >= 0)
-    )
+    pairs = pairs.join(members, ["hub", "node"]).join(_as_other(members), ["hub", "other"])
     certain = anchored.where(is_anchored).select("node", F.col("anchor.node").alias("other"))
-    return pinned(certain.unionByName(verified.select("node", "other")))
+    return pinned(certain.union(_linked(pairs, similarity)))
 
 
 def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,11 +190,11 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
         "hub", "node", "camp", "size", "slack", "apart", F.explode("difference").alias("shingle")
     )
     repeated = entries.groupBy("hub", "shingle").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("hub", "node").orderBy(F.desc("count"), "shingle")
+    commonest_first = Window.partitionBy("node", "hub").orderBy(F.desc("count"), "shingle")
     size, apart, remaining = F.col("size"), F.col("apart"), F.col("remaining")
     largest_partner = F.ceil(size / similarity.threshold)
     return (
-        attach(entries, repeated, "hub", "shingle")
+        attach(entries, repeated, "shingle", "hub")
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(similarity.slack(size + largest_partner, apart - remaining) >= 0)
         .withColumn("best_slack", similarity.slack(size, apart - 2 * remaining))
@@ -193,16 +211,16 @@ def _overlapping_pairs(prefixes: DataFrame) -> DataFrame:
         prefixes.groupBy("hub", "shingle", "camp")
         .agg(F.count("*").alias("count"), F.max("best_slack").alias("offer"))
         .groupBy("hub", "shingle")
-        .agg(F.max(F.struct("count", "camp"))["camp"].alias("leader"), F.max("offer").alias("offer"))
+        .agg(F.max(F.struct("count", "camp")).camp.alias("leader"), F.max("offer").alias("offer"))
     )
-    probes = attach(prefixes, leaders, "hub", "shingle").where(
+    probes = attach(prefixes, leaders, "shingle", "hub").where(
         (F.col("camp") != F.col("leader")) & (F.col("slack") + F.col("offer") >= 0)
     )
     partners = prefixes.select(
         "hub", "shingle", F.struct("node", "camp", "slack", "best_slack").alias("partner")
     )
     return (
-        probes.join(partners, ["hub", "shingle"])
+        probes.join(partners, ["shingle", "hub"])
         .where(F.col("camp") != F.col("partner.camp"))
         .where(F.col("slack") + F.col("partner.best_slack") >= 0)
         .where(F.col("best_slack") + F.col("partner.slack") >= 0)
