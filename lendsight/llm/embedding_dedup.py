@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendsight.llm.components import find, union_find
 from lendsight.llm.corpus import fingerprint, read_corpus
 from lendsight.llm.frames import attach, staged
 from lendsight.llm.small_world import SmallWorld
 from lendsight.llm.vectors import as_matrix, is_usable, unit_rows
+from lendsight.operators.components import find, union_find
 from lendsight.session import pinned, shuffle_tasks
 
 _HASH = "struct<high: long, low: long>"
@@ -42,8 +42,8 @@ class GraphSearch:
     threshold: float = 0.93
     shard_vectors: int = 8192
     beam: int = 16
-    recall: float = 0.99
-    audit_queries: int = 128
+    recall: float = 0.995
+    audit_queries: int = 256
 
 
 def group_similar_vectors(vectors: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -69,8 +69,9 @@ def group_similar_vectors(vectors: DataFrame, search: GraphSearch = GraphSearch(
         rooted = find(rows.select("vec_id", "node"), union_find(found))
         rooted = pinned(attach(rooted, degrees, "node", how="left"))
         leaders = rooted.where(F.col("root").isNotNull()).groupBy("root")
+        leaders = leaders.agg(F.min("vec_id").alias("leader"))
         component_id = F.coalesce("leader", "vec_id")
-        return attach(rooted, leaders.agg(F.min("vec_id").alias("leader")), "root", how="left").select(
+        return attach(rooted, leaders, "root", how="left").select(
             "vec_id",
             F.coalesce("links", F.lit(0)).alias("n_links"),
             component_id.alias("component_id"),
@@ -108,7 +109,7 @@ def _indexed_shards(rows: DataFrame, search: GraphSearch) -> DataFrame:
 def _searched(shards: DataFrame, search: GraphSearch) -> DataFrame:
     """Per pair of shards and linked node: its number of ``links``, and an ``other`` it reaches."""
     partners = F.explode(F.sequence("shard", F.col("shards") - 1))
-    others = shards.select("space", F.col("shard").alias("partner"), F.col("content").alias("other"))
+    others = shards.select("space", "shard", "content").toDF("space", "partner", "other")
     pairs = shards.withColumn("partner", partners).join(others, ["space", "partner"])
     other = F.when(F.col("shard") != F.col("partner"), F.col("other"))
 
@@ -135,13 +136,15 @@ def _compare(one: pa.StructScalar, other: pa.StructScalar, search: GraphSearch)
         return np.sum(np.broadcast_to(copies, linked.shape), axis=1, where=linked)
 
     first, second = graph_of(one), graph_of(other)
-    linked = second.links(first.vectors, audited_beam(second, first.vectors, search))
+    beam = audited_beam(second, first.vectors, search)
     if one is other:
+        linked = first.links(first.vectors, beam, starts=first.host)
         linked |= linked.T
         np.fill_diagonal(linked, True)
         nodes, links = one["nodes"].values, links_per_row(linked, one) - 1
         roots = _first_rows_reached(linked, np.flatnonzero(links))[: len(nodes)]
     else:
+        linked = second.links(first.vectors, beam)
         linked |= first.links(second.vectors, audited_beam(first, second.vectors, search)).T
         nodes = pa.concat_arrays([one["nodes"].values, other["nodes"].values])
         links = np.concatenate([links_per_row(linked, other), links_per_row(linked.T, one)])

@@ -49,11 +49,12 @@ class SmallWorld:
         np.savez(stored := io.BytesIO(), self.host, *self.layers)
         return stored.getvalue()
 
-    def links(self, queries: np.ndarray, beam: int) -> np.ndarray:
+    def links(self, queries: np.ndarray, beam: int, starts: np.ndarray | None = None) -> np.ndarray:
         """Which vectors each query finds at or above the threshold, verified in double precision.
 
-        A query whose beam holds nothing but links is searched again with twice the beam. A beam
-        as wide as the shard is a scan of it.
+        Queries descend from the top layer, unless ``starts`` names a node near each. One whose beam
+        holds nothing but links is searched again with twice the beam. A beam as wide as the shard
+        is a scan of it.
         """
         linked = np.zeros((len(queries), len(self.vectors)), bool)
         walked = self.vectors.astype(np.float32)
@@ -65,7 +66,10 @@ class SmallWorld:
                 result[:] = block @ self.vectors.T >= self.threshold
                 continue
             rounded = block.astype(np.float32)
-            entries = _descend(walked, self.layers[:-1], rounded)
+            if starts is None:
+                entries = _descend(walked, self.layers[:-1], rounded)
+            else:
+                entries = starts[start:][:QUERY_BLOCK]
             found, cosines = _search(walked, self.layers[-1], rounded, entries, beam)
             reached = np.zeros((len(block), len(walked) + 1), bool)
             np.put_along_axis(reached, found, cosines >= reach, axis=1)
@@ -73,7 +77,7 @@ class SmallWorld:
             is_close = block @ self.vectors[columns].T >= self.threshold
             result[:, columns] = is_close & reached[:, self.host[columns]]
             if (is_crowded := cosines[:, -1] >= self.threshold).any():
-                result[is_crowded] |= self.links(block[is_crowded], 2 * beam)
+                result[is_crowded] |= self.links(block[is_crowded], 2 * beam, found[is_crowded, 0])
         return linked
 
     def _new_layer(self, size: int) -> np.ndarray:
@@ -91,7 +95,8 @@ class SmallWorld:
             entries = _descend(walked, self.layers if inserted >= above else [], walked[batch])
             found, cosines = _search(walked, links, walked[batch], entries, BUILD_BEAM)
             earlier = np.tri(len(batch), k=-1, dtype=bool)
-            cosines = np.hstack([cosines, np.where(earlier, walked[batch] @ walked[batch].T, -np.inf)])
+            among_batch = np.where(earlier, walked[batch] @ walked[batch].T, -np.inf)
+            cosines = np.hstack([cosines, among_batch])
             found = np.hstack([found, np.tile(batch, (len(batch), 1))])
 
             for row in np.flatnonzero((batch >= above) & (cosines.max(axis=1) >= self.threshold)):
@@ -165,7 +170,11 @@ def _diverse(
 
 
 def _link_back(
-    links: np.ndarray, weights: np.ndarray, batch: np.ndarray, chosen: np.ndarray, cosines: np.ndarray
+    links: np.ndarray,
+    weights: np.ndarray,
+    batch: np.ndarray,
+    chosen: np.ndarray,
+    cosines: np.ndarray,
 ) -> None:
     """Let each chosen node link back, in place of its weakest such link if that is weaker."""
     rows, places = np.nonzero(chosen != _NO_NODE)
@@ -176,4 +185,5 @@ def _link_back(
         wins = cosines[offers] > weights[served, weakest]
         slots = served[wins], weakest[wins]
         links[slots], weights[slots] = sources[offers[wins]], cosines[offers[wins]]
-        sources, targets, cosines = (np.delete(rest, offers) for rest in (sources, targets, cosines))
+        waiting = np.delete(np.arange(len(targets)), offers)
+        sources, targets, cosines = sources[waiting], targets[waiting], cosines[waiting]
