@@ -1,18 +1,19 @@
 """Vector bin packing of examples into training sequences.
 
 A sequence has three capacities: tokens, segments and loss-bearing tokens. The dot-product heuristic
-(Panigrahy et al., 2011) fills one sequence at a time with the example whose demands best match what
-is still free. Each task packs its own rows in pools of bounded size, so nothing is shuffled.
+(Panigrahy et al., 2011) brings an example together with the sequence whose free room best matches
+its demands. Each task packs its own rows in pools of bounded size, so nothing is shuffled.
 """
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,8 @@ _PIECE_COLUMNS = (
     "sequence_tokens long, loss_tokens long, token_ids binary, loss_mask binary"
 )
 _SEQUENCES_PER_PARTITION = 1 << 33
+# Within this factor of the fewest sequences possible, no second packing is tried.
+_GOOD_ENOUGH = 1.02
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,7 @@ class Limits:
 PRETRAINING = Limits(tokens=1024, segments=128, min_gap=8)
 
 
-@dataclass(frozen=True)
-class _Piece:
+class _Piece(NamedTuple):
     doc_id: object
     doc_tokens: int
     start: int
@@ -72,9 +74,11 @@ class _Piece:
         """The longest head within both allowances, and the rest. Either may be empty."""
         losses = np.flatnonzero(self.bears_loss[:tokens])
         at = int(losses[loss_tokens]) if len(losses) > loss_tokens else min(tokens, len(self.ids))
-        head = replace(self, ids=self.ids[:at], bears_loss=self.bears_loss[:at])
-        rest = replace(self, start=self.start + at, ids=self.ids[at:], bears_loss=self.bears_loss[at:])
-        return head, rest
+        origin = self.doc_id, self.doc_tokens
+        return (
+            _Piece(*origin, self.start, self.ids[:at], self.bears_loss[:at]),
+            _Piece(*origin, self.start + at, self.ids[at:], self.bears_loss[at:]),
+        )
 
 
 def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -88,11 +92,11 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     any other, and ties go to the earlier row. Null ids are left out, and an example without ids
     has no piece. A token whose mask entry is null or missing bears loss. Other columns are ignored.
     """
-    tokens = F.zip_with(
-        "token_ids",
-        F.coalesce("loss_mask", F.array()),
-        lambda token, loss: F.struct(token.alias("id"), F.coalesce(loss, F.lit(True)).alias("loss")),
-    )
+
+    def marked(token: Column, bears_loss: Column) -> Column:
+        return F.struct(token.alias("id"), F.coalesce(bears_loss, F.lit(True)).alias("bears_loss"))
+
+    tokens = F.zip_with("token_ids", F.coalesce("loss_mask", F.array()), marked)
     tokens = F.filter(tokens, lambda token: token["id"].isNotNull())
 
     def read(batch: pa.RecordBatch) -> Iterator[_Piece]:
@@ -171,23 +175,52 @@ def _pools(examples: Iterable[_Piece], limits: Limits) -> Iterator[list[_Piece]]
 
 
 def _place(pool: list[_Piece], limits: Limits) -> list[list[_Piece]]:
-    sequences = [[piece] for piece in pool if len(piece.ids) == limits.tokens]
+    full = [[piece] for piece in pool if len(piece.ids) == limits.tokens]
     pool = [piece for piece in pool if len(piece.ids) < limits.tokens]
     capacity = np.array(limits.capacity, float)
     demands = np.array([piece.demand for piece in pool], float).reshape(-1, 3).T.copy()
+    needed = demands.sum(axis=1) / capacity
     # Demands and room count as shares of a sequence, and the scarcer a capacity the more.
-    weights = demands.sum(axis=1) / capacity**3
-    is_waiting = np.ones(len(pool), bool)
+    weights, fewest = needed / capacity**2, math.ceil(needed.max())
+    groups = _one_by_one(demands, capacity, weights)
+    if len(groups) > _GOOD_ENOUGH * fewest:
+        groups = min(groups, _side_by_side(demands, capacity, weights, fewest), key=len)
+    return full + [[pool[number] for number in group] for group in groups]
+
+
+def _one_by_one(demands: np.ndarray, capacity: np.ndarray, weights: np.ndarray) -> list[list[int]]:
+    """Fill each sequence in turn with the pieces of largest dot product, as suits one limit."""
+    is_waiting, groups = np.ones(demands.shape[1], bool), []
     while is_waiting.any():
-        room, fits, sequence = capacity.copy(), is_waiting.copy(), []
+        room, fits, group = capacity.copy(), is_waiting.copy(), []
         while fits.any():
             best = np.argmax((weights * room) @ demands * fits)
-            sequence.append(pool[best])
+            group.append(best)
             room -= demands[:, best]
             is_waiting[best] = fits[best] = False
             fits &= (demands <= room[:, None]).all(axis=0)
-        sequences.append(sequence)
-    return sequences
+        groups.append(group)
+    return groups
+
+
+def _side_by_side(
+    demands: np.ndarray, capacity: np.ndarray, weights: np.ndarray, fewest: int
+) -> list[list[int]]:
+    """Give each piece, largest first, to the open sequence of largest dot product.
+
+    With the ``fewest`` possible open from the start, large pieces spread out and leave room for the
+    small ones, which would otherwise end up together and use up their sequences' segments.
+    """
+    rooms, groups = np.tile(capacity[:, None], fewest), [[] for _ in range(fewest)]
+    for number in np.argsort(-(weights * capacity) @ demands, kind="stable"):
+        demand = demands[:, number]
+        fits = (rooms >= demand[:, None]).all(axis=0)
+        best = np.argmax((weights * demand) @ rooms * fits) if fits.any() else len(groups)
+        if best == len(groups):
+            rooms, groups = np.column_stack([rooms, capacity]), [*groups, []]
+        groups[best].append(number)
+        rooms[:, best] -= demand
+    return groups
 
 
 def _fill_gaps(sequences: list[list[_Piece]], limits: Limits) -> list[list[_Piece]]:
