@@ -45,8 +45,8 @@ def format_preferences(
     spans, from 0 and without the end, that bear loss: the trained role's texts and end markers.
     ``is_trainable`` says that both completions of the pair have such a span.
 
-    A pair is one row with ``page`` 0, unless it has more than ``turns_per_page`` turns. It then goes
-    on in further pages, whose texts concatenate, so that no task has to hold a whole conversation.
+    A pair is one row with ``page`` 0. Beyond ``turns_per_page`` turns it goes on in further pages,
+    whose texts concatenate, so that no task has to hold a whole conversation.
 
     Turns are matched by position, not by number. Null numbers come first, ties are ordered by role
     and text, and repeated rows count once. A null text is empty and a null role ``missing_role``.
@@ -54,17 +54,14 @@ def format_preferences(
     a prefix of the other, has an empty completion. Other columns are ignored.
     """
     pages = staged(turns.sparkSession, lambda: _pages(turns, template, turns_per_page))
-
-    def has_loss(side: str) -> Column:
-        last = F.array_max(
-            F.transform(side, lambda turn: F.when(turn.role == template.trained_role, turn.position))
-        )
-        return F.max(last) >= F.min("fork")
-
-    forks = pages.groupBy("pair_id").agg(
-        F.min("fork").alias("fork"),
-        F.coalesce(has_loss("chosen") & has_loss("rejected"), F.lit(False)).alias("is_trainable"),
+    # Only the pairs that fill a page have to be shuffled again to hear from their other pages.
+    is_whole = (F.col("page") == 0) & (F.greatest(*map(F.size, SIDES)) < turns_per_page)
+    partial, last_replies = pages.where(~is_whole), [f"last_{side}_reply" for side in SIDES]
+    outlines = partial.groupBy("pair_id").agg(
+        F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in last_replies)
     )
+    outlined = attach(partial.drop("fork", *last_replies), outlines, "pair_id")
+    has_loss = (F.coalesce(F.col(name) >= F.col("fork"), F.lit(False)) for name in last_replies)
 
     def is_shared(turn: Column) -> Column:
         return F.coalesce(turn["position"] < F.col("fork"), F.lit(True))
@@ -74,7 +71,8 @@ def format_preferences(
 
     parts = {side: F.filter(side, lambda turn: ~is_shared(turn)) for side in SIDES}
     return (
-        attach(pages.drop("fork"), forks, "pair_id")
+        pages.where(is_whole)
+        .unionByName(outlined)
         .withColumns({"prompt": F.filter("chosen", is_shared), **parts})
         .select(
             "pair_id",
@@ -82,13 +80,13 @@ def format_preferences(
             F.size("prompt").alias("prompt_turns"),
             *map(text_of, ("prompt", *SIDES)),
             *(_loss_spans(F.col(side), template).alias(f"{side}_mask") for side in SIDES),
-            "is_trainable",
+            F.least(*has_loss).alias("is_trainable"),
         )
     )
 
 
 def _pages(turns: DataFrame, template: ChatTemplate, turns_per_page: int) -> DataFrame:
-    """Both sides' turns in each page of a pair, and the first position at which they ``fork``."""
+    """Both sides' turns in each page of a pair, and where in it they ``fork`` and last reply."""
     side = F.col("side")
     # A turn that both sides have becomes one row before the shuffle.
     merged = pinned(
@@ -104,12 +102,18 @@ def _pages(turns: DataFrame, template: ChatTemplate, turns_per_page: int) -> Dat
     ordered = OrderedRows.per_key(merged, "pair_id", ["turn", "role", "text"])
     numbered = ordered.with_running_sums({name: F.col(f"in_{name}") for name in SIDES}).rows
     positions = F.array(*(F.when(F.col(f"in_{name}") == 1, F.col(name) - 1) for name in SIDES))
+    each_side = F.posexplode(positions).alias("side", "position")
     turn = F.struct("position", "role", "text")
     differing = F.zip_with(
         *SIDES, lambda one, other: F.when(~one.eqNullSafe(other), F.coalesce(one, other).position)
     )
+
+    def last_reply(name: str) -> Column:
+        replies = F.filter(name, lambda turn: turn["role"] == template.trained_role)
+        return F.array_max(replies["position"])
+
     return (
-        numbered.select("pair_id", "role", "text", F.posexplode(positions).alias("side", "position"))
+        numbered.select("pair_id", "role", "text", each_side)
         .where(F.col("position").isNotNull())
         .groupBy("pair_id", F.floor(F.col("position") / turns_per_page).alias("page"))
         .agg(
@@ -119,6 +123,7 @@ def _pages(turns: DataFrame, template: ChatTemplate, turns_per_page: int) -> Dat
             )
         )
         .withColumn("fork", F.array_min(differing))
+        .withColumns({f"last_{name}_reply": last_reply(name) for name in SIDES})
     )
 
 
@@ -126,7 +131,8 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
     def after(state: Column, turn: Column) -> Column:
         reached = state["length"] + F.length(template.rendered(turn))
         start = state["length"] + F.length(template.header(turn))
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), (reached - 1).alias("end")))
+        span = F.struct(start.alias("start"), (reached - 1).alias("end"))
+        longer = F.array_append(state["spans"], span)
         spans = F.when(turn["role"] == template.trained_role, longer).otherwise(state["spans"])
         return F.struct(reached.alias("length"), spans.alias("spans"))
 
