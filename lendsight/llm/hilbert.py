@@ -37,7 +37,8 @@ class Curves:
         """A row of keys per vector, one for each curve. Outliers fall in the border cells."""
         places = np.nan_to_num(vectors @ self.projections + self.offsets)
         cells = np.clip(places, 0, 1 - 0.5**BITS) * 2**BITS
-        return hilbert_index(cells.reshape(-1, AXES).astype(np.uint8), BITS).reshape(len(cells), -1).T
+        keys = hilbert_index(cells.reshape(-1, AXES).astype(np.uint8), BITS)
+        return keys.reshape(len(cells), -1).T
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Distinct vectors are range-partitioned and ranked by their key on each curve. A query's candidates
 are those within a radius of its own rank on any curve; the windows merge and are reranked by exact
-distance. The radius is not guessed: it is what a sample of queries needs to reach the target recall.
+distance. The radius is measured: it is what a sample of queries needs to reach the target recall.
 """
 
 from collections.abc import Iterator
@@ -175,7 +175,10 @@ def _search_windows(placed: DataFrame, radius: int, wanted: int) -> DataFrame:
 
 
 def _closest(
-    queries: pa.Table | pa.RecordBatch, block: pa.RecordBatch, wanted: int, radius: int | None = None
+    queries: pa.Table | pa.RecordBatch,
+    block: pa.RecordBatch,
+    wanted: int,
+    radius: int | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``wanted`` nearest points of a block, within ``radius`` ranks if one is given.
 

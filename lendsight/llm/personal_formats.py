@@ -233,9 +233,8 @@ def date_format(layout: str) -> Format:
         return F.datediff(day, F.lit(FIRST_DAY))
 
     def symbols(value: Column) -> Column:
-        return let(
-            day_number(value), lambda day: F.array(F.floor(day / DAYS_PER_BLOCK), day % DAYS_PER_BLOCK)
-        )
+        day = day_number(value)
+        return F.array(F.floor(day / DAYS_PER_BLOCK), day % DAYS_PER_BLOCK)
 
     def write(value: Column, parts: Column) -> Column:
         day = F.date_add(F.lit(FIRST_DAY), (parts[0] * DAYS_PER_BLOCK + parts[1]).cast("int"))

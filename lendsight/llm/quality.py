@@ -32,7 +32,7 @@ def text_statistics(text: Column) -> Column:
             "digit_share": F.try_divide(parts["digits"], characters),
             "symbol_share": F.try_divide(parts["symbols"], characters),
         }
-        return F.struct(*(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in values.items()))
+        return F.struct(*(F.coalesce(values[name], F.lit(0.0)).alias(name) for name in values))
 
     scanned = F.struct(
         F.length(text).alias("length"),

@@ -46,7 +46,8 @@ class _Counter:
 
 
 def _piece_counter(content: bytes) -> _Counter:
-    model, processor = PieceModel(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+    model = PieceModel(content)
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     spanned = {left + right for piece in model.scores for left, right in pairwise(piece)}
 
     def count(texts: Sequence[str]) -> list[int]:
@@ -115,7 +116,8 @@ def _spliced(
     texts: DataFrame, load: Callable[[], _Counter], chunk_bytes: int, overlap: int
 ) -> DataFrame:
     texts = pinned(texts.withColumn("row", F.monotonically_increasing_id()))
-    pending = texts.withColumn("starts", F.sequence(F.lit(0), texts.n_bytes - 1, F.lit(chunk_bytes)))
+    all_starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes))
+    pending = texts.withColumn("starts", all_starts)
     attempts = []
     while True:
         attempts.append(pinned(_counted(_chunks(pending, chunk_bytes, overlap), load)))
@@ -184,7 +186,8 @@ def _count_chunk(
         stable = (
             token
             for token, start in enumerate(starts)
-            if max(place, 1) <= start < len(text) and counter.is_stable(*text[start - 1 : start + 1])
+            if max(place, 1) <= start < len(text)
+            and counter.is_stable(text[start - 1], text[start])
         )
         return next(stable, len(starts) - 1)
 
