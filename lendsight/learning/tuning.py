@@ -1,7 +1,7 @@
 """Retuning the score until customers spread over the three categories as planned."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass, fields, replace
 from itertools import chain
 
@@ -43,6 +43,8 @@ _SEARCH_PATH = (
     "is_best boolean"
 )
 
+NamedModels = Iterable[tuple[str, ScoreModel]]
+
 
 @dataclass(frozen=True)
 class _Trial:
@@ -70,7 +72,7 @@ class _Trial:
 
 def search_parameters(
     book: DataFrame,
-    starts: Iterable[tuple[str, ScoreModel]],
+    starts: NamedModels,
     planned: Sequence[float] = PLANNED_SHARES,
     tolerance: float = 0.01,
     max_steps: int = 12,
@@ -87,10 +89,11 @@ def search_parameters(
         return local_table(book.sparkSession, [], _SEARCH_PATH)
     scales = Scales.of_amounts(book)
 
-    def best_of(models: Mapping[str, ScoreModel]) -> _Trial:
+    def best_of(models: NamedModels) -> _Trial:
         return min(_try_models(book, models, scales), key=lambda trial: trial.misplaced(planned))
 
-    path = [min(map(best_of, in_passes(starts)), key=lambda trial: trial.misplaced(planned))]
+    openings = (best_of(some_models.items()) for some_models in in_passes(starts))
+    path = [min(openings, key=lambda trial: trial.misplaced(planned))]
     while len(path) <= max_steps and (to_beat := path[-1].misplaced(planned)) > tolerance:
         trials = map(best_of, _moves(path[-1], planned))
         better = next((trial for trial in trials if trial.misplaced(planned) < to_beat), None)
@@ -105,8 +108,8 @@ def search_parameters(
     return local_table(book.sparkSession, rows, _SEARCH_PATH)
 
 
-def _try_models(book: DataFrame, models: Mapping[str, ScoreModel], scales: Scales) -> list[_Trial]:
-    trials = [_Trial(move, model, Counter()) for move, model in models.items()]
+def _try_models(book: DataFrame, models: NamedModels, scales: Scales) -> list[_Trial]:
+    trials = [_Trial(move, model, Counter()) for move, model in models]
     scores = {f"score_{i}": trial.model.score() for i, trial in enumerate(trials)}
     customers = roll_up_scores(book, scores, scales=scales).select(F.posexplode(F.array(*scores)))
     # At most 552 different scores per model.
@@ -115,8 +118,8 @@ def _try_models(book: DataFrame, models: Mapping[str, ScoreModel], scales: Scale
     return trials
 
 
-def _moves(trial: _Trial, planned: Sequence[float]) -> Iterator[dict[str, ScoreModel]]:
-    yield {"rescale": _rescaled(trial, planned)}
+def _moves(trial: _Trial, planned: Sequence[float]) -> Iterator[NamedModels]:
+    yield [("rescale", _rescaled(trial, planned))]
     yield _nudged(trial.model)
 
 
@@ -140,17 +143,13 @@ def _rescaled(trial: _Trial, planned: Sequence[float]) -> ScoreModel:
     )
 
 
-def _nudged(model: ScoreModel) -> dict[str, ScoreModel]:
-    factors = (
-        (f"{verb} {name}", name, (1 + size) ** power)
+def _nudged(model: ScoreModel) -> NamedModels:
+    return [
+        (f"{verb} {name}", replace(model, **{name: getattr(model, name) * (1 + size) ** power}))
         for reach in _REACHES
         for name, size in _NUDGES.items()
         for verb, power in (("raise", reach), ("lower", -reach))
-    )
-    return {
-        f"{move} to {factor:.1%}": replace(model, **{name: getattr(model, name) * factor})
-        for move, name, factor in factors
-    }
+    ]
 
 
 def score_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

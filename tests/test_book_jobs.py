@@ -85,9 +85,9 @@ def test_one_message_reads_one_bucket_of_each_table(spark, tmp_path, configure):
     history = LoanHistory(spark, f"{tmp_path}/history")
     book.open(frame(spark, "loans", rows))
     table.open(frame(spark, "loans", rows))
-    history.record(
-        frame(spark, "loan_changes", [change(int(row[0]), "new", 0, row) for row in rows])
-    )
+    announced = frame(spark, "loan_changes", [change(int(row[0]), "new", 0, row) for row in rows])
+    book.merge(announced)
+    history.record(announced)
 
     message = frame(spark, "loan_changes", [change(900, "amend", 5, loan("7", "7", 1.0))])
     with opened_paths() as paths:
@@ -96,8 +96,8 @@ def test_one_message_reads_one_bucket_of_each_table(spark, tmp_path, configure):
         assert_same_rows(
             table.refresh(message).select("customer_id", "new_total_loans"), [("7", 30_001.0)]
         )
-    touched = set(re.findall(r"(\S+)/_batches/snapshot=-1(\S*)", " ".join(paths)))
-    assert len(touched) == len(dict(touched)) == 5 and all(bucket for _, bucket in touched)
+    touched = set(re.findall(r"(\S+)/_batches/\S+/bucket=(\d+)", " ".join(paths)))
+    assert len(touched) == len(dict(touched)) == 5
 
 
 def test_late_changes_take_their_place_in_the_history(spark, awkward_dir, tmp_path):

@@ -91,6 +91,7 @@ def test_empty_tables_give_the_documented_columns(on_empty_tables, name):
         "score_weights_fit": 6,
         "band_cutoff_calibration": 3,
         "profile_range_coverage": 1,
+        "portfolio_loss_distribution": 1000,
     }
     result = on_empty_tables[name].result()
     assert result.num_rows == fixed_rows.get(name, 0)
