@@ -29,6 +29,10 @@ class Condition:
         value = statistics[self.statistic]
         return value > self.threshold if self.is_above else value <= self.threshold
 
+    def sql(self, statistics: str) -> str:
+        """The same test as SQL text over a named column, which is far quicker to build in bulk."""
+        return f"{statistics}.`{self.statistic}` {'>' if self.is_above else '<='} {self.threshold}D"
+
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.is_above else '<='} {self.threshold:.4g}"
 
@@ -74,19 +78,21 @@ def fit_rule_ensemble(
     if ones in (0, total):
         return base_rate
 
-    def with_features(values: Iterator[Column]) -> DataFrame:
-        return examples.select("label", array_to_vector(F.array(*values)).alias("features"))
+    def with_features(values: Iterator[str]) -> DataFrame:
+        features = array_to_vector(F.expr(f"array({', '.join(values)})").cast("array<double>"))
+        return examples.select("label", features.alias("features"))
 
-    statistics, names = F.col("statistics"), examples.schema["statistics"].dataType.names
+    names = examples.schema["statistics"].dataType.names
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=256, minInfoGain=0.001, seed=seed
-    ).fit(with_features(statistics[name] for name in names))
+    ).fit(with_features(f"statistics.`{name}`" for name in names))
     rules = sorted(set(tree_paths(forest.toDebugString, names)))
     if not rules:
         return base_rate
 
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=50, tol=1e-5)
-    fitted = lasso.fit(with_features(_indicator(rule, statistics) for rule in rules))
+    tests = (" AND ".join(step.sql("statistics") for step in rule) for rule in rules)
+    fitted = lasso.fit(with_features(tests))
     weighted = zip(fitted.coefficients.toArray().tolist(), rules, strict=True)
     in_use = sorted((pair for pair in weighted if pair[0]), key=lambda pair: -abs(pair[0]))
     return RuleEnsemble(fitted.intercept, tuple(in_use))
