@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from lendsight.session import default_settings, scratch_folder, scratch_scope
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
-_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join skips its sort where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,7 +44,7 @@ def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     Each step ends in a table that survives lost executors, so its shuffle files can go at once.
     """
     folder = scratch_folder(spark, "staged")
-    with scratch_scope(spark), default_settings(spark, _DROP_USED_SHUFFLES):
+    with scratch_scope(spark), default_settings(spark, _STEP_SETTINGS):
         result = build()
         result.write.parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)

@@ -1,21 +1,20 @@
 """Removal of repeated and nearly repeated lines across a corpus, without Python on executors."""
 
 import random
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm.components import find
 from lendsight.llm.corpus import document_key, fingerprint, read_corpus, recounted
 from lendsight.llm.frames import attach, let, staged
 from lendsight.llm.similar_sets import Similarity, in_stars, similar_components, star_edges
+from lendsight.operators.components import find
 from lendsight.session import pinned
 
 SHINGLE_CHARACTERS = 9
 SIMILAR_LINES = Similarity(threshold=0.8, rows=4, recall=0.99)
 
-# Lines are shingled in UTF-32, where a character is found without reading the ones before it.
-_CHARACTER_BYTES = 4
 # Shingles are hashed this many to a row, so that they share one update of the line's minima.
 _SHINGLES_PER_ROW = 8
 # A binned hash holds its bin above this many bits of value.
@@ -25,6 +24,30 @@ _EMPTY_BIN = 1 << _VALUE_BITS
 _KEY_FIELDS = ("is_unnamed", "doc_id", "digest")
 
 
+@dataclass(frozen=True)
+class _Shingling:
+    """Shingles in an encoding of fixed width, where each is found without a scan."""
+
+    width: int
+    charset: str
+    unit_bytes: int
+
+    def starts(self, encoded: Column, stride: int = 1) -> Column:
+        return F.sequence(F.lit(1), self.last_start(encoded), F.lit(stride * self.unit_bytes))
+
+    def last_start(self, encoded: Column) -> Column:
+        return F.greatest(F.length(encoded) - (self.width * self.unit_bytes - 1), F.lit(1))
+
+    def hash_at(self, encoded: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(encoded, start, self.width * self.unit_bytes))
+
+    def hashes(self, line: Column) -> Column:
+        return let(
+            F.encode(line, self.charset),
+            lambda encoded: F.transform(self.starts(encoded), lambda at: self.hash_at(encoded, at)),
+        )
+
+
 def drop_similar_lines(
     documents: DataFrame,
     width: int = SHINGLE_CHARACTERS,
@@ -62,7 +85,7 @@ def drop_similar_lines(
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 def _kept_lines(texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
@@ -71,9 +94,8 @@ def _kept_lines(texts: DataFrame, width: int, similarity: Similarity) -> DataFra
     lines = pinned(signed.withColumn("node", F.monotonically_increasing_id()))
     stars = star_edges(lines.select("node", F.explode("buckets").alias("bucket")))
     candidates = pinned(in_stars(lines.drop("buckets"), stars))
-    forest = similar_components(
-        stars, _texts_at(candidates, texts), lambda line: _shingles(line, width), similarity
-    )
+    shingles = _Shingling(width, "UTF-32", 4).hashes
+    forest = similar_components(stars, _texts_at(candidates, texts), shingles, similarity)
 
     place, rooted = F.struct("key", "number"), find(candidates, forest)
     firsts = rooted.groupBy("root").agg(F.min(place).alias("first"))
@@ -118,17 +140,17 @@ def _with_buckets(lines: DataFrame, width: int, similarity: Similarity) -> DataF
     """Band the MinHash signature of each line: its smallest shingle hash in each of many bins.
 
     Lines are already partitioned by their hash, so the minima need no shuffle, and shingles live
-    only inside one generated loop.
+    only inside one generated loop. Signatures use the cheaper UTF-16, in which rare characters such
+    as emoji count double; verification does not.
     """
-    wide, start = F.col("wide"), F.col("start")
-    last, rows, bins = _last_start(wide, width), similarity.rows, similarity.rows * similarity.bands
-    hashes = {
-        f"hash_{step}": F.shiftrightunsigned(
-            _shingle(wide, F.least(start + step * _CHARACTER_BYTES, last), width), 64 - _VALUE_BITS
-        )
-        * bins
-        for step in range(_SHINGLES_PER_ROW)
-    }
+    wide, start, shingling = F.col("wide"), F.col("start"), _Shingling(width, "UTF-16BE", 2)
+    rows, bins = similarity.rows, similarity.rows * similarity.bands
+
+    def binned_hash(step: int) -> Column:
+        at = F.least(start + step * shingling.unit_bytes, shingling.last_start(wide))
+        return F.shiftrightunsigned(shingling.hash_at(wide, at), 64 - _VALUE_BITS) * bins
+
+    hashes = {f"hash_{step}": binned_hash(step) for step in range(_SHINGLES_PER_ROW)}
     bins_hit = F.expr(" | ".join(f"shiftleft(1L, int({name} >> {_VALUE_BITS}))" for name in hashes))
 
     def minimum(number: int) -> Column:
@@ -140,10 +162,9 @@ def _with_buckets(lines: DataFrame, width: int, similarity: Similarity) -> DataF
     def bucket(first: int) -> Column:
         return F.xxhash64(F.lit(first), F.slice("signature", first + 1, rows))
 
-    starts = F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))
     return (
-        lines.withColumn("wide", F.encode("line", "UTF-32"))
-        .withColumn("start", F.explode(starts))
+        lines.withColumn("wide", F.encode("line", shingling.charset))
+        .withColumn("start", F.explode(shingling.starts(wide, _SHINGLES_PER_ROW)))
         .withColumns(hashes)
         .withColumn("bins_hit", bins_hit)
         .groupBy("high", "low", *_KEY_FIELDS, "number")
@@ -162,29 +183,15 @@ def _densified(minima: Column, bins: int) -> Column:
     )
 
     def filled(value: Column, number: Column) -> Column:
+        nearest = (minima[orders[number][probe]] for probe in range(3))
+        quick = (F.when(choice != _EMPTY_BIN, choice) for choice in (value, *nearest))
         lenders = F.filter(orders[number], lambda other: minima[other] != _EMPTY_BIN)
-        return F.when(value == _EMPTY_BIN, minima[lenders[0]]).otherwise(value)
+        return F.coalesce(*quick, minima[lenders[0]])
 
     has_gaps = F.array_contains(minima, _EMPTY_BIN)
     return F.when(has_gaps, F.transform(minima, filled)).otherwise(minima)
 
 
-def _shingles(line: Column, width: int) -> Column:
-    def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(_CHARACTER_BYTES))
-        return F.transform(starts, lambda start: _shingle(wide, start, width))
-
-    return let(F.encode(line, "UTF-32"), hashes)
-
-
-def _shingle(wide: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, width * _CHARACTER_BYTES))
-
-
-def _last_start(wide: Column, width: int) -> Column:
-    return F.greatest(F.length(wide) - (width * _CHARACTER_BYTES - 1), F.lit(1))
-
-
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, an earlier one."""
     return drop_similar_lines(read_corpus(spark, data_dir, "documents"))

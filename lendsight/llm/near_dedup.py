@@ -5,11 +5,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm.components import find
 from lendsight.llm.corpus import document_key, read_corpus
 from lendsight.llm.frames import attach, let, over_texts, staged
 from lendsight.llm.one_permutation import SKETCH, sketch
 from lendsight.llm.similar_sets import Similarity, in_stars, similar_components, star_edges
+from lendsight.operators.components import find
 from lendsight.session import pinned
 
 SHINGLE_WORDS = 5

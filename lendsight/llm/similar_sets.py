@@ -14,8 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendsight.llm.components import union_find
 from lendsight.llm.frames import attach
+from lendsight.operators.components import union_find
 from lendsight.session import pinned
 
 # Up to this many members, a few direct comparisons for each are cheaper than an index.
@@ -67,7 +67,7 @@ def similar_components(
         pairs = small.join(_as_other(small), "hub").where("camp < other_camp")
         links = links.union(pinned(_linked(pairs, similarity)))
     if not large.isEmpty():
-        links = links.union(_links_by_index(pinned(_recentred(large, similarity)), similarity))
+        links = links.union(_links_by_index(large, similarity))
     return union_find(links)
 
 
@@ -145,17 +145,24 @@ def _linked(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.where(slack >= 0).select("node", "other")
 
 
-def _recentred(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Turn differences from the hub into the smaller ones from the star's majority."""
-    # The hub differs from the majority in at most twice as many shingles as from a mean member.
-    majorities = (
-        members.select("hub", "members", F.explode("difference").alias("shingle"))
-        .groupBy("hub", "members", "shingle")
+def _repeated_shingles(members: DataFrame) -> DataFrame:
+    """For shingles in several differences: the ``count`` of members that part from the majority."""
+    count, size = F.col("count"), F.col("members")
+    return (
+        members.select("hub", size, F.explode("difference").alias("shingle"))
+        .groupBy("hub", size, "shingle")
         .count()
-        .where(2 * F.col("count") > F.col("members"))
-        .groupBy("hub")
-        .agg(F.collect_list("shingle").alias("majority"))
+        .where(count > 1)
+        .withColumns({"is_majority": 2 * count > size, "count": F.least(count, size - count)})
+        .drop("members")
     )
+
+
+def _recentred(members: DataFrame, repeated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Turn differences from the hub into the smaller ones from the star's majority."""
+    # The hub differs from the majority in at most twice as many shingles as from a mean member.
+    majorities = repeated.where("is_majority").groupBy("hub")
+    majorities = majorities.agg(F.collect_list("shingle").alias("majority"))
     difference = F.coalesce(_either_but_not_both("difference", "majority"), "difference")
     return (
         attach(members, majorities, "hub", how="left")
@@ -171,25 +178,33 @@ def _links_by_index(members: DataFrame, similarity: Similarity) -> DataFrame:
     both are then linked with the anchor, the member of most slack. Any other linked pair has
     differences that overlap, so an index of them finds it.
     """
+    repeated = pinned(_repeated_shingles(members))
+    members = pinned(_recentred(members, repeated, similarity))
     anchors = members.groupBy("hub").agg(F.max(F.struct("slack", "node", "camp")).alias("anchor"))
     is_anchored = F.col("slack") + F.col("anchor.slack") >= 0
     anchored = members.join(pinned(anchors), "hub")
     camp = F.when(is_anchored, F.col("anchor.camp")).otherwise(F.col("camp"))
-    pairs = _overlapping_pairs(pinned(_prefixes(anchored.withColumn("camp", camp), similarity)))
+    # An anchored member matters only to the others, whose slack is below minus the anchor's.
+    most_slack = F.when(is_anchored, -F.col("anchor.slack")).otherwise(F.col("anchor.slack"))
+    indexed = anchored.withColumns({"camp": camp, "most_slack": most_slack})
+    pairs = _overlapping_pairs(pinned(_prefixes(indexed, repeated, similarity)))
     pairs = pairs.join(members, ["hub", "node"]).join(_as_other(members), ["hub", "other"])
     certain = anchored.where(is_anchored).select("node", F.col("anchor.node").alias("other"))
     return pinned(certain.union(_linked(pairs, similarity)))
 
 
-def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(members: DataFrame, repeated: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each difference that could be the rarest it shares with a linked member.
 
-    ``best_slack`` is the member's slack if this shingle and all commoner ones are shared.
+    ``best_slack`` is the member's slack if this shingle and all commoner ones are shared, and
+    ``most_slack`` the most that a partner of interest can bring.
     """
-    entries = members.withColumn("apart", F.size("difference")).select(
-        "hub", "node", "camp", "size", "slack", "apart", F.explode("difference").alias("shingle")
+    entries = members.select(
+        *("hub", "node", "camp", "size", "slack", "most_slack"),
+        F.size("difference").alias("apart"),
+        F.explode("difference").alias("shingle"),
     )
-    repeated = entries.groupBy("hub", "shingle").count().where(F.col("count") > 1)
+    repeated = repeated.where(F.col("count") > 1).drop("is_majority")
     commonest_first = Window.partitionBy("node", "hub").orderBy(F.desc("count"), "shingle")
     size, apart, remaining = F.col("size"), F.col("apart"), F.col("remaining")
     largest_partner = F.ceil(size / similarity.threshold)
@@ -198,6 +213,7 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(similarity.slack(size + largest_partner, apart - remaining) >= 0)
         .withColumn("best_slack", similarity.slack(size, apart - 2 * remaining))
+        .where(F.col("best_slack") + F.col("most_slack") >= 0)
         .select("hub", "shingle", "node", "camp", "slack", "best_slack")
     )
 
