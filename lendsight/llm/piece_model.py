@@ -74,7 +74,7 @@ class PieceModel:
             1 if kind == "BYTE" else len(piece.replace(SPACE_MARKER, " ").encode())
             for piece, kind in self.pieces
         ]
-        return word_encoder(tokenizer, np.array(lengths), space="")
+        return word_encoder(tokenizer, np.array(lengths), prefix=" ")
 
     def _normalizer(self) -> normalizers.Normalizer:
         steps = []

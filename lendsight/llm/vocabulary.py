@@ -3,12 +3,14 @@
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Token ids travel as binary strings of this type, which Spark copies without looking inside.
 TOKEN_ID = np.dtype("<u4")
@@ -18,9 +20,12 @@ REMEMBERED_WORDS = 500_000
 
 Encoder = Callable[[Sequence[str]], list[bytes]]
 
-# A space that follows a visible character and does not end the text.
-_WORD_BREAK = re.compile(rf" (?<=[^\s{SPACE_MARKER}] )(?!\Z)")
-_WORDS_PER_CALL = 256
+_WHOLE_WORD = re.compile(rf" [^\s{SPACE_MARKER}]+")
+# Latin, Greek or Cyrillic letters, on which all versions of Unicode agree, and closing punctuation.
+_LETTER = "[" + "".join(filter(str.isalpha, map(chr, range(0x500)))) + "]"
+_CLOSING = "[.,;:!?]"
+_SIMPLE_WORD = re.compile(f" {_LETTER}+{_CLOSING}*")
+_WORDS_PER_CALL = 64
 
 
 def tokenizer_path(name: str) -> str:
@@ -71,44 +76,82 @@ def encode_whole(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
     return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
-def word_encoder(tokenizer: Tokenizer, token_bytes: np.ndarray, space: str) -> Encoder:
+def word_encoder(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, prefix: str = "", simple: Tokenizer | None = None
+) -> Encoder:
     """``encode_whole``, but faster, for a tokenizer whose tokens never cross a word break.
 
-    ``token_bytes`` is the length of the text behind each id. ``space`` is what must precede a word
-    to give the ids that it has in mid-text: nothing, if the tokenizer prepends a space itself.
+    ``token_bytes`` is the length of the text behind each id, and ``prefix`` the space, if any, that
+    the tokenizer puts before a text. ``simple`` may be a cheaper tokenizer for simple words.
     """
     known: dict[str, bytes] = {}
 
-    def learn(words: list[str]) -> None:
+    def learn_together(words: list[str], by: Tokenizer) -> None:
+        """Words with a break at both ends share a call, and are told apart by their lengths."""
         runs = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = b"".join(encode_whole(tokenizer, [space + " ".join(run) for run in runs]))
-        spelled = words if space else (word.replace(SPACE_MARKER, " ") for word in words)
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in spelled])
+        ids = b"".join(encode_whole(by, ["".join(run).removeprefix(prefix) for run in runs]))
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())))
         token_ends = np.cumsum(token_bytes[np.frombuffer(ids, TOKEN_ID)])
         cuts = np.searchsorted(token_ends, word_ends, "right") * TOKEN_ID.itemsize
-        known.update(zip(words, (ids[start:end] for start, end in pairwise([0, *cuts.tolist()]))))
+        known.update(zip(words, [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
+
+    def unknown(words: Iterable[str]) -> list[str]:
+        return list(filterfalse(known.__contains__, words))
+
+    def learn(words: list[str]) -> None:
+        for shape, by in ((_SIMPLE_WORD, simple or tokenizer), (_WHOLE_WORD, tokenizer)):
+            learn_together(list(filter(shape.fullmatch, words)), by)
+            words = unknown(words)
+        alone = encode_whole(tokenizer, [word.removeprefix(prefix) for word in words])
+        known.update(zip(words, alone))
 
     def encode(texts: Sequence[str]) -> list[bytes]:
-        inner_words = [_WORD_BREAK.split(text) for text in texts]
-        heads = encode_whole(tokenizer, [words.pop(0) for words in inner_words])
-        tails = encode_whole(tokenizer, [space + words.pop() if words else "" for words in inner_words])
-        learn(list(set(chain.from_iterable(inner_words)).difference(known)))
-        encoded = [
-            b"".join([head, *map(known.__getitem__, words), tail])
-            for head, words, tail in zip(heads, inner_words, tails, strict=True)
-        ]
+        words, text_starts = _words_of([prefix + text if text else "" for text in texts])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        learn(unknown(distinct))
+        ids = pa.array(list(map(known.get, distinct)), pa.large_binary()).take(coded.indices)
         # Frequent words turn up early, so the newest are the ones to forget.
         for _ in range(len(known) - REMEMBERED_WORDS):
             known.popitem()
-        return encoded
+        per_text = pa.LargeListArray.from_arrays(text_starts, ids)
+        return pc.binary_join(per_text, pa.scalar(b"", ids.type)).to_pylist()
 
     return encode
 
 
+def _words_of(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, each with its leading space, and where each text's words begin.
+
+    A word break is a space that follows a visible character and does not end its text.
+    """
+    _, offsets, content = pa.array(texts, pa.large_string()).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.concatenate([np.frombuffer(content, np.uint8, bounds[-1]), np.zeros(3, np.uint8)])
+    spaces = np.flatnonzero(data == ord(" "))
+    # Beyond ASCII, all white space and the space marker begin with the bytes C2 or E1 to E3.
+    may_be_blank = (data[spaces - 2] == 0xC2) | np.isin(data[spaces - 3], (0xE1, 0xE2, 0xE3))
+    is_start = np.zeros(len(data), bool)
+    is_start[spaces[(data[spaces - 1] > ord(" ")) & ~may_be_blank]] = True
+    is_start[bounds - 1], is_start[bounds] = False, True
+    starts = np.flatnonzero(is_start)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    return words, np.searchsorted(starts, bounds)
+
+
 def json_encoder(content: bytes) -> Encoder:
     """The encoder of a tokenizers JSON file, without added special tokens."""
     tokenizer = plain_tokenizer(content)
     if not breaks_before_spaces(content):
         return lambda texts: encode_whole(tokenizer, texts)
-    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    return word_encoder(tokenizer, np.array([len(token or "") for token in tokens]), space=" ")
+    ids = range(tokenizer.get_vocab_size())
+    lengths = np.array([len(tokenizer.id_to_token(token) or "") for token in ids])
+
+    # Half of the time goes to the split pattern, which is idle where no token spans its cuts.
+    spellings = "\n".join(tokenizer.decode_batch([[token] for token in ids], False))
+    if re.search(f"(?:{_LETTER}|\ufffd)(?: |{_CLOSING})|{_CLOSING} ", spellings):
+        return word_encoder(tokenizer, lengths)
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.add_tokens(list(tokenizer.get_added_tokens_decoder().values()))
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return word_encoder(tokenizer, lengths, simple=unsplit)
