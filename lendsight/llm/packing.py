@@ -20,7 +20,13 @@ from pyspark.sql.types import StructType
 
 from lendsight.llm.corpus import read_corpus, readable_text
 from lendsight.llm.frames import text_slices
-from lendsight.llm.vocabulary import TOKEN_ID, json_encoder, read_tokenizer_file, tokenizer_path
+from lendsight.llm.vocabulary import (
+    TOKEN_ID,
+    json_encoder,
+    once_per_worker,
+    read_tokenizer_file,
+    tokenizer_path,
+)
 
 POOL_PIECES = 2048
 
@@ -116,11 +122,12 @@ def pack_documents(
     Every token bears loss. A null or empty text is just ``end_id``.
     """
     content = read_tokenizer_file(tokenizer_file)
+    encoder = once_per_worker(documents.sparkSession, lambda: json_encoder(content))
     ending = np.array([end_id], TOKEN_ID).tobytes()
 
     def prepare() -> Callable[[pa.RecordBatch], Iterator[_Piece]]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = json_encoder(content)
+        encode = encoder()
 
         def read(batch: pa.RecordBatch) -> Iterator[_Piece]:
             for part in text_slices(batch["text"]):

@@ -6,10 +6,12 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from itertools import filterfalse, pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Token ids travel as binary strings of this type, which Spark copies without looking inside.
@@ -18,6 +20,7 @@ SPACE_MARKER = "▁"
 
 REMEMBERED_WORDS = 500_000
 
+Built = TypeVar("Built")
 Encoder = Callable[[Sequence[str]], list[bytes]]
 
 _WHOLE_WORD = re.compile(rf" [^\s{SPACE_MARKER}]+")
@@ -38,6 +41,21 @@ def read_tokenizer_file(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Let the tasks of a Python worker share what ``build`` makes, and with it the words it knows.
+
+    A worker keeps its own copy of a broadcast from task to task. It is only ever a cache.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 def plain_tokenizer(content: bytes) -> Tokenizer:
     """The tokenizer of a JSON file, set to add, cut and pad nothing."""
     tokenizer = Tokenizer.from_buffer(content)
