@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from lendsight.llm.corpus import read_corpus, readable_text
 from lendsight.llm.frames import over_texts
 from lendsight.llm.piece_model import PieceModel
-from lendsight.llm.vocabulary import TOKEN_ID, read_tokenizer_file, tokenizer_path
+from lendsight.llm.vocabulary import TOKEN_ID, once_per_worker, read_tokenizer_file, tokenizer_path
 
 _ENCODED = {"token_ids": "array<int>", "has_parity": "boolean", "round_trips": "boolean"}
 _DECODED_PER_CALL = 256
 
 
 class _Codec:
-    """The rebuilt tokenizer of one task."""
+    """The rebuilt tokenizer of one worker."""
 
     def __init__(self, content: bytes, threads: int):
         # The library reads these when a process first needs its thread pool.
         os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         model = PieceModel(content)
-        self._tokenizer = model.tokenizer()
+        self._detokenizer = model.detokenizer()
         self._is_written = np.array([kind != "CONTROL" for _, kind in model.pieces])
-        self.encode = model.encoder(self._tokenizer)
+        self.encode = model.encoder(model.tokenizer())
 
     def decode(self, sequences: Sequence[np.ndarray]) -> list[str]:
         written = [ids[self._is_written[ids]].tolist() for ids in sequences]
-        return self._tokenizer.decode_batch(written, skip_special_tokens=False)
+        return self._detokenizer.decode_batch(written, skip_special_tokens=False)
 
 
 def encode_pieces(documents: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
@@ -46,16 +46,18 @@ def encode_pieces(documents: DataFrame, model_path: str, threads: int = 2) -> Da
     counts as U+FFFD, and all other columns pass through.
     """
     content = read_tokenizer_file(model_path)
+    # An unsupported model is refused here rather than in every task.
     PieceModel(content).tokenizer()
+    shared_codec = once_per_worker(documents.sparkSession, lambda: _Codec(content, threads))
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        codec = _Codec(content, threads)
+        codec = shared_codec()
         original = sentencepiece.SentencePieceProcessor(model_proto=content)
 
         def encode(batch: pa.Array) -> pa.Array:
             texts = batch.to_pylist()
             ids = [np.frombuffer(found, TOKEN_ID).astype(np.int32) for found in codec.encode(texts)]
-            expected = original.encode(texts, out_type="numpy", num_threads=threads)
+            expected = original.encode(texts, out_type="numpy", num_threads=1)
             columns = [
                 pa.array(ids, pa.list_(pa.int32())),
                 pa.array(list(map(np.array_equal, ids, expected))),

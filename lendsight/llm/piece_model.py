@@ -48,22 +48,23 @@ class PieceModel:
         )
 
     def tokenizer(self) -> Tokenizer:
-        """Normalizer, space marker, scored vocabulary, byte fallback and decoder."""
+        """Normalizer, space marker, scored vocabulary and byte fallback."""
         if not self.is_standard:
             raise ValueError("only BPE and unigram models with ordinary pieces can be rebuilt")
         tokenizer = Tokenizer(self._merging() if self.method == "BPE" else self._unigram())
         tokenizer.normalizer = self._normalizer()
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(SPACE_MARKER, "never", split=False)
-        tokenizer.decoder = decoders.Sequence(
-            [
-                decoders.ByteFallback(),
-                decoders.Fuse(),
-                decoders.Replace(SPACE_MARKER, " "),
-                decoders.Strip(" ", left=int(self.normalizing.add_dummy_prefix)),
-            ]
-        )
         return tokenizer
 
+    def detokenizer(self) -> Tokenizer:
+        """The way back. Its pieces hold spaces already, which saves a search for every marker."""
+        written = [(spelling.replace(SPACE_MARKER, " "), 0.0) for spelling in self._spellings()]
+        detokenizer = Tokenizer(models.Unigram(written))
+        without_prefix = decoders.Strip(" ", left=int(self.normalizing.add_dummy_prefix))
+        steps = [decoders.ByteFallback(), decoders.Fuse(), without_prefix]
+        detokenizer.decoder = decoders.Sequence(steps)
+        return detokenizer
+
     def encoder(self, tokenizer: Tokenizer) -> Encoder:
         """Batch encoding, word by word if the vocabulary proves that this changes nothing."""
         joins_words = re.compile(f"[^{SPACE_MARKER}]{SPACE_MARKER}").search
