@@ -19,8 +19,6 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A join skips its sort where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Steps mostly store hashes, for which a dictionary is built only to be given up.
-    "parquet.enable.dictionary": "false",
 }
 
 

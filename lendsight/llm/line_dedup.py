@@ -104,8 +104,6 @@ def _kept_lines(texts: DataFrame, width: int, similarity: Similarity) -> DataFra
     return (
         lines.select("key.*", "number")
         .unionByName(dropped, allowMissingColumns=True)
-        # A document's lines are scattered, so gathering them before the shuffle would be in vain.
-        .repartition("digest")
         .groupBy(*reversed(_KEY_FIELDS))
         .agg(F.array_except(F.collect_list("number"), F.collect_list("dropped")).alias("kept"))
         .where(F.size("kept") > 0)
