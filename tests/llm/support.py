@@ -2,7 +2,6 @@
 
 import random
 import string
-from fractions import Fraction
 from itertools import combinations
 
 from lendsight.sources.tables import local_table
@@ -61,9 +60,13 @@ def smallest_reachable(nodes, links):
 
 
 def jaccard_components(sets, percent):
-    links = (
-        (one, other)
-        for one, other in combinations([node for node in sets if sets[node]], 2)
-        if Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other])) * 100 >= percent
-    )
-    return smallest_reachable(sets, links)
+    """Each node's smallest node among those that a Jaccard similarity of ``percent`` connects."""
+
+    def is_similar(smaller, larger):
+        if 100 * len(smaller) < percent * len(larger):
+            return False
+        shared = len(smaller & larger)
+        return 100 * shared >= percent * (len(smaller) + len(larger) - shared)
+
+    pairs = combinations(sorted(filter(sets.get, sets), key=lambda node: len(sets[node])), 2)
+    return smallest_reachable(sets, (pair for pair in pairs if is_similar(*map(sets.get, pair))))

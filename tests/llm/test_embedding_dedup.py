@@ -36,9 +36,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, shard_vectors):
 
 def test_odd_rows(spark):
     unusable = [(10 + number, vector, 1) for number, vector in enumerate(UNUSABLE_VECTORS * 2)]
-    apart = [
-        (5, [1.0, 2.0], None), (6, [1.0, 2.0], None), (7, [1.0, 2.0], 2), (8, [1.0, 2.0, 0.0], 1)
-    ]
+    unlabelled = [(5, [1.0, 2.0], None), (6, [1.0, 2.0], None)]
+    apart = [*unlabelled, (7, [1.0, 2.0], 2), (8, [1.0, 2.0, 0.0], 1)]
     alike = [(None, [1.0, 2.0], 1), *[(2, [1e300, 2e300], 1)] * 2, (3, [1e-310, 2e-310], 1)]
     vectors = local_table(spark, unusable + apart + alike, EMBEDDINGS)
     assert_same_rows(

@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from lendsight.llm.corpus import read_corpus
 from lendsight.llm.line_dedup import SHINGLE_CHARACTERS, SIMILAR_LINES, drop_similar_lines
 from tests.llm.support import CLASHING, documents_of, jaccard_components, prose, variants
 from tests.support import assert_same_rows
@@ -41,6 +42,16 @@ def test_equals_comparing_all_lines_and_runs_no_python(spark, written_plans, tmp
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_the_sample_corpus_loses_its_repeats_and_no_first_line(spark, small_dir):
+    documents = read_corpus(spark, small_dir, "documents").select("doc_id", "text")
+    found = {row.doc_id: row for row in drop_similar_lines(documents).collect()}
+    repeats = 0
+    for doc_id, text, removed in by_comparing_all_lines(documents.collect()):
+        assert set(text.splitlines()) <= set(found[doc_id].text.splitlines())
+        repeats += removed
+    assert sum(row.n_lines_removed for row in found.values()) >= 0.99 * repeats > 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     before_and_after = [
         (None, "shared\nmine", "mine", 1),

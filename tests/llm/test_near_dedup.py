@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendsight.llm.corpus import read_corpus
 from lendsight.llm.near_dedup import drop_near_duplicates, near_duplicate_documents
 from lendsight.llm.one_permutation import signatures
 from lendsight.llm.similar_sets import Similarity, similar_components, star_edges
@@ -40,6 +41,17 @@ def test_components_equal_those_of_comparing_all_pairs(spark, tmp_path):
     )
 
 
+def test_components_of_the_sample_corpus(spark, medium_dir):
+    documents = read_corpus(spark, medium_dir, "documents").collect()
+    sets = {row.doc_id: shingle_set(row.text, 3) for row in documents}
+    smallest = jaccard_components(sets, 85)
+    assert len(set(smallest.values())) < len(set(map(frozenset, sets.values())))
+    assert_same_rows(
+        near_duplicate_documents(spark, medium_dir),
+        [(key, len(sets[key]), root, root == key) for key, root in smallest.items()],
+    )
+
+
 def test_one_bucket_of_unlike_groups_loses_no_link(spark):
     texts = [
         *variants(prose(60, 1), 150, 12, seed=1),

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendsight.llm import neighbours
+from lendsight.llm.corpus import read_corpus
 from lendsight.llm.hilbert import hilbert_index
 from lendsight.llm.neighbours import CurveSearch, nearest_neighbours
 from lendsight.sources.tables import local_table
@@ -46,15 +47,24 @@ def test_recall_against_a_scan(spark, monkeypatch, true_dimensions, widest_radiu
     assert hits / 2000 >= 0.9 and max(radii) < widest_radius
 
 
+def test_recall_on_the_sample_embeddings(spark, medium_dir):
+    embeddings = read_corpus(spark, medium_dir, "embeddings")
+    vectors = {row.vec_id: row.embedding for row in embeddings.collect()}
+    matrix, queries = np.array([*vectors.values()]), [key for key in vectors if key % 20 == 0]
+    found = nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0).collect()
+
+    tenth = {key: np.sort(np.linalg.norm(matrix - vectors[key], axis=1))[10] for key in queries}
+    assert len(found) == 10 * len(queries)
+    assert np.mean([row.score <= tenth[row.query_id] for row in found]) >= 0.9
+
+
 def test_ties_copies_and_odd_rows(spark):
     copies = [(vec_id, [1.0, 1.0], None) for vec_id in range(100, 400)]
     others = [(1, [4.0, 5.0], 0), (1, [4.0, 5.0], 0), (2, [7.0, 9.0], 0), (500, [4.0, 6.0], 0)]
-    left_out = [
-        (None, [4.0, 5.0], 0), (3, [4.0, 5.0, 0.0], 0), *((4, v, 0) for v in UNUSABLE_VECTORS)
-    ]
-    vectors = local_table(
-        spark, copies + others + left_out, EMBEDDINGS
-    ).withColumn("rank", F.lit("x"))
+    left_out = [(None, [4.0, 5.0], 0), (3, [4.0, 5.0, 0.0], 0)]
+    left_out += [(4, vector, 0) for vector in UNUSABLE_VECTORS]
+    vectors = local_table(spark, copies + others + left_out, EMBEDDINGS)
+    vectors = vectors.withColumn("rank", F.lit("x"))
     found = nearest_neighbours(vectors, F.col("vec_id").isin(1, 3, 4, 101, 399), CurveSearch(3, 3))
     expected = {
         1: [(500, 1.0), (2, 5.0), (100, 5.0)],

@@ -38,9 +38,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path)
     # The held-out labels are wrong and given many times, so learning from them would show.
     labels = [(key, abs(is_held_out(key) - label)) for key, label in truth.items()]
     copies = [key for key in range(1000, 4000) if is_held_out(key)]
-    labels += [
-        (key, 1 - truth[key % 600]) for key in copies
-    ] + [(None, 1), (5, None), (-1, 0), (6, 7)]
+    labels += [(key, 1 - truth[key % 600]) for key in copies]
+    labels += [(None, 1), (5, None), (-1, 0), (6, 7)]
     rows = [*texts.items(), *((key, texts[key % 600]) for key in copies)]
     documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     local_table(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")

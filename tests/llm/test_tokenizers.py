@@ -44,9 +44,8 @@ def unigram_model(folder):
 @pytest.mark.parametrize("name", [PIECES, BYTES])
 def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 20)
-    content, expected = read_tokenizer_file(
-        tokenizer_path(name)
-    ), library_encoder(tokenizer_path(name))
+    path = tokenizer_path(name)
+    content, expected = read_tokenizer_file(path), library_encoder(path)
     if name == PIECES:
         encode = PieceModel(content).encoder(PieceModel(content).tokenizer())
     else:
@@ -55,9 +54,8 @@ def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     @settings(max_examples=200, deadline=None, derandomize=True, database=None)
     @given(TRICKY_TEXTS)
     def check(texts):
-        assert [
-            memoryview(ids).cast("I").tolist() for ids in encode(texts)
-        ] == [*map(expected, texts)]
+        found = [memoryview(ids).cast("I").tolist() for ids in encode(texts)]
+        assert found == [*map(expected, texts)]
 
     check()
 
