@@ -3,8 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
-from itertools import filterfalse, pairwise
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import TypeVar
 
@@ -23,11 +22,11 @@ REMEMBERED_WORDS = 500_000
 Built = TypeVar("Built")
 Encoder = Callable[[Sequence[str]], list[bytes]]
 
-_WHOLE_WORD = re.compile(rf" [^\s{SPACE_MARKER}]+")
+_WHOLE_WORD = rf"^ [^\pZ\x09-\x0D\x1C-\x1F\x85{SPACE_MARKER}]+$"
 # Latin, Greek or Cyrillic letters, on which all versions of Unicode agree, and closing punctuation.
 _LETTER = "[" + "".join(filter(str.isalpha, map(chr, range(0x500)))) + "]"
 _CLOSING = "[.,;:!?]"
-_SIMPLE_WORD = re.compile(f" {_LETTER}+{_CLOSING}*")
+_SIMPLE_WORD = f"^ {_LETTER}+{_CLOSING}*$"
 _WORDS_PER_CALL = 64
 
 
@@ -102,42 +101,51 @@ def word_encoder(
     ``token_bytes`` is the length of the text behind each id, and ``prefix`` the space, if any, that
     the tokenizer puts before a text. ``simple`` may be a cheaper tokenizer for simple words.
     """
-    known: dict[str, bytes] = {}
+    known_words, known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def learn_together(words: list[str], by: Tokenizer) -> None:
+    def encode_together(words: pa.Array, by: Tokenizer) -> pa.Array:
         """Words with a break at both ends share a call, and are told apart by their lengths."""
-        runs = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = b"".join(encode_whole(by, ["".join(run).removeprefix(prefix) for run in runs]))
-        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())))
+        run_starts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        runs = [run.removeprefix(prefix) for run in _joined(words, run_starts)]
+        ids = b"".join(encode_whole(by, runs))
+        word_ends = np.cumsum(pc.binary_length(words))
         token_ends = np.cumsum(token_bytes[np.frombuffer(ids, TOKEN_ID)])
-        cuts = np.searchsorted(token_ends, word_ends, "right") * TOKEN_ID.itemsize
-        known.update(zip(words, [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
-
-    def unknown(words: Iterable[str]) -> list[str]:
-        return list(filterfalse(known.__contains__, words))
-
-    def learn(words: list[str]) -> None:
-        for shape, by in ((_SIMPLE_WORD, simple or tokenizer), (_WHOLE_WORD, tokenizer)):
-            learn_together(list(filter(shape.fullmatch, words)), by)
-            words = unknown(words)
-        alone = encode_whole(tokenizer, [word.removeprefix(prefix) for word in words])
-        known.update(zip(words, alone))
+        cuts = np.append(0, np.searchsorted(token_ends, word_ends, "right")) * TOKEN_ID.itemsize
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(known_ids.type, len(words), buffers)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_simple = np.asarray(pc.match_substring_regex(words, _SIMPLE_WORD))
+        is_whole = np.asarray(pc.match_substring_regex(words, _WHOLE_WORD))
+        places = list(map(np.flatnonzero, (is_simple, is_whole & ~is_simple, ~is_whole)))
+        simple_words, whole_words, other_words = map(words.take, places)
+        alone = [word.removeprefix(prefix) for word in other_words.to_pylist()]
+        ids = [
+            encode_together(simple_words, simple or tokenizer),
+            encode_together(whole_words, tokenizer),
+            pa.array(encode_whole(tokenizer, alone), known_ids.type),
+        ]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places), kind="stable"))
 
     def encode(texts: Sequence[str]) -> list[bytes]:
+        nonlocal known_words, known_ids
         words, text_starts = _words_of([prefix + text if text else "" for text in texts])
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        learn(unknown(distinct))
-        ids = pa.array(list(map(known.get, distinct)), pa.large_binary()).take(coded.indices)
+        # A dictionary lists words in the order of their first use, so the new ones come last.
+        coded, seen = pa.concat_arrays([known_words, words]).dictionary_encode(), len(known_words)
+        ids = pa.concat_arrays([known_ids, encode_words(coded.dictionary[seen:])])
         # Frequent words turn up early, so the newest are the ones to forget.
-        for _ in range(len(known) - REMEMBERED_WORDS):
-            known.popitem()
-        per_text = pa.LargeListArray.from_arrays(text_starts, ids)
-        return pc.binary_join(per_text, pa.scalar(b"", ids.type)).to_pylist()
+        known_words, known_ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return _joined(ids.take(coded.indices[seen:]), text_starts)
 
     return encode
 
 
+def _joined(parts: pa.Array, starts: np.ndarray) -> list:
+    """The strings or bytes from each of the ``starts`` up to the next, each run as one value."""
+    runs = pa.LargeListArray.from_arrays(starts, parts)
+    return pc.binary_join(runs, pa.scalar("", parts.type)).to_pylist()
+
+
 def _words_of(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, each with its leading space, and where each text's words begin.
 
