@@ -161,22 +161,26 @@ class KeyedTable(_NumberedFolders):
 
         wanted = matching.select(self.by, self._bucket().alias(_BUCKET))
         few = wanted.take(_PUSHED_VALUES + 1)
+        buckets = {bucket for _, bucket in few}
         if len(few) <= _PUSHED_VALUES:
             is_wanted = F.col(self.by).isin([value for value, _ in few])
-            layers = self._layers(before, {bucket for _, bucket in few})
-            return self._overlay(layers, lambda rows: rows.where(is_wanted))
-        buckets = [row.bucket for row in wanted.select(_BUCKET).distinct().collect()]
+            return self._overlay(self._layers(before, buckets), lambda rows: rows.where(is_wanted))
+        if len(buckets) < self._bucket_count():
+            buckets = {row.bucket for row in wanted.select(_BUCKET).distinct().collect()}
         layers = self._layers(before, buckets)
         return self._overlay(layers, lambda rows: self._among(rows, wanted, [self.by], "left_semi"))
 
-    def _bucket(self) -> Column:
+    def _bucket_count(self) -> int:
         chosen = matching_paths(self.spark, f"{self.folder}/buckets-*")
         if not chosen:
             count = self.spark.conf.get(BUCKETS_SETTING, None)
             count = count or self.spark.sparkContext.defaultParallelism
             chosen = [f"{self.folder}/buckets-{count}"]
             mark(self.spark, chosen[0])
-        return F.pmod(F.xxhash64(self.by), F.lit(int(chosen[0].rpartition("-")[2])))
+        return int(chosen[0].rpartition("-")[2])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.by), F.lit(self._bucket_count()))
 
     def _store(self, marked: DataFrame, kind: str, number: int) -> None:
         placed = marked.withColumns({_BATCH: F.lit(number).cast("bigint"), _BUCKET: self._bucket()})

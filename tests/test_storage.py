@@ -160,6 +160,15 @@ def test_lookups_and_compaction_keep_to_their_buckets(spark, tmp_path, pairs, co
         spark.read.parquet(str(tmp_path))
 
 
+@pytest.mark.parametrize("leading_repeats", [0, 100])
+def test_a_large_lookup_finds_values_beyond_its_first(spark, tmp_path, pairs, leading_repeats):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key")
+    stored = [(str(n), n) for n in range(200)]
+    table.replace(pairs(*stored))
+    wanted = pairs(*stored[:1] * leading_repeats, *stored[:150]).coalesce(1)
+    assert_same_rows(table.read(matching=wanted), stored[:150])
+
+
 def test_scratch_data_goes_when_its_scope_ends(spark):
     with scratch_scope(spark):
         inside = pinned(spark.range(3)).inputFiles()[0]
