@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding through the tokenizers library, checked text by text."""
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +19,15 @@ _DECODED_PER_CALL = 256
 
 
 class _Codec:
-    """The rebuilt tokenizer of one worker."""
+    """The rebuilt tokenizer of one worker, and the original one that it is checked against."""
 
     def __init__(self, content: bytes, threads: int):
         # The library reads these when a process first needs its thread pool.
         os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         model = PieceModel(content)
-        self._detokenizer = model.detokenizer()
-        self._is_written = np.array([kind != "CONTROL" for _, kind in model.pieces])
-        self.encode = model.encoder(model.tokenizer())
-
-    def decode(self, sequences: Sequence[np.ndarray]) -> list[str]:
-        written = [ids[self._is_written[ids]].tolist() for ids in sequences]
-        return self._detokenizer.decode_batch(written, skip_special_tokens=False)
+        self.encode, self.decode = model.encoder(model.tokenizer()), model.decoder()
+        self.original = sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
 def encode_pieces(documents: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
@@ -52,16 +47,16 @@ def encode_pieces(documents: DataFrame, model_path: str, threads: int = 2) -> Da
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         codec = shared_codec()
-        original = sentencepiece.SentencePieceProcessor(model_proto=content)
 
         def encode(batch: pa.Array) -> pa.Array:
             texts = batch.to_pylist()
             ids = [np.frombuffer(found, TOKEN_ID).astype(np.int32) for found in codec.encode(texts)]
-            expected = original.encode(texts, out_type="numpy", num_threads=1)
+            expected = codec.original.encode(texts, out_type="numpy", num_threads=1)
+            sequences = pa.array(ids, pa.list_(pa.int32()))
             columns = [
-                pa.array(ids, pa.list_(pa.int32())),
+                sequences,
                 pa.array(list(map(np.array_equal, ids, expected))),
-                pa.array(list(map(str.__eq__, texts, codec.decode(ids)))),
+                pa.array(list(map(str.__eq__, texts, codec.decode(sequences)))),
             ]
             return pa.StructArray.from_arrays(columns, list(_ENCODED))
 
@@ -74,7 +69,7 @@ def encode_pieces(documents: DataFrame, model_path: str, threads: int = 2) -> Da
     return both.withColumn("row", F.col("row").dropFields(*_ENCODED)).select("row.*", "encoded.*")
 
 
-def decode_pieces(rows: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
+def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add or replace ``text``, decoded from the array ``token_ids``.
 
     Control ids write nothing, and byte pieces that form no character give U+FFFD. The text is null
@@ -85,11 +80,10 @@ def decode_pieces(rows: DataFrame, model_path: str, threads: int = 2) -> DataFra
     size = PieceModel(content).tokenizer().get_vocab_size()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(content, threads)
+        texts_of = PieceModel(content).decoder()
         for batch in batches:
             for start in range(0, len(batch), _DECODED_PER_CALL):
-                part = batch[start : start + _DECODED_PER_CALL]
-                yield pa.array(codec.decode([ids.values.to_numpy() for ids in part]), pa.string())
+                yield pa.array(texts_of(batch[start : start + _DECODED_PER_CALL]), pa.string())
 
     is_known = F.forall("token_ids", lambda token: token.between(0, size - 1))
     known_ids = F.when(is_known, F.col("token_ids")).otherwise(F.array())

@@ -1,12 +1,14 @@
 """A SentencePiece model, rebuilt from its protobuf as a pipeline of the tokenizers library."""
 
 import re
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2 as protobuf
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from lendsight.llm.vocabulary import SPACE_MARKER, Encoder, encode_whole, word_encoder
+from lendsight.llm.vocabulary import SPACE_MARKER, Encoder, encode_whole, joined, word_encoder
 
 
 class PieceModel:
@@ -56,14 +58,24 @@ class PieceModel:
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(SPACE_MARKER, "never", split=False)
         return tokenizer
 
-    def detokenizer(self) -> Tokenizer:
-        """The way back. Its pieces hold spaces already, which saves a search for every marker."""
-        written = [(spelling.replace(SPACE_MARKER, " "), 0.0) for spelling in self._spellings()]
-        detokenizer = Tokenizer(models.Unigram(written))
-        without_prefix = decoders.Strip(" ", left=int(self.normalizing.add_dummy_prefix))
-        steps = [decoders.ByteFallback(), decoders.Fuse(), without_prefix]
-        detokenizer.decoder = decoders.Sequence(steps)
-        return detokenizer
+    def decoder(self) -> Callable[[pa.ListArray], list[str]]:
+        """The way back, for a batch of id lists at once: each id stands for fixed bytes."""
+
+        def written(spelling: str, kind: str) -> bytes:
+            if kind == "BYTE":
+                return bytes([int(spelling.strip("<>"), 16)])
+            return b"" if kind == "CONTROL" else spelling.replace(SPACE_MARKER, " ").encode()
+
+        kinds = (kind for _, kind in self.pieces)
+        table = pa.array(list(map(written, self._spellings(), kinds)), pa.large_binary())
+        prefix = b" " if self.normalizing.add_dummy_prefix else b""
+
+        def decode(sequences: pa.ListArray) -> list[str]:
+            starts = np.append(0, np.cumsum(sequences.value_lengths()))
+            texts = joined(table.take(sequences.flatten()), starts)
+            return [_as_text(text.removeprefix(prefix)) for text in texts]
+
+        return decode
 
     def encoder(self, tokenizer: Tokenizer) -> Encoder:
         """Batch encoding, word by word if the vocabulary proves that this changes nothing."""
@@ -120,3 +132,11 @@ class PieceModel:
             spellings.index(self.training.unk_surface),
             self.training.byte_fallback,
         )
+
+
+def _as_text(content: bytes) -> str:
+    """UTF-8 in which every single byte that belongs to no character becomes U+FFFD."""
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return re.sub(r"[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))

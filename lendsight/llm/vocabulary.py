@@ -106,7 +106,7 @@ def word_encoder(
     def encode_together(words: pa.Array, by: Tokenizer) -> pa.Array:
         """Words with a break at both ends share a call, and are told apart by their lengths."""
         run_starts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
-        runs = [run.removeprefix(prefix) for run in _joined(words, run_starts)]
+        runs = [run.removeprefix(prefix) for run in joined(words, run_starts)]
         ids = b"".join(encode_whole(by, runs))
         word_ends = np.cumsum(pc.binary_length(words))
         token_ends = np.cumsum(token_bytes[np.frombuffer(ids, TOKEN_ID)])
@@ -135,12 +135,12 @@ def word_encoder(
         ids = pa.concat_arrays([known_ids, encode_words(coded.dictionary[seen:])])
         # Frequent words turn up early, so the newest are the ones to forget.
         known_words, known_ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return _joined(ids.take(coded.indices[seen:]), text_starts)
+        return joined(ids.take(coded.indices[seen:]), text_starts)
 
     return encode
 
 
-def _joined(parts: pa.Array, starts: np.ndarray) -> list:
+def joined(parts: pa.Array, starts: np.ndarray) -> list:
     """The strings or bytes from each of the ``starts`` up to the next, each run as one value."""
     runs = pa.LargeListArray.from_arrays(starts, parts)
     return pc.binary_join(runs, pa.scalar("", parts.type)).to_pylist()

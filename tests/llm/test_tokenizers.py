@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -92,6 +93,22 @@ def test_decoding_odd_ids(spark):
     assert_same_rows(decode_pieces(rows.coalesce(1), tokenizer_path(PIECES)), cases)
 
 
+def test_any_run_of_pieces_decodes_as_in_the_original_library():
+    content = read_tokenizer_file(tokenizer_path(PIECES))
+    decode = PieceModel(content).decoder()
+    original = sentencepiece.SentencePieceProcessor(model_proto=content)
+    bytes_of_characters = [original.piece_to_id(f"<0x{byte:02X}>") for byte in "aé語😀".encode()]
+    ids = st.sampled_from(bytes_of_characters) | st.integers(3, 31_999)
+
+    @settings(max_examples=300, deadline=None, derandomize=True, database=None)
+    @given(st.lists(st.lists(ids).map(lambda rest: [*original.encode("a"), *rest])))
+    def check(sequences):
+        batch = pa.array([[5], *sequences], pa.list_(pa.int32()))[1:]
+        assert decode(batch) == [*map(original.decode, sequences)]
+
+    check()
+
+
 def test_models_that_cannot_be_rebuilt_are_refused():
     model = protobuf.ModelProto(trainer_spec={"model_type": "WORD"})
     with pytest.raises(ValueError, match="can be rebuilt"):
