@@ -16,7 +16,7 @@ SHINGLE_CHARACTERS = 9
 SIMILAR_LINES = Similarity(threshold=0.8, rows=4, recall=0.99)
 
 # Shingles are hashed this many to a row, so that they share one update of the line's minima.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 4
 # A binned hash holds its bin above this many bits of value.
 _VALUE_BITS = 48
 _EMPTY_BIN = 1 << _VALUE_BITS
