@@ -36,7 +36,7 @@ class GraphSearch:
 
     Shards hold about ``shard_vectors`` at most; the work grows with the square of a label's number
     of shards, and a task's memory with the square of their size. Searches start at ``beam`` and
-    double it until ``audit_queries`` queries reach ``recall`` against a scan of the shard.
+    double it until ``audit_queries`` queries reach a mean ``recall`` against a scan of the shard.
     """
 
     threshold: float = 0.93
@@ -157,7 +157,8 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, search: GraphSearch) ->
     """The first doubling of the beam that passes two audits against a scan of the shard.
 
     One uses real queries. Most of those have no link to miss, so the other uses probes that are
-    turned away from the shard's own vectors until they only just reach the threshold.
+    turned away from the shard's own vectors until they only just reach the threshold. Recall is
+    the mean over the queries that have links, so the many links of a hot group hide no others.
     """
     random = np.random.default_rng(0)
     targets = graph.vectors[random.integers(len(graph.vectors), size=search.audit_queries)]
@@ -169,8 +170,12 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, search: GraphSearch) ->
 
     beam = search.beam
     for audit in audits:
-        needed = search.recall * np.count_nonzero(audit @ graph.vectors.T >= search.threshold)
-        while beam < len(graph.vectors) and np.count_nonzero(graph.links(audit, beam)) < needed:
+        expected = np.count_nonzero(audit @ graph.vectors.T >= search.threshold, axis=1)
+        audit, expected = audit[expected > 0], expected[expected > 0]
+        while len(audit) and beam < len(graph.vectors):
+            found = np.count_nonzero(graph.links(audit, beam), axis=1)
+            if np.mean(found / expected) >= search.recall:
+                break
             beam *= 2
     return beam
 

@@ -52,9 +52,9 @@ class SmallWorld:
     def links(self, queries: np.ndarray, beam: int, starts: np.ndarray | None = None) -> np.ndarray:
         """Which vectors each query finds at or above the threshold, verified in double precision.
 
-        Queries descend from the top layer, unless ``starts`` names a node near each. One whose beam
-        holds nothing but links is searched again with twice the beam. A beam as wide as the shard
-        is a scan of it.
+        Queries descend from the top layer, unless ``starts`` names a node near each. A beam as wide
+        as the shard is a scan of it. A query gets that beam if even the last host it found could
+        have a linked satellite, since any number of such hosts may lie beyond.
         """
         linked = np.zeros((len(queries), len(self.vectors)), bool)
         walked = self.vectors.astype(np.float32)
@@ -76,8 +76,8 @@ class SmallWorld:
             columns = np.flatnonzero(reached.any(axis=0)[self.host])
             is_close = block @ self.vectors[columns].T >= self.threshold
             result[:, columns] = is_close & reached[:, self.host[columns]]
-            if (is_crowded := cosines[:, -1] >= self.threshold).any():
-                result[is_crowded] |= self.links(block[is_crowded], 2 * beam, found[is_crowded, 0])
+            if (is_crowded := cosines[:, -1] >= reach).any():
+                result[is_crowded] = self.links(block[is_crowded], len(walked))
         return linked
 
     def _new_layer(self, size: int) -> np.ndarray:

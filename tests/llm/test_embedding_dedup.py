@@ -21,6 +21,15 @@ def planted_vectors(loners):
     return random.permutation(np.vstack([base, pairs, crowd, chain, crowd[:1].repeat(30, axis=0)]))
 
 
+def skewed_vectors(hot, loose, loners):
+    """A hot group of near copies, a loose group around the threshold, and random vectors."""
+    random = np.random.default_rng(2)
+    centres = 8 * unit_rows(random.standard_normal((2, 64)))
+    groups = [(centres[0], 0.02, hot), (centres[1], 0.3, loose), (0, 1, loners)]
+    parts = [centre + noise * random.standard_normal((size, 64)) for centre, noise, size in groups]
+    return unit_rows(random.permutation(np.vstack(parts)))
+
+
 @pytest.mark.parametrize("shard_vectors", [8192, 150])
 def test_links_and_components_equal_those_of_all_pairs(spark, shard_vectors):
     matrix = planted_vectors(500)
@@ -34,6 +43,19 @@ def test_links_and_components_equal_those_of_all_pairs(spark, shard_vectors):
     )
 
 
+@pytest.mark.parametrize("shard_vectors", [8192, 3000])
+def test_a_hot_group_hides_no_links_of_a_loose_one(spark, shard_vectors):
+    matrix = skewed_vectors(2000, 300, 3700)
+    linked = matrix @ matrix.T >= 0.93
+    smallest = smallest_reachable(range(len(matrix)), np.argwhere(np.triu(linked)).tolist())
+    rows = [(key, vector, 0) for key, vector in enumerate(matrix.tolist())]
+    search = GraphSearch(shard_vectors=shard_vectors)
+    assert_same_rows(
+        group_similar_vectors(local_table(spark, rows, EMBEDDINGS), search),
+        [(key, int(linked[key].sum()) - 1, root, key == root) for key, root in smallest.items()],
+    )
+
+
 def test_odd_rows(spark):
     unusable = [(10 + number, vector, 1) for number, vector in enumerate(UNUSABLE_VECTORS * 2)]
     unlabelled = [(5, [1.0, 2.0], None), (6, [1.0, 2.0], None)]
@@ -67,3 +89,18 @@ def test_the_audit_widens_the_beam_of_a_poor_graph():
     beam = audited_beam(graph, vectors, GraphSearch())
     assert beam > GraphSearch().beam
     assert (graph.links(vectors, beam) == (vectors @ vectors.T >= 0.93)).all()
+
+
+def test_the_beam_does_not_limit_the_hosts_within_reach():
+    vectors = skewed_vectors(0, 300, 0)
+    found = SmallWorld.build(vectors, 0.93).links(vectors, GraphSearch().beam)
+    assert (found == (vectors @ vectors.T >= 0.93)).all()
+
+
+def test_a_hot_group_does_not_carry_a_poor_graph_through_the_audit():
+    vectors = skewed_vectors(1000, 0, 1000)
+    graph = SmallWorld.build(vectors, 0.93)
+    hot_host = np.bincount(graph.host).argmax()
+    graph.layers[-1][:, 0], graph.layers[-1][:, 1:] = hot_host, -1
+    found = graph.links(vectors, audited_beam(graph, vectors, GraphSearch()))
+    assert (found == (vectors @ vectors.T >= 0.93)).all()
