@@ -52,6 +52,16 @@ def test_the_sample_corpus_loses_its_repeats_and_no_first_line(spark, small_dir)
     assert sum(row.n_lines_removed for row in found.values()) >= 0.99 * repeats > 0
 
 
+def test_one_changed_inner_character_matches_from_89_characters_on(spark):
+    def with_edited_copy(length):
+        line = prose(40, length)[: length - 1]
+        return [line[:40] + digit + line[40:] for digit in "12"]
+
+    short, long = with_edited_copy(88), with_edited_copy(89)
+    documents = documents_of(spark, [(1, "\n".join(short)), (2, "\n".join(long))])
+    assert_same_rows(drop_similar_lines(documents), [(1, "\n".join(short), 0), (2, long[0], 1)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     before_and_after = [
         (None, "shared\nmine", "mine", 1),
