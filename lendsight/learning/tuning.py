@@ -16,6 +16,7 @@ from lendsight.functions.scoring import (
     STANDING_MODELS,
     ScoreModel,
 )
+from lendsight.operators.portions import Portions
 from lendsight.operators.rollup import roll_up_scores
 from lendsight.operators.scoring import read_book
 from lendsight.risk.scenarios import in_passes, usable_models
@@ -87,10 +88,11 @@ def search_parameters(
     book = pinned(book.select("customer_id", "loan_amount", "interest_rate", "loan_term"))
     if book.isEmpty():
         return local_table(book.sparkSession, [], _SEARCH_PATH)
-    scales = Scales.of_amounts(book)
+    scales, portions = Scales.of_amounts(book), Portions(book, "customer_id")
 
     def best_of(models: NamedModels) -> _Trial:
-        return min(_try_models(book, models, scales), key=lambda trial: trial.misplaced(planned))
+        trials = _try_models(portions, models, scales)
+        return min(trials, key=lambda trial: trial.misplaced(planned))
 
     openings = (best_of(some_models.items()) for some_models in in_passes(starts))
     path = [min(openings, key=lambda trial: trial.misplaced(planned))]
@@ -108,10 +110,11 @@ def search_parameters(
     return local_table(book.sparkSession, rows, _SEARCH_PATH)
 
 
-def _try_models(book: DataFrame, models: NamedModels, scales: Scales) -> list[_Trial]:
+def _try_models(book: Portions, models: NamedModels, scales: Scales) -> list[_Trial]:
     trials = [_Trial(move, model, Counter()) for move, model in models]
     scores = {f"score_{i}": trial.model.score() for i, trial in enumerate(trials)}
-    customers = roll_up_scores(book, scores, scales=scales).select(F.posexplode(F.array(*scores)))
+    rolled_up = roll_up_scores(book.rows, scores, scales=scales, portions=book)
+    customers = rolled_up.select(F.posexplode(F.array(*scores)))
     # At most 552 different scores per model.
     for position, score, count in customers.groupBy("pos", "col").count().collect():
         trials[position].customers[score] = count

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendsight.functions.exact import Scales, scale_of, weight_of
 from lendsight.functions.reuse import built_once
 from lendsight.functions.scoring import BANDS, risk_band, weighted
+from lendsight.operators.portions import Portions
 from lendsight.operators.scoring import read_book
 
 # Collateral is not recorded; it is taken to be worth this multiple of the principal.
@@ -20,6 +21,9 @@ COLLATERAL_COVER = 1.25
 
 BOOK_DATE = datetime(2025, 3, 1, tzinfo=UTC)
 
+# Memory for a customer's key and for each exact sum, in a partial and a final aggregate together.
+_KEY_BYTES, _SUM_BYTES = 160, 64
+
 MONEY_SUMS = ("total_loans", "total_repayments", "total_monthly_payment")
 BAND_COUNTS = ("low_risk_loans", "medium_risk_loans", "high_risk_loans")
 PLAIN_SUMS = ("loans", *MONEY_SUMS, *BAND_COUNTS)
@@ -135,23 +139,30 @@ def customers_from(parts: DataFrame, *extra: Column, scales: Scales | None = Non
 
 
 def roll_up_scores(
-    book: DataFrame, scores: Mapping[str, Column], *extra: Column, scales: Scales | None = None
+    book: DataFrame,
+    scores: Mapping[str, Column],
+    *extra: Column,
+    scales: Scales | None = None,
+    portions: Portions | None = None,
 ) -> DataFrame:
     """One row per customer with the customer score that each of several loan scores leads to.
 
-    The ``extra`` aggregates can use the loan scores by their names.
+    The ``extra`` aggregates can use the loan scores by their names. Several rollups of one book can
+    share its ``scales`` and its ``portions`` by customer.
     """
     scales, weight = scales or Scales.of_amounts(book), F.col("weight")
-    totals = (
-        with_contributions(book, ["weight"])
-        .withColumns(scores)
-        .groupBy("customer_id")
-        .agg(
-            scales.sum(weight).alias("weight"),
-            *(scales.sum(weighted(F.col(name), weight)).alias(name) for name in scores),
-            *extra,
-        )
-    )
+    aggregates = [
+        scales.sum(weight).alias("weight"),
+        *(scales.sum(weighted(F.col(name), weight)).alias(name) for name in scores),
+        *extra,
+    ]
+
+    def added(loans: DataFrame) -> DataFrame:
+        scored = with_contributions(loans, ["weight"]).withColumns(scores)
+        return scored.groupBy("customer_id").agg(*aggregates)
+
+    row_bytes = _KEY_BYTES + _SUM_BYTES * len(aggregates) * (1 + len(scales.larger))
+    totals = (portions or Portions(book, "customer_id")).summarised(added, row_bytes)
     means = {name: scales.mean_score(F.col(name), weight) for name in scores}
     return totals.withColumns(means).drop("weight")
 

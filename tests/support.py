@@ -1,6 +1,7 @@
 """Building small tables, running queries on them and comparing results."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import MAXYEAR, UTC, datetime, timedelta
@@ -88,6 +89,22 @@ def opened_paths():
         yield paths
 
 
+@contextmanager
+def finished_stages(spark):
+    """Collect, once the block ends, Spark's metrics of each stage that ran inside it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages += [stage for stage in map(store.lastStageAttempt, numbers) if stage.numCompleteTasks()]
+
+
 @contextmanager
 def setting(spark, name, value):
     before = spark.conf.get(name, None)
