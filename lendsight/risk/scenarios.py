@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendsight.functions.exact import Scales
 from lendsight.functions.loans import monthly_payment
 from lendsight.functions.scoring import BANDS, FLAT, TIERED, ScoreModel, risk_band
+from lendsight.operators.portions import Portions
 from lendsight.operators.rollup import roll_up_scores, sums
 from lendsight.operators.scoring import read_book
 from lendsight.session import scratch_folder
@@ -74,26 +75,27 @@ def sweep_models(book: DataFrame, models: Iterable[tuple[int, ScoreModel]]) -> D
     Each pass is stored as it ends, so neither memory nor the plan grows with the number of models.
     """
     spark, scales = book.sparkSession, Scales.of_amounts(book)
-    folder = scratch_folder(spark, "sweep")
+    folder, portions = scratch_folder(spark, "sweep"), Portions(book, "customer_id")
     local_table(spark, [], _SWEEP).write.parquet(folder)
     for some_models in in_passes(models):
         zeros = [(model_id, band, 0, 0, 0.0) for model_id in some_models for band in BANDS]
-        counts = _count_by_band(book, some_models, scales)
+        counts = _count_by_band(portions, some_models, scales)
         bands = counts.unionByName(local_table(spark, zeros, _SWEEP)).groupBy(_MODEL_BAND)
         bands.agg(*sums(["loans", "customers", "customer_amount"])).write.parquet(folder, "append")
     return spark.read.schema(_SWEEP).parquet(folder)
 
 
-def _count_by_band(book: DataFrame, models: Mapping[int, ScoreModel], scales: Scales) -> DataFrame:
+def _count_by_band(book: Portions, models: Mapping[int, ScoreModel], scales: Scales) -> DataFrame:
     scores = {f"score_{i}": model.score() for i, model in enumerate(models.values())}
     bands = [
         F.struct(F.lit(model_id).cast("bigint"), risk_band(F.col(name)))
         for model_id, name in zip(models, scores)
     ]
     each_model = F.inline(F.array(*bands)).alias(*_MODEL_BAND)
-    loans = book.withColumns(scores).select(each_model).groupBy(_MODEL_BAND)
+    loans = book.rows.withColumns(scores).select(each_model).groupBy(_MODEL_BAND)
+    amount = F.sum("loan_amount").alias("customer_amount")
     customers = (
-        roll_up_scores(book, scores, F.sum("loan_amount").alias("customer_amount"), scales=scales)
+        roll_up_scores(book.rows, scores, amount, scales=scales, portions=book)
         .select("customer_amount", each_model)
         .groupBy(_MODEL_BAND)
         .agg(F.count("*").alias("customers"), *sums(["customer_amount"]))

@@ -7,6 +7,7 @@ import pytest
 from lendsight.functions.scoring import TIERED
 from lendsight.learning.tuning import search_parameters
 from lendsight.operators import portions, skew
+from lendsight.risk import scenarios
 from tests.support import assert_same_rows, book_of, finished_stages, loan, rows_of
 
 MODELS = [replace(TIERED, base_low=780.0 + 20 * number) for number in range(2)]
@@ -43,3 +44,17 @@ def assert_portioned(spark, monkeypatch):
 
 def test_parameter_search(book, assert_portioned):
     assert_portioned(lambda: search_parameters(book, zip("ab", MODELS), max_steps=0))
+
+
+def test_model_sweep(book, assert_portioned):
+    assert_portioned(lambda: scenarios.sweep_models(book, enumerate(MODELS)))
+
+
+def test_a_sweep_looks_for_dealers_once_for_all_its_passes(book, monkeypatch):
+    samples = []
+    monkeypatch.setattr(portions, "TASK_BYTES", 100 * LOANS)
+    monkeypatch.setattr(portions, "hot_key_test", lambda rows, key: samples.append(key))
+    monkeypatch.setattr(scenarios, "MODELS_PER_PASS", 1)
+    bands = scenarios.sweep_models(book, enumerate(MODELS)).groupBy("model_id")
+    assert_same_rows(bands.sum("loans", "customers"), [(0, LOANS, 301), (1, LOANS, 301)])
+    assert samples == ["customer_id"]
