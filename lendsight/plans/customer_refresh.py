@@ -49,7 +49,7 @@ class CustomerTable:
         self.holdings.upsert(_held(latest), batch, instead_of=_held(replaced))
 
         affected = pinned(self.holdings.read_batch(batch).select("customer_id").distinct())
-        book = pinned(self.holdings.read(before=batch + 1, matching=affected))
+        book = self.holdings.read(before=batch + 1, matching=affected, or_more=True)
         outcome = affected.join(roll_up(scored_book(book)), "customer_id", "left")
         self.customers.upsert(outcome, batch, delete_if=F.col("loans").isNull())
         before = self.customers.read(before=batch, matching=affected)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendsight.operators.sieve import sieve_for
 from lendsight.operators.skew import lookup
 from lendsight.sources.files import MARK_SUCCESS, exists, mark, matching_paths
 from lendsight.sources.tables import local_table
@@ -149,13 +150,16 @@ class KeyedTable(_NumberedFolders):
         if batch + 1 >= self.compact_after:
             self._compact(batch)
 
-    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: float = math.inf, matching: DataFrame | None = None, or_more: bool = False
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch.
 
-        ``matching`` holds the wanted values of the ``by`` column, and is read more than once.
+        ``matching`` holds the wanted values of the ``by`` column, and is read more than once. With
+        ``or_more``, some other values may come too, each with all its rows, which saves a shuffle.
         """
         if matching is None:
-            return self._overlay(self._layers(before))
+            return self._overlay(self._layers(before), is_large=True)
         if not self._complete(before):
             return self._overlay({})
 
@@ -168,7 +172,15 @@ class KeyedTable(_NumberedFolders):
         if len(buckets) < self._bucket_count():
             buckets = {row.bucket for row in wanted.select(_BUCKET).distinct().collect()}
         layers = self._layers(before, buckets)
-        return self._overlay(layers, lambda rows: self._among(rows, wanted, [self.by], "left_semi"))
+
+        def exactly(rows: DataFrame) -> DataFrame:
+            return self._among(rows, wanted, [self.by], "left_semi")
+
+        sieve = sieve_for(wanted, [self.by])
+        if sieve is None:
+            return self._overlay(layers, exactly)
+        rows = self._overlay(layers, sieve.passed, is_large=True)
+        return rows if or_more else exactly(rows)
 
     def _bucket_count(self) -> int:
         chosen = matching_paths(self.spark, f"{self.folder}/buckets-*")
@@ -224,7 +236,10 @@ class KeyedTable(_NumberedFolders):
             self._store(standing.unionByName(deletions.drop(_BATCH)), _COMPACTED, batch)
 
     def _overlay(
-        self, layers: dict[str, list[str]], narrowed: Callable = lambda rows: rows
+        self,
+        layers: dict[str, list[str]],
+        narrowed: Callable = lambda rows: rows,
+        is_large: bool = False,
     ) -> DataFrame:
         names = list(chain.from_iterable(layers.values()))
         batches = [name for name in names if name.startswith(_BATCH)]
@@ -232,7 +247,10 @@ class KeyedTable(_NumberedFolders):
         rows = narrowed(self._scan(copies)) if copies else self._scan([])
         if batches:
             upserts = narrowed(self._scan(batches))
-            if copies:
+            if copies and is_large and (sieve := sieve_for(upserts, self.key)):
+                spared = self._among(sieve.passed(rows), upserts, self.key, "left_anti")
+                rows = sieve.held_back(rows).unionByName(spared)
+            elif copies:
                 rows = self._among(rows, upserts, self.key, "left_anti")
             if len({name.split("/")[0] for name in batches}) > 1:
                 is_newest = F.col(_BATCH) == F.max(_BATCH).over(Window.partitionBy(*self.key))
