@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendsight.functions.dates import LAST_MONTH, month_number, month_start
 from lendsight.functions.exact import Scales, scale_of, weight_of
+from lendsight.operators.portions import Portions
 from lendsight.operators.rollup import sums
 from lendsight.operators.scoring import dated, read_book
 
@@ -21,6 +22,8 @@ _FLOWS = ("instalments", "principal_due", "interest_due")
 _LATEST_START = LAST_MONTH + 1
 # A date can lie about this many months after that.
 _DATABLE_MONTHS = 70_000_000
+# Memory for the two ends of a loan, per scale, in the aggregates and sorts that lead to a peak.
+_PEAK_BYTES = 800
 
 
 def _scheduled(book: DataFrame) -> DataFrame:
@@ -120,7 +123,13 @@ def find_peak_months(book: DataFrame) -> DataFrame:
     the peak. It is exact, so a loan that ends takes away just what it added. A peak can follow the
     end of a loan with negative payments; if no date can hold that month, ``peak_month`` is null.
     """
+    scales = Scales.of_amounts(book, "monthly_payment")
+    return Portions(book, "customer_id").summarised(
+        lambda loans: _peak_months(loans, scales), _PEAK_BYTES * (1 + len(scales.larger))
+    )
+
 
+def _peak_months(book: DataFrame, scales: Scales) -> DataFrame:
     def step(month: Column, sign: int) -> Column:
         return F.struct(
             month.alias("month"),
@@ -128,7 +137,7 @@ def find_peak_months(book: DataFrame) -> DataFrame:
             (F.col("payment") if sign > 0 else -F.col("payment")).alias("load"),
         )
 
-    scales, payment = Scales.of_amounts(book, "monthly_payment"), F.col("monthly_payment")
+    payment = F.col("monthly_payment")
     start, month, load = F.col("issued") + 1 - _LATEST_START, F.col("month"), F.col("load")
     both_ends = F.array(step(start, 1), step(start + F.col("loan_term"), -1))
     steps = (

@@ -7,6 +7,7 @@ import pytest
 from lendsight.functions.scoring import TIERED
 from lendsight.learning.tuning import search_parameters
 from lendsight.operators import portions, skew
+from lendsight.portfolio.repayments import find_peak_months
 from lendsight.risk import scenarios
 from tests.support import assert_same_rows, book_of, finished_stages, loan, rows_of
 
@@ -58,3 +59,7 @@ def test_a_sweep_looks_for_dealers_once_for_all_its_passes(book, monkeypatch):
     bands = scenarios.sweep_models(book, enumerate(MODELS)).groupBy("model_id")
     assert_same_rows(bands.sum("loans", "customers"), [(0, LOANS, 301), (1, LOANS, 301)])
     assert samples == ["customer_id"]
+
+
+def test_peak_months(book, assert_portioned):
+    assert_portioned(lambda: find_peak_months(book))
