@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendsight.functions.loans import customer_key, is_valid_loan
-from lendsight.operators.changes import LOAN_STATES, loan_states
+from lendsight.operators.changes import LOAN_STATES, has_loan_id, loan_states
 from lendsight.operators.rollup import CUSTOMERS, roll_up
 from lendsight.operators.scoring import scored_book
 from lendsight.plans.loan_book import keep_latest, opening_states
+from lendsight.schemas import LOAN_COLUMNS
 from lendsight.session import pinned, scratch_folder
 from lendsight.sources.batches import KeyedTable
 from lendsight.sources.tables import read_table
@@ -15,25 +16,29 @@ from lendsight.sources.tables import read_table
 _HOLDINGS = (
     "customer_id string, loan_id string, loan_amount double, interest_rate double, loan_term bigint"
 )
+_BY_LOAN = f"{LOAN_STATES}, opening_holder string"
 
 
 class CustomerTable:
     """Each customer's totals, score and category under ``folder``, with the loans behind them.
 
-    The loans are kept twice, by loan and by customer, so that a refresh reads only the buckets of
-    those concerned. Changes can come in any portions and any order, and more than once.
+    The loans can be found by loan and by customer, so that a refresh reads only the buckets of
+    those concerned. ``holdings`` has their figures. ``loans`` has each one's latest change or,
+    until there is one, just its holder. Changes can come in any portions and any order, and more
+    than once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.customers = KeyedTable(spark, f"{folder}/customers", CUSTOMERS, "customer_id")
-        self.loans = KeyedTable(spark, f"{folder}/loans", LOAN_STATES, "loan_id", key_repeats=True)
+        self.loans = KeyedTable(spark, f"{folder}/loans", _BY_LOAN, "loan_id", key_repeats=True)
         self.holdings = KeyedTable(spark, f"{folder}/holdings", _HOLDINGS, "customer_id", "loan_id")
 
     def open(self, loans: DataFrame) -> None:
         """Build the table from a loan book, unless it exists."""
         if not self.customers.is_started():
-            self.loans.replace(opening_states(loans))
-            self.holdings.replace(_held(opening_states(loans)))
+            held = _held(opening_states(loans))
+            self.loans.replace(_opening_holders(held))
+            self.holdings.replace(held, expected_rows=loans.count())
             self.customers.replace(roll_up(scored_book(self.holdings.read())))
 
     def refresh(self, changes: DataFrame) -> DataFrame:
@@ -43,10 +48,11 @@ class CustomerTable:
         their loans instead of being adjusted, so it equals that of a full rebuild.
         """
         batch = self.customers.next_batch()
-        keep_latest(self.loans, loan_states(changes), batch)
+        states = loan_states(changes).withColumn("opening_holder", F.lit(None).cast("string"))
+        keep_latest(self.loans, states, batch)
         latest = self.loans.read_batch(batch)
         replaced = self.loans.read(before=batch, matching=latest)
-        self.holdings.upsert(_held(latest), batch, instead_of=_held(replaced))
+        self.holdings.upsert(_held(latest), batch, instead_of=_given_up(replaced))
 
         affected = pinned(self.holdings.read_batch(batch).select("customer_id").distinct())
         book = self.holdings.read(before=batch + 1, matching=affected, or_more=True)
@@ -61,6 +67,19 @@ def _held(states: DataFrame) -> DataFrame:
     return standing.withColumn("customer_id", customer_key())
 
 
+def _opening_holders(held: DataFrame) -> DataFrame:
+    """Who holds each loan that a change can name, without the loan's other fields."""
+    blanks = {name: F.lit(None) for name in LOAN_COLUMNS if name != "loan_id"}
+    return held.where(has_loan_id()).withColumns({"opening_holder": F.col("customer_id"), **blanks})
+
+
+def _given_up(replaced: DataFrame) -> DataFrame:
+    """The holdings that end with the replaced rows of the table by loan."""
+    was_held = ~F.col("is_cancelled") & is_valid_loan()
+    holder = F.coalesce("opening_holder", F.when(was_held, customer_key()))
+    return replaced.where(holder.isNotNull()).withColumn("customer_id", holder)
+
+
 def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
     def figures(customers: DataFrame, when: str) -> DataFrame:
         return customers.select(

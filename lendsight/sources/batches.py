@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from lendsight.operators.sieve import sieve_for
 from lendsight.operators.skew import lookup
+from lendsight.session import shuffle_tasks
 from lendsight.sources.files import MARK_SUCCESS, exists, mark, matching_paths
 from lendsight.sources.tables import local_table
 
@@ -26,7 +27,11 @@ BUCKETS_SETTING = "spark.lendsight.table.buckets"
 OPENING = -1
 
 _BATCH, _SNAPSHOT, _COMPACTED = "batch", "snapshot", "compacted"
-_BUCKET, _DELETED = "bucket", "is_deleted"
+_BUCKET, _STRIPE, _DELETED = "bucket", "_stripe", "is_deleted"
+
+# A large bucket is written in stripes of about this many rows, each with all rows of its values.
+STRIPE_ROWS = 250_000
+_STRIPES_PER_TASK = 5
 
 # Up to this many wanted values become a filter that lets the scan skip row groups and pages.
 _PUSHED_VALUES = 64
@@ -126,9 +131,14 @@ class KeyedTable(_NumberedFolders):
         names = (name for name in self._bucket_folders() if name.split("/")[0] in older)
         return [f"{self.folder}/{name}" for name in names if name not in needed]
 
-    def replace(self, rows: DataFrame, batch: int = OPENING) -> None:
-        """Make ``rows`` the table's whole content as of a batch."""
-        self._store(self._conformed(rows, F.lit(False).alias(_DELETED)), _SNAPSHOT, batch)
+    def replace(self, rows: DataFrame, batch: int = OPENING, expected_rows: int = 0) -> None:
+        """Make ``rows`` the table's whole content as of a batch.
+
+        Given ``expected_rows``, large buckets are divided by value instead of by origin. The rows
+        of a value then share a file, so that later sums per value combine before their shuffle.
+        """
+        marked = self._conformed(rows, F.lit(False).alias(_DELETED))
+        self._store(marked, _SNAPSHOT, batch, expected_rows)
 
     def upsert(
         self,
@@ -192,13 +202,24 @@ class KeyedTable(_NumberedFolders):
         return int(chosen[0].rpartition("-")[2])
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.by), F.lit(self._bucket_count()))
-
-    def _store(self, marked: DataFrame, kind: str, number: int) -> None:
-        placed = marked.withColumns({_BATCH: F.lit(number).cast("bigint"), _BUCKET: self._bucket()})
-        # Rebalancing gives a bucket one task, or several if a hot key makes it large.
-        arranged = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.by)
-        self._write(arranged, kind, number, _BUCKET)
+        return self._place_among(self._bucket_count())
+
+    def _place_among(self, places: int) -> Column:
+        return F.pmod(F.xxhash64(self.by), F.lit(places))
+
+    def _store(self, marked: DataFrame, kind: str, number: int, expected_rows: int = 0) -> None:
+        buckets = self._bucket_count()
+        stripes = buckets * max(1, math.ceil(expected_rows / buckets / STRIPE_ROWS))
+        tasks = max(shuffle_tasks(self.spark), stripes // _STRIPES_PER_TASK)
+        striped = marked.withColumn(_STRIPE, self._place_among(stripes))
+        # Rebalancing gives a stripe one task, or several if a hot key makes it large. Selecting
+        # afterwards lets Spark leave constant columns out of the shuffle.
+        placed = striped.hint("rebalance", tasks, _STRIPE).select(
+            *marked.columns,
+            F.lit(number).cast("bigint").alias(_BATCH),
+            (F.col(_STRIPE) % buckets).alias(_BUCKET),
+        )
+        self._write(placed.sortWithinPartitions(_BUCKET, self.by), kind, number, _BUCKET)
 
     def _bucket_folders(self, subfolder: str = "*=*", buckets: str = "*") -> list[str]:
         paths = matching_paths(self.spark, f"{self.folder}/{subfolder}/{_BUCKET}={buckets}")
