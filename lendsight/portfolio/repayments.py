@@ -5,6 +5,7 @@ one month after issue. Only the schedule itself expands loans into instalments;
 work from each loan's first and last month. Windows run over those months, never over loans.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,9 @@ from lendsight.operators.portions import Portions
 from lendsight.operators.rollup import sums
 from lendsight.operators.scoring import dated, read_book
 
+# The ids, principal and interest of this many loans each fit a Parquet dictionary of 1 MiB.
+LOANS_PER_TASK = 50_000
+
 _FLOWS = ("instalments", "principal_due", "interest_due")
 
 # Peaks count months from January 10000, the latest start, so that no start plus term overflows.
@@ -46,12 +50,30 @@ def _principal_of(instalments: Column) -> Column:
     return F.col("loan_amount") * instalments / F.col("loan_term")
 
 
+def _like_with_like(loans: DataFrame) -> DataFrame:
+    """Cut a large book into sorted ranges of about ``LOANS_PER_TASK`` loans with like schedules.
+
+    The day of the month and the term set the pattern of due dates, and amounts with the same
+    fraction leave balances that end in the same bits. Side by side, such schedules compress well.
+    """
+    needed = math.ceil(loans.count() / LOANS_PER_TASK)
+    if needed <= 1:
+        return loans
+    tasks = max(needed, loans.sparkSession.sparkContext.defaultParallelism)
+    likeness = [F.day("issue_day"), "loan_term", F.col("loan_amount") % 1, "loan_amount"]
+    # A standard product, or a loan with many copies, must not gather in one range.
+    tie_break = F.hash("loan_id", F.spark_partition_id())
+    return loans.repartitionByRange(tasks, *likeness, tie_break).sortWithinPartitions(*likeness)
+
+
 def expand_instalments(book: DataFrame) -> DataFrame:
-    """One row per instalment with its due date, principal, interest and the principal left."""
+    """One row per instalment with its due date, principal, interest and the principal left.
+
+    The loans are counted at once, and those of a large book are shuffled before they are expanded.
+    """
     number = F.col("instalment_no")
     return (
-        _scheduled(book)
-        .where(F.col("months") > 0)
+        _like_with_like(_scheduled(book).where(F.col("months") > 0))
         .withColumns({"principal_due": _principal_due(), "interest_due": _interest_due()})
         .withColumn("instalment_no", F.explode(F.sequence(F.lit(1), "months")))
         .select(
